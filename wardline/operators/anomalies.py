@@ -58,10 +58,14 @@ def implausible_visits(
     ranked = ", ".join(f"struct(abs({m}) AS size, '{m}' AS name, {m} AS z)" for m in MEASURES)
     score = "(cbrt(squared / measures) - 1 + 2 / (9 * measures)) / sqrt(2 / (9 * measures))"
     return (
-        deviations.withColumn("measures", F.expr(present))
-        .where(F.col("measures") >= MIN_MEASURES)
-        .withColumn("squared", _squared_distance(_correlations(deviations)))
-        .withColumns({"score": F.expr(score), "furthest": F.expr(f"greatest({ranked})")})
+        deviations.withColumns(
+            {
+                "measures": F.expr(present),
+                "squared": _squared_distance(_correlations(deviations)),
+                "furthest": F.expr(f"greatest({ranked})"),
+            }
+        )
+        .withColumn("score", F.when(F.col("measures") >= MIN_MEASURES, F.expr(score)))
         .where(F.col("score") > NormalDist().inv_cdf(1 - false_alarm_rate))
         .selectExpr(
             "row_id",

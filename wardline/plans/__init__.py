@@ -2,3 +2,22 @@
 
 A query that runs a job writes its outputs to a scratch folder; call the job to keep them.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+AREAS = ("cleaning", "warehouse", "star", "readmissions", "clinical", "quality", "risk", "injection")
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions that the modules of this package's `AREAS` define, by name."""
+    modules = (import_module(f"{__name__}.{area}") for area in AREAS)
+    return {
+        name: query
+        for module in modules
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }
