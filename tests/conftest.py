@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests import awkward_data
-from wardline.session import session_builder
+from wardline.session import session_builder, tune
 from wardline.sources.scratch import SHARED_FOLDER_SETTING
 
 
@@ -24,7 +24,7 @@ def spark(tmp_path_factory):
     if not session.conf.get(SHARED_FOLDER_SETTING, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    return tune(session)
 
 
 @pytest.fixture(scope="session")

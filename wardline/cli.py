@@ -16,7 +16,7 @@ from wardline.jobs import cleaning, publishing, star, study, training, warehouse
 from wardline.operators import injection, models
 from wardline.operators.cleaning import clean
 from wardline.schema import TRIMMED_VISITS
-from wardline.session import session_builder
+from wardline.session import session_builder, tune
 from wardline.sources import files
 from wardline.sources.database import Database
 from wardline.sources.extracts import read_extract, read_warehouse
@@ -48,7 +48,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     try:
-        options.command(session_builder().getOrCreate(), options)
+        options.command(tune(session_builder().getOrCreate()), options)
     except (ValueError, OSError) as problem:
         log.error("%s", problem)
         return 1

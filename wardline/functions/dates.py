@@ -10,12 +10,12 @@ _YEAR_MONTH_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 _HOUR_MINUTE = r"\A(?:[01][0-9]|2[0-3]):[0-5][0-9]\z"
 
 
-def iso_date(text: Column) -> Column:
-    """The calendar day that year-month-day text names, else null.
+def iso_date(column: str) -> Column:
+    """The calendar day that the year-month-day text in `column` names, else null.
 
     A cast alone would also accept `2021`, padded text and timestamps.
     """
-    return F.when(text.rlike(_YEAR_MONTH_DAY), text.try_cast("date"))
+    return F.expr(f"IF({column} RLIKE r'{_YEAR_MONTH_DAY}', try_cast({column} AS DATE), NULL)")
 
 
 def clock_hour(text: Column) -> Column:

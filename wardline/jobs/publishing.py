@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from wardline.operators import injection, ledger
 from wardline.operators.cleaning import conform
+from wardline.operators.skew import on_all_cores
 from wardline.schema import VISITS
 from wardline.session import together
 from wardline.sources import csv_files
@@ -53,7 +54,7 @@ def publish_test_extract(
     Returns the rows after, and the hits of, each injector.
     """
     target = target_path(path, file_format)
-    damaged = injection.every_defect(conform(raw), settings)
+    damaged = injection.every_defect(on_all_cores(conform(raw)), settings)
     entries = injection.as_ledger(damaged)
     together(
         raw.sparkSession,

@@ -5,7 +5,7 @@ combined into a Mahalanobis distance, which also notices two measures that usual
 but here do not, and which is exact for whichever measures a visit has.
 """
 
-from itertools import combinations
+from collections.abc import Iterator
 from statistics import NormalDist
 
 import numpy as np
@@ -118,28 +118,50 @@ def _shrunk(total: Column, weight: Column, prior: Column) -> Column:
 
 
 def _correlations(deviations: DataFrame) -> np.ndarray:
-    """The correlation matrix of the deviations, each pair over the visits that have both."""
-    pairs = ", ".join(
-        f"coalesce(sum({a} * {b}), 0) / (count({a} * {b}) + {PRIOR_VISITS})"
-        for a, b in combinations(MEASURES, 2)
+    """The correlation matrix of the deviations, each pair over the visits that have both.
+
+    Each task multiplies out its own rows, so only the 15 x 15 sums are shuffled and collected.
+    """
+    size = len(MEASURES)
+
+    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        products, visits = np.zeros((2, size, size))
+        for batch in batches:
+            known, present = batch.fillna(0).to_numpy(float), batch.notna().to_numpy(float)
+            products += known.T @ known
+            visits += present.T @ present
+        yield pd.DataFrame({"products": products.flat, "visits": visits.flat}).reset_index()
+
+    cells = (
+        deviations.select(*MEASURES)
+        .mapInPandas(partial_sums, "index bigint, products double, visits double")
+        .groupBy("index")
+        .agg(F.sum("products") / (F.sum("visits") + PRIOR_VISITS))
     )
-    upper = np.zeros((len(MEASURES), len(MEASURES)))
-    upper[np.triu_indices_from(upper, 1)] = deviations.selectExpr(f"array({pairs})").first()[0]
-    strengths, axes = np.linalg.eigh(np.eye(len(MEASURES)) + upper + upper.T)
+    matrix = np.zeros((size, size))
+    for index, correlation in cells.collect():
+        matrix.flat[index] = correlation
+    np.fill_diagonal(matrix, 1)
+    strengths, axes = np.linalg.eigh(matrix)
     return (axes * np.maximum(strengths, MIN_EIGENVALUE)) @ axes.T
 
 
 def _squared_distance(correlations: np.ndarray) -> Column:
-    """z' R^-1 z over the measures present: absent ones get a zero and a row of the identity."""
+    """z' R^-1 z over the measures present: absent ones get a zero and a row of the identity.
+
+    Few sets of measures are common, so a batch inverts R once per set, not once per visit.
+    """
+    size = len(correlations)
 
     @F.pandas_udf("double")
     def squared_distance(batch: pd.DataFrame) -> pd.Series:
-        deviations = batch.to_numpy(dtype=float)
-        present = ~np.isnan(deviations)
-        both = present[:, :, None] & present[:, None, :]
-        systems = np.where(both, correlations, np.eye(len(correlations)))
-        known = np.nan_to_num(deviations)[:, :, None]
-        return pd.Series((known * np.linalg.solve(systems, known)).sum(axis=(1, 2)))
+        known, present = batch.fillna(0).to_numpy(float), batch.notna().to_numpy()
+        _, examples, set_of_visit = np.unique(
+            present @ (1 << np.arange(size)), return_index=True, return_inverse=True
+        )
+        both = present[examples, :, None] & present[examples, None, :]
+        inverses = np.linalg.inv(np.where(both, correlations, np.eye(size)))
+        return pd.Series(np.einsum("vi,vij,vj->v", known, inverses[set_of_visit], known))
 
     # Otherwise Spark would run the function once for the filter and again for the result.
     return squared_distance.asNondeterministic()(F.struct(*MEASURES))

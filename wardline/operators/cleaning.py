@@ -5,14 +5,12 @@ be recovered and nulled where it cannot. Removing repeats takes one shuffle; eve
 projection, which Catalyst prunes to the columns that a query goes on to use.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.dates import iso_date, years_between
-from wardline.functions.text import proper_spelling, trimmed
-from wardline.operators.rules import Rule, apply_rules, audit_flags, null_outside, null_where
+from wardline.functions.text import empty_to_null, proper_spelling, trimmed
+from wardline.operators.rules import Rule, Step, apply_steps, audit_flags, null_outside, null_where
 from wardline.operators.skew import first_per_key
 from wardline.schema import CLEANED_COLUMNS, IDENTIFYING_COLUMNS, VISITS, Extract, require_columns
 
@@ -20,7 +18,10 @@ from wardline.schema import CLEANED_COLUMNS, IDENTIFYING_COLUMNS, VISITS, Extrac
 VISIT_KEY = ("patient_id", "admit_date")
 READMISSION_WINDOW_DAYS = 30
 RESEARCH_ID_LENGTH = 12
+MAX_AGE = 120
 MAX_CHARGE_USD = 10_000_000
+MAX_ED_VISITS = 20
+SATISFACTION_SCALE = (1, 10)
 
 # Known misspellings and other forms, under the spelling they stand for.
 DEPARTMENT_VARIANTS = {
@@ -78,98 +79,27 @@ PLAUSIBLE_RANGES = {
     "troponin_ng_ml": (0, 50),
 }
 
-_STAY_AND_AGE_RULES = (
-    null_where("negative_stay", "length_of_stay_days", "length_of_stay_days < 0"),
-    null_outside("implausible_age", "age", 0, 120),
-)
-_MEASURE_RULES = tuple(
-    null_outside(name, name, low, high) for name, (low, high) in PLAUSIBLE_RANGES.items()
-)
-# A gross charge is never a credit, so a negative one has only lost its sign. The true size of an
-# extreme one cannot be recovered.
-_CHARGE_SIGN_RULES = (
-    Rule(
-        "negative_charge",
-        "total_charges_usd < 0",
-        {"total_charges_usd": "-total_charges_usd", "charge_sign_corrected": "1"},
-    ),
-)
-_AMOUNT_RULES = (
-    null_where("extreme_charge", "total_charges_usd", f"total_charges_usd > {MAX_CHARGE_USD}"),
-    null_outside("invalid_satisfaction", "patient_satisfaction_score", 1, 10),
-    null_where("negative_ed_visits", "ed_visits_past_6mo", "ed_visits_past_6mo < 0"),
-    null_where("excessive_ed_visits", "ed_visits_past_6mo", "ed_visits_past_6mo > 20"),
-)
-_RECORDED_OUTCOME_RULES = (
-    null_where(
-        "spurious_days",
-        "days_to_readmission",
-        "readmitted_30day = 0 AND days_to_readmission IS NOT NULL",
-    ),
-    null_where(
-        "invalid_disposition",
-        "discharge_disposition",
-        f"discharge_disposition NOT IN {DISPOSITIONS}",
-    ),
-)
-_DEATH_RULES = (
-    Rule(
-        "dead_readmitted",
-        "inpatient_mortality = 1 AND readmitted_30day = 1",
-        {"readmitted_30day": "0", "days_to_readmission": "NULL"},
-    ),
-    Rule(
-        "dead_disposition",
-        "inpatient_mortality = 1 AND discharge_disposition <> 'Expired'",
-        {"discharge_disposition": "'Expired'"},
-    ),
-)
-_RETURN_WINDOW_RULES = (
-    null_where(
-        "days_over_30",
-        "days_to_readmission",
-        f"readmitted_30day = 1 AND days_to_readmission > {READMISSION_WINDOW_DAYS}",
-    ),
-    null_where(
-        "days_under_1", "days_to_readmission", "readmitted_30day = 1 AND days_to_readmission < 1"
-    ),
-)
-_MISSING_DAYS_RULES = (
-    Rule(
-        "days_missing",
-        "readmitted_30day = 1 AND days_to_readmission IS NULL",
-        {"readmission_days_missing": "1"},
-    ),
-)
-_ZIP_RULES = (
-    null_where("invalid_zip", "zip_code", r"(zip_code RLIKE r'\A[0-9]{0,5}\z') IS NOT TRUE"),
-)
-
 
-def clean(
-    raw: DataFrame, id_salt: str = "", audit: bool = False, carry: Sequence[str] = ()
-) -> DataFrame:
+def clean(raw: DataFrame, id_salt: str = "", audit: bool = False) -> DataFrame:
     """The cleaned visits: the first record of each visit, repaired and de-identified.
 
-    `carry` names further columns of `raw` to keep. With `audit`, here and in the single steps,
-    the result has a flag column per rule.
-
-    The rules are shared between the stages before and after the shuffle. In one stage their
-    generated method would pass 8,000 bytes, the size above which the JVM stops compiling.
+    With `audit`, the result has a flag column per rule.
     """
-    cleaned = (
-        missing_to_null(conform(raw, carry=carry))
-        .transform(_repair_billing_and_outcomes, audit)
-        .transform(first_records)
-        .transform(_repair_patient_and_stay, id_salt, audit)
-    )
-    return cleaned.selectExpr(*CLEANED_COLUMNS, *carry, *audit_flags(cleaned).values())
+    cleaned = repair(first_records(conform(raw)), id_salt, audit)
+    return cleaned.selectExpr(*CLEANED_COLUMNS, *audit_flags(cleaned).values())
 
 
-def repair(raw: DataFrame, id_salt: str = "") -> DataFrame:
+def repair(raw: DataFrame, id_salt: str = "", audit: bool = False) -> DataFrame:
     """Every record repaired and de-identified, repeats included. Works on streams too."""
-    records = _repair_billing_and_outcomes(missing_to_null(raw), audit=False)
-    return _repair_patient_and_stay(records, id_salt, audit=False)
+    steps = (
+        categories(),
+        stay_and_age(),
+        measures(),
+        charges_and_scores(),
+        outcomes(),
+        identifiers(id_salt),
+    )
+    return apply_steps(missing_to_null(raw), *steps, audit=audit).drop(*IDENTIFYING_COLUMNS)
 
 
 def first_cleaned(raw: DataFrame, visits: int, id_salt: str = "") -> DataFrame:
@@ -184,7 +114,7 @@ def first_cleaned(raw: DataFrame, visits: int, id_salt: str = "") -> DataFrame:
     return clean(raw.where(F.col("row_id") <= F.lit(last)), id_salt)
 
 
-def conform(raw: DataFrame, extract: Extract = VISITS, carry: Sequence[str] = ()) -> DataFrame:
+def conform(raw: DataFrame, extract: Extract = VISITS) -> DataFrame:
     """`row_id` and the declared columns in their types; absent optional ones are null."""
     require_columns(raw, ["row_id", *extract.required])
     found = dict(raw.dtypes)
@@ -194,7 +124,7 @@ def conform(raw: DataFrame, extract: Extract = VISITS, carry: Sequence[str] = ()
             return name
         return f"try_cast({name if name in found else 'NULL'} AS {kind}) AS {name}"
 
-    return raw.selectExpr(*(declared(*column) for column in extract.numbered_columns.items()), *carry)
+    return raw.selectExpr(*(declared(*column) for column in extract.numbered_columns.items()))
 
 
 def missing_to_null(raw: DataFrame) -> DataFrame:
@@ -210,9 +140,9 @@ def missing_to_null(raw: DataFrame) -> DataFrame:
     return raw.selectExpr(*(normalized(*column) for column in raw.dtypes))
 
 
-def first_records(records: DataFrame) -> DataFrame:
+def first_records(raw: DataFrame) -> DataFrame:
     """The record with the lowest `row_id` of each visit, which also removes exact copies."""
-    return first_per_key(records, VISIT_KEY)
+    return first_per_key(raw.withColumn("admit_date", empty_to_null("admit_date")), VISIT_KEY)
 
 
 def standard_department(text: Column | str) -> Column:
@@ -230,88 +160,92 @@ def standard_gender(text: Column | str) -> Column:
     return proper_spelling(trimmed(text), GENDER_VARIANTS)
 
 
-def standardize_categories(records: DataFrame) -> DataFrame:
+def categories() -> Step:
     """Fix known spellings. Other departments and payers pass; other genders become Unknown."""
-    return records.withColumns(
+    return [
         {
             "department": standard_department("department"),
             "insurance_type": standard_insurance("insurance_type"),
             "gender": F.coalesce(standard_gender("gender"), F.lit(UNKNOWN_GENDER)),
         }
-    )
+    ]
 
 
-def derive_stay_and_age(records: DataFrame, audit: bool = False) -> DataFrame:
+def stay_and_age() -> Step:
     """Parse the dates and trust them over the reported stay and the registered age."""
-    dated = records.withColumns(
-        {name: iso_date(F.col(name)) for name in ("admit_date", "discharge_date", "date_of_birth")}
-    )
-    derived = dated.withColumns(
+    return [
+        {name: iso_date(name) for name in ("admit_date", "discharge_date", "date_of_birth")},
         {
             "length_of_stay_days": F.datediff("discharge_date", "admit_date"),
             "age": F.coalesce(years_between("date_of_birth", "admit_date"), "age"),
             "birth_year": F.year("date_of_birth"),
-        }
-    )
-    return apply_rules(derived, _STAY_AND_AGE_RULES, audit)
+        },
+        [
+            null_where("negative_stay", "length_of_stay_days", "length_of_stay_days < 0"),
+            null_outside("implausible_age", "age", 0, MAX_AGE),
+        ],
+    ]
 
 
-def null_implausible_measures(records: DataFrame, audit: bool = False) -> DataFrame:
-    """Null vital signs and lab results outside `PLAUSIBLE_RANGES`, for the columns present."""
-    return apply_rules(records, _MEASURE_RULES, audit)
+def measures() -> Step:
+    """Null vital signs and lab results outside `PLAUSIBLE_RANGES`."""
+    return [[null_outside(name, name, *limits) for name, limits in PLAUSIBLE_RANGES.items()]]
 
 
-def repair_charges_and_scores(records: DataFrame, audit: bool = False) -> DataFrame:
-    """Restore and flag the sign of charges, then null implausible charges, scores and counts."""
-    return (
-        records.withColumn("charge_sign_corrected", F.lit(0))
-        .transform(apply_rules, _CHARGE_SIGN_RULES, audit)
-        .transform(apply_rules, _AMOUNT_RULES, audit)
-    )
+def charges_and_scores() -> Step:
+    """Restore and flag the sign of charges, then null implausible charges, scores and counts.
 
-
-def reconcile_outcomes(records: DataFrame, audit: bool = False) -> DataFrame:
+    A gross charge is never a credit, so a negative one has only lost its sign. The true size of
+    an extreme one cannot be recovered.
+    """
+    charge, ed_visits = "total_charges_usd", "ed_visits_past_6mo"
+    restored = {charge: f"-{charge}", "charge_sign_corrected": "1"}
+    return [
+        {"charge_sign_corrected": F.lit(0)},
+        [Rule("negative_charge", f"{charge} < 0", restored)],
+        [
+            null_where("extreme_charge", charge, f"{charge} > {MAX_CHARGE_USD}"),
+            null_outside("invalid_satisfaction", "patient_satisfaction_score", *SATISFACTION_SCALE),
+            null_where("negative_ed_visits", ed_visits, f"{ed_visits} < 0"),
+            null_where("excessive_ed_visits", ed_visits, f"{ed_visits} > {MAX_ED_VISITS}"),
+        ],
+    ]
+
+
+def outcomes() -> Step:
     """Resolve contradictions between death, disposition and readmission; death is believed.
 
     The order matters: an invalid disposition is nulled first and so never becomes Expired.
     """
-    return (
-        records.withColumn("readmission_days_missing", F.lit(0))
-        .transform(apply_rules, _RECORDED_OUTCOME_RULES, audit)
-        .transform(apply_rules, _DEATH_RULES, audit)
-        .transform(apply_rules, _RETURN_WINDOW_RULES, audit)
-        .transform(apply_rules, _MISSING_DAYS_RULES, audit)
-    )
-
-
-def deidentify(records: DataFrame, id_salt: str = "", audit: bool = False) -> DataFrame:
-    """Hash the patient id, cut the zip to three digits and drop names and the birth date.
+    days, disposition = "days_to_readmission", "discharge_disposition"
+    died, returned = "inpatient_mortality = 1", "readmitted_30day = 1"
+    no_return = {"readmitted_30day": "0", days: "NULL"}
+    expired = {disposition: "'Expired'"}
+    return [
+        {"readmission_days_missing": F.lit(0)},
+        [
+            null_where("spurious_days", days, f"readmitted_30day = 0 AND {days} IS NOT NULL"),
+            null_where("invalid_disposition", disposition, f"{disposition} NOT IN {DISPOSITIONS}"),
+            Rule("dead_readmitted", f"{died} AND {returned}", no_return),
+        ],
+        [
+            Rule("dead_disposition", f"{died} AND {disposition} <> 'Expired'", expired),
+            null_where("days_over_30", days, f"{returned} AND {days} > {READMISSION_WINDOW_DAYS}"),
+            null_where("days_under_1", days, f"{returned} AND {days} < 1"),
+        ],
+        [Rule("days_missing", f"{returned} AND {days} IS NULL", {"readmission_days_missing": "1"})],
+    ]
+
+
+def identifiers(id_salt: str = "") -> Step:
+    """Hash the patient id into a research id, and cut the zip to three digits.
 
     Sequential patient ids can be recovered from an unsalted hash by trying them all; a secret
     `id_salt` prevents that, and must then stay the same across loads.
     """
     digest = F.sha2(F.concat(F.lit(id_salt), "patient_id"), 256)
-    return (
-        records.withColumn("zip_code", trimmed("zip_code"))
-        .transform(apply_rules, _ZIP_RULES, audit)
-        .withColumns(
-            {
-                "zip_code": F.substring(F.lpad("zip_code", 5, "0"), 1, 3),
-                "research_id": F.substring(digest, 1, RESEARCH_ID_LENGTH),
-            }
-        )
-        .drop(*IDENTIFYING_COLUMNS)
-    )
-
-
-def _repair_billing_and_outcomes(records: DataFrame, audit: bool) -> DataFrame:
-    return reconcile_outcomes(repair_charges_and_scores(records, audit), audit)
-
-
-def _repair_patient_and_stay(records: DataFrame, id_salt: str, audit: bool) -> DataFrame:
-    return (
-        records.transform(standardize_categories)
-        .transform(derive_stay_and_age, audit)
-        .transform(null_implausible_measures, audit)
-        .transform(deidentify, id_salt, audit)
-    )
+    return [
+        {"research_id": F.substring(digest, 1, RESEARCH_ID_LENGTH), "zip_code": trimmed("zip_code")},
+        [null_where("invalid_zip", "zip_code", r"(zip_code RLIKE r'\A[0-9]{0,5}\z') IS NOT TRUE")],
+        {"zip_code": F.expr("left(lpad(zip_code, 5, '0'), 3)")},
+    ]

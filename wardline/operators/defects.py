@@ -106,7 +106,7 @@ def unswap_fields(raw: DataFrame) -> DataFrame:
             "true AS outvoted",
         )
     )
-    backwards = F.datediff(iso_date(F.col("admit_date")), iso_date(F.col("discharge_date")))
+    backwards = F.datediff(iso_date("admit_date"), iso_date("discharge_date"))
     fits_stay = (backwards > 0) & (backwards == F.floor("length_of_stay_days"))
     flagged = salted_join(raw, minority, names).withColumns(
         {"dates_swapped": fits_stay.eqNullSafe(True), "names_swapped": F.isnotnull("outvoted")}

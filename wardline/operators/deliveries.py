@@ -8,7 +8,7 @@ line. Here files are a table of lines (`line_id`, `file_name`, `line`), in which
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.operators.skew import lookup_join
+from wardline.operators.skew import lookup_join, on_all_cores
 from wardline.schema import VISITS, Extract
 from wardline.sources.scratch import materialized
 
@@ -42,17 +42,14 @@ _DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 
 def read_headers(lines: DataFrame, extract: Extract = VISITS) -> DataFrame:
     """One row per file: its column `names`, what is wrong with them, and if it is `accepted`."""
-    sizes = lines.groupBy("file_name").agg(
-        F.min("line_id").alias("line_id"), (F.count("*") - 1).alias("data_lines")
+    names = F.transform(
+        F.split(F.min_by("line", "line_id"), ","),
+        lambda name: F.regexp_replace(name, r'(?s)\A"(.*)"\z', "$1"),
     )
-    headers = lookup_join(lines, sizes, ["file_name", "line_id"], "inner", spread_by=["line_id"])
-    named = headers.select(
-        "file_name",
-        "data_lines",
-        F.col("line_id").alias("header_id"),
-        F.transform(
-            F.split("line", ","), lambda name: F.regexp_replace(name, r'(?s)\A"(.*)"\z', "$1")
-        ).alias("names"),
+    named = lines.groupBy("file_name").agg(
+        (F.count("*") - 1).alias("data_lines"),
+        F.min("line_id").alias("header_id"),
+        names.alias("names"),
     )
     missing = F.array_except(_text_array(extract.required), "names")
     unknown = F.array_except("names", _text_array(extract.columns))
@@ -81,7 +78,7 @@ def parse_lines(lines: DataFrame, headers: DataFrame, extract: Extract = VISITS)
     )
     fields = F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(_NEXT_FIELD), 1)
     typed = (
-        lookup_join(lines, layouts, ["file_name"], "inner", spread_by=["line_id"])
+        lookup_join(on_all_cores(lines, "line_id"), layouts, ["file_name"], "inner", ["line_id"])
         .where("line_id <> header_id")
         .withColumn("fields", fields)
         .withColumns({"reason": _malformation(), "texts": F.transform("fields", _field_text)})

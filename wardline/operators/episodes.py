@@ -5,12 +5,11 @@ days into runs that are sure to be connected, which settles ordinary chains of a
 overlapping or reversed stays link different runs, and those few edges go to a general graph search.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wardline.functions.numbers import indicator
 from wardline.operators.components import connected_components
-from wardline.operators.skew import lookup_join, salted_join, with_group_totals
+from wardline.operators.skew import lookup_join, salted_join
 from wardline.operators.timeline import STAY_COLUMNS, is_return
 from wardline.sources.scratch import materialized
 
@@ -19,25 +18,34 @@ def episodes(visits: DataFrame) -> DataFrame:
     """Each visit with its episode's lowest `row_id`, size and number of recorded readmissions."""
     stays = materialized(visits.select(*STAY_COLUMNS, "readmitted_30day"), "stays")
     placed = materialized(_with_runs(stays, materialized(_calendar(stays), "calendar")), "runs")
+    nodes = placed.selectExpr(
+        "row_id",
+        "IF(readmitted_30day = 1, 1L, 0L) AS flagged",
+        "coalesce(own_run, reached_run) AS node",
+    )
+
     roots = connected_components(placed.select("own_run", "reached_run"))
-    nodes = placed.withColumn("node", F.coalesce("own_run", "reached_run", "row_id"))
-    labelled = lookup_join(nodes, roots, ["node"]).withColumn("root", F.coalesce("root", "node"))
-    return with_group_totals(
-        labelled,
-        ["root"],
-        episode_id=(F.min, "row_id"),
-        episode_visits=(F.sum, F.lit(1)),
-        episode_flagged=(F.sum, indicator(F.col("readmitted_30day") == 1)),
-    ).select("row_id", "episode_id", "episode_visits", "episode_flagged")
+    linked = lookup_join(nodes.where("node IS NOT NULL"), roots, ["node"]).withColumn(
+        "root", F.coalesce("root", "node")
+    )
+    totals = linked.groupBy("root").agg(
+        F.min("row_id").alias("episode_id"),
+        F.count("*").alias("episode_visits"),
+        F.sum("flagged").alias("episode_flagged"),
+    )
+    alone = nodes.where("node IS NULL").selectExpr(
+        "row_id", "row_id AS episode_id", "1L AS episode_visits", "flagged AS episode_flagged"
+    )
+    return alone.union(salted_join(linked, totals, ["root"]).select(*alone.columns))
 
 
 def _calendar(stays: DataFrame) -> DataFrame:
-    """One row per patient and day with an admission or a discharge, so bounded by the calendar.
+    """The days on which a patient's visits link up. Windows see one row per day with an event.
 
-    The lowest `row_id` admitted on a day is its `leader`. A day is `covered` if it lies in the
-    window after some discharge, which connects all its admissions. Two successive leaders are in
-    one `run` if a window covers both, or the second is a return from the first. A run is named
-    after its first leader. `reached_run` is where the window after a discharge on the day leads.
+    The lowest `row_id` admitted on a day is its `leader`. Two successive leaders are in one run if
+    the window after some discharge covers both, or the second is a return from the first. A run is
+    named after its first leader. A window connects all admissions of a day that it covers, so such
+    a day has an `own_run`. `reached_run` is where the window after a discharge on the day leads.
     """
     events = stays.selectExpr(
         "research_id",
@@ -59,10 +67,10 @@ def _calendar(stays: DataFrame) -> DataFrame:
     later = patient.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
     has_admission = F.isnotnull("leader")
 
-    def nearest_admission(side, *columns):
+    def nearest_admission(side: WindowSpec, *columns: str) -> Column:
         return F.last(F.when(has_admission, F.struct(*columns)), ignorenulls=True).over(side)
 
-    def returns_from(discharge):
+    def returns_from(discharge: str) -> Column:
         return is_return(F.datediff("day", discharge))
 
     continues = returns_from("previous.last_discharge") | returns_from("previous.leader_discharge")
@@ -76,29 +84,17 @@ def _calendar(stays: DataFrame) -> DataFrame:
         .select(
             "research_id",
             "day",
-            "leader",
-            "run",
-            returns_from("last_discharge").alias("covered"),
+            F.when(has_admission & returns_from("last_discharge"), F.col("run")).alias("own_run"),
             F.when(reaches, F.col("next.run")).alias("reached_run"),
         )
+        .dropna(how="all", subset=["own_run", "reached_run"])
     )
 
 
 def _with_runs(stays: DataFrame, calendar: DataFrame) -> DataFrame:
     """The run that each visit's admission is part of, and the one its discharge leads to."""
-    admissions = calendar.where("leader IS NOT NULL").selectExpr(
-        "research_id", "day AS admit_date", "leader", "covered", "run"
-    )
-    discharges = calendar.where("reached_run IS NOT NULL").selectExpr(
-        "research_id", "day AS discharge_date", "reached_run"
-    )
-    return (
-        stays.transform(salted_join, discharges, ["research_id", "discharge_date"])
-        .transform(salted_join, admissions, ["research_id", "admit_date"])
-        .selectExpr(
-            "row_id",
-            "readmitted_30day",
-            "IF(covered OR row_id = leader, run, NULL) AS own_run",
-            "reached_run",
-        )
-    )
+    placed = stays
+    for day, run in {"admit_date": "own_run", "discharge_date": "reached_run"}.items():
+        days = calendar.where(F.isnotnull(run)).select("research_id", F.col("day").alias(day), run)
+        placed = salted_join(placed, days, ["research_id", day], counted_in=stays)
+    return placed.select("row_id", "readmitted_30day", "own_run", "reached_run")

@@ -165,7 +165,7 @@ def text_defects(rows: DataFrame, settings: Settings = Settings()) -> DataFrame:
     def overwritten(issue: str, name: str, values: tuple[str, ...]) -> _Defect:
         return _defect(settings, issue, name, pick.about(name).choice(values), F.lit(True))
 
-    admitted = iso_date(F.col("admit_date"))
+    admitted = iso_date("admit_date")
     too_early = F.date_sub(admitted, 1 + pick.about("days").below(MAX_DAYS_BEFORE_ADMISSION))
     return _plant(
         rows,
@@ -215,7 +215,7 @@ def code_defects(rows: DataFrame, settings: Settings = Settings()) -> DataFrame:
             {
                 "primary_dx_code": F.get("_codes", 0),
                 "secondary_dx_codes": F.when(F.isnotnull("secondary_dx_codes"), secondary),
-                HITS: _logged(rows, F.col("_code_hits")),
+                HITS: F.concat(_earlier_hits(rows), F.array_compact("_code_hits")),
             }
         )
         .drop("_codes", "_code_hits")
@@ -282,8 +282,8 @@ def swapped_fields(rows: DataFrame, settings: Settings = Settings()) -> DataFram
     changes, log = {}, []
     for issue, (one, other) in SWAPS.items():
         changes |= exchanged(kind == issue, one, other)
-        log.append(F.when(kind == issue, _hit(issue, f"{one},{other}", F.col(one), F.col(other))))
-    return rows.withColumns({**changes, HITS: _logged(rows, F.array(*log))})
+        log.append((kind == issue, _hit(issue, f"{one},{other}", F.col(one), F.col(other))))
+    return rows.withColumns({**changes, HITS: _logged(rows, log)})
 
 
 def every_defect(rows: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -352,7 +352,7 @@ def run_summary(damaged: DataFrame) -> DataFrame:
 
 def cleaner_recall(raw: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Plant numeric defects in the records that cleaning keeps, and count those it then catches."""
-    kept = cleaning.first_records(cleaning.missing_to_null(cleaning.conform(raw)))
+    kept = cleaning.first_records(cleaning.conform(raw))
     cleaned = cleaning.repair(numeric_defects(kept, settings))
     return aggregate_rows(
         cleaned.select("*", F.inline_outer(HITS)),
@@ -382,8 +382,8 @@ def _plant(rows: DataFrame, defects: Iterable[_Defect]) -> DataFrame:
     for defect in defects:
         old = F.col(defect.column)
         changes[defect.column] = F.when(defect.hit, defect.value).otherwise(old)
-        log.append(F.when(defect.hit, _hit(defect.issue_type, defect.column, old, defect.value)))
-    return rows.withColumns({**changes, HITS: _logged(rows, F.array(*log))})
+        log.append((defect.hit, _hit(defect.issue_type, defect.column, old, defect.value)))
+    return rows.withColumns({**changes, HITS: _logged(rows, log)})
 
 
 def _hit(issue_type, column_name=None, old=None, new=None, position=None, damage=None) -> Column:
@@ -391,12 +391,22 @@ def _hit(issue_type, column_name=None, old=None, new=None, position=None, damage
     return F.struct(*map(F.lit, fields)).cast(_HIT_TYPE)
 
 
+def _no_hits() -> Column:
+    return F.expr(f"CAST(array() AS ARRAY<{_HIT_TYPE}>)")
+
+
 def _earlier_hits(rows: DataFrame) -> Column:
-    return F.col(HITS) if HITS in rows.columns else F.array().cast(f"array<{_HIT_TYPE}>")
+    return F.col(HITS) if HITS in rows.columns else _no_hits()
 
 
-def _logged(rows: DataFrame, hits_or_nulls: Column) -> Column:
-    return F.concat(_earlier_hits(rows), F.array_compact(hits_or_nulls))
+def _logged(rows: DataFrame, log: Iterable[tuple[Column, Column]]) -> Column:
+    """The row's list of hits, continued by each hit whose condition holds.
+
+    Removing nulls from one long array would be shorter, but Spark generates no code for that.
+    """
+    nothing = _no_hits()
+    new = (F.when(struck, F.array(hit)).otherwise(nothing) for struck, hit in log)
+    return F.concat(_earlier_hits(rows), *new)
 
 
 def _exact_sample(rows: DataFrame, settings: Settings, kind: str) -> Column:

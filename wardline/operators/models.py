@@ -1,8 +1,8 @@
 """Models learned from cleaned visits with MLlib.
 
 Visits admitted before a cut-off day train a model and later ones test it. Features are SQL inside
-the pipeline, so a saved model scores cleaned visits as they are. They are hashed, which gives
-vectors of a fixed size however many categories occur, and tolerates nulls and unseen values.
+the pipeline, so a saved model needs no other code to score visits. Categories enter as fixed
+yes/no tests, so the vector has one size however many values occur, and unseen ones do no harm.
 """
 
 import math
@@ -12,7 +12,7 @@ from datetime import date
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, SQLTransformer
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
@@ -33,14 +33,19 @@ SCORE_BINS = 10_000
 
 @dataclass(frozen=True)
 class Features:
-    """The columns a model may read, and the SQL of the categories and numbers made from them."""
+    """The columns a model may read, and the SQL of the numbers and tests made from them."""
 
     inputs: tuple[str, ...]
-    categories: tuple[str, ...]
-    numbers: tuple[str, ...]
-    hash_size: int = 1024
+    terms: tuple[str, ...]
 
 
+def _one_of(column: str, *values: str) -> list[str]:
+    return [f"{column} = '{value}'" for value in values]
+
+
+_SEVERITIES = _one_of("severity", "medium", "high", "critical")
+_ADMISSION_TYPES = _one_of("admit_type", "Emergency", "Urgent", "Trauma", "Transfer")
+
 # What is known at discharge.
 READMISSION_FEATURES = Features(
     inputs=(
@@ -54,25 +59,34 @@ READMISSION_FEATURES = Features(
         "ed_visits_past_6mo",
         *SOCIAL_FACTORS,
     ),
-    categories=(
-        "severity",
-        "high_risk",
-        "insurance_type",
+    terms=(
+        "age",
         "age > 65",
         "age > 80",
+        *_SEVERITIES,
+        "high_risk",
+        *_one_of("insurance_type", "Uninsured", "Medicaid", "Medicare"),
         "length_of_stay_days < 2",
         "length_of_stay_days > 14",
         "visit_number > 1",
         "inpatient_mortality <=> 1",
+        "ln(1 + ed_visits_past_6mo)",
         *SOCIAL_FACTORS,
     ),
-    numbers=("age", "ln(1 + ed_visits_past_6mo)"),
 )
 # What is known at admission, with vital signs and labs.
 MORTALITY_FEATURES = Features(
     inputs=("age", "severity", "high_risk", "department", "admit_type", *MEASURES),
-    categories=("severity", "high_risk", "department = 'ICU'", "admit_type", "age > 70", "age > 85"),
-    numbers=("age", *MEASURES),
+    terms=(
+        "age",
+        "age > 70",
+        "age > 85",
+        *_SEVERITIES,
+        "high_risk",
+        "department = 'ICU'",
+        *_ADMISSION_TYPES,
+        *MEASURES,
+    ),
 )
 OUTCOME_FEATURES = {
     "readmitted_30day": READMISSION_FEATURES,
@@ -80,9 +94,13 @@ OUTCOME_FEATURES = {
 }
 CHARGE_FEATURES = Features(
     inputs=("department", "admit_type", "length_of_stay_days", "list_price"),
-    categories=("department", "admit_type", "length_of_stay_days IS NULL"),
-    numbers=("ln(list_price)", "ln(1 + length_of_stay_days)"),
-    hash_size=256,
+    terms=(
+        *_one_of("department", *scoring.BASE_CHARGES),
+        *_ADMISSION_TYPES,
+        "length_of_stay_days IS NULL",
+        "ln(1 + length_of_stay_days)",
+        "ln(list_price)",
+    ),
 )
 
 
@@ -159,7 +177,7 @@ def suspect_charges(
     stored = materialized(split_by_admission(billed, test_from), "charges")
     is_train = F.col("data_split") == "train"
     usual_stay = stored.where(is_train).agg(F.median("length_of_stay_days")).first()[0]
-    stay = F.coalesce("length_of_stay_days", F.lit(usual_stay), F.lit(scoring.DEFAULT_EXPECTED_STAY))
+    stay = F.coalesce("length_of_stay_days", F.lit(usual_stay or scoring.DEFAULT_EXPECTED_STAY))
     priced = stored.withColumn("list_price", F.greatest(scoring.list_price(stay), F.lit(1.0)))
     examples = priced.withColumn("label", F.expr("ln(total_charges_usd) - ln(list_price)"))
 
@@ -186,19 +204,23 @@ def suspect_charges(
 def _fit_encoder(train: DataFrame, features: Features) -> tuple[PipelineModel, int]:
     """The stages that build the feature vector, and the number of train rows.
 
-    Numbers become standard scores of the train rows, limited to +-4; a missing one scores 0.
+    Terms become standard scores of the train rows, limited to +-4; a missing one scores 0.
     """
-    moments = (f"array(avg({sql}), stddev_pop({sql}))" for sql in features.numbers)
+    terms = [f"CAST({term} AS DOUBLE)" for term in features.terms]
+    moments = (f"array(avg({term}), stddev_pop({term}))" for term in terms)
     rows, *scales = train.selectExpr("count(*)", *moments).first()
-    scores = (
-        f"greatest(-4D, least(4D, coalesce(({sql} - {mean or 0.0!r}D) / {spread or 1.0!r}D, 0D)))"
-        for sql, (mean, spread) in zip(features.numbers, scales, strict=True)
+
+    def standard_score(term: str, mean: float | None, spread: float | None) -> str:
+        score = f"({term} - {mean!r}D) / {spread!r}D" if spread else "0D"
+        return f"greatest(-4D, least(4D, coalesce({score}, 0D)))"
+
+    names = [f"feature_{number}" for number in range(len(terms))]
+    selection = ", ".join(
+        f"{standard_score(term, *scale)} AS {name}"
+        for term, scale, name in zip(terms, scales, names, strict=True)
     )
-    labels = (f"CAST({sql} AS STRING)" for sql in features.categories)
-    columns = {f"feature_{n}": sql for n, sql in enumerate([*labels, *scores])}
-    selection = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
     stages = [
         SQLTransformer(statement=f"SELECT *, {selection} FROM __THIS__"),
-        FeatureHasher(inputCols=list(columns), outputCol="features", numFeatures=features.hash_size),
+        VectorAssembler(inputCols=names, outputCol="features"),
     ]
     return PipelineModel(stages), rows

@@ -1,5 +1,6 @@
 """Gap-free numbering and exact selection over whole tables, without a single-task sort."""
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from wardline.session import shuffle_partitions
 from wardline.sources.scratch import materialized
 
+SAMPLES_PER_RANGE = 100
 TOP_K_MAX_ROWS = 10_000
 
 _RANGE = "_range"
@@ -20,25 +22,33 @@ _HISTOGRAM_BITS = 12
 def with_ranges(rows: DataFrame, column: str, name: str) -> DataFrame:
     """Add the number of the value range that a numeric, non-null `column` falls in.
 
-    The ranges hold about equally many rows, and there is one per shuffle partition. Their bounds
-    are fixed here, so every later scan or retry puts a row in the same range.
+    There is one range per shuffle partition, and they hold about equally many rows. As in Spark's
+    own sort, a bounded sample decides where they begin. Unlike there, the bounds are then fixed,
+    so every later scan or retry puts a row in the same range.
     """
-    ranges = max(shuffle_partitions(rows.sparkSession), 2)
-    bounds = rows.approxQuantile(column, [i / ranges for i in range(1, ranges)], 0.1 / ranges)
-    splits = [float("-inf"), *sorted(set(bounds or [0.0])), float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol=column, outputCol=name).transform(rows)
-    return bucketed.withColumn(name, F.col(name).cast("int"))
+    ranges = _range_count(rows)
+    values = rows.select(column)
+    share = min(1.0, SAMPLES_PER_RANGE * ranges / max(values.count(), 1))
+    sample = sorted(float(value) for (value,) in values.sample(share, seed=0).collect()) or [0.0]
+    bounds = sorted({sample[len(sample) * number // ranges] for number in range(1, ranges)})
+    bucketizer = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol=column, outputCol=name)
+    return bucketizer.transform(rows).withColumn(name, F.col(name).cast("int"))
 
 
 def with_dense_keys(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
     """Number the rows from `after` + 1, without gaps, in the order of unique columns.
 
-    The first order column must be numeric and nearly unique by itself. Two scans of that column
+    The first order column must be numeric and nearly unique by itself. Scans of that column alone
     find and count its ranges; the full rows are then shuffled once and numbered within ranges.
+    Each range goes to the partition of its own number, where hashing would give some tasks several.
     """
     ranged = with_ranges(rows, order[0], _RANGE)
     place = F.row_number().over(Window.partitionBy(_RANGE).orderBy(*order))
-    return ranged.withColumn(name, _rows_before(ranged, after) + place).drop(_RANGE)
+    return (
+        ranged.repartitionById(_range_count(rows), _RANGE)
+        .withColumn(name, _rows_before(ranged, after) + place)
+        .drop(_RANGE)
+    )
 
 
 def with_ranks(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -75,6 +85,10 @@ def kth_smallest(rows: DataFrame, value: Column, k: int) -> int:
     return values.orderBy("value").limit(k).agg(F.max("value")).first()[0]
 
 
+def _range_count(rows: DataFrame) -> int:
+    return max(shuffle_partitions(rows.sparkSession), 2)
+
+
 def _rows_before(ranged: DataFrame, start: int) -> Column:
     """`start` plus the rows in all earlier ranges. Collects one count per range."""
     sizes = dict(ranged.groupBy(_RANGE).count().collect())

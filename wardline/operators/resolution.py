@@ -63,13 +63,13 @@ def _visit() -> Column:
         *(empty_to_null(trimmed(name)).alias(name) for name in ("race_ethnicity", "state")),
         standard_gender("gender").alias("gender"),
         empty_to_null(standard_insurance("insurance_type")).alias("insurance_type"),
-        iso_date(F.col("admit_date")).alias("admit_date"),
+        iso_date("admit_date").alias("admit_date"),
     )
 
 
 def _promised_return() -> Column:
     days = truncated(F.col("days_to_readmission"))
-    return F.when(is_return(days), F.date_add(iso_date(F.col("discharge_date")), days))
+    return F.when(is_return(days), F.date_add(iso_date("discharge_date"), days))
 
 
 def _best_links(visits: DataFrame) -> DataFrame:

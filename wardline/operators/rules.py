@@ -2,8 +2,9 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import zip_longest
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _FLAG_PREFIX = "_hit_"
@@ -18,6 +19,12 @@ class Rule:
     assign: Mapping[str, str]
 
 
+# A pass either derives columns or applies rules; all of them see the values from before the pass.
+Pass = Mapping[str, Column] | Sequence[Rule]
+# A step is the passes, in order, that deal with one group of columns.
+Step = Sequence[Pass]
+
+
 def null_where(counter: str, column: str, when: str) -> Rule:
     return Rule(counter, when, {column: "NULL"})
 
@@ -27,28 +34,37 @@ def null_outside(counter: str, column: str, low: float, high: float) -> Rule:
     return null_where(counter, column, f"{column} < {low} OR {column} > {high}")
 
 
-def apply_rules(rows: DataFrame, rules: Sequence[Rule], audit: bool = False) -> DataFrame:
-    """Apply rules in one projection, in which all of them see the same input values.
+def apply_steps(rows: DataFrame, *steps: Step, audit: bool = False) -> DataFrame:
+    """Apply steps that do not read each other's columns.
 
+    They advance together, one projection per pass, which keeps the plan of a wide table short.
     A rule for a column that `rows` lacks is skipped. With `audit`, each rule also adds a boolean
     column that tells where it applied; `audit_flags` finds these.
     """
-    present = set(rows.columns)
-    changes: dict[str, str] = {}
-    for rule in rules:
-        if not present.issuperset(rule.assign):
-            continue
-        for column, value in rule.assign.items():
-            changes[column] = f"IF({rule.when}, {value}, {changes.get(column, column)})"
-        if audit:
-            changes[_FLAG_PREFIX + rule.counter] = f"({rule.when}) IS TRUE"
-    return rows.withColumns({name: F.expr(sql) for name, sql in changes.items()})
+    for passes in zip_longest(*steps, fillvalue=()):
+        changes: dict[str, Column] = {}
+        for one in passes:
+            changes |= one if isinstance(one, Mapping) else _repairs(rows, one, audit)
+        rows = rows.withColumns(changes)
+    return rows
 
 
 def audit_flags(audited: DataFrame) -> dict[str, str]:
-    """The name of each counter's flag column, in the order the rules ran."""
+    """The name of each counter's flag column."""
     return {
         name.removeprefix(_FLAG_PREFIX): name
         for name in audited.columns
         if name.startswith(_FLAG_PREFIX)
     }
+
+
+def _repairs(rows: DataFrame, rules: Sequence[Rule], audit: bool) -> dict[str, Column]:
+    changes: dict[str, str] = {}
+    for rule in rules:
+        if not set(rule.assign).issubset(rows.columns):
+            continue
+        for column, value in rule.assign.items():
+            changes[column] = f"IF({rule.when}, {value}, {changes.get(column, column)})"
+        if audit:
+            changes[_FLAG_PREFIX + rule.counter] = f"({rule.when}) IS TRUE"
+    return {name: F.expr(sql) for name, sql in changes.items()}

@@ -27,7 +27,7 @@ def distinct_patients(raw: DataFrame) -> DataFrame:
     """
     finest = raw.groupBy(
         standard_department(empty_to_null("department")).alias("department"),
-        F.year(iso_date(F.col("admit_date"))).alias("admit_year"),
+        F.year(iso_date("admit_date")).alias("admit_year"),
     ).agg(
         F.count("*").alias("row_count"),
         F.hll_sketch_agg(F.xxhash64("patient_id"), HLL_LOG2_REGISTERS).alias("sketch"),

@@ -5,7 +5,7 @@ diagnosis or one delivered file can hold a third of the rows. Salts hash a colum
 a random number, so a recomputed task sends every row where the lost one did.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,9 +14,22 @@ from wardline.session import shuffle_partitions
 
 BROADCAST_MAX_ROWS = 1_000_000
 BROADCAST_MAX_BYTES = 256 * 1024 * 1024
+ROWS_PER_SALT = 1_000
 SALTS_PER_PARTITION = 4
+# A key that is not among this many largest holds less than one in this many rows.
+MAX_SALTED_KEYS = 10_000
 
 _SALT = "_salt"
+_SALTS = "_salts"
+
+
+def on_all_cores(rows: DataFrame, spread_by: str = "row_id") -> DataFrame:
+    """Share out a scan of fewer files than cores before costly work on each row.
+
+    A Parquet file of one row group is read by one task. Inputs of many files are left as they are.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, spread_by) if 0 < len(rows.inputFiles()) < cores else rows
 
 
 def first_per_key(
@@ -58,39 +71,35 @@ def salted_join(
     keys: Sequence[str],
     how: str = "left",
     spread_by: Sequence[str] = ("row_id",),
+    counted_in: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows with hot keys to a table of any size that has few rows per key.
 
-    A lookup row is copied only for the salts that its key occurs with, so rare keys cost nothing
-    extra and hot keys need not be known beforehand. `how` is inner, left, left_semi or left_anti.
-    """
-    salted = _salted(rows, spread_by)
-    needed = salted.select(*keys, _SALT).distinct().join(lookup, list(keys))
-    return salted.join(needed, [*keys, _SALT], how).drop(_SALT)
-
-
-def with_group_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str] = ("row_id",),
-    **totals: tuple[Callable[[Column | str], Column], Column | str],
-) -> DataFrame:
-    """Add whole-group aggregates to each row without gathering a group in one task.
-
-    Each total is a function that can merge its own results (`F.sum`, `F.min` or `F.max`) and its
-    argument. The window sees one row per salt. Rows with a null key get null totals.
+    The rows of a hot key are dealt over as many salts as its size calls for, and its lookup rows
+    are copied to each. All other keys join as usual. `how` is inner, left, left_semi or left_anti.
+    `counted_in` is a table with the same keys as `rows` that is cheaper to scan; the counts decide
+    only how the work is shared, never the result.
     """
-    salted = _salted(rows, spread_by)
-    partial = salted.groupBy(*keys, _SALT).agg(
-        *(merge(value).alias(name) for name, (merge, value) in totals.items())
+    keys = list(keys)
+    most = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    hot = F.broadcast(_hot_keys(rows if counted_in is None else counted_in, keys, most))
+    salts = F.coalesce(_SALTS, F.lit(1))
+    matches_nothing = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
+    salt = F.pmod(F.xxhash64(*spread_by), F.when(matches_nothing, most).otherwise(salts))
+    dealt = rows.join(hot, keys, "left").withColumn(_SALT, salt)
+    copied = lookup.join(hot, keys, "left").withColumn(
+        _SALT, F.explode(F.sequence(F.lit(0), salts - 1))
     )
-    group = Window.partitionBy(*keys)
-    whole = partial.withColumns(
-        {name: merge(name).over(group) for name, (merge, _) in totals.items()}
+    return dealt.join(copied, [*keys, _SALT], how).drop(_SALT, _SALTS)
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str], most_salts: int) -> DataFrame:
+    """At most `MAX_SALTED_KEYS` rows: the largest keys and the number of salts for each."""
+    return (
+        rows.groupBy(*keys)
+        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias(_SALTS))
+        .where(F.col(_SALTS) > 1)
+        .orderBy(F.desc(_SALTS), *keys)
+        .limit(MAX_SALTED_KEYS)
+        .withColumn(_SALTS, F.least(_SALTS, F.lit(most_salts)))
     )
-    return salted.join(whole, [*keys, _SALT], "left").drop(_SALT)
-
-
-def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    return rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(salts)))

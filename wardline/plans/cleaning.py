@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardline.jobs.cleaning import export_cleaned, export_preview, read_cleaned
 from wardline.operators import audit, cleaning, deliveries
+from wardline.operators.rules import Step, apply_steps
 from wardline.plans.inputs import delivered_lines, raw_visits
 from wardline.schema import MEASURES
 from wardline.sources.extracts import as_extract, read_deliveries
@@ -54,46 +55,37 @@ def dedupe_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's department, gender and payer in their proper spelling."""
-    records = _records(spark, data_dir, "department", "gender", "insurance_type")
-    return cleaning.standardize_categories(records)
+    return _after(spark, data_dir, cleaning.categories(), "department", "gender", "insurance_type")
 
 
 def clean_dates_and_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's parsed dates, and the stay, age and birth year that follow from them."""
-    records = _records(spark, data_dir, "admit_date", "discharge_date", "date_of_birth", "age")
-    return cleaning.derive_stay_and_age(records).selectExpr(
-        "row_id", "admit_date", "discharge_date", "length_of_stay_days", "age", "birth_year"
-    )
+    columns = ("admit_date", "discharge_date", "length_of_stay_days", "age", "birth_year")
+    return _after(spark, data_dir, cleaning.stay_and_age(), *columns)
 
 
 def clean_clinical_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's vital signs and labs, without the implausible values."""
-    return cleaning.null_implausible_measures(_records(spark, data_dir, *MEASURES))
+    return _after(spark, data_dir, cleaning.measures(), *MEASURES)
 
 
 def clean_charges_and_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's repaired charge, and its satisfaction and emergency visits where valid."""
+    charge = ("total_charges_usd", "charge_sign_corrected")
     scores = ("patient_satisfaction_score", "ed_visits_past_6mo")
-    records = _records(spark, data_dir, "total_charges_usd", *scores)
-    return cleaning.repair_charges_and_scores(records).selectExpr(
-        "row_id", "total_charges_usd", "charge_sign_corrected", *scores
-    )
+    return _after(spark, data_dir, cleaning.charges_and_scores(), *charge, *scores)
 
 
 def clean_outcome_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's readmission, death and disposition, made consistent."""
-    readmission = ("readmitted_30day", "days_to_readmission")
+    readmission = ("readmitted_30day", "days_to_readmission", "readmission_days_missing")
     discharge = ("inpatient_mortality", "discharge_disposition")
-    records = _records(spark, data_dir, *readmission, *discharge)
-    return cleaning.reconcile_outcomes(records).selectExpr(
-        "row_id", *readmission, "readmission_days_missing", *discharge
-    )
+    return _after(spark, data_dir, cleaning.outcomes(), *readmission, *discharge)
 
 
 def deidentify_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's research id and three-digit zip."""
-    records = _records(spark, data_dir, "patient_id", "zip_code")
-    return cleaning.deidentify(records).selectExpr("row_id", "research_id", "zip_code")
+    return _after(spark, data_dir, cleaning.identifiers(), "research_id", "zip_code")
 
 
 def cleaning_counters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,8 +93,7 @@ def cleaning_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.counters(raw_visits(spark, data_dir))
 
 
-def _records(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Those of `columns` that the extract has, for all records, ready for a cleaning step."""
-    raw = raw_visits(spark, data_dir)
-    present = [name for name in columns if name in raw.columns]
-    return cleaning.missing_to_null(raw.selectExpr("row_id", *present))
+def _after(spark: SparkSession, data_dir: str, step: Step, *columns: str) -> DataFrame:
+    """Those of `columns` that all records, repeats included, have after one cleaning step."""
+    records = apply_steps(cleaning.missing_to_null(raw_visits(spark, data_dir)), step)
+    return records.selectExpr("row_id", *(name for name in columns if name in records.columns))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardline.jobs.publishing import publish_test_extract
 from wardline.operators import injection
 from wardline.operators.cleaning import conform
+from wardline.operators.skew import on_all_cores
 from wardline.plans.inputs import raw_visits
 from wardline.sources.scratch import materialized, scratch_folder
 
@@ -82,4 +83,4 @@ def _damaged(
     spark: SparkSession, data_dir: str, inject: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Write the whole extract as one injector leaves it, and return the written table."""
-    return materialized(inject(conform(raw_visits(spark, data_dir))), "damaged")
+    return materialized(inject(on_all_cores(conform(raw_visits(spark, data_dir)))), "damaged")

@@ -6,6 +6,7 @@ from wardline.jobs.star import append_batches
 from wardline.operators import star
 from wardline.operators.resolution import resolve_patients
 from wardline.plans.inputs import trimmed_visits
+from wardline.session import together
 from wardline.sources.scratch import scratch_folder
 from wardline.sources.store import TableStore
 
@@ -18,8 +19,10 @@ def star_dim_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_fact_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """One numbered fact per row of the extract, with the patient that the lookup finds."""
     extract = trimmed_visits(spark, data_dir)
-    facts = star.fact_encounters(star.number_encounters(extract), star.number_fingerprints(extract))
-    return facts.drop(*star.LINEAGE_COLUMNS)
+    encounters, patients = together(
+        spark, lambda: star.number_encounters(extract), lambda: star.number_fingerprints(extract)
+    )
+    return star.fact_encounters(extract, encounters, patients).drop(*star.LINEAGE_COLUMNS)
 
 
 def star_dim_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:

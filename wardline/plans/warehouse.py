@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from wardline.jobs import warehouse
 from wardline.operators import relational
 from wardline.operators.summaries import stacked
-from wardline.plans.inputs import cleaned_visits, raw_visits
+from wardline.plans.inputs import cleaned_visits, raw_visits, warehouse_tables
 from wardline.schema import WAREHOUSE_TABLES
 from wardline.sources import layout
 from wardline.sources.database import URL_VARIABLE, Database
-from wardline.sources.extracts import read_table, read_warehouse
 from wardline.sources.scratch import scratch_folder
 
 
@@ -31,24 +30,24 @@ def database_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     configured = URL_VARIABLE in os.environ
     database = Database.from_environment() if configured else Database.embedded(spark)
-    return warehouse.load_database(read_warehouse(spark, data_dir), database)
+    return warehouse.load_database(warehouse_tables(spark, data_dir), database)
 
 
 def warehouse_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of violations of each key, required value and length limit."""
     report_file = f"{scratch_folder(spark, 'output')}/violations.csv"
-    return warehouse.report_violations(read_warehouse(spark, data_dir), report_file)
+    return warehouse.report_violations(warehouse_tables(spark, data_dir), report_file)
 
 
 def warehouse_enforce_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each table are accepted, or quarantined for which reason."""
     target = scratch_folder(spark, "warehouse")
-    return warehouse.enforce_constraints(read_warehouse(spark, data_dir), target)
+    return warehouse.enforce_constraints(warehouse_tables(spark, data_dir), target)
 
 
 def warehouse_encounter_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each encounter with its patient, measures and outcomes in one wide row."""
-    return relational.denormalize_unchecked(read_warehouse(spark, data_dir))
+    return relational.denormalize_unchecked(warehouse_tables(spark, data_dir))
 
 
 def warehouse_layout_lookup(
@@ -58,8 +57,8 @@ def warehouse_layout_lookup(
     department: str = "Cardiology",
     payer: str = "Medicaid",
 ) -> DataFrame:
-    """The sizes of five everyday lookups on tables arranged for them. The patient is the busiest."""
-    tables = {table: read_table(spark, data_dir, f"wh_{table}") for table in layout.LAYOUTS}
+    """The sizes of five everyday lookups, such as of the busiest patient, on arranged tables."""
+    tables = warehouse_tables(spark, data_dir, *layout.LAYOUTS)
     arranged = warehouse.arrange_for_lookups(tables, scratch_folder(spark, "arranged"))
     encounters = arranged["encounters"]
     busiest = (
@@ -82,16 +81,17 @@ def warehouse_layout_lookup(
 
 def warehouse_patient_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patient table after the extract's patients are merged into a copy of it."""
-    existing = {"patients": read_table(spark, data_dir, "wh_patients")}
+    existing = warehouse_tables(spark, data_dir, "patients")
     store = warehouse.adopt_tables(existing, scratch_folder(spark, "warehouse"))
-    return warehouse.upsert_patients(store, cleaned_visits(spark, data_dir))
+    return warehouse.merge_extract(store, cleaned_visits(spark, data_dir))["patients"]
 
 
 def warehouse_encounter_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id that each dated visit gets when merged into a copy of the encounter table."""
-    existing = {"encounters": read_table(spark, data_dir, "wh_encounters")}
+    existing = warehouse_tables(spark, data_dir, "encounters")
     store = warehouse.adopt_tables(existing, scratch_folder(spark, "warehouse"))
-    return warehouse.merge_encounters(store, cleaned_visits(spark, data_dir)).selectExpr(
+    merged = warehouse.merge_extract(store, cleaned_visits(spark, data_dir))["encounters"]
+    return merged.selectExpr(
         "row_id",
         "encounter_id",
         "action",

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import Any, TypeVar
 
@@ -10,22 +11,36 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-SESSION_SETTINGS = {
+# These can only be chosen when a session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording the Python call site of every expression slows planning of the wide visit table.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# These change how fast a job runs, never what it returns.
+TUNING = {
+    # Fused over the 50 columns of a visit, a stage is one method that the JVM needs some twenty
+    # seconds to optimize, and never does past 8,000 bytes. Unfused, it is many small methods.
+    "spark.sql.codegen.maxFields": "24",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting when every partition of one side measures below this.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Sketches per department and year outnumber the 128 groups after which Spark starts sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
-    # Recording the Python call site of every expression slows planning of the wide visit table.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def session_builder(app_name: str = "wardline") -> SparkSession.Builder:
-    """A builder with the preferred settings. No result depends on them."""
-    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
+    return SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS)
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply those `TUNING` settings that neither the cluster nor the caller has chosen."""
+    for setting, value in TUNING.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -35,7 +50,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time, so that no core waits for another."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [future.result() for future in running]
 
 

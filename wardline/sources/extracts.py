@@ -18,12 +18,14 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
-def read_warehouse(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The six relational tables: those of a store, or the `wh_` tables of a data folder."""
+def read_warehouse(spark: SparkSession, folder: str, *tables: str) -> dict[str, DataFrame]:
+    """The named relational tables, or all six, of a store or of a data folder with `wh_` tables."""
     store = TableStore(spark, folder)
-    if store.version:
-        return {table: store.read(table) for table in WAREHOUSE_TABLES}
-    return side_by_side(spark, lambda name: read_table(spark, folder, f"wh_{name}"), WAREHOUSE_TABLES)
+
+    def read(table: str) -> DataFrame:
+        return store.read(table) if store.version else read_table(spark, folder, f"wh_{table}")
+
+    return side_by_side(spark, read, tables or WAREHOUSE_TABLES)
 
 
 def read_extract(

@@ -3,90 +3,118 @@
 Loads write several tables and can be stopped between any two. So data goes to folders that are
 never modified, and a load ends by adding one small manifest that lists the folders of each table.
 Readers follow the newest manifest and never see the files of a load that did not finish.
-A store has one writer at a time.
+A store has one writer at a time, and deletes nothing.
 """
 
 import json
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
-from functools import reduce
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from wardline.schema import ddl
 from wardline.session import side_by_side
 from wardline.sources import files
 
+MAX_PARTS = 32
 
-@dataclass(frozen=True)
-class Part:
-    """One written folder of a table's rows."""
 
-    folder: str
-    schema: dict[str, Any]
-    rows: int
+@dataclass(frozen=True)
+class Table:
+    """A table's column types, and its written folders with the number of rows in each."""
 
-    def without(self, column: str) -> "Part":
-        """The same files with one column hidden from readers."""
-        fields = [field for field in self.schema["fields"] if field["name"] != column]
-        return Part(self.folder, {**self.schema, "fields": fields}, self.rows)
+    columns: Mapping[str, str]
+    partition_by: Sequence[str]
+    parts: Mapping[str, int]
 
 
 class TableStore:
-    """The tables under `root`, as of the newest manifest when opened or last committed."""
+    """The tables under `root` as of the newest manifest, with this object's own changes.
+
+    `progress` holds notes that are published with the tables, such as which batches are loaded.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         if not root:
             raise ValueError("the target folder for the tables is not configured")
         self.spark = spark
         self.root = root.rstrip("/")
-        self.version = 0
-        self.progress: dict[str, Any] = {}
-        self.parts: dict[str, list[Part]] = {}
-        if manifest := files.last_match(spark, f"{self.root}/_manifests/*.json"):
-            newest = json.loads(files.read_text(spark, manifest))
-            self.version, self.progress = newest["version"], newest["progress"]
-            self.parts = {
-                table: [Part(**part) for part in parts] for table, parts in newest["parts"].items()
-            }
-
-    def __contains__(self, table: str) -> bool:
-        return table in self.parts
-
-    def read(self, table: str) -> DataFrame:
-        if table not in self:
-            raise FileNotFoundError(f"no table {table} has been loaded into {self.root}")
-        return reduce(DataFrame.unionByName, map(self.read_part, self.parts[table]))
-
-    def read_part(self, part: Part) -> DataFrame:
-        schema = StructType.fromJson(part.schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{part.folder}")
-
-    def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Part:
-        """Write rows that become part of `table` once they are passed to `commit`."""
-        folder, written = f"{table}/{self.version + 1:010d}-{uuid4().hex}", Observation()
+        self._open()
+
+    def __contains__(self, name: str) -> bool:
+        return name in self.tables
+
+    def read(self, name: str) -> DataFrame:
+        if name not in self:
+            raise FileNotFoundError(f"no table {name} has been loaded into {self.root}")
+        return self._scan(name, self.tables[name])
+
+    def row_count(self, name: str) -> int:
+        return sum(self.tables[name].parts.values()) if name in self else 0
+
+    @contextmanager
+    def transaction(self) -> Iterator[None]:
+        """Publish the changes made in this block in one step, or none of them if it fails."""
+        try:
+            yield
+            state = {"version": self.version + 1, "progress": self.progress, "tables": self.tables}
+            manifest = f"{self.root}/_manifests/{self.version + 1:010d}.json"
+            files.create_text(self.spark, manifest, json.dumps(state, default=asdict))
+        finally:
+            self._open()
+
+    def replace(self, name: str, rows: DataFrame, hidden: Sequence[str] = ()) -> DataFrame:
+        """Make `rows` the whole table, and return them as written. Readers do not see `hidden`."""
+        written = self._write(name, rows)
+        self.tables[name] = replace(written, columns=dict(rows.drop(*hidden).dtypes))
+        return self._scan(name, written)
+
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        side_by_side(self.spark, lambda name: self.replace(name, tables[name]), tables)
+
+    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Add `rows` to the table, and return them as written."""
+        earlier = self.tables.get(name, Table(dict(rows.dtypes), partition_by, {}))
+        if earlier.columns != dict(rows.dtypes):
+            raise ValueError(f"the new rows of {name} have other columns than the stored ones")
+        written = self._write(name, rows, earlier.partition_by)
+        self.tables[name] = replace(earlier, parts={**earlier.parts, **written.parts})
+        return self._scan(name, written)
+
+    def merge_small_parts(self) -> None:
+        """Rewrite the smaller half of each table of over `MAX_PARTS` parts as one part."""
+        for name, table in self.tables.items():
+            if len(table.parts) > MAX_PARTS:
+                by_size = sorted(table.parts.items(), key=lambda part: part[1])
+                small, large = dict(by_size[: MAX_PARTS // 2]), dict(by_size[MAX_PARTS // 2 :])
+                rows = self._scan(name, replace(table, parts=small))
+                self.tables[name] = replace(table, parts=large)
+                self.append(name, rows.hint("rebalance", *table.partition_by))
+
+    def unused_folders(self) -> list[str]:
+        """Folders of replaced tables and stopped loads, to remove while no job uses the store."""
+        used = {part for table in self.tables.values() for part in table.parts}
+        found = files.matches(self.spark, f"{self.root}/*/part=*")
+        return [folder for folder in found if folder.rpartition("/")[2] not in used]
+
+    def _open(self) -> None:
+        manifest = files.last_match(self.spark, f"{self.root}/_manifests/*.json")
+        state = json.loads(files.read_text(self.spark, manifest)) if manifest else {}
+        self.version: int = state.get("version", 0)
+        self.progress: dict[str, Any] = state.get("progress", {})
+        self.tables = {name: Table(**table) for name, table in state.get("tables", {}).items()}
+
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Table:
+        part, written = f"part={self.version + 1:010d}-{uuid4().hex}", Observation()
         counted = rows.observe(written, F.expr("count(*) AS total"))
-        counted.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
-        return Part(folder, rows.schema.jsonValue(), written.get["total"])
-
-    def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, Part]:
-        return side_by_side(self.spark, lambda table: self.write(table, tables[table]), tables)
-
-    def commit(
-        self,
-        *,
-        replace: Mapping[str, Part] | None = None,
-        append: Mapping[str, Part] | None = None,
-        progress: Mapping[str, Any] | None = None,
-    ) -> None:
-        """Publish written parts in one step, with notes such as which batches are now loaded."""
-        parts = self.parts | {table: [part] for table, part in (replace or {}).items()}
-        for table, part in (append or {}).items():
-            parts[table] = [*parts.get(table, ()), part]
-        version, notes = self.version + 1, {**self.progress, **(progress or {})}
-        manifest = json.dumps({"version": version, "progress": notes, "parts": parts}, default=asdict)
-        files.create_text(self.spark, f"{self.root}/_manifests/{version:010d}.json", manifest)
-        self.version, self.progress, self.parts = version, notes, parts
+        counted.write.partitionBy(*partition_by).parquet(f"{self.root}/{name}/{part}")
+        return Table(dict(rows.dtypes), partition_by, {part: written.get["total"]})
+
+    def _scan(self, name: str, table: Table) -> DataFrame:
+        folder = f"{self.root}/{name}"
+        reader = self.spark.read.schema(ddl(table.columns)).option("basePath", folder)
+        return reader.parquet(*(f"{folder}/{part}" for part in table.parts)).drop("part")

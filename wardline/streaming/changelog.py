@@ -1,7 +1,7 @@
-"""Tables that a stream updates by appending changes, so a batch never rewrites stored rows.
+"""Tables that a stream updates by appending, so a batch never rewrites stored rows.
 
-A change adds a row or withdraws one that was added earlier. A row is known by its `row_id` and the
-store version it was added in. The table is its added rows less the withdrawn ones.
+Rows that turn out to be wrong are listed in a second table of withdrawals. A row is known by its
+`row_id` and the store version it was added in.
 """
 
 from collections.abc import Sequence
@@ -12,32 +12,28 @@ from pyspark.sql import functions as F
 from wardline.sources.store import TableStore
 
 ADDED_IN = "added_in"
-SIGN = "sign"
-# Past this many appended parts a table is rewritten as one, without its withdrawn rows.
-MAX_PARTS = 32
+IDENTITY = ("row_id", ADDED_IN)
 
 
-def added(rows: DataFrame, store: TableStore) -> DataFrame:
-    """Changes that add `rows` with the store's next commit."""
-    return rows.selectExpr("*", f"{store.version + 1}L AS {ADDED_IN}", f"1 AS {SIGN}")
+def add(
+    store: TableStore, table: str, rows: DataFrame, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Add rows to `table`, and return them as written."""
+    version = F.lit(store.version + 1).cast("bigint")
+    return store.append(table, rows.withColumn(ADDED_IN, version), partition_by)
 
 
-def withdrawn(standing_rows: DataFrame) -> DataFrame:
-    """Changes that withdraw rows of `standing`."""
-    return standing_rows.withColumn(SIGN, F.lit(-1))
+def withdraw(store: TableStore, table: str, rows: DataFrame) -> DataFrame:
+    """Withdraw added rows, which need only their `IDENTITY`, and return them as written."""
+    return store.append(_withdrawals(table), rows)
 
 
-def standing(changes: DataFrame) -> DataFrame:
-    """The added rows that no change withdraws."""
-    withdrawals = changes.where(f"{SIGN} < 0").select("row_id", ADDED_IN)
-    return changes.where(f"{SIGN} > 0").join(withdrawals, withdrawals.columns, "left_anti")
+def standing(store: TableStore, table: str) -> DataFrame:
+    """The added rows that have not been withdrawn."""
+    if _withdrawals(table) not in store:
+        return store.read(table)
+    return store.read(table).join(store.read(_withdrawals(table)), list(IDENTITY), "left_anti")
 
 
-def current(store: TableStore, table: str) -> DataFrame:
-    """The table as of the store's last commit."""
-    return standing(store.read(table)).drop(ADDED_IN, SIGN)
-
-
-def compact(store: TableStore, table: str, partition_by: Sequence[str] = ()) -> None:
-    if len(store.parts[table]) > MAX_PARTS:
-        store.commit(replace={table: store.write(table, standing(store.read(table)), partition_by)})
+def _withdrawals(table: str) -> str:
+    return f"withdrawn_{table}"

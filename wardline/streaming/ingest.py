@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardline.operators import deliveries
+from wardline.session import side_by_side
 from wardline.sources import csv_files
 from wardline.sources.store import TableStore
 from wardline.streaming.runner import UNTIL_CAUGHT_UP, Trigger, run_into_store
@@ -29,11 +30,11 @@ def read_load_log(spark: SparkSession, target: str) -> DataFrame:
     return TableStore(spark, target).read(LOAD_LOG_TABLE)
 
 
-def _ingest(store: TableStore, located_lines: DataFrame, batch_id: int) -> None:
-    if batch_id <= store.progress.get("batch_id", -1):
-        return
-    lines_before = store.progress.get("lines", 0)
-    headers, parsed = deliveries.parse_deliveries(csv_files.number_lines(located_lines, lines_before))
+def _ingest(store: TableStore, located_lines: DataFrame) -> None:
+    # Each earlier line became a typed row, a refused line or, as a header, a row of the log.
+    lines_before = sum(map(store.row_count, (RAW_TABLE, QUARANTINE_TABLE, LOAD_LOG_TABLE)))
+    lines = csv_files.number_lines(located_lines, after=lines_before)
+    headers, parsed = deliveries.parse_deliveries(lines)
     rows = deliveries.usable_rows(parsed)
     loaded = rows.groupBy("file_name").agg(F.count("*").alias("loaded"))
     load_log = headers.join(loaded, "file_name", "left").selectExpr(
@@ -42,8 +43,9 @@ def _ingest(store: TableStore, located_lines: DataFrame, batch_id: int) -> None:
         "coalesce(loaded, 0) AS loaded",
         "data_lines - coalesce(loaded, 0) AS quarantined",
     )
-    refused = deliveries.unusable_lines(parsed)
-    parts = store.write_all({RAW_TABLE: rows, QUARANTINE_TABLE: refused, LOAD_LOG_TABLE: load_log})
-    # Each line became a typed row, a refused line or, as a header, a row of the log.
-    lines = lines_before + sum(part.rows for part in parts.values())
-    store.commit(append=parts, progress={"batch_id": batch_id, "lines": lines})
+    additions = {
+        RAW_TABLE: rows,
+        QUARANTINE_TABLE: deliveries.unusable_lines(parsed),
+        LOAD_LOG_TABLE: load_log,
+    }
+    side_by_side(store.spark, lambda table: store.append(table, additions[table]), additions)

@@ -29,8 +29,8 @@ def daily_quality(records: DataFrame) -> DataFrame:
     dated = records.withColumns(
         {
             "received_day": utc_date("received_at"),
-            "admitted": iso_date(F.col("admit_date")),
-            "discharged": iso_date(F.col("discharge_date")),
+            "admitted": iso_date("admit_date"),
+            "discharged": iso_date("discharge_date"),
             "implausible": F.expr(implausible),
         }
     )
@@ -48,8 +48,8 @@ def keep_daily_quality(
 ) -> StreamingQuery:
     """Maintain the table that `read_daily_quality` returns."""
 
-    def publish(store: TableStore, days: DataFrame, _: int) -> None:
-        store.commit(replace={QUALITY_TABLE: store.write(QUALITY_TABLE, days)})
+    def publish(store: TableStore, days: DataFrame) -> None:
+        store.replace(QUALITY_TABLE, days)
 
     return run_into_store(daily_quality(records), target, publish, trigger, "complete")
 
@@ -59,9 +59,8 @@ def keep_top_issues(
 ) -> StreamingQuery:
     """Maintain the ranking that `read_top_issues` returns. All types stay counted in the state."""
 
-    def publish(store: TableStore, counts: DataFrame, _: int) -> None:
-        ranking = store.write(TOP_ISSUES_TABLE, ledger.top_issues(counts))
-        store.commit(replace={TOP_ISSUES_TABLE: ranking})
+    def publish(store: TableStore, counts: DataFrame) -> None:
+        store.replace(TOP_ISSUES_TABLE, ledger.top_issues(counts))
 
     by_worker = entries.groupBy("issue_type", "worker_no").agg(F.count("*").alias("issues"))
     return run_into_store(by_worker, target, publish, trigger, "complete")

@@ -36,20 +36,26 @@ def line_stream(spark: SparkSession, landing: str, batch_files: int | None = Non
 def run_into_store(
     stream: DataFrame,
     target: str,
-    apply_batch: Callable[[TableStore, DataFrame, int], None],
+    apply_batch: Callable[[TableStore, DataFrame], object],
     trigger: Trigger,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start a query that hands each batch and its number to `apply_batch`.
+    """Start a query that applies each batch to the store at `target` in one transaction.
 
-    The checkpoint lies inside the store. After a stop Spark may offer the last batch again, so
-    `apply_batch` must commit once, and applying a batch twice must change nothing.
+    The checkpoint lies inside the store. After a stop Spark may offer the last batch again. New
+    rows are then skipped, because the commit also noted their batch's number. A complete result
+    is applied again, since Spark saves the state behind it only when it is read.
     """
     root = TableStore(stream.sparkSession, target).root
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(batch.sparkSession):
-            apply_batch(TableStore(batch.sparkSession, root), batch, batch_id)
+        store = TableStore(batch.sparkSession, root)
+        if output_mode == "append" and batch_id == store.progress.get("batch_id"):
+            return
+        with scratch_scope(batch.sparkSession), store.transaction():
+            apply_batch(store, batch)
+            store.merge_small_parts()
+            store.progress["batch_id"] = batch_id
 
     return (
         stream.writeStream.foreachBatch(on_batch)

@@ -1,9 +1,9 @@
 """Keep the cleaned visits, readmission alerts and rolling rates current from raw records.
 
 A visit is its record with the lowest `row_id`, which can arrive any time later. So no watermark
-ever closes a visit, and the state is a stored table rather than executor memory. A batch looks up
-its own visits there and appends what changed; alerts and rates are updated from those changes.
-A record that is offered twice changes nothing, which makes restarts safe.
+ever closes a visit, and the state is a stored table rather than executor memory. A batch adds its
+records there and, where a visit now has two, withdraws the later one. Alerts and rates are updated
+from those changes. A record that is offered twice changes no result.
 """
 
 from collections.abc import Sequence
@@ -15,12 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 from wardline.functions.dates import monday_of
 from wardline.operators import cleaning, rates, timeline
 from wardline.operators.skew import first_per_key
-from wardline.operators.summaries import stacked
 from wardline.schema import CLEANED_COLUMNS
+from wardline.session import together
 from wardline.sources.scratch import materialized
-from wardline.sources.store import Part, TableStore
+from wardline.sources.store import TableStore
 from wardline.streaming import changelog
-from wardline.streaming.changelog import ADDED_IN, SIGN
 from wardline.streaming.runner import UNTIL_CAUGHT_UP, Trigger, run_into_store
 
 VISITS_TABLE = "visits"
@@ -30,59 +29,39 @@ WINDOW_WEEKS = 4
 
 # A visit's records share their admission text, so they all fall in one folder. 0 is undated.
 _FOLDER = "admit_year"
+_COUNTED = ("admit_date", "department", "readmitted_30day")
 
 
 def keep_cleaned_visits(
     records: DataFrame, target: str, id_salt: str = "", trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Maintain the table that `read_cleaned_visits` returns."""
-
-    def apply_batch(store: TableStore, batch: DataFrame, _: int) -> None:
-        store.commit(append={VISITS_TABLE: _write_visit_changes(store, batch)})
-        changelog.compact(store, VISITS_TABLE, [_FOLDER])
-
     repaired = _repaired(records, list(CLEANED_COLUMNS), id_salt)
-    return run_into_store(repaired, target, apply_batch, trigger)
+    return run_into_store(repaired, target, _upsert_visits, trigger)
 
 
 def keep_readmission_alerts(
     records: DataFrame, target: str, id_salt: str = "", trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Maintain the table that `read_alerts` returns. Only changed timelines are looked at again."""
-
-    def apply_batch(store: TableStore, batch: DataFrame, _: int) -> None:
-        changes = _write_visit_changes(store, batch, withdraw_with=["research_id"])
-        alerts = store.write(ALERTS_TABLE, _alert_changes(store, store.read_part(changes)))
-        store.commit(append={VISITS_TABLE: changes, ALERTS_TABLE: alerts})
-        changelog.compact(store, VISITS_TABLE, [_FOLDER])
-        changelog.compact(store, ALERTS_TABLE)
-
     dated = _repaired(records, timeline.STAY_COLUMNS, id_salt).where("admit_date IS NOT NULL")
-    return run_into_store(dated, target, apply_batch, trigger)
+    return run_into_store(dated, target, _update_alerts, trigger)
 
 
 def keep_rolling_rates(
     records: DataFrame, target: str, id_salt: str = "", trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Maintain each department's readmission rate over the four weeks from every Monday."""
-    counted = ["admit_date", "department", "readmitted_30day"]
-
-    def apply_batch(store: TableStore, batch: DataFrame, _: int) -> None:
-        changes = _write_visit_changes(store, batch, withdraw_with=counted)
-        updated = store.write(RATES_TABLE, _updated_rates(store, store.read_part(changes)))
-        store.commit(append={VISITS_TABLE: changes}, replace={RATES_TABLE: updated})
-        changelog.compact(store, VISITS_TABLE, [_FOLDER])
-
-    dated = _repaired(records, ["row_id", *counted], id_salt).where("admit_date IS NOT NULL")
-    return run_into_store(dated, target, apply_batch, trigger)
+    dated = _repaired(records, ["row_id", *_COUNTED], id_salt).where("admit_date IS NOT NULL")
+    return run_into_store(dated, target, _update_rates, trigger)
 
 
 def read_cleaned_visits(spark: SparkSession, target: str) -> DataFrame:
-    return changelog.current(TableStore(spark, target), VISITS_TABLE).selectExpr(*CLEANED_COLUMNS)
+    return changelog.standing(TableStore(spark, target), VISITS_TABLE).selectExpr(*CLEANED_COLUMNS)
 
 
 def read_alerts(spark: SparkSession, target: str) -> DataFrame:
-    return changelog.current(TableStore(spark, target), ALERTS_TABLE)
+    return changelog.standing(TableStore(spark, target), ALERTS_TABLE).drop(changelog.ADDED_IN)
 
 
 def read_rolling_rates(spark: SparkSession, target: str) -> DataFrame:
@@ -100,74 +79,69 @@ def _repaired(records: DataFrame, columns: Sequence[str], id_salt: str) -> DataF
     )
 
 
-def _write_visit_changes(
-    store: TableStore, batch: DataFrame, withdraw_with: Sequence[str] = ()
-) -> Part:
-    """Write the batch's visits that are new or earlier than the stored ones, which they withdraw.
+def _upsert_visits(
+    store: TableStore, batch: DataFrame, carry: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """Store the batch's visits; return the added rows, and the withdrawn ones with `carry`.
 
-    Only the key columns of the batch's admission years are read, plus `withdraw_with`: the
-    columns that a withdrawal carries for whoever consumes the changes.
+    Whole records are shuffled and written once. The contest between two records of a visit reads
+    only key columns, and only from the batch's admission years.
     """
-    firsts = first_per_key(batch, ["visit_key"])
-    if VISITS_TABLE not in store:
-        return _write_by_year(store, changelog.added(firsts, store))
-
-    offered = materialized(firsts, "offered")
-    years = [year for (year,) in offered.select(_FOLDER).distinct().collect()]
-    rivals = materialized(
-        store.read(VISITS_TABLE)
-        .where(F.col(_FOLDER).isin(years))
-        .select("visit_key", _FOLDER, "row_id", ADDED_IN, SIGN, *withdraw_with)
-        .join(offered.selectExpr("visit_key", "row_id AS offered_id"), "visit_key"),
-        "rivals",
-    )
-    beaten = changelog.standing(rivals.where("offered_id < row_id")).drop("offered_id")
-    winners = offered.join(rivals.where("row_id <= offered_id"), "visit_key", "left_anti")
-    changes = changelog.added(winners, store).unionByName(
-        changelog.withdrawn(beaten), allowMissingColumns=True
+    columns = [*changelog.IDENTITY, *carry]
+    stored = changelog.standing(store, VISITS_TABLE) if VISITS_TABLE in store else None
+    added = changelog.add(store, VISITS_TABLE, first_per_key(batch, ["visit_key"]), [_FOLDER])
+    if stored is None:
+        return added, added.select(*columns).limit(0)
+
+    years = [year for (year,) in added.select(_FOLDER).distinct().collect()]
+    holders = stored.where(F.col(_FOLDER).isin(years))
+    contests = holders.select("visit_key", F.struct(*columns).alias("holder")).join(
+        added.select("visit_key", F.struct(*columns).alias("challenger")), "visit_key"
     )
-    return _write_by_year(store, changes)
-
+    losers = contests.select(F.greatest("holder", "challenger").alias("loser")).select("loser.*")
+    return added, changelog.withdraw(store, VISITS_TABLE, losers)
 
-def _write_by_year(store: TableStore, changes: DataFrame) -> Part:
-    return store.write(VISITS_TABLE, changes.hint("rebalance", _FOLDER), [_FOLDER])
 
+def _update_alerts(store: TableStore, batch: DataFrame) -> None:
+    """Derive the alerts of the batch's patients anew, and store how they differ from the raised."""
+    added, _ = _upsert_visits(store, batch)
+    if ALERTS_TABLE not in store:
+        changelog.add(store, ALERTS_TABLE, timeline.readmission_alerts(added))
+        return
 
-def _alert_changes(store: TableStore, visit_changes: DataFrame) -> DataFrame:
-    """The alerts to raise and to withdraw for the patients whose visits changed."""
-    if VISITS_TABLE not in store:
-        return changelog.added(timeline.readmission_alerts(visit_changes), store)
+    def of_these_patients(table: str) -> DataFrame:
+        return changelog.standing(store, table).join(added, "research_id", "left_semi")
 
-    def of_changed_patients(changes: DataFrame) -> DataFrame:
-        return changes.join(visit_changes.select("research_id"), "research_id", "left_semi")
-
-    history = stacked([of_changed_patients(store.read(VISITS_TABLE)), visit_changes])
-    due = changelog.added(timeline.readmission_alerts(changelog.standing(history)), store)
-    raised = changelog.standing(of_changed_patients(store.read(ALERTS_TABLE)))
-    # An alert that is both due and already raised cancels out.
-    return (
-        stacked([due, changelog.withdrawn(raised)])
-        .groupBy(*due.drop(ADDED_IN, SIGN).columns)
-        .agg(F.min(ADDED_IN).alias(ADDED_IN), F.sum(SIGN).cast("int").alias(SIGN))
-        .where(f"{SIGN} <> 0")
+    due = timeline.readmission_alerts(of_these_patients(VISITS_TABLE))
+    compared = due.withColumn("is_due", F.lit(True)).join(
+        of_these_patients(ALERTS_TABLE), due.columns, "full"
+    )
+    is_new, is_untrue = F.isnull(changelog.ADDED_IN), F.isnull("is_due")
+    changes = materialized(compared.where(is_new | is_untrue), "alerts")
+    together(
+        store.spark,
+        lambda: changelog.add(store, ALERTS_TABLE, changes.where(is_new).select(*due.columns)),
+        lambda: changelog.withdraw(store, ALERTS_TABLE, changes.where(is_untrue).drop("is_due")),
     )
 
 
-def _updated_rates(store: TableStore, visit_changes: DataFrame) -> DataFrame:
-    """The stored counts plus added and less withdrawn visits: a row per week and department."""
+def _update_rates(store: TableStore, batch: DataFrame) -> None:
+    """Count the added visits in and the withdrawn ones out: a row per week and department."""
+    added, withdrawn = _upsert_visits(store, batch, carry=_COUNTED)
+    changes = added.selectExpr(*_COUNTED, "1 AS sign").union(withdrawn.selectExpr(*_COUNTED, "-1"))
     weekly = (
-        rates.labelled(visit_changes)
+        rates.labelled(changes)
         .groupBy(monday_of("admit_date").alias("week"), "department")
-        .agg(F.sum(SIGN).alias("visits"), F.expr(f"sum({SIGN} * readmitted_30day) AS readmitted"))
+        .agg(F.sum("sign").alias("visits"), F.expr("sum(sign * readmitted_30day) AS readmitted"))
     )
     counts = weekly.withColumn("weeks_in", F.explode(F.lit(list(range(WINDOW_WEEKS))))).selectExpr(
         "date_sub(week, 7 * weeks_in) AS window_start", "department", "visits", "readmitted"
     )
     if RATES_TABLE in store:
         counts = counts.unionByName(store.read(RATES_TABLE).drop("rate"))
-    return (
+    updated = (
         counts.groupBy("window_start", "department")
         .agg(F.sum("visits").alias("visits"), F.sum("readmitted").alias("readmitted"))
         .where("visits > 0")
-        .withColumn("rate", F.expr("readmitted / visits"))
     )
+    store.replace(RATES_TABLE, updated.withColumn("rate", F.expr("readmitted / visits")))
