@@ -23,6 +23,7 @@ CODES = ["A10", "A10.1", "A10.2", "B20", "C30.55", "D4", "É50.1"]
 ODD_CODES = [" A10.1", "a10.1", "A10.X", "B207", "C30", "ÉX0.1", "Z", "", "　"]
 DRUGS = ["Quenzaformil", " Quenzaformil\xa0", "Quenzaformil XR", "quenzaformil", "β-ol", "", " "]
 BAD_DATES = ["", "2023", "2023-02-30", "0000-01-01", " 2023-05-05", "2023-05-05\n", "２023-05-05"]
+BIRTH_DATES = ["1950-6-7", "1999-12-31", "1900-01-01", "2031-01-01", "0001-01-01"]
 ODD_NUMBERS = [math.nan, math.inf, -math.inf, -0.0]
 # The first is the research id of the patient PT000001.
 RESEARCH_IDS = ["371bfa7915e9", "371BFA7915E9", "", "x" * 13, *(f"id{n}" for n in range(25))]
@@ -30,7 +31,7 @@ RESEARCH_IDS = ["371bfa7915e9", "371BFA7915E9", "", "x" * 13, *(f"id{n}" for n i
 CHOICES = {
     "first_name": ["Ada", "Ada", "Ada", "Example", 'O"Hara, Jr.', ""],
     "last_name": ["Example", "Example", "Example", "Ada", "", "back\\slash"],
-    "date_of_birth": ["1950-6-7", "1999-12-31", "1900-01-01", "2031-01-01", "0001-01-01", "N/A", ""],
+    "date_of_birth": [*BIRTH_DATES, "N/A", ""],
     "age": [-3, 0, 17, 66, 81, 86, 120, 121],
     "gender": ["Male", "F", " female\t", "Non-binary", "unknown", "m", "", " "],
     "race_ethnicity": ["Group A", "", " "],
@@ -143,7 +144,8 @@ def _csv_lines(chance):
         "quoted_no_labs.csv": [f'"{name}"' for name in VISITS.required],
         "misnamed.csv": ["ZIP_Code" if name == "zip_code" else name for name in names[:-5]],
     }
-    numbers = ["65.0", "2.5", "1e2", "+7", ".5", "5.", " 65", "3e9", "1d", "0x10", "Infinity", "nan"]
+    numbers = ["65.0", "2.5", "1e2", "+7", ".5", "5.", " 65", "3e9"]
+    numbers += ["1d", "0x10", "Infinity", "nan"]
     lines = [("only_header.csv", ",".join(names))]
     for file_name, header in headers.items():
         lines.append((file_name, ",".join(header)))

@@ -27,6 +27,32 @@ def spark(tmp_path_factory):
     return tune(session)
 
 
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(settings):
+        for setting, value in settings.items():
+            before.setdefault(setting, spark.conf.get(setting))
+            spark.conf.set(setting, value)
+
+    yield change
+    for setting, value in before.items():
+        spark.conf.set(setting, value)
+
+
+@pytest.fixture
+def as_if_large(configure):
+    """Plan small tables as large ones would be: nothing broadcast unasked, no partitions merged."""
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data in its three sizes."""

@@ -1,11 +1,14 @@
 """Builders of small inputs, and comparisons of results."""
 
 import math
+from collections import Counter
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from wardline.schema import CLEANED_COLUMNS, VISITS, WAREHOUSE_TABLES, ddl
 from wardline.streaming.runner import ARRIVING_VISIT_COLUMNS
@@ -118,8 +121,12 @@ def rows_of(result, *columns):
     return _sorted(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
+def records_of(result):
+    return result.toArrow().to_pylist()
+
+
 def by_key(result, key="row_id"):
-    records = result.toArrow().to_pylist()
+    records = records_of(result)
     keyed = {record[key]: record for record in records}
     assert len(keyed) == len(records), f"{key} repeats"
     return keyed
@@ -147,6 +154,38 @@ def assert_matches_sql(columns, rows, statement, data_dir):
         assert_same_rows(rows, expected.fetchall())
 
 
+def sql_records(statement, data_dir):
+    with duckdb_over(data_dir) as connection:
+        result = connection.sql(statement)
+        return [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
+
+
+def stored_records(data_dir, table):
+    return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+
+
+def largest_partition_share(result):
+    """The share of the rows that the fullest task of the last stage produces."""
+    tasks = Counter(result.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
+    return max(tasks.values()) / tasks.total()
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_at(monkeypatch, owner, method, when=lambda *arguments: True):
+    """Make calls of `method` whose arguments satisfy `when` raise `Stopped`."""
+    original = getattr(owner, method)
+
+    def stopping(*arguments, **options):
+        if when(*arguments):
+            raise Stopped
+        return original(*arguments, **options)
+
+    monkeypatch.setattr(owner, method, stopping)
+
+
 def plan_of(result, capsys):
     result.explain("formatted")
     return capsys.readouterr().out

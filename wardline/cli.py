@@ -12,7 +12,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline import plans
-from wardline.jobs import cleaning, publishing, star, study, training, warehouse
+from wardline.jobs import cleaning, publishing, reports, star, study, training, warehouse
+from wardline.jobs.database import append_missing, load_tables
 from wardline.operators import injection, models
 from wardline.operators.cleaning import clean
 from wardline.schema import TRIMMED_VISITS
@@ -33,11 +34,12 @@ _PATHS = {
     "input": "the extract: Parquet or CSV, a file or a folder",
     "output": "where to write; earlier output there is replaced",
     "target": "the folder of the table store",
+    "store": "the folder of the table store to read",
     "tables": "a table store, or a data folder with the wh_ tables",
     "ledger": "the issue ledger, in Parquet",
     "report": "the report file to write",
     "catalog": "the diagnosis catalog, in Parquet",
-    "model": "a new folder to save the model in",
+    "model": "the folder of the model; training needs a new one",
     "landing": "the folder in which files arrive",
     "data": "a folder of Parquet tables",
 }
@@ -69,7 +71,7 @@ def _clean(spark: SparkSession, options: Namespace) -> None:
     else:
         cleaning.export_cleaned(raw, options.output, _id_salt())
     if database:
-        _show(warehouse.load_database(read_warehouse(spark, options.load), database))
+        _show(load_tables(read_warehouse(spark, options.load), database))
 
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
@@ -92,9 +94,15 @@ def _inject(spark: SparkSession, options: Namespace) -> None:
 
 def _quality_report(spark: SparkSession, options: Namespace) -> None:
     """Write the text report on an issue ledger."""
-    files.require_path(spark, options.ledger)
-    files.require_apart(spark, options.ledger, options.report)
-    publishing.publish_quality_report(spark.read.parquet(options.ledger), options.report)
+    entries = _read_parquet_for(spark, options.ledger, options.report)
+    publishing.publish_quality_report(entries, options.report)
+
+
+def _profile(spark: SparkSession, options: Namespace) -> None:
+    """Check a raw extract's columns, and report its size, gaps, categories and odd values."""
+    raw = _read_for(spark, options.input, options.output)
+    for report in reports.profile_extract(raw, options.output).values():
+        _show(report)
 
 
 def _study(spark: SparkSession, options: Namespace) -> None:
@@ -103,6 +111,14 @@ def _study(spark: SparkSession, options: Namespace) -> None:
     _show(study.run_study(raw, options.output, _id_salt())["validation"])
 
 
+def _readmission_reports(spark: SparkSession, options: Namespace) -> None:
+    """Report readmission rates by diagnosis, payer, social factors, age, department and time."""
+    catalog = _read_parquet_for(spark, options.catalog, options.output)
+    raw = _read_for(spark, options.input, options.output)
+    written = reports.report_readmissions(raw, catalog, options.output)
+    log.info("wrote %s under %s", ", ".join(written), options.output)
+
+
 def _star_load(spark: SparkSession, options: Namespace) -> None:
     """Append a trimmed extract to the star schema."""
     if options.by_batch:
@@ -113,6 +129,13 @@ def _star_load(spark: SparkSession, options: Namespace) -> None:
         _show(star.load_files(spark, options.input, options.target))
 
 
+def _star_to_database(spark: SparkSession, options: Namespace) -> None:
+    """Add the star schema's new rows to the SQL database that the environment names."""
+    database, store = Database.from_environment(), TableStore(spark, options.store)
+    tables = {table: store.read(table) for table in star.STAR_TABLES}
+    _show(append_missing(tables, star.STAR_TABLES, database))
+
+
 def _check_constraints(spark: SparkSession, options: Namespace) -> None:
     """Count the violations of the six tables' constraints."""
     _show(warehouse.report_violations(read_warehouse(spark, options.tables), options.report))
@@ -132,24 +155,48 @@ def _arrange(spark: SparkSession, options: Namespace) -> None:
 def _database_load(spark: SparkSession, options: Namespace) -> None:
     """Copy the six tables into the SQL database that the environment names."""
     database = Database.from_environment()
-    _show(warehouse.load_database(read_warehouse(spark, options.tables), database, options.append))
+    _show(load_tables(read_warehouse(spark, options.tables), database, options.append))
+
+
+def _adopt(spark: SparkSession, options: Namespace) -> None:
+    """Copy six existing tables into a table store as they are, so that extracts can be merged."""
+    warehouse.adopt_tables(read_warehouse(spark, options.tables), options.target)
 
 
 def _merge(spark: SparkSession, options: Namespace) -> None:
     """Merge a new extract into the stored tables, keeping their encounter ids."""
     store = TableStore(spark, options.target)
     cleaned = clean(read_extract(spark, options.input, f"{store.root}/quarantine"), _id_salt())
-    for merge in (warehouse.upsert_patients, warehouse.merge_encounters):
-        _show(merge(store, cleaned).groupBy("action").count())
+    for table, merged in warehouse.merge_extract(store, cleaned).items():
+        log.info("%s: %s", table, dict(merged.groupBy("action").count().collect()))
+
+
+def _describe_store(spark: SparkSession, options: Namespace) -> None:
+    """List a store's tables, and the folders that they no longer use."""
+    files.require_path(spark, options.store)
+    store = TableStore(spark, options.store)
+    for name, table in sorted(store.tables.items()):
+        print(f"table {name}: {store.row_count(name)} rows in {len(table.parts)} part(s)")
+    for folder in store.unused_folders():
+        print(f"unused {folder}")
 
 
 def _train(spark: SparkSession, options: Namespace) -> None:
     """Fit and save a model of an outcome, and log its accuracy on later visits."""
+    catalog = _read_parquet_for(spark, options.catalog, options.model)
     cleaned = clean(_read_for(spark, options.input, options.model))
-    catalog = spark.read.parquet(options.catalog)
     training.train_and_score(cleaned, catalog, options.outcome, options.model, options.test_from)
 
 
+def _score(spark: SparkSession, options: Namespace) -> None:
+    """Write, as Parquet, the probability that a saved model gives each visit of an extract."""
+    files.require_path(spark, options.model)
+    files.require_apart(spark, options.model, options.output)
+    catalog = _read_parquet_for(spark, options.catalog, options.output)
+    cleaned = clean(_read_for(spark, options.input, options.output), _id_salt())
+    training.score(cleaned, catalog, options.model).write.parquet(options.output, "overwrite")
+
+
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a stored table current from the files that land in a folder."""
     source, job = _streaming_jobs()[options.job]
@@ -193,21 +240,27 @@ def _parser() -> argparse.ArgumentParser:
         publisher.add_argument("--format", choices=publishing.FILE_FORMATS, default="csv")
 
     add("quality-report", _quality_report, "ledger", "report")
+    add("profile", _profile, "input", "output")
     add("study", _study, "input", "output")
+    add("readmission-reports", _readmission_reports, "input", "catalog", "output")
     add("star-load", _star_load, "input", "target").add_argument(
         "--by-batch", action="store_true", help="load each batch_no once, as a load of its own"
     )
+    add("star-to-database", _star_to_database, "store")
     add("check-constraints", _check_constraints, "tables", "report")
     add("enforce-constraints", _enforce_constraints, "tables", "target")
     add("arrange", _arrange, "tables", "output")
     add("database-load", _database_load, "tables").add_argument(
         "--append", action="store_true", help="add to the database's tables instead of replacing"
     )
+    add("adopt", _adopt, "tables", "target")
     add("merge", _merge, "input", "target")
+    add("describe-store", _describe_store, "store")
 
     trainer = add("train", _train, "input", "catalog", "model")
     trainer.add_argument("--outcome", choices=models.OUTCOME_FEATURES, required=True)
     trainer.add_argument("--test-from", type=date.fromisoformat, default=models.TEST_PERIOD_START)
+    add("score", _score, "input", "catalog", "model", "output")
 
     streamer = add("stream", _stream, "landing", "target")
     streamer.add_argument("job", choices=_streaming_jobs())
@@ -246,6 +299,12 @@ def _read_for(spark: SparkSession, source: str, *outputs: str) -> DataFrame:
     return read_extract(spark, source, f"{outputs[0].rstrip('/')}_quarantine")
 
 
+def _read_parquet_for(spark: SparkSession, source: str, output: str) -> DataFrame:
+    files.require_path(spark, source)
+    files.require_apart(spark, source, output)
+    return spark.read.parquet(source)
+
+
 def _rate(text: str) -> tuple[str, float]:
     kind, _, share = text.partition("=")
     return kind, float(share)

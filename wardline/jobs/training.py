@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from wardline.operators import models
+from wardline.operators.scoring import with_severity
 from wardline.sources.scratch import materialized
 
 log = logging.getLogger(__name__)
@@ -40,3 +41,9 @@ def train_and_score(
     metrics = models.held_out_metrics(predictions)
     log.info("model of %s saved to %s; test metrics: %s", outcome, model_path, metrics)
     return Evaluation(predictions, metrics)
+
+
+def score(visits: DataFrame, dx_catalog: DataFrame, model_path: str) -> DataFrame:
+    """The `probability` that a saved model gives each cleaned visit, labelled or not."""
+    predictions = models.predict(PipelineModel.load(model_path), with_severity(visits, dx_catalog))
+    return predictions.select("row_id", "research_id", "admit_date", "probability")

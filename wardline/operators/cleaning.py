@@ -243,9 +243,9 @@ def identifiers(id_salt: str = "") -> Step:
     Sequential patient ids can be recovered from an unsalted hash by trying them all; a secret
     `id_salt` prevents that, and must then stay the same across loads.
     """
-    digest = F.sha2(F.concat(F.lit(id_salt), "patient_id"), 256)
+    research_id = F.sha2(F.concat(F.lit(id_salt), "patient_id"), 256).substr(1, RESEARCH_ID_LENGTH)
     return [
-        {"research_id": F.substring(digest, 1, RESEARCH_ID_LENGTH), "zip_code": trimmed("zip_code")},
+        {"research_id": research_id, "zip_code": trimmed("zip_code")},
         [null_where("invalid_zip", "zip_code", r"(zip_code RLIKE r'\A[0-9]{0,5}\z') IS NOT TRUE")],
         {"zip_code": F.expr("left(lpad(zip_code, 5, '0'), 3)")},
     ]

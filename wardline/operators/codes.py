@@ -57,12 +57,13 @@ def procedure_usage(visits: DataFrame, procedure_catalog: DataFrame) -> DataFram
             description=empty_to_null(trimmed(description)),
         ),
     )
+    first_in_visit = F.array_position("pairs", F.col("pair")) == F.col("place") + 1
     listed = procedure_catalog.selectExpr("procedure_code", "description", "true AS listed")
     return (
         visits.select(pairs.alias("pairs"))
-        .selectExpr("posexplode(concat(array_distinct(pairs), pairs))", "size(array_distinct(pairs)) AS once")
-        .groupBy("col.procedure_code", "col.description")
-        .agg(F.expr("count_if(pos >= once) AS mentions"), F.expr("count_if(pos < once) AS visits"))
+        .select("pairs", F.posexplode("pairs").alias("place", "pair"))
+        .groupBy("pair.procedure_code", "pair.description")
+        .agg(F.count("*").alias("mentions"), F.count_if(first_in_visit).alias("visits"))
         .dropna(how="all", subset=["procedure_code", "description"])
         .join(listed, ["procedure_code", "description"], "left")
         .selectExpr("* EXCEPT (listed)", "listed IS NOT NULL AS in_catalog")
@@ -79,9 +80,9 @@ def code_history(visits: DataFrame) -> DataFrame:
     mentions = visits.select(
         "research_id", "admit_date", "row_id", F.posexplode(lists).alias("list_no", "items")
     ).select("*", F.posexplode("items").alias("place", "item"))
+    seen_at = F.struct(F.isnull("admit_date"), "admit_date", "row_id", "place")
     firsts = mentions.groupBy("research_id", "list_no", "item").agg(
-        F.min(F.struct(F.isnull("admit_date"), "admit_date", "row_id", "place")).alias("first_seen"),
-        F.count("*").alias("mentions"),
+        F.min(seen_at).alias("first_seen"), F.count("*").alias("mentions")
     )
 
     def in_order(list_no: int) -> Column:

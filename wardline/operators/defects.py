@@ -75,9 +75,8 @@ def _timeline_defects(stays: DataFrame) -> DataFrame:
         "overlapping_stay": F.max("discharge_date").over(earlier_days) > admitted,
         "visit_after_death": death_elsewhere < admitted,
     }
-    return events.withColumn("first_death_row", F.min_by("row_id", "died_on").over(all_days)).select(
-        "row_id", "research_id", _failed(tests)
-    )
+    marked = events.withColumn("first_death_row", F.min_by("row_id", "died_on").over(all_days))
+    return marked.select("row_id", "research_id", _failed(tests))
 
 
 def unswap_fields(raw: DataFrame) -> DataFrame:

@@ -139,14 +139,13 @@ class _Defect:
 
 def missing_values(rows: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Blank out values that are present, each column at its own rate."""
-    return _plant(
-        rows,
-        (
-            _defect(settings, issue, name, F.lit("" if name in LEFT_EMPTY else None), _present(name))
-            for name, (issue, _) in MISSING_VALUES.items()
-            if name in rows.columns
-        ),
-    )
+
+    def lost(name: str) -> _Defect:
+        issue, _ = MISSING_VALUES[name]
+        blank = F.lit("" if name in LEFT_EMPTY else None)
+        return _defect(settings, issue, name, blank, _present(name))
+
+    return _plant(rows, (lost(name) for name in MISSING_VALUES if name in rows.columns))
 
 
 def text_defects(rows: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -206,9 +205,10 @@ def code_defects(rows: DataFrame, settings: Settings = Settings()) -> DataFrame:
     def after(piece: Column, hit: Column) -> Column:
         return F.coalesce(F.replace(piece, hit["old_value"], hit["new_value"]), piece)
 
+    codes = F.concat(F.array("primary_dx_code"), pieces("secondary_dx_codes"))
     secondary = pipe_joined(F.slice("_codes", 2, F.size("_codes")))
     return (
-        rows.withColumn("_codes", F.concat(F.array("primary_dx_code"), pieces("secondary_dx_codes")))
+        rows.withColumn("_codes", codes)
         .withColumn("_code_hits", F.transform("_codes", maybe_hit))
         .withColumn("_codes", F.zip_with("_codes", "_code_hits", after))
         .withColumns(
@@ -386,7 +386,14 @@ def _plant(rows: DataFrame, defects: Iterable[_Defect]) -> DataFrame:
     return rows.withColumns({**changes, HITS: _logged(rows, log)})
 
 
-def _hit(issue_type, column_name=None, old=None, new=None, position=None, damage=None) -> Column:
+def _hit(
+    issue_type: str,
+    column_name: Column | str | None = None,
+    old: Column | None = None,
+    new: Column | None = None,
+    position: Column | None = None,
+    damage: Column | None = None,
+) -> Column:
     fields = (issue_type, column_name, old, new, position, damage)
     return F.struct(*map(F.lit, fields)).cast(_HIT_TYPE)
 

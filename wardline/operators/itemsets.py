@@ -74,7 +74,9 @@ def _extended(occurrences: DataFrame, frequent: DataFrame) -> DataFrame:
     return (
         lookup_join(occurrences, growth, ["prefix", "code"], "inner", spread_by=["basket"])
         .selectExpr(
-            "array_append(prefix, code) AS prefix", "array_intersect(next, basket) AS basket", "visits"
+            "array_append(prefix, code) AS prefix",
+            "array_intersect(next, basket) AS basket",
+            "visits",
         )
         .withColumn("code", F.explode("basket"))
     )

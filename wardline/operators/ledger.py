@@ -53,14 +53,15 @@ def issue_report(ledger: DataFrame) -> DataFrame:
 
 def report_lines(report: DataFrame) -> DataFrame:
     """The result of `issue_report` as sorted lines of text: the counts, then the examples."""
+    columns = ("section", "issue_rank", "step", "line")
 
     def lines(rows: DataFrame, section: int, step: str, text: str) -> DataFrame:
-        return rows.selectExpr(f"{section} AS section", "issue_rank", f"{step} AS step", f"{text} AS line")
+        return rows.selectExpr(str(section), "issue_rank", step, text).toDF(*columns)
 
     headings = report.sparkSession.sql(
         "VALUES (1, 0, 0, 'Data quality report'), (1, 0, 1, ''), (1, 0, 2, 'Issues by type'),"
         " (2, 0, 0, ''), (2, 0, 1, 'Examples')"
-    ).toDF("section", "issue_rank", "step", "line")
+    ).toDF(*columns)
     one_line = r"regexp_replace(coalesce(details, ''), r'\R', ' ')"
     counted, shown = report.where("example_no <= 1"), report.where("example_no >= 1")
     return (

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wardline.session import shuffle_partitions
 from wardline.sources.scratch import materialized
 
-SAMPLES_PER_RANGE = 100
+SAMPLES_PER_PARTITION = 100
 TOP_K_MAX_ROWS = 10_000
 
 _RANGE = "_range"
@@ -19,16 +19,16 @@ _ROW_NUMBER_BITS = 33
 _HISTOGRAM_BITS = 12
 
 
-def with_ranges(rows: DataFrame, column: str, name: str) -> DataFrame:
+def with_ranges(rows: DataFrame, column: str, name: str, per_partition: int = 1) -> DataFrame:
     """Add the number of the value range that a numeric, non-null `column` falls in.
 
-    There is one range per shuffle partition, and they hold about equally many rows. As in Spark's
-    own sort, a bounded sample decides where they begin. Unlike there, the bounds are then fixed,
-    so every later scan or retry puts a row in the same range.
+    There are `per_partition` ranges for each shuffle partition, of about equally many rows. As in
+    Spark's own sort, a bounded sample decides where they begin. Unlike there, the bounds are then
+    fixed, so every later scan or retry puts a row in the same range.
     """
-    ranges = _range_count(rows)
-    values = rows.select(column)
-    share = min(1.0, SAMPLES_PER_RANGE * ranges / max(values.count(), 1))
+    values, partitions = rows.select(column), _partitions(rows)
+    ranges = per_partition * partitions
+    share = min(1.0, SAMPLES_PER_PARTITION * partitions / max(values.count(), 1))
     sample = sorted(float(value) for (value,) in values.sample(share, seed=0).collect()) or [0.0]
     bounds = sorted({sample[len(sample) * number // ranges] for number in range(1, ranges)})
     bucketizer = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol=column, outputCol=name)
@@ -45,7 +45,7 @@ def with_dense_keys(rows: DataFrame, order: Sequence[str], name: str, after: int
     ranged = with_ranges(rows, order[0], _RANGE)
     place = F.row_number().over(Window.partitionBy(_RANGE).orderBy(*order))
     return (
-        ranged.repartitionById(_range_count(rows), _RANGE)
+        ranged.repartitionById(_partitions(rows), _RANGE)
         .withColumn(name, _rows_before(ranged, after) + place)
         .drop(_RANGE)
     )
@@ -85,7 +85,7 @@ def kth_smallest(rows: DataFrame, value: Column, k: int) -> int:
     return values.orderBy("value").limit(k).agg(F.max("value")).first()[0]
 
 
-def _range_count(rows: DataFrame) -> int:
+def _partitions(rows: DataFrame) -> int:
     return max(shuffle_partitions(rows.sparkSession), 2)
 
 

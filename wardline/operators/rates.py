@@ -258,6 +258,7 @@ def monthly_rates(visits: DataFrame) -> DataFrame:
 
 def admissions_by_hour(visits: DataFrame) -> DataFrame:
     """Admissions by type, weekday (Monday 0) and hour. A type has at most 8 x 25 rows."""
+    same_type = Window.partitionBy("admit_type")
     return (
         visits.groupBy(
             "admit_type",
@@ -265,5 +266,5 @@ def admissions_by_hour(visits: DataFrame) -> DataFrame:
             clock_hour(F.col("admit_time")).alias("admit_hour"),
         )
         .agg(F.count("*").alias("visits"))
-        .withColumn("share", F.col("visits") / F.sum("visits").over(Window.partitionBy("admit_type")))
+        .withColumn("share", F.col("visits") / F.sum("visits").over(same_type))
     )

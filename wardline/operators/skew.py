@@ -14,8 +14,9 @@ from wardline.session import shuffle_partitions
 
 BROADCAST_MAX_ROWS = 1_000_000
 BROADCAST_MAX_BYTES = 256 * 1024 * 1024
-ROWS_PER_SALT = 1_000
-SALTS_PER_PARTITION = 4
+ROWS_PER_SALT = 100
+# Hashing deals salts to partitions unevenly; with this many for each, that averages out.
+SALTS_PER_PARTITION = 16
 # A key that is not among this many largest holds less than one in this many rows.
 MAX_SALTED_KEYS = 10_000
 

@@ -14,7 +14,8 @@ def record(**fields: Column | str | float | None) -> Column:
 
 def aggregate_rows(table: DataFrame, rows: Iterable[Mapping[str, Column | str]]) -> DataFrame:
     """A fixed list of report rows, each of labels and aggregates, from one pass over `table`."""
-    return table.agg(F.array(*(record(**row) for row in rows)).alias("rows")).select(F.inline("rows"))
+    report = F.array(*(record(**row) for row in rows))
+    return table.agg(report.alias("report")).select(F.inline("report"))
 
 
 def stacked(tables: Iterable[DataFrame]) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wardline.operators.cleaning import READMISSION_WINDOW_DAYS
 from wardline.operators.numbering import with_ranges
-from wardline.operators.skew import salted_join
+from wardline.operators.skew import SALTS_PER_PARTITION, salted_join
 from wardline.sources.scratch import materialized
 
 STAY_COLUMNS = ("row_id", "research_id", "admit_date", "discharge_date")
@@ -75,7 +75,9 @@ def link_visits(visits: DataFrame) -> DataFrame:
     and the last discharge over to the patient's next segment.
     """
     stays = materialized(visits.select(*STAY_COLUMNS), "stays")
-    undated = with_ranges(stays.where("admit_date IS NULL"), "row_id", "segment")
+    undated = with_ranges(
+        stays.where("admit_date IS NULL"), "row_id", "segment", SALTS_PER_PARTITION
+    )
     dated = stays.where("admit_date IS NOT NULL").withColumn("segment", F.lit(-1))
 
     within = Window.partitionBy("research_id", "segment").orderBy("admit_date", "row_id")
@@ -128,7 +130,10 @@ def return_pairs(visits: DataFrame) -> DataFrame:
     stays = materialized(visits.select(*STAY_COLUMNS), "stays")
     first, last = (period(F.date_add("discharge_date", n)) for n in (1, READMISSION_WINDOW_DAYS))
     discharges = stays.where("discharge_date IS NOT NULL").select(
-        "row_id", "research_id", "discharge_date", F.explode(F.sequence(first, last)).alias("period")
+        "row_id",
+        "research_id",
+        "discharge_date",
+        F.explode(F.sequence(first, last)).alias("period"),
     )
     admissions = stays.where("admit_date IS NOT NULL").select(
         F.col("row_id").alias("return_row_id"),
@@ -177,5 +182,6 @@ def audit_returns(visits: DataFrame, extract_end: date) -> DataFrame:
         salted_join(flagged, offers, ["research_id", "expected_admit"])
         .groupBy(*flagged.columns)
         .agg(F.expr("min(offer) FILTER (WHERE offer.row_id <> row_id) AS best"))
-        .select(*flagged.columns, status.alias("status"), F.col("best.row_id").alias("return_row_id"))
+        .withColumns({"status": status, "return_row_id": F.col("best.row_id")})
+        .drop("best")
     )

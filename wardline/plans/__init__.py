@@ -9,7 +9,16 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-AREAS = ("cleaning", "warehouse", "star", "readmissions", "clinical", "quality", "risk", "injection")
+AREAS = (
+    "cleaning",
+    "warehouse",
+    "star",
+    "readmissions",
+    "clinical",
+    "quality",
+    "risk",
+    "injection",
+)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

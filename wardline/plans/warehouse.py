@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.jobs import warehouse
+from wardline.jobs.database import load_tables
 from wardline.operators import relational
 from wardline.operators.summaries import stacked
 from wardline.plans.inputs import cleaned_visits, raw_visits, warehouse_tables
@@ -30,7 +31,7 @@ def database_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     configured = URL_VARIABLE in os.environ
     database = Database.from_environment() if configured else Database.embedded(spark)
-    return warehouse.load_database(warehouse_tables(spark, data_dir), database)
+    return load_tables(warehouse_tables(spark, data_dir), database)
 
 
 def warehouse_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
