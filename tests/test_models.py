@@ -83,14 +83,16 @@ def test_odds_ratios_equal_a_regression_on_the_single_visits(spark, medium_dir):
     terms = (f"CAST({sql} AS DOUBLE) AS {term}" for term, sql in odds.TERMS.items())
     visits = cleaned_visits(spark, medium_dir).selectExpr("readmitted_30day AS label", *terms)
     complete = spark.createDataFrame(visits.where("label IN (0, 1)").dropna().toArrow())
-    examples = VectorAssembler(inputCols=list(odds.TERMS), outputCol="features").transform(complete)
-    regression = GeneralizedLinearRegression(family="binomial", fitIntercept=False, tol=1e-10)
-    fitted = regression.fit(examples)
+    factors = [term for term in odds.TERMS if term != "intercept"]
+    examples = VectorAssembler(inputCols=factors, outputCol="features").transform(complete)
+    fitted = GeneralizedLinearRegression(family="binomial", tol=1e-10).fit(examples)
+    coefficients = [fitted.intercept, *fitted.coefficients]
+    *factor_errors, intercept_error = fitted.summary.coefficientStandardErrors
 
     estimates = pd.DataFrame(records_of(risk.readmission_odds_ratios(spark, medium_dir)))
     assert list(estimates.term) == list(odds.TERMS) and set(estimates.visits) == {complete.count()}
-    assert list(estimates.odds_ratio) == pytest.approx(list(np.exp(fitted.coefficients.toArray())))
-    assert list(estimates.std_error) == pytest.approx(fitted.summary.coefficientStandardErrors)
+    assert list(estimates.odds_ratio) == pytest.approx(list(np.exp(coefficients)))
+    assert list(estimates.std_error) == pytest.approx([intercept_error, *factor_errors])
 
 
 def test_odds_ratios_are_null_when_a_factor_never_occurs(spark):

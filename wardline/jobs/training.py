@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
 
 from wardline.operators import models
@@ -35,9 +35,8 @@ def train_and_score(
     examples = models.outcome_examples(visits, dx_catalog, outcome, test_from)
     stored = materialized(examples, "examples")
     models.fit_classifier(stored, models.OUTCOME_FEATURES[outcome]).save(model_path)
-    predictions = models.predict(PipelineModel.load(model_path), stored).selectExpr(
-        "row_id", "data_split", "label", "probability"
-    )
+    scored = SQLTransformer.load(model_path).transform(stored)
+    predictions = scored.select("row_id", "data_split", "label", "probability")
     metrics = models.held_out_metrics(predictions)
     log.info("model of %s saved to %s; test metrics: %s", outcome, model_path, metrics)
     return Evaluation(predictions, metrics)
@@ -45,5 +44,5 @@ def train_and_score(
 
 def score(visits: DataFrame, dx_catalog: DataFrame, model_path: str) -> DataFrame:
     """The `probability` that a saved model gives each cleaned visit, labelled or not."""
-    predictions = models.predict(PipelineModel.load(model_path), with_severity(visits, dx_catalog))
-    return predictions.select("row_id", "research_id", "admit_date", "probability")
+    scored = SQLTransformer.load(model_path).transform(with_severity(visits, dx_catalog))
+    return scored.select("row_id", "research_id", "admit_date", "probability")

@@ -1,8 +1,7 @@
-"""Models learned from cleaned visits with MLlib.
+"""Models of readmission, death and charges, learned from cleaned visits.
 
-Visits admitted before a cut-off day train a model and later ones test it. Features are SQL inside
-the pipeline, so a saved model needs no other code to score visits. Categories enter as fixed
-yes/no tests, so the vector has one size however many values occur, and unseen ones do no harm.
+Visits admitted before a cut-off day train a model and later ones test it. Categories enter as fixed
+yes/no tests, so a model has one size however many values occur, and unseen ones do no harm.
 """
 
 import math
@@ -10,10 +9,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +19,7 @@ from wardline.functions.numbers import clamped
 from wardline.operators import scoring
 from wardline.operators.cleaning import MAX_CHARGE_USD
 from wardline.operators.rates import labelled
+from wardline.operators.regression import TrainingSet
 from wardline.schema import MEASURES, SOCIAL_FACTORS
 from wardline.sources.scratch import materialized
 
@@ -33,10 +31,14 @@ SCORE_BINS = 10_000
 
 @dataclass(frozen=True)
 class Features:
-    """The columns a model may read, and the SQL of the numbers and tests made from them."""
+    """The columns a model may read, and the SQL of the numbers and tests made from them.
+
+    Terms are `coarse` if they take so few values that many visits agree in all of them.
+    """
 
     inputs: tuple[str, ...]
     terms: tuple[str, ...]
+    coarse: bool = False
 
 
 def _one_of(column: str, *values: str) -> list[str]:
@@ -60,7 +62,7 @@ READMISSION_FEATURES = Features(
         *SOCIAL_FACTORS,
     ),
     terms=(
-        "age",
+        "age DIV 10",
         "age > 65",
         "age > 80",
         *_SEVERITIES,
@@ -73,6 +75,7 @@ READMISSION_FEATURES = Features(
         "ln(1 + ed_visits_past_6mo)",
         *SOCIAL_FACTORS,
     ),
+    coarse=True,
 )
 # What is known at admission, with vital signs and labs.
 MORTALITY_FEATURES = Features(
@@ -92,15 +95,15 @@ OUTCOME_FEATURES = {
     "readmitted_30day": READMISSION_FEATURES,
     "inpatient_mortality": MORTALITY_FEATURES,
 }
-CHARGE_FEATURES = Features(
-    inputs=("department", "admit_type", "length_of_stay_days", "list_price"),
-    terms=(
-        *_one_of("department", *scoring.BASE_CHARGES),
-        *_ADMISSION_TYPES,
-        "length_of_stay_days IS NULL",
-        "ln(1 + length_of_stay_days)",
-        "ln(list_price)",
-    ),
+# How far a bill lies above the list price, and what that may depend on. Logarithms are rounded to
+# steps well within the scatter of bills, which makes the terms coarse.
+CHARGE_MARKUP = "rint(10 * (ln(total_charges_usd) - ln(list_price))) / 10"
+CHARGE_TERMS = (
+    *_one_of("department", *scoring.BASE_CHARGES),
+    *_ADMISSION_TYPES,
+    "length_of_stay_days IS NULL",
+    "rint(4 * ln(1 + length_of_stay_days))",
+    "rint(4 * ln(list_price))",
 )
 
 
@@ -120,24 +123,19 @@ def outcome_examples(
     )
 
 
-def fit_classifier(examples: DataFrame, features: Features) -> PipelineModel:
-    """A ridge logistic regression on the train rows; the fewer they are, the stronger the ridge.
+def fit_classifier(examples: DataFrame, features: Features) -> SQLTransformer:
+    """A model that adds the `probability` of label 1 to rows that have the features' inputs.
 
-    One featureless example of each label acts as a prior, so that a model also exists for a
-    period in which the outcome never, or always, occurred.
+    It is a ridge logistic regression on the train rows; the fewer they are, the stronger the ridge.
     """
-    train = examples.where("data_split = 'train'")
-    encoder, rows = _fit_encoder(train, features)
-    prior = examples.sparkSession.sql("SELECT explode(array(0, 1)) AS label")
-    regression = LogisticRegression(regParam=10 / (rows + 10), tol=1e-5, maxIter=100)
-    fitted = regression.fit(encoder.transform(train.unionByName(prior, allowMissingColumns=True)))
-    return PipelineModel([*encoder.stages, fitted])
-
-
-def predict(model: PipelineModel, visits: DataFrame) -> DataFrame:
-    """`visits`, which need the model's input columns, with the `probability` of the outcome."""
-    chance = vector_to_array(F.col("probability"))[1]
-    return model.transform(visits).select(*visits.columns, chance.alias("probability"))
+    train = TrainingSet(
+        examples.where("data_split = 'train'"), "label", features.terms, features.coarse
+    )
+    regression = LogisticRegression(regParam=10 / (train.size + 10), tol=1e-5, maxIter=100)
+    log_odds = train.fit(regression, prior_labels=(0, 1)).sql(features.terms)
+    return SQLTransformer(
+        statement=f"SELECT *, 1 / (1 + exp(-({log_odds}))) AS probability FROM __THIS__"
+    )
 
 
 def held_out_metrics(predictions: DataFrame) -> Mapping[str, float | None]:
@@ -170,8 +168,8 @@ def suspect_charges(
 ) -> DataFrame:
     """Each billed visit's typical charge, and whether the bill is so far above it as to be wrong.
 
-    The logarithm of the charge is fitted by least squares, which takes one pass. The errors being
-    sought would pull that fit up, so it is repeated without the train rows it finds far off.
+    The markup is fitted by least squares. The errors being sought would pull that fit up, so it is
+    repeated without the train rows it finds far off. Without train rows, the list price stands.
     """
     billed = scoring.with_procedure_cost(visits.where("total_charges_usd > 0"), procedure_catalog)
     stored = materialized(split_by_admission(billed, test_from), "charges")
@@ -179,48 +177,16 @@ def suspect_charges(
     usual_stay = stored.where(is_train).agg(F.median("length_of_stay_days")).first()[0]
     stay = F.coalesce("length_of_stay_days", F.lit(usual_stay or scoring.DEFAULT_EXPECTED_STAY))
     priced = stored.withColumn("list_price", F.greatest(scoring.list_price(stay), F.lit(1.0)))
-    examples = priced.withColumn("label", F.expr("ln(total_charges_usd) - ln(list_price)"))
 
-    encoder, _ = _fit_encoder(examples.where(is_train), CHARGE_FEATURES)
-    # With no train rows at all, this prior leaves the list price as the prediction.
-    prior = visits.sparkSession.sql("SELECT 0D AS label")
+    train = TrainingSet(priced.where(is_train), CHARGE_MARKUP, CHARGE_TERMS, coarse=True)
     regression = LinearRegression(solver="normal", regParam=1e-4)
+    rough = train.fit(regression, prior_labels=(0,))
+    is_near = F.abs(train.residual(rough)) < math.log(SUSPECT_FACTOR)
+    markup = train.fit(regression, prior_labels=(0,), where=is_near).sql(CHARGE_TERMS)
 
-    def fit(train: DataFrame) -> PipelineModel:
-        rows = train.select(*examples.columns).unionByName(prior, allowMissingColumns=True)
-        return PipelineModel([*encoder.stages, regression.fit(encoder.transform(rows))])
-
-    rough = fit(examples.where(is_train)).transform(examples)
-    near = F.abs(F.col("label") - F.col("prediction")) < math.log(SUSPECT_FACTOR)
-    typical = clamped(F.expr("list_price * exp(prediction)"), 0.01, float(MAX_CHARGE_USD))
+    typical = clamped(F.col("list_price") * F.exp("markup"), 0.01, float(MAX_CHARGE_USD))
     return (
-        fit(rough.where(is_train & near))
-        .transform(examples)
+        priced.withColumn("markup", F.expr(markup))
         .select("row_id", "data_split", "total_charges_usd", typical.alias("predicted_usd"))
         .withColumn("suspect", F.col("total_charges_usd") > SUSPECT_FACTOR * F.col("predicted_usd"))
     )
-
-
-def _fit_encoder(train: DataFrame, features: Features) -> tuple[PipelineModel, int]:
-    """The stages that build the feature vector, and the number of train rows.
-
-    Terms become standard scores of the train rows, limited to +-4; a missing one scores 0.
-    """
-    terms = [f"CAST({term} AS DOUBLE)" for term in features.terms]
-    moments = (f"array(avg({term}), stddev_pop({term}))" for term in terms)
-    rows, *scales = train.selectExpr("count(*)", *moments).first()
-
-    def standard_score(term: str, mean: float | None, spread: float | None) -> str:
-        score = f"({term} - {mean!r}D) / {spread!r}D" if spread else "0D"
-        return f"greatest(-4D, least(4D, coalesce({score}, 0D)))"
-
-    names = [f"feature_{number}" for number in range(len(terms))]
-    selection = ", ".join(
-        f"{standard_score(term, *scale)} AS {name}"
-        for term, scale, name in zip(terms, scales, names, strict=True)
-    )
-    stages = [
-        SQLTransformer(statement=f"SELECT *, {selection} FROM __THIS__"),
-        VectorAssembler(inputCols=names, outputCol="features"),
-    ]
-    return PipelineModel(stages), rows
