@@ -18,6 +18,8 @@ from wardline.schema import MEASURES
 CATEGORY_LENGTH = 3
 UNREADABLE_CHARACTER = "X"
 
+_HISTORY_LISTS = ("dx_codes", "medications")
+
 
 def diagnosis_codes() -> Column:
     """A visit's trimmed codes: the primary one, if any, and then the secondary ones in order."""
@@ -73,26 +75,47 @@ def procedure_usage(visits: DataFrame, procedure_catalog: DataFrame) -> DataFram
 def code_history(visits: DataFrame) -> DataFrame:
     """Each patient's distinct diagnoses and medications, in the order they first occurred.
 
-    Mentions are reduced to the first per item before lists are built, so a task holds no more of
-    a patient than the result does. The empty item stands for the visit itself and counts visits.
+    The calendar limits a patient's dated visits (see `timeline`), so their lists are gathered
+    whole. Undated visits can be any number: they are first reduced to one mention of each item.
     """
-    lists = F.array(F.array(F.lit("")), diagnosis_codes(), entries("medications"))
-    mentions = visits.select(
-        "research_id", "admit_date", "row_id", F.posexplode(lists).alias("list_no", "items")
-    ).select("*", F.posexplode("items").alias("place", "item"))
-    seen_at = F.struct(F.isnull("admit_date"), "admit_date", "row_id", "place")
-    firsts = mentions.groupBy("research_id", "list_no", "item").agg(
-        F.min(seen_at).alias("first_seen"), F.count("*").alias("mentions")
-    )
-
-    def in_order(list_no: int) -> Column:
-        items = F.expr(f"collect_list(struct(first_seen, item)) FILTER (WHERE list_no = {list_no})")
-        return pipe_joined(F.sort_array(items)["item"])
-
-    return firsts.groupBy("research_id").agg(
-        F.expr("sum(mentions) FILTER (WHERE list_no = 0) AS visits"),
-        in_order(1).alias("dx_codes"),
-        in_order(2).alias("medications"),
+    listed = visits.select(
+        "research_id",
+        "admit_date",
+        "row_id",
+        diagnosis_codes().alias("dx_codes"),
+        entries("medications").alias("medications"),
+    )
+    dated = listed.where("admit_date IS NOT NULL").selectExpr("*", "0 AS place", "1L AS visits")
+    parts = dated.unionByName(_first_mentions(listed.where("admit_date IS NULL")))
+    part = F.struct(F.isnull("admit_date"), "admit_date", "row_id", "place", *_HISTORY_LISTS)
+    histories = parts.groupBy("research_id").agg(
+        F.sum("visits").alias("visits"), F.sort_array(F.collect_list(part)).alias("parts")
+    )
+    lists = (
+        pipe_joined(F.array_distinct(F.flatten(f"parts.{name}"))).alias(name)
+        for name in _HISTORY_LISTS
+    )
+    return histories.select("research_id", "visits", *lists)
+
+
+def _first_mentions(listed: DataFrame) -> DataFrame:
+    """Per patient, a row for each item where it is first listed, and one that counts `visits`."""
+    lists = F.expr(f"array({', '.join(_HISTORY_LISTS)}, array('a visit'))")
+    return (
+        listed.select("*", F.posexplode(lists).alias("list_no", "items"))
+        .select("*", F.posexplode("items").alias("place", "item"))
+        .groupBy("research_id", "admit_date", "list_no", "item")
+        .agg(F.min(F.struct("row_id", "place")).alias("first"), F.count("*").alias("mentions"))
+        .selectExpr(
+            "research_id",
+            "admit_date",
+            "first.*",
+            f"IF(list_no = {len(_HISTORY_LISTS)}, mentions, 0) AS visits",
+            *(
+                f"IF(list_no = {number}, array(item), array()) AS {name}"
+                for number, name in enumerate(_HISTORY_LISTS)
+            ),
+        )
     )
 
 

@@ -35,8 +35,11 @@ NULL_TOKENS = (
     "-1.#QNAN",
 )
 
-# Possessive loops keep the match linear and off the stack, however long a field is.
-_NEXT_FIELD = r'\G,("(?:[^"]++|"")*+"|[^",]*+)'
+# Possessive loops keep a match linear and off the stack, however long a field is.
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD = f'(?:"{_QUOTED_TEXT}"|[^",]*+)'
+_WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_TEXT_AFTER_COMMA = f',"?+((?<="){_QUOTED_TEXT}|[^,]*+)'
 _DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 
 
@@ -65,34 +68,27 @@ def read_headers(lines: DataFrame, extract: Extract = VISITS) -> DataFrame:
 
 def parse_lines(lines: DataFrame, headers: DataFrame, extract: Extract = VISITS) -> DataFrame:
     """Every data line with its typed columns, or else the `reason` it is unusable and its text."""
-    by_type: dict[str, list[str]] = {}
-    for name, kind in extract.columns.items():
-        by_type.setdefault(kind, []).append(name)
-
+    positions = F.transform(
+        _text_array(extract.columns), lambda name: (F.array_position("names", name) - 1).cast("int")
+    )
     layouts = headers.select(
         "file_name",
         "header_id",
         "missing_columns",
         F.size("names").alias("width"),
-        *(_positions(names).alias(f"{kind}_at") for kind, names in by_type.items()),
+        positions.alias("positions"),
+    )
+    fields = F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(_TEXT_AFTER_COMMA), 1)
+    values = (
+        f"{_converted(f'get(fields, positions[{number}])', kind)} AS {name}"
+        for number, (name, kind) in enumerate(extract.columns.items())
     )
-    fields = F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(_NEXT_FIELD), 1)
     typed = (
         lookup_join(on_all_cores(lines, "line_id"), layouts, ["file_name"], "inner", ["line_id"])
         .where("line_id <> header_id")
         .withColumn("fields", fields)
-        .withColumns({"reason": _malformation(), "texts": F.transform("fields", _field_text)})
-        .withColumns({f"{kind}_values": _values(kind) for kind in by_type})
-        .selectExpr(
-            "line_id",
-            "file_name",
-            "line",
-            "reason",
-            *(
-                f"{kind}_values[{by_type[kind].index(name)}] AS {name}"
-                for name, kind in extract.columns.items()
-            ),
-        )
+        .withColumn("reason", _malformation())
+        .selectExpr("line_id", "file_name", "line", "reason", *values)
     )
     unidentified = (F.when(F.isnull(name), f"no {name}") for name in extract.never_null)
     judged = typed.withColumn("reason", F.coalesce("reason", *unidentified))
@@ -117,50 +113,22 @@ def _text_array(names) -> Column:
     return F.expr(f"CAST(array({', '.join(map(repr, names))}) AS ARRAY<STRING>)")
 
 
-def _positions(wanted: list[str]) -> Column:
-    """Where each wanted column first stands in the header, from 0; -1 if it is absent."""
-    return F.transform(
-        _text_array(wanted), lambda name: (F.array_position("names", name) - 1).cast("int")
-    )
-
-
 def _malformation() -> Column:
-    """Fields are matched back to back, so they add up to the line unless its quoting is broken."""
     return (
         F.when(F.col("missing_columns") != "", F.concat(F.lit("header lacks "), "missing_columns"))
         .when(F.col("line") == "", "empty line")
-        .when(F.concat_ws(",", "fields") != F.col("line"), "broken quoting")
+        .when(~F.col("line").rlike(_WELL_QUOTED_LINE), "broken quoting")
         .when(F.size("fields") != F.col("width"), "wrong number of fields")
     )
 
 
-def _field_text(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    text = F.when(field.startswith('"'), inner).otherwise(field)
-    return F.when(~text.isin(*NULL_TOKENS), text)
-
-
-def _values(kind: str) -> Column:
-    convert = _CONVERTERS[kind]
-    return F.transform(f"{kind}_at", lambda position: convert(F.get("texts", position)))
-
-
-def _to_double(text: Column) -> Column:
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
-
-
-def _to_int(text: Column) -> Column:
-    whole = text.try_cast("double").try_cast("int")
-    return F.when(_to_double(text) == whole, whole)
-
-
-def _to_boolean(text: Column) -> Column:
-    return F.when(F.lower(text).isin("true", "false"), text.try_cast("boolean"))
-
-
-_CONVERTERS = {
-    "string": lambda text: text,
-    "double": _to_double,
-    "int": _to_int,
-    "boolean": _to_boolean,
-}
+def _converted(field: str, kind: str) -> str:
+    """SQL for the text of a field as a value of its column's type; null if it is none."""
+    is_number, number = f"{field} RLIKE r'{_DECIMAL}'", f"try_cast({field} AS DOUBLE)"
+    fits, value = {
+        "string": (f"{field} NOT IN {NULL_TOKENS}", f"replace({field}, '\"\"', '\"')"),
+        "double": (is_number, number),
+        "int": (f"{is_number} AND {number} % 1 = 0", f"try_cast({number} AS INT)"),
+        "boolean": (f"lower({field}) IN ('true', 'false')", f"try_cast({field} AS BOOLEAN)"),
+    }[kind]
+    return f"IF({fits}, {value}, NULL)"

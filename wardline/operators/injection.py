@@ -202,23 +202,24 @@ def code_defects(rows: DataFrame, settings: Settings = Settings()) -> DataFrame:
         struck = settings.strikes("invalid_icd_code", position) & (F.length(code) >= 2)
         return F.when(struck, _hit("invalid_icd_code", column, code, damaged, position, damage))
 
-    def after(piece: Column, hit: Column) -> Column:
-        return F.coalesce(F.replace(piece, hit["old_value"], hit["new_value"]), piece)
-
-    codes = F.concat(F.array("primary_dx_code"), pieces("secondary_dx_codes"))
-    secondary = pipe_joined(F.slice("_codes", 2, F.size("_codes")))
+    def after_hit(piece: Column, position: Column | int) -> Column:
+        hit = F.get("_code_hits", position)
+        damaged = F.replace(piece, hit["old_value"], hit["new_value"])
+        return F.when(hit.isNull(), piece).otherwise(damaged)
+
+    listed = pieces("secondary_dx_codes")
+    codes = F.concat(F.array("primary_dx_code"), listed)
+    secondary = pipe_joined(F.transform(listed, lambda piece, index: after_hit(piece, index + 1)))
     return (
-        rows.withColumn("_codes", codes)
-        .withColumn("_code_hits", F.transform("_codes", maybe_hit))
-        .withColumn("_codes", F.zip_with("_codes", "_code_hits", after))
+        rows.withColumn("_code_hits", F.transform(codes, maybe_hit))
         .withColumns(
             {
-                "primary_dx_code": F.get("_codes", 0),
+                "primary_dx_code": after_hit(F.col("primary_dx_code"), 0),
                 "secondary_dx_codes": F.when(F.isnotnull("secondary_dx_codes"), secondary),
                 HITS: F.concat(_earlier_hits(rows), F.array_compact("_code_hits")),
             }
         )
-        .drop("_codes", "_code_hits")
+        .drop("_code_hits")
     )
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from wardline.session import shuffle_partitions
 from wardline.sources.scratch import materialized
 
-SAMPLES_PER_PARTITION = 100
+SAMPLES_PER_PARTITION = 200
+MAX_SAMPLES = 1_000_000
 TOP_K_MAX_ROWS = 10_000
 
 _RANGE = "_range"
@@ -28,7 +29,8 @@ def with_ranges(rows: DataFrame, column: str, name: str, per_partition: int = 1)
     """
     values, partitions = rows.select(column), _partitions(rows)
     ranges = per_partition * partitions
-    share = min(1.0, SAMPLES_PER_PARTITION * partitions / max(values.count(), 1))
+    samples = min(SAMPLES_PER_PARTITION * partitions, MAX_SAMPLES)
+    share = samples / max(values.count(), samples)
     sample = sorted(float(value) for (value,) in values.sample(share, seed=0).collect()) or [0.0]
     bounds = sorted({sample[len(sample) * number // ranges] for number in range(1, ranges)})
     bucketizer = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol=column, outputCol=name)

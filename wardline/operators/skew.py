@@ -25,12 +25,16 @@ _SALTS = "_salts"
 
 
 def on_all_cores(rows: DataFrame, spread_by: str = "row_id") -> DataFrame:
-    """Share out a scan of fewer files than cores before costly work on each row.
+    """Share out a scan that would leave most cores idle, before costly work on each row.
 
-    A Parquet file of one row group is read by one task. Inputs of many files are left as they are.
+    A Parquet row group is read by one task however large it is, so for inputs of few files the
+    tasks that get rows are counted, which reads no column.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, spread_by) if 0 < len(rows.inputFiles()) < cores else rows
+    if not 0 < len(rows.inputFiles()) < cores / 2:
+        return rows
+    busy_tasks = rows.select(F.spark_partition_id()).distinct().collect()
+    return rows.repartition(cores, spread_by) if len(busy_tasks) < cores / 2 else rows
 
 
 def first_per_key(
