@@ -17,6 +17,21 @@ def test_every_odd_value_survives_a_round_trip(spark, awkward_dir, tmp_path, fil
     assert [folder.name for folder in (tmp_path / "new").iterdir()] == [f"visits.{file_format}"]
 
 
+@pytest.mark.parametrize("file_format", publishing.FILE_FORMATS)
+@pytest.mark.parametrize("target", [".", "notes.txt"])
+def test_files_that_no_job_wrote_are_not_replaced(spark, tmp_path, file_format, target):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="not replaced"):
+        publishing.publish_extract(frame(spark, [visit(1)]), str(tmp_path / target), file_format)
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
+def test_what_a_stopped_write_left_behind_is_replaced(spark, tmp_path):
+    (tmp_path / "_temporary" / "0").mkdir(parents=True)
+    (tmp_path / "part-00007.csv").write_text("half a fi")
+    assert publishing.publish_extract(frame(spark, [visit(1)]), str(tmp_path)).count() == 1
+
+
 def test_absent_columns_are_named_in_order_and_nothing_is_written(spark, tmp_path):
     raw = frame(spark, [visit(1)]).drop("state", "bmi", "hba1c_pct")
     with pytest.raises(MissingColumnsError) as failure:

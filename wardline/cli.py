@@ -21,6 +21,7 @@ from wardline.session import session_builder, tune
 from wardline.sources import files
 from wardline.sources.database import Database
 from wardline.sources.extracts import read_extract, read_warehouse
+from wardline.sources.parquet_files import write_parquet
 from wardline.sources.store import TableStore
 from wardline.streaming import ingest, monitors, runner, visits
 
@@ -194,7 +195,7 @@ def _score(spark: SparkSession, options: Namespace) -> None:
     files.require_apart(spark, options.model, options.output)
     catalog = _read_parquet_for(spark, options.catalog, options.output)
     cleaned = clean(_read_for(spark, options.input, options.output), _id_salt())
-    training.score(cleaned, catalog, options.model).write.parquet(options.output, "overwrite")
+    write_parquet(training.score(cleaned, catalog, options.model), options.output)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:

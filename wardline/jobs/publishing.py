@@ -8,7 +8,8 @@ from wardline.operators.skew import on_all_cores
 from wardline.schema import VISITS
 from wardline.session import together
 from wardline.sources import csv_files
-from wardline.sources.scratch import materialized, write_and_read
+from wardline.sources.parquet_files import write_parquet
+from wardline.sources.scratch import materialized
 
 FILE_FORMATS = ("csv", "parquet")
 
@@ -29,7 +30,7 @@ def publish_extract(raw: DataFrame, path: str, file_format: str = "csv") -> Data
     """
     target, extract = target_path(path, file_format), conform(raw)
     if file_format == "parquet":
-        return write_and_read(extract, target)
+        return write_parquet(extract, target)
     csv_files.write_csv(extract, target)
     return csv_files.read_csv(raw.sparkSession, target, VISITS.numbered_columns)
 
@@ -59,6 +60,6 @@ def publish_test_extract(
     together(
         raw.sparkSession,
         lambda: publish_extract(damaged, target, file_format),
-        lambda: publish_quality_report(write_and_read(entries, ledger_path), report_file),
+        lambda: publish_quality_report(write_parquet(entries, ledger_path), report_file),
     )
     return injection.run_summary(damaged)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from wardline.operators import rates, timeline
 from wardline.operators.cleaning import clean
 from wardline.session import side_by_side
-from wardline.sources.scratch import write_and_read
+from wardline.sources.parquet_files import write_parquet
 
 LINKED_COLUMNS = (
     *timeline.STAY_COLUMNS,
@@ -18,11 +18,11 @@ LINKED_COLUMNS = (
 def run_study(raw: DataFrame, output: str, id_salt: str = "") -> dict[str, DataFrame]:
     """Write `linked_visits`, `validation` and `rates` under `output`, and return these tables."""
     visits = clean(raw, id_salt).selectExpr(*LINKED_COLUMNS)
-    linked = write_and_read(timeline.with_next_visit(visits), f"{output}/linked_visits")
+    linked = write_parquet(timeline.with_next_visit(visits), f"{output}/linked_visits")
     reports = {"validation": rates.agreement, "rates": rates.rates_by_factor}
     written = side_by_side(
         raw.sparkSession,
-        lambda name: write_and_read(reports[name](linked), f"{output}/{name}"),
+        lambda name: write_parquet(reports[name](linked), f"{output}/{name}"),
         reports,
     )
     return {"linked_visits": linked, **written}

@@ -8,6 +8,7 @@ from wardline.operators import deliveries
 from wardline.schema import VISITS, WAREHOUSE_TABLES, Extract, MissingColumnsError
 from wardline.session import side_by_side
 from wardline.sources import csv_files, files
+from wardline.sources.parquet_files import write_parquet
 from wardline.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -66,11 +67,8 @@ def read_deliveries(
         "lines": deliveries.unusable_lines(parsed),
         "files": headers.where("NOT accepted").select("file_name", "missing_columns", "data_lines"),
     }
-    side_by_side(
-        lines.sparkSession,
-        lambda name: refused[name].write.parquet(f"{quarantine}/{name}", "overwrite"),
-        refused,
-    )
+    spark = lines.sparkSession
+    side_by_side(spark, lambda name: write_parquet(refused[name], f"{quarantine}/{name}"), refused)
     log.info("refused lines and files are in %s", quarantine)
     return deliveries.usable_rows(parsed)
 

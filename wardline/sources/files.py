@@ -6,6 +6,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Data files, partition folders, and what a finished or a stopped write leaves beside them.
+_SPARK_OUTPUT_NAMES = "{part-*,*=*,_SUCCESS,_temporary,.spark-staging-*,.*.crc}"
+
 
 def _locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for `path`."""
@@ -45,6 +48,16 @@ def require_apart(spark: SparkSession, source: str, target: str) -> None:
         raise ValueError(f"output {target} overlaps input {source}")
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse an output folder that holds anything but the files of an earlier Spark job."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return
+    written_by_spark = spark._jvm.org.apache.hadoop.fs.GlobFilter(_SPARK_OUTPUT_NAMES)
+    if len(system.listStatus(location)) > len(system.listStatus(location, written_by_spark)):
+        raise FileExistsError(f"{path} is not the output of an earlier run, so it is not replaced")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)

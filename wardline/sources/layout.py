@@ -7,6 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline.sources.parquet_files import write_parquet
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -19,21 +21,29 @@ class Layout:
     folders: Mapping[str, str]
     sorted_by: tuple[str, ...]
     bloom_filters: tuple[str, ...] = ()
+    many_folders: bool = False
+
+    def __str__(self) -> str:
+        features = {
+            "folders by": self.folders,
+            "sorted by": self.sorted_by,
+            "Bloom filters on": self.bloom_filters,
+        }
+        return "; ".join(f"{kind} {', '.join(names)}" for kind, names in features.items() if names)
 
     def write(self, rows: DataFrame, path: str) -> DataFrame:
         """Write all rows, replacing earlier output, and return the written table.
 
-        The rebalance hint gives small folders one file each and splits large ones among tasks.
+        With `many_folders`, every task would write a small file to each. The rebalance hint then
+        gives small folders one file each and splits large ones among tasks.
         """
-        arranged = (
-            rows.withColumns({name: F.expr(sql) for name, sql in self.folders.items()})
-            .hint("rebalance", *self.folders)
-            .sortWithinPartitions(*self.folders, *self.sorted_by)
-        )
+        placed = rows.withColumns({name: F.expr(sql) for name, sql in self.folders.items()})
+        if self.many_folders:
+            placed = placed.hint("rebalance", *self.folders)
+        arranged = placed.sortWithinPartitions(*self.folders, *self.sorted_by)
         options = {f"parquet.bloom.filter.enabled#{name}": "true" for name in self.bloom_filters}
         options["parquet.bloom.filter.adaptive.enabled"] = "true"
-        arranged.write.options(**options).parquet(path, "overwrite", list(self.folders))
-        return rows.sparkSession.read.schema(arranged.schema).parquet(path)
+        return write_parquet(arranged, path, list(self.folders), **options)
 
 
 LAYOUTS = {
@@ -41,6 +51,7 @@ LAYOUTS = {
         folders={"admit_quarter": "year(admit_date) * 10 + quarter(admit_date)"},
         sorted_by=("department", "insurance_type", "admit_date"),
         bloom_filters=("research_id",),
+        many_folders=True,
     ),
     "encounter_outcomes": Layout(
         folders={"readmitted": "IF(readmitted_30day = 1, 1, 0)"}, sorted_by=("encounter_id",)

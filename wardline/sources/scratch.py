@@ -8,6 +8,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.sources import files
+from wardline.sources.parquet_files import write_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -39,19 +40,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(entered)
 
 
-def write_and_read(frame: DataFrame, path: str) -> DataFrame:
-    """Write `frame` as Parquet, replacing earlier output, and return the written table."""
-    frame.write.mode("overwrite").parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 def materialized(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute `frame` once and cut its lineage.
 
     Unlike `checkpoint()`, a Parquet table lets each later reader prune columns and push filters,
     and gives the planner its true size.
     """
-    return write_and_read(frame, f"{scratch_folder(frame.sparkSession, purpose)}/rows")
+    return write_parquet(frame, f"{scratch_folder(frame.sparkSession, purpose)}/rows")
 
 
 def _shared_folder(spark: SparkSession) -> str:
