@@ -193,7 +193,7 @@ def plan_of(result, capsys):
 
 def _sorted(rows):
     def order(row):
-        exact = [repr(value) for value in row if not isinstance(value, float)]
+        exact = ["" if isinstance(value, float) else repr(value) for value in row]
         return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
 
     return sorted(map(tuple, rows), key=order)

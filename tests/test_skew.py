@@ -32,6 +32,22 @@ def test_a_salted_join_equals_the_plain_one_in_balanced_tasks(rows, lookup, how)
     assert largest_partition_share(salted) < 0.3 < largest_partition_share(plain)
 
 
+@pytest.mark.parametrize("rows_per_salt", [2, 100])
+def test_a_key_may_be_hot_on_both_sides_of_a_join(spark, monkeypatch, rows_per_salt):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", rows_per_salt)
+    sizes = {"left hot": (900, 1), "right hot": (1, 9_000), "both": (110, 120), "alone": (300, 0)}
+    sizes |= {"plain": (2, 2), "unused": (0, 500), None: (200, 200)}
+    left, right = (
+        spark.createDataFrame(
+            [(key, n) for key, size in sizes.items() for n in range(size[side])], ["key", name]
+        )
+        for side, name in enumerate(["one", "other"])
+    )
+    joined, plain = skew.many_to_many_join(left, right, "key"), left.join(right, "key", "left")
+    assert rows_of(joined) == rows_of(plain)
+    assert largest_partition_share(joined) < 0.4 < largest_partition_share(plain)
+
+
 def test_keys_beyond_the_salted_ones_still_join(rows, lookup, monkeypatch):
     monkeypatch.setattr(skew, "MAX_SALTED_KEYS", 1)
     plain = rows.join(lookup, "key")

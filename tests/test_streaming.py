@@ -121,6 +121,9 @@ def test_an_issue_type_outside_the_ranking_keeps_its_count(spark, tmp_path):
 
 def test_each_landed_file_is_ingested_once_however_old(spark, tmp_path):
     feed = Feed(spark, tmp_path, ingest.keep_raw_visits, runner.line_stream)
+    feed.catch_up()
+    assert ingest.read_load_log(spark, feed.target).isEmpty()
+
     # The broken line is made up for the test.
     (feed.landing / "a.csv").write_text(csv_text([visit(1), visit(2)]) + "too,short\n")
     feed.catch_up()

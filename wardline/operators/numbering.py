@@ -69,19 +69,18 @@ def with_ranks(rows: DataFrame, order: Sequence[Column | str], name: str) -> Dat
 def kth_smallest(rows: DataFrame, value: Column, k: int) -> int:
     """The exact `k`-th smallest, from 1, of bigint values that do not repeat.
 
-    `orderBy().limit(k)` would move k rows through one task. While k is large, a histogram of the
-    next twelve bits narrows the search to the bin that holds the answer.
+    `orderBy().limit(k)` would move k rows of every task through one. Instead, histograms of twelve
+    bits at a time narrow the search to a bin that holds the answer and few other values.
     """
-    values = rows.select(value.alias("value"))
-    shift = 64
-    while k > TOP_K_MAX_ROWS:
+    values, shift, candidates = rows.select(value.alias("value")), 64, math.inf
+    while candidates > TOP_K_MAX_ROWS and shift > 0:
         shift = max(shift - _HISTOGRAM_BITS, 0)
         prefix = F.shiftright("value", shift)
-        for bin_prefix, size in sorted(values.groupBy(prefix).count().collect()):
-            if k <= size:
+        for bin_prefix, candidates in sorted(values.groupBy(prefix).count().collect()):
+            if k <= candidates:
                 values = values.where(prefix == bin_prefix)
                 break
-            k -= size
+            k -= candidates
         else:
             raise ValueError("k exceeds the number of rows")
     return values.orderBy("value").limit(k).agg(F.max("value")).first()[0]

@@ -5,11 +5,12 @@ diagnosis or one delivered file can hold a third of the rows. Salts hash a colum
 a random number, so a recomputed task sends every row where the lost one did.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardline.operators.summaries import stacked
 from wardline.session import shuffle_partitions
 
 BROADCAST_MAX_ROWS = 1_000_000
@@ -51,9 +52,8 @@ def first_per_key(
 
 
 def fits_broadcast(side: DataFrame) -> bool:
-    """Measure `side`, reading no more of it than could be broadcast."""
-    sizes = side.select(F.expr("octet_length(to_json(struct(*))) AS size"))
-    rows, size = sizes.limit(BROADCAST_MAX_ROWS + 1).agg(F.count("*"), F.sum("size")).first()
+    """Count the rows and bytes of `side`; the size of its compressed files proves nothing."""
+    rows, size = side.selectExpr("count(*)", "sum(octet_length(to_json(struct(*))))").first()
     return rows <= BROADCAST_MAX_ROWS and (size or 0) <= BROADCAST_MAX_BYTES
 
 
@@ -85,26 +85,68 @@ def salted_join(
     `counted_in` is a table with the same keys as `rows` that is cheaper to scan; the counts decide
     only how the work is shared, never the result.
     """
-    keys = list(keys)
-    most = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    hot = F.broadcast(_hot_keys(rows if counted_in is None else counted_in, keys, most))
-    salts = F.coalesce(_SALTS, F.lit(1))
-    matches_nothing = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
-    salt = F.pmod(F.xxhash64(*spread_by), F.when(matches_nothing, most).otherwise(salts))
-    dealt = rows.join(hot, keys, "left").withColumn(_SALT, salt)
-    copied = lookup.join(hot, keys, "left").withColumn(
-        _SALT, F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    return dealt.join(copied, [*keys, _SALT], how).drop(_SALT, _SALTS)
+    hot = _hot_keys(rows if counted_in is None else counted_in, keys)
+    dealt = _dealt(rows, hot, keys, spread_by).drop(_SALTS)
+    copied = _copied(lookup, hot, keys).drop(_SALTS)
+    return dealt.join(copied, [*keys, _SALT], how).drop(_SALT)
+
 
+def many_to_many_join(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Left-join two tables without repeated rows, in either of which `key` may be hot.
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], most_salts: int) -> DataFrame:
-    """At most `MAX_SALTED_KEYS` rows: the largest keys and the number of salts for each."""
+    The rows of a key that is hot in `other` are cut into shares, and each of `rows` visits every
+    share through a salted join. Such a key has matches, so a share that got none adds no row.
+    """
+    hot = _hot_keys(other.where(F.isnotnull(key)), [key])
+    shares = _dealt(other, hot, [key], other.columns).withColumn("_matched", F.lit(True))
+    visitors, shares = (
+        side.withColumnsRenamed({_SALT: "_share", _SALTS: "_shares"})
+        for side in (_copied(rows, hot, [key]), shares.drop(_SALTS))
+    )
     return (
+        salted_join(visitors, shares, [key, "_share"], spread_by=rows.columns)
+        .where("_matched OR _shares IS NULL")
+        .drop("_share", "_shares", "_matched")
+    )
+
+
+def tables_with_hot_keys(keys: Mapping[str, DataFrame]) -> set[str]:
+    """The names of those one-column tables in which a non-null value is hot."""
+    tagged = stacked(
+        values.dropna().select(F.lit(name).alias("name"), F.xxhash64(*values.columns).alias("key"))
+        for name, values in keys.items()
+    )
+    hot = tagged.groupBy("name", "key").count().where(F.col("count") > ROWS_PER_SALT)
+    return {name for (name,) in hot.select("name").distinct().collect()}
+
+
+def _most_salts(rows: DataFrame) -> int:
+    return SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At most `MAX_SALTED_KEYS` rows, to broadcast: the largest keys and the salts for each."""
+    return F.broadcast(
         rows.groupBy(*keys)
         .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias(_SALTS))
         .where(F.col(_SALTS) > 1)
         .orderBy(F.desc(_SALTS), *keys)
         .limit(MAX_SALTED_KEYS)
-        .withColumn(_SALTS, F.least(_SALTS, F.lit(most_salts)))
+        .withColumn(_SALTS, F.least(_SALTS, F.lit(_most_salts(rows))))
     )
+
+
+def _dealt(
+    rows: DataFrame, hot: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """Each row with one salt of its key. A null key matches nothing, so any salt will do."""
+    has_null = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
+    salts = F.when(has_null, _most_salts(rows)).otherwise(F.coalesce(_SALTS, F.lit(1)))
+    salt = F.pmod(F.xxhash64(*spread_by), salts)
+    return rows.join(hot, list(keys), "left").withColumn(_SALT, salt)
+
+
+def _copied(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row once for every salt of its key."""
+    salts = F.sequence(F.lit(0), F.coalesce(_SALTS, F.lit(1)) - 1)
+    return rows.join(hot, list(keys), "left").withColumn(_SALT, F.explode(salts))

@@ -6,13 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardline.operators import deliveries
 from wardline.session import side_by_side
-from wardline.sources import csv_files
+from wardline.sources import csv_files, files
 from wardline.sources.store import TableStore
 from wardline.streaming.runner import UNTIL_CAUGHT_UP, Trigger, run_into_store
 
 RAW_TABLE = "raw_visits"
 QUARANTINE_TABLE = "quarantine"
 LOAD_LOG_TABLE = "load_log"
+LOAD_LOG_COLUMNS = "file_name string, accepted boolean, loaded bigint, quarantined bigint"
 
 
 def keep_raw_visits(
@@ -27,7 +28,11 @@ def keep_raw_visits(
 
 def read_load_log(spark: SparkSession, target: str) -> DataFrame:
     """Per file: whether its header was `accepted`, and its `loaded` and `quarantined` lines."""
-    return TableStore(spark, target).read(LOAD_LOG_TABLE)
+    files.require_path(spark, target)
+    store = TableStore(spark, target)
+    if LOAD_LOG_TABLE not in store:
+        return spark.createDataFrame([], LOAD_LOG_COLUMNS)
+    return store.read(LOAD_LOG_TABLE)
 
 
 def _ingest(store: TableStore, located_lines: DataFrame) -> None:
