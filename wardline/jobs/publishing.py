@@ -28,7 +28,7 @@ def publish_extract(raw: DataFrame, path: str, file_format: str = "csv") -> Data
 
     Fails before writing if a required column is absent.
     """
-    target, extract = target_path(path, file_format), conform(raw)
+    target, extract = target_path(path, file_format), on_all_cores(conform(raw))
     if file_format == "parquet":
         return write_parquet(extract, target)
     csv_files.write_csv(extract, target)

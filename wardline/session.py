@@ -16,6 +16,9 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression slows planning of the wide visit table.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load generates more than the 100 classes that Spark keeps by default, so every batch
+    # would compile them again and run them unoptimized.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 # These change how fast a job runs, never what it returns.
 TUNING = {
