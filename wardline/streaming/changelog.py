@@ -28,11 +28,17 @@ def withdraw(store: TableStore, table: str, rows: DataFrame) -> DataFrame:
     return store.append(_withdrawals(table), rows)
 
 
-def standing(store: TableStore, table: str) -> DataFrame:
-    """The added rows that have not been withdrawn."""
-    if _withdrawals(table) not in store:
-        return store.read(table)
-    return store.read(table).join(store.read(_withdrawals(table)), list(IDENTITY), "left_anti")
+def standing(store: TableStore, table: str, matching: DataFrame | None = None) -> DataFrame:
+    """The added rows that have not been withdrawn, or those of them with the keys in `matching`.
+
+    Keys are matched first, so a small batch makes the stored table be scanned but not shuffled.
+    """
+    rows = store.read(table)
+    if matching is not None:
+        rows = rows.join(matching, matching.columns, "left_semi")
+    if _withdrawals(table) in store:
+        rows = rows.join(store.read(_withdrawals(table)), list(IDENTITY), "left_anti")
+    return rows
 
 
 def _withdrawals(table: str) -> str:

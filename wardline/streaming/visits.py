@@ -88,13 +88,15 @@ def _upsert_visits(
     only key columns, and only from the batch's admission years.
     """
     columns = [*changelog.IDENTITY, *carry]
-    stored = changelog.standing(store, VISITS_TABLE) if VISITS_TABLE in store else None
+    is_first_batch = VISITS_TABLE not in store
     added = changelog.add(store, VISITS_TABLE, first_per_key(batch, ["visit_key"]), [_FOLDER])
-    if stored is None:
+    if is_first_batch:
         return added, added.select(*columns).limit(0)
 
     years = [year for (year,) in added.select(_FOLDER).distinct().collect()]
-    holders = stored.where(F.col(_FOLDER).isin(years))
+    holders = changelog.standing(store, VISITS_TABLE, added.select("visit_key")).where(
+        F.col(_FOLDER).isin(years) & (F.col(changelog.ADDED_IN) <= store.version)
+    )
     contests = holders.select("visit_key", F.struct(*columns).alias("holder")).join(
         added.select("visit_key", F.struct(*columns).alias("challenger")), "visit_key"
     )
@@ -110,7 +112,7 @@ def _update_alerts(store: TableStore, batch: DataFrame) -> None:
         return
 
     def of_these_patients(table: str) -> DataFrame:
-        return changelog.standing(store, table).join(added, "research_id", "left_semi")
+        return changelog.standing(store, table, added.select("research_id"))
 
     due = timeline.readmission_alerts(of_these_patients(VISITS_TABLE))
     compared = due.withColumn("is_due", F.lit(True)).join(
