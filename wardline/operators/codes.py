@@ -120,11 +120,7 @@ def _first_mentions(listed: DataFrame) -> DataFrame:
 
 
 def invalid_codes(visits: DataFrame, dx_catalog: DataFrame) -> DataFrame:
-    """The diagnosis codes that the catalog lacks, and the code meant if only one fits.
-
-    Each catalog code is expanded to the few forms that a slip can give it, so finding candidates
-    is an equi-join rather than a comparison of all pairs.
-    """
+    """The diagnosis codes that the catalog lacks, and the code meant if only one fits."""
     primary = F.array(F.coalesce(trimmed("primary_dx_code"), F.lit("")))
     mentions = (
         visits.select(F.posexplode(F.concat(primary, entries("secondary_dx_codes"))))
@@ -135,7 +131,50 @@ def invalid_codes(visits: DataFrame, dx_catalog: DataFrame) -> DataFrame:
             F.expr("count_if(pos > 0) AS secondary_mentions"),
         )
     )
-    candidates = (
+    return (
+        mentions.join(dx_catalog.selectExpr("dx_code AS bad_code"), "bad_code", "left_anti")
+        .join(_candidates(dx_catalog), "bad_code", "left")
+        .fillna(0, "candidates")
+    )
+
+
+def restore_primary_codes(visits: DataFrame, dx_catalog: DataFrame) -> DataFrame:
+    """The visits with damaged primary codes put right, so that reports by diagnosis count them.
+
+    `recorded_dx_code` keeps what stood there. `dx_evidence` is the first that names one catalog
+    code: the `recorded` code, that code `tidied` in case and padding, the visit's `description`, or
+    the `only_candidate` that a slip turns into it. If `none` does, the code stays as it is.
+    """
+    listed = dx_catalog.selectExpr("dx_code AS text", "dx_code")
+    named_once = F.when(F.count("*") == 1, F.min("dx_code"))
+    described = dx_catalog.groupBy("description").agg(named_once)
+    suggested = _candidates(dx_catalog).select("bad_code", "suggested_code")
+    tidied = F.upper(trimmed("primary_dx_code"))
+    evidence = {
+        "recorded": (F.col("primary_dx_code"), listed),
+        "tidied": (tidied, listed),
+        "description": (F.col("primary_dx_description"), described),
+        "only_candidate": (tidied, suggested),
+    }
+    for name, (text, codes) in evidence.items():
+        visits = lookup_join(visits.withColumn("_text", text), codes.toDF("_text", name), ["_text"])
+    first_found = F.coalesce(*(F.when(F.isnotnull(name), name) for name in evidence), F.lit("none"))
+    return visits.withColumns(
+        {
+            "recorded_dx_code": F.col("primary_dx_code"),
+            "primary_dx_code": F.coalesce(*evidence, "primary_dx_code"),
+            "dx_evidence": first_found,
+        }
+    ).drop("_text", *evidence)
+
+
+def _candidates(dx_catalog: DataFrame) -> DataFrame:
+    """Each `bad_code` that a slip can make, from how many codes, and from which if from one.
+
+    A code has only a few such forms, so finding candidates is an equi-join rather than a
+    comparison of all pairs.
+    """
+    return (
         dx_catalog.select("dx_code", F.explode(_slips(F.col("dx_code"))).alias("bad_code"))
         .groupBy("bad_code")
         .agg(
@@ -143,11 +182,6 @@ def invalid_codes(visits: DataFrame, dx_catalog: DataFrame) -> DataFrame:
             F.when(F.count("*") == 1, F.min("dx_code")).alias("suggested_code"),
         )
     )
-    return (
-        mentions.join(dx_catalog.selectExpr("dx_code AS bad_code"), "bad_code", "left_anti")
-        .join(candidates, "bad_code", "left")
-        .fillna(0, "candidates")
-    )
 
 
 def _slips(code: Column) -> Column:

@@ -37,6 +37,16 @@ def invalid_dx_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return codes.invalid_codes(cleaned_visits(spark, data_dir), dx_catalog(spark, data_dir))
 
 
+def repair_dx_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visits whose primary code is not in the catalog, and the code it is restored to."""
+    visits = cleaned_visits(spark, data_dir)
+    return (
+        codes.restore_primary_codes(visits, dx_catalog(spark, data_dir))
+        .where("dx_evidence <> 'recorded'")
+        .select("row_id", "recorded_dx_code", "primary_dx_code", "dx_evidence")
+    )
+
+
 def comorbidity_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each expected comorbidity is recorded, against its catalog probability."""
     return codes.comorbidity_rates(cleaned_visits(spark, data_dir), dx_catalog(spark, data_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardline.jobs import warehouse
 from wardline.jobs.database import load_tables
-from wardline.operators import relational
+from wardline.operators import constraints, relational
 from wardline.operators.summaries import stacked
 from wardline.plans.inputs import cleaned_visits, raw_visits, warehouse_tables
 from wardline.schema import WAREHOUSE_TABLES
@@ -40,6 +40,11 @@ def warehouse_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame
     return warehouse.report_violations(warehouse_tables(spark, data_dir), report_file)
 
 
+def warehouse_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored values of each column are out of range or contradict their row."""
+    return constraints.invalid_values(warehouse_tables(spark, data_dir))
+
+
 def warehouse_enforce_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each table are accepted, or quarantined for which reason."""
     target = scratch_folder(spark, "warehouse")
