@@ -119,8 +119,15 @@ def test_measures_that_are_each_usual_but_do_not_fit_together_are_found(spark, a
     found = by_key(anomalies.implausible_visits(visits, dx_catalog(spark, awkward_dir)))
 
     assert found.keys() >= {-1, -2} and len(found) <= 10
-    assert abs(found[-1]["leading_z"]) < 2.5
+    assert abs(found[-1]["leading_z"]) < 2.5 and found[-1]["pattern"] == "combination"
     assert found[-2]["leading_measure"] == "glucose_mg_dl"
+    assert found[-2]["pattern"] == "single_measure"
+
+    extremes = [usual(n, bp_systolic=300.0, bp_diastolic=20.0) for n in range(3_000, 3_020)]
+    miscoded = usual(-3, "B207", 250)
+    visits = clean(frame(spark, [*records, *planted, *extremes, miscoded]))
+    found = by_key(anomalies.implausible_visits(visits, dx_catalog(spark, awkward_dir)))
+    assert found.keys() >= {-1, -2, *range(3_000, 3_020)} and -3 not in found
 
 
 @pytest.mark.parametrize("data", ["awkward_dir", "medium_dir"])

@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardline.operators.codes import restore_primary_codes
 from wardline.operators.rates import age_band
 from wardline.operators.skew import lookup_join
 from wardline.schema import MEASURES
@@ -21,6 +22,8 @@ from wardline.sources.scratch import materialized
 # A small group borrows from the next larger one, which counts for this many visits.
 PRIOR_VISITS = 20
 MIN_MEASURES = 2
+# Values this many spreads from their peers would inflate the norms and so hide milder anomalies.
+MAX_USUAL_DEVIATION = 4
 # Correlations taken pair by pair need not be consistent; this keeps their matrix invertible.
 MIN_EIGENVALUE = 0.05
 
@@ -32,28 +35,27 @@ def implausible_visits(
 
     `score` puts the distance on the standard normal scale (Wilson and Hilferty, 1931), so visits
     with different numbers of measures compare. `leading_measure` deviates most, by `leading_z`.
+    The `pattern` is `single_measure` if that alone would raise the alarm, else `combination`.
     """
-    known_codes = dx_catalog.selectExpr("dx_code AS primary_dx_code", "dx_code")
-    grouped = lookup_join(visits, known_codes, ["primary_dx_code"]).select(
+    dx_code = F.expr("IF(dx_evidence = 'none', NULL, primary_dx_code) AS dx_code")
+    grouped = restore_primary_codes(visits, dx_catalog).select(
         "row_id",
         "research_id",
         "age",
-        F.struct("dx_code", age_band(F.col("age")).alias("band")).alias("peers"),
+        F.struct(dx_code, age_band(F.col("age")).alias("band")).alias("peers"),
         *MEASURES,
     )
     measured = materialized(grouped, "measures")
-    norms = materialized(_norms(measured), "norms")
-    deviations = lookup_join(measured, norms, ["peers"]).selectExpr(
-        "row_id",
-        "research_id",
-        "peers.dx_code",
-        "age",
-        *(
-            f"try_divide({name} - norms[{n}].mean, norms[{n}].spread) AS {name}"
-            for n, name in enumerate(MEASURES)
-        ),
+
+    def with_norms_of(values: DataFrame) -> DataFrame:
+        return lookup_join(measured, materialized(_norms(values), "norms"), ["peers"])
+
+    usual = with_norms_of(measured).withColumns(
+        {name: _usual(F.col(name), deviation) for name, deviation in _deviations().items()}
     )
+    deviations = with_norms_of(usual).withColumns(_deviations())
 
+    alone = NormalDist().inv_cdf(1 - false_alarm_rate / (2 * len(MEASURES)))
     present = " + ".join(f"CAST({name} IS NOT NULL AS INT)" for name in MEASURES)
     ranked = ", ".join(f"struct(abs({m}) AS size, '{m}' AS name, {m} AS z)" for m in MEASURES)
     score = "(cbrt(squared / measures) - 1 + 2 / (9 * measures)) / sqrt(2 / (9 * measures))"
@@ -70,17 +72,30 @@ def implausible_visits(
         .selectExpr(
             "row_id",
             "research_id",
-            "dx_code",
+            "peers.dx_code",
             "age",
             "measures",
             "sqrt(squared) AS distance",
             "score",
             "furthest.name AS leading_measure",
             "furthest.z AS leading_z",
+            f"IF(furthest.size > {alone}, 'single_measure', 'combination') AS pattern",
         )
     )
 
 
+def _deviations() -> dict[str, Column]:
+    """Each measure's distance from the mean of the visit's `norms`, in spreads."""
+    return {
+        name: F.expr(f"try_divide({name} - norms[{place}].mean, norms[{place}].spread)")
+        for place, name in enumerate(MEASURES)
+    }
+
+
+def _usual(value: Column, deviation: Column) -> Column:
+    return F.when(F.abs(deviation) > MAX_USUAL_DEVIATION, None).otherwise(value)
+
+
 def _norms(measured: DataFrame) -> DataFrame:
     """Per peer group, the mean and spread of each measure, in the order of `MEASURES`.
 
@@ -118,7 +133,7 @@ def _shrunk(total: Column, weight: Column, prior: Column) -> Column:
 
 
 def _correlations(deviations: DataFrame) -> np.ndarray:
-    """The correlation matrix of the deviations, each pair over the visits that have both.
+    """The correlation matrix of the usual deviations, each pair over the visits that have both.
 
     Each task multiplies out its own rows, so only the 15 x 15 sums are shuffled and collected.
     """
@@ -133,7 +148,7 @@ def _correlations(deviations: DataFrame) -> np.ndarray:
         yield pd.DataFrame({"products": products.flat, "visits": visits.flat}).reset_index()
 
     cells = (
-        deviations.select(*MEASURES)
+        deviations.select(*(_usual(F.col(name), F.col(name)).alias(name) for name in MEASURES))
         .mapInPandas(partial_sums, "index bigint, products double, visits double")
         .groupBy("index")
         .agg(F.sum("products") / (F.sum("visits") + PRIOR_VISITS))
