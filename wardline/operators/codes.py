@@ -63,7 +63,7 @@ def procedure_usage(visits: DataFrame, procedure_catalog: DataFrame) -> DataFram
     listed = procedure_catalog.selectExpr("procedure_code", "description", "true AS listed")
     return (
         visits.select(pairs.alias("pairs"))
-        .select("pairs", F.posexplode("pairs").alias("place", "pair"))
+        .select("pairs", F.posexplode_outer("pairs").alias("place", "pair"))
         .groupBy("pair.procedure_code", "pair.description")
         .agg(F.count("*").alias("mentions"), F.count_if(first_in_visit).alias("visits"))
         .dropna(how="all", subset=["procedure_code", "description"])
