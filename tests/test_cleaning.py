@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, by_key, frame, rows_of, stay, visit
 from wardline.jobs import cleaning as job
-from wardline.operators import audit, cleaning
+from wardline.operators import audit, cleaning, defects
 from wardline.operators.rules import apply_steps
 from wardline.plans.inputs import raw_visits
 from wardline.schema import CLEANED_COLUMNS, IDENTIFYING_COLUMNS, SPARSE_LABS, MissingColumnsError
@@ -112,6 +112,14 @@ def test_a_salt_changes_research_ids_but_keeps_patients_together(spark):
     assert one == other != cleaning.clean(raw).first().research_id
 
 
+def test_strangers_whose_ids_hash_alike_are_counted(spark):
+    # The ids are made up for the test. The first two were searched for because their hashes agree.
+    patients = ["PT015972109", "PT033857194", "PT033857194", "PT1", "PT1"]
+    raw = frame(spark, [visit(n, patient_id=patient) for n, patient in enumerate(patients)])
+    assert rows_of(defects.research_id_collisions(raw)) == [(1, 1, 1), (2, 1, 2)]
+    assert rows_of(defects.research_id_collisions(raw, "pepper")) == [(1, 3, 3)]
+
+
 def test_sparse_labs_may_be_absent(spark):
     raw = frame(spark, [visit(1, bmi=99.0)]).drop(*SPARSE_LABS)
     assert dict(cleaning.clean(raw).dtypes) == CLEANED_COLUMNS

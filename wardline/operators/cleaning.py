@@ -160,6 +160,15 @@ def standard_gender(text: Column | str) -> Column:
     return proper_spelling(trimmed(text), GENDER_VARIANTS)
 
 
+def research_id(id_salt: str = "") -> Column:
+    """The start of the SHA-256 of `patient_id`.
+
+    Sequential patient ids can be recovered from an unsalted hash by trying them all; a secret
+    `id_salt` prevents that, and must then stay the same across loads.
+    """
+    return F.sha2(F.concat(F.lit(id_salt), "patient_id"), 256).substr(1, RESEARCH_ID_LENGTH)
+
+
 def categories() -> Step:
     """Fix known spellings. Other departments and payers pass; other genders become Unknown."""
     return [
@@ -238,14 +247,9 @@ def outcomes() -> Step:
 
 
 def identifiers(id_salt: str = "") -> Step:
-    """Hash the patient id into a research id, and cut the zip to three digits.
-
-    Sequential patient ids can be recovered from an unsalted hash by trying them all; a secret
-    `id_salt` prevents that, and must then stay the same across loads.
-    """
-    research_id = F.sha2(F.concat(F.lit(id_salt), "patient_id"), 256).substr(1, RESEARCH_ID_LENGTH)
+    """Hash the patient id into a research id, and cut the zip to three digits."""
     return [
-        {"research_id": research_id, "zip_code": trimmed("zip_code")},
+        {"research_id": research_id(id_salt), "zip_code": trimmed("zip_code")},
         [null_where("invalid_zip", "zip_code", r"(zip_code RLIKE r'\A[0-9]{0,5}\z') IS NOT TRUE")],
         {"zip_code": F.expr("left(lpad(zip_code, 5, '0'), 3)")},
     ]

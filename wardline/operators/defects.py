@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.dates import iso_date
+from wardline.operators.cleaning import research_id
 from wardline.operators.relational import PATIENT_COLUMNS, patients_of
 from wardline.operators.skew import lookup_join, salted_join
 from wardline.operators.timeline import STAY_COLUMNS
@@ -136,3 +137,16 @@ def anonymity_classes(visits: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("classes"), F.sum("class_size").alias("patients"))
         .withColumn("cumulative_share", so_far / F.sum("patients").over(Window.partitionBy()))
     )
+
+
+def research_id_collisions(raw: DataFrame, id_salt: str = "") -> DataFrame:
+    """How many research ids stand for one patient, and how many for two or more.
+
+    An id has 48 bits, so from some twenty million patients on, strangers begin to share one. Their
+    timelines then merge and can show readmissions that never happened.
+    """
+    patients = raw.select("patient_id").distinct()
+    sizes = patients.groupBy(research_id(id_salt)).agg(F.count("*").alias("patients_per_id"))
+    return sizes.groupBy("patients_per_id").agg(
+        F.count("*").alias("research_ids"), F.sum("patients_per_id").alias("patients")
+    )

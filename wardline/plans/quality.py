@@ -81,6 +81,11 @@ def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return defects.anonymity_classes(cleaned_visits(spark, data_dir))
 
 
+def research_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether hashing gives different patients the same research id."""
+    return defects.research_id_collisions(raw_visits(spark, data_dir))
+
+
 def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct patients by department and year, with subtotals."""
     return sketches.distinct_patients(raw_visits(spark, data_dir))
