@@ -152,8 +152,8 @@ def return_pairs(visits: DataFrame) -> DataFrame:
 def audit_returns(visits: DataFrame, extract_end: date) -> DataFrame:
     """For each visit flagged as readmitted, the return on the recorded day, or why there is none.
 
-    A return due on or after `extract_end` cannot be in the extract. Each admission offers itself
-    for its own day and the two before, so the search is an equi-join with at most twelve partners.
+    A return due on or after `extract_end` cannot be in the extract. A flagged visit asks for the
+    recorded day and the two after it, so the search is an equi-join with at most twelve partners.
     """
     stays = materialized(
         visits.select(*STAY_COLUMNS, "readmitted_30day", "days_to_readmission"), "stays"
@@ -161,27 +161,23 @@ def audit_returns(visits: DataFrame, extract_end: date) -> DataFrame:
     flagged = stays.where("readmitted_30day = 1").selectExpr(
         "row_id", "research_id", "date_add(discharge_date, days_to_readmission) AS expected_admit"
     )
-    offers = (
-        stays.where("admit_date IS NOT NULL")
-        .withColumn("shift", F.explode(F.lit(list(range(MAX_SHIFT_DAYS + 1)))))
-        .selectExpr(
-            "research_id",
-            "date_sub(admit_date, shift) AS expected_admit",
-            "struct(shift, row_id) AS offer",
-        )
-        .where(F.col("expected_admit") < F.lit(extract_end))
+    can_be_found = F.col("expected_admit") < F.lit(extract_end)
+    shifts = F.when(can_be_found, F.lit(list(range(MAX_SHIFT_DAYS + 1))))
+    asked = flagged.withColumn("shift", F.explode_outer(shifts)).withColumn(
+        "admit_date", F.date_add("expected_admit", "shift")
     )
+    admissions = stays.selectExpr("research_id", "admit_date", "row_id AS candidate")
     status = (
         F.when(F.isnull("expected_admit"), "unverifiable")
-        .when(F.col("expected_admit") >= F.lit(extract_end), "after_end")
+        .when(~can_be_found, "after_end")
         .when(F.col("best.shift") == 0, "exact")
         .when(F.col("best.shift") > 0, "shifted")
         .otherwise("missing")
     )
     return (
-        salted_join(flagged, offers, ["research_id", "expected_admit"])
+        salted_join(asked, admissions, ["research_id", "admit_date"])
         .groupBy(*flagged.columns)
-        .agg(F.expr("min(offer) FILTER (WHERE offer.row_id <> row_id) AS best"))
-        .withColumns({"status": status, "return_row_id": F.col("best.row_id")})
+        .agg(F.expr("min(struct(shift, candidate)) FILTER (WHERE candidate <> row_id) AS best"))
+        .withColumns({"status": status, "return_row_id": F.col("best.candidate")})
         .drop("best")
     )
