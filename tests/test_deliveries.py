@@ -1,12 +1,17 @@
 """Delivered CSV files. Their people and their broken lines are made up for the tests."""
 
+import csv
+import re
+from itertools import product
+
 import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_matches_sql, by_key, csv_line, csv_text, rows_of, visit
+from wardline.operators import deliveries
 from wardline.plans import specification
 from wardline.plans.cleaning import clean_csv_files, csv_read_visits
-from wardline.schema import VISITS, MissingColumnsError
+from wardline.schema import VISITS, Extract, MissingColumnsError
 from wardline.sources import csv_files
 from wardline.sources.extracts import as_extract, read_extract
 
@@ -54,6 +59,21 @@ def test_a_very_long_field_is_read_whole(read_delivery):
     assert extract.first().medications == medications
 
 
+def test_all_short_lines_of_commas_quotes_and_text_parse_as_standard_csv(spark):
+    texts = ["".join(marks) for size in range(1, 8) for marks in product(',"x', repeat=size)]
+    numbered = [(n, "a.csv", line) for n, line in enumerate(["one,other", *texts], -1)]
+    lines = spark.createDataFrame(numbered, ["line_id", "file_name", "line"])
+    _, parsed = deliveries.parse_deliveries(lines, Extract({"one": "string", "other": "string"}))
+
+    field = '("([^"]|"")*"|[^",]*)'
+    expected = [
+        (n, *(text or None for text in next(csv.reader([line]))))
+        for n, line in enumerate(texts)
+        if re.fullmatch(f"{field},{field}", line)
+    ]
+    assert sorted(rows_of(deliveries.usable_rows(parsed).drop("file_name"))) == expected
+
+
 def test_refused_lines_and_files_are_quarantined_with_their_reason(spark, read_delivery, tmp_path):
     good = csv_line(visit(1))
     refused = {

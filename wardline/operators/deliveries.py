@@ -36,9 +36,9 @@ NULL_TOKENS = (
 )
 
 # Possessive loops keep a match linear and off the stack, however long a field is.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = f'(?:"{_QUOTED_TEXT}"|[^",]*+)'
-_WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_QUOTED_TEXT = '[^"]*+(?:""[^"]*+)*+'
+_WHOLE_QUOTED_FIELD = f'(?<![^,])"{_QUOTED_TEXT}"(?![^,])'
+_WELL_QUOTED_LINE = rf'\A[^"]*+(?:{_WHOLE_QUOTED_FIELD}[^"]*+)*+\z'
 _TEXT_AFTER_COMMA = f',"?+((?<="){_QUOTED_TEXT}|[^,]*+)'
 _DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 

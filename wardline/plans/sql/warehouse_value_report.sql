@@ -34,7 +34,8 @@ WITH verdicts AS (
         w.readmitted_30day IN (0, if(w.inpatient_mortality = 1, 0, 1)) AS readmitted_30day,
         w.days_to_readmission BETWEEN 1 AND if(w.readmitted_30day <> 1, 0, 30)
             AS days_to_readmission,
-        readmission_days_missing = if(w.readmitted_30day = 1 AND w.days_to_readmission IS NULL, 1, 0)
+        readmission_days_missing
+            = if(w.readmitted_30day = 1 AND w.days_to_readmission IS NULL, 1, 0)
             AS readmission_days_missing,
         w.inpatient_mortality IN (0, 1) AS inpatient_mortality,
         ed_visits_past_6mo BETWEEN 0 AND 20 AS ed_visits_past_6mo
