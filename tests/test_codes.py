@@ -20,11 +20,13 @@ def test_a_history_runs_by_date_and_then_through_the_undated_visits(spark):
         coded(3, 1, None, "B|A|B", "x"),
         coded(4, None, "E", "G|F", None),
         coded(5, None, "", "|", " ", patient="PT2"),
+        coded(6, "0202-01-01", "D", "H", None),
+        coded(7, "9020-01-01", "I", "B", None),
     ]
     history = codes.code_history(clean(frame(spark, records)))
     assert rows_of(history, "visits", "dx_codes", "medications") == [
         (1, "", ""),
-        (4, "B|A|C|D|F|E|G", "x|y|z"),
+        (6, "D|H|B|A|C|I|F|E|G", "x|y|z"),
     ]
 
 

@@ -19,6 +19,8 @@ CATEGORY_LENGTH = 3
 UNREADABLE_CHARACTER = "X"
 
 _HISTORY_LISTS = ("dx_codes", "medications")
+# Where nearly all admissions lie. This decides how histories are gathered, not what they hold.
+_ORDINARY_YEARS = (1990, 2059)
 
 
 def diagnosis_codes() -> Column:
@@ -75,8 +77,9 @@ def procedure_usage(visits: DataFrame, procedure_catalog: DataFrame) -> DataFram
 def code_history(visits: DataFrame) -> DataFrame:
     """Each patient's distinct diagnoses and medications, in the order they first occurred.
 
-    The calendar limits a patient's dated visits (see `timeline`), so their lists are gathered
-    whole. Undated visits can be any number: they are first reduced to one mention of each item.
+    Within `_ORDINARY_YEARS` the calendar limits a patient's visits (see `timeline`), so their lists
+    are gathered whole. Undated and misdated visits can be any number: they are first reduced to
+    one mention of each item.
     """
     listed = visits.select(
         "research_id",
@@ -85,17 +88,27 @@ def code_history(visits: DataFrame) -> DataFrame:
         diagnosis_codes().alias("dx_codes"),
         entries("medications").alias("medications"),
     )
-    dated = listed.where("admit_date IS NOT NULL").selectExpr("*", "0 AS place", "1L AS visits")
-    parts = dated.unionByName(_first_mentions(listed.where("admit_date IS NULL")))
-    part = F.struct(F.isnull("admit_date"), "admit_date", "row_id", "place", *_HISTORY_LISTS)
-    histories = parts.groupBy("research_id").agg(
-        F.sum("visits").alias("visits"), F.sort_array(F.collect_list(part)).alias("parts")
+    is_ordinary = F.year("admit_date").between(*_ORDINARY_YEARS).eqNullSafe(True)
+    whole = listed.where(is_ordinary).select(
+        "research_id", _moment(F.lit(0)).alias("moment"), F.lit(1).alias("visits"), *_HISTORY_LISTS
     )
+    in_order = F.sort_array(F.collect_list(F.struct("moment", *_HISTORY_LISTS)))
     lists = (
         pipe_joined(F.array_distinct(F.flatten(f"parts.{name}"))).alias(name)
         for name in _HISTORY_LISTS
     )
-    return histories.select("research_id", "visits", *lists)
+    return (
+        whole.unionByName(_first_mentions(listed.where(~is_ordinary)))
+        .groupBy("research_id")
+        .agg(F.sum("visits").alias("visits"), in_order.alias("parts"))
+        .select("research_id", "visits", *lists)
+    )
+
+
+def _moment(place: Column) -> Column:
+    """Sorts mentions along the timeline, and within a visit by their `place` in its list."""
+    undated = F.isnull("admit_date").alias("undated")
+    return F.struct(undated, "admit_date", "row_id", place.alias("place"))
 
 
 def _first_mentions(listed: DataFrame) -> DataFrame:
@@ -104,12 +117,11 @@ def _first_mentions(listed: DataFrame) -> DataFrame:
     return (
         listed.select("*", F.posexplode(lists).alias("list_no", "items"))
         .select("*", F.posexplode("items").alias("place", "item"))
-        .groupBy("research_id", "admit_date", "list_no", "item")
-        .agg(F.min(F.struct("row_id", "place")).alias("first"), F.count("*").alias("mentions"))
+        .groupBy("research_id", "list_no", "item")
+        .agg(F.min(_moment(F.col("place"))).alias("moment"), F.count("*").alias("mentions"))
         .selectExpr(
             "research_id",
-            "admit_date",
-            "first.*",
+            "moment",
             f"IF(list_no = {len(_HISTORY_LISTS)}, mentions, 0) AS visits",
             *(
                 f"IF(list_no = {number}, array(item), array()) AS {name}"
