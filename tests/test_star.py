@@ -36,6 +36,18 @@ def test_a_delivered_file_is_loaded_in_line_order(spark, tmp_path):
     assert diagnoses == [(1, 1), (1, 2), (1, 3), (2, 2), (2, 3)]
 
 
+def test_a_second_load_continues_the_keys_and_keeps_the_first_quarantine(spark, tmp_path):
+    # The broken lines are made up for the test.
+    for broken_line in ("first", "second"):
+        (tmp_path / "a.csv").write_text(csv_text([visit(1)], TRIMMED_VISITS.required) + broken_line)
+        star.load_files(spark, str(tmp_path / "a.csv"), str(tmp_path / "store"))
+
+    facts = TableStore(spark, str(tmp_path / "store")).read("fact_encounters")
+    assert rows_of(facts, "encounter_id", "patient_id") == [(1, 1), (2, 2)]
+    refused = spark.read.parquet(*map(str, tmp_path.glob("store/_quarantine/*/lines")))
+    assert rows_of(refused, "line") == [("first",), ("second",)]
+
+
 def test_a_missing_input_fails_before_anything_is_written(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         star.load_files(spark, str(tmp_path / "nowhere.csv"), str(tmp_path / "store"))

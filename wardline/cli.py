@@ -124,7 +124,7 @@ def _star_load(spark: SparkSession, options: Namespace) -> None:
     """Append a trimmed extract to the star schema."""
     if options.by_batch:
         store = TableStore(spark, options.target)
-        extract = read_extract(spark, options.input, f"{store.root}/quarantine", TRIMMED_VISITS)
+        extract = read_extract(spark, options.input, store.quarantine_folder(), TRIMMED_VISITS)
         log.info("newly loaded batches: %s", star.append_batches(store, extract))
     else:
         _show(star.load_files(spark, options.input, options.target))
@@ -167,7 +167,7 @@ def _adopt(spark: SparkSession, options: Namespace) -> None:
 def _merge(spark: SparkSession, options: Namespace) -> None:
     """Merge a new extract into the stored tables, keeping their encounter ids."""
     store = TableStore(spark, options.target)
-    cleaned = clean(read_extract(spark, options.input, f"{store.root}/quarantine"), _id_salt())
+    cleaned = clean(read_extract(spark, options.input, store.quarantine_folder()), _id_salt())
     for table, merged in warehouse.merge_extract(store, cleaned).items():
         log.info("%s: %s", table, dict(merged.groupBy("action").count().collect()))
 

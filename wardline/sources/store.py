@@ -56,6 +56,10 @@ class TableStore:
     def row_count(self, name: str) -> int:
         return sum(self.tables[name].parts.values()) if name in self else 0
 
+    def quarantine_folder(self) -> str:
+        """Where the next load sets refused input aside, apart from that of earlier loads."""
+        return f"{self.root}/_quarantine/{self.version + 1:010d}"
+
     @contextmanager
     def transaction(self) -> Iterator[None]:
         """Publish the changes made in this block in one step, or none of them if it fails."""
