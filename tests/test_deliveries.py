@@ -7,8 +7,8 @@ from itertools import product
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_matches_sql, by_key, csv_line, csv_text, rows_of, visit
-from wardline.operators import deliveries
+from tests.support import assert_matches_sql, csv_line, csv_text, rows_of, visit
+from wardline.operators import deliveries, skew
 from wardline.plans import specification
 from wardline.plans.cleaning import clean_csv_files, csv_read_visits
 from wardline.schema import VISITS, Extract, MissingColumnsError
@@ -63,7 +63,7 @@ def test_all_short_lines_of_commas_quotes_and_text_parse_as_standard_csv(spark):
     texts = ["".join(marks) for size in range(1, 8) for marks in product(',"x', repeat=size)]
     numbered = [(n, "a.csv", line) for n, line in enumerate(["one,other", *texts], -1)]
     lines = spark.createDataFrame(numbered, ["line_id", "file_name", "line"])
-    _, parsed = deliveries.parse_deliveries(lines, Extract({"one": "string", "other": "string"}))
+    delivery = deliveries.parse_lines(lines, Extract({"one": "string", "other": "string"}))
 
     field = '("([^"]|"")*"|[^",]*)'
     expected = [
@@ -71,7 +71,7 @@ def test_all_short_lines_of_commas_quotes_and_text_parse_as_standard_csv(spark):
         for n, line in enumerate(texts)
         if re.fullmatch(f"{field},{field}", line)
     ]
-    assert sorted(rows_of(deliveries.usable_rows(parsed).drop("file_name"))) == expected
+    assert sorted(rows_of(delivery.usable_rows().drop("file_name"))) == expected
 
 
 def test_refused_lines_and_files_are_quarantined_with_their_reason(spark, read_delivery, tmp_path):
@@ -109,13 +109,21 @@ def test_a_missing_folder_is_an_error(spark, tmp_path):
         read_extract(spark, str(tmp_path / "nowhere"), str(tmp_path / "quarantine"))
 
 
-def test_lines_are_numbered_in_order_when_many_tasks_share_a_file(spark, configure, tmp_path):
+@pytest.mark.parametrize("broadcast_rows", [0, skew.BROADCAST_MAX_ROWS])
+def test_lines_are_numbered_in_order_when_many_tasks_share_a_file(
+    spark, configure, tmp_path, monkeypatch, broadcast_rows
+):
     configure({"spark.sql.files.maxPartitionBytes": "700"})
-    lines = [f"line {n}" for n in range(600)]
+    monkeypatch.setattr(skew, "BROADCAST_MAX_ROWS", broadcast_rows)
+    lines = ["note" if n in (0, 550) else f"line {n}" for n in range(600)]
     (tmp_path / "a.csv").write_text("\n".join(lines[:550]))
     (tmp_path / "b.csv").write_text("\n".join(lines[550:]))
-    numbered = by_key(csv_files.read_lines(spark, str(tmp_path)), "line_id")
-    assert [numbered[n + 1]["line"] for n in range(600)] == lines
+    located = csv_files.read_lines(spark, str(tmp_path))
+    delivery = deliveries.parse_files(located, Extract({"note": "string"}))
+
+    expected = [(n, line) for n, line in enumerate(lines, 1) if line != "note"]
+    assert sorted(rows_of(delivery.usable_rows(), "line_id", "note")) == expected
+    assert rows_of(delivery.headers, "data_lines") == [(49,), (549,)]
 
 
 @pytest.mark.parametrize("data", ["awkward_dir", "small_dir"])

@@ -5,7 +5,9 @@ line. Here files are a table of lines (`line_id`, `file_name`, `line`), in which
 `line_id` is its header. Lines are parsed where they lie, so a huge file is shared by many tasks.
 """
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.operators.skew import lookup_join, on_all_cores
@@ -43,6 +45,29 @@ _TEXT_AFTER_COMMA = f',"?+((?<="){_QUOTED_TEXT}|[^,]*+)'
 _DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """Parsed files, stored so that several outputs can share them.
+
+    `headers` has a row per file, as from `read_headers`. `lines` has every data line with its
+    typed columns, or else with its text and the `reason` it is unusable.
+    """
+
+    headers: DataFrame
+    lines: DataFrame
+
+    def usable_rows(self) -> DataFrame:
+        return self.lines.where("reason IS NULL").drop("line", "reason")
+
+    def unusable_lines(self) -> DataFrame:
+        refused = self.lines.where("reason IS NOT NULL")
+        return refused.select("file_name", "line_id", "line", "reason")
+
+    def rejected_files(self) -> DataFrame:
+        refused = self.headers.where("NOT accepted")
+        return refused.select("file_name", "missing_columns", "data_lines")
+
+
 def read_headers(lines: DataFrame, extract: Extract = VISITS) -> DataFrame:
     """One row per file: its column `names`, what is wrong with them, and if it is `accepted`."""
     names = F.transform(
@@ -66,8 +91,42 @@ def read_headers(lines: DataFrame, extract: Extract = VISITS) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame, headers: DataFrame, extract: Extract = VISITS) -> DataFrame:
-    """Every data line with its typed columns, or else the `reason` it is unusable and its text."""
+def parse_lines(lines: DataFrame, extract: Extract = VISITS) -> Delivery:
+    """Parse files that are given as a table of numbered lines."""
+    headers = materialized(read_headers(lines, extract), "headers")
+    typed = _typed(on_all_cores(lines, "line_id"), headers, extract).where("line_id <> header_id")
+    return Delivery(headers, materialized(typed.drop("header_id"), "lines"))
+
+
+def parse_files(located: DataFrame, extract: Extract = VISITS, after: int = 0) -> Delivery:
+    """Parse the lines of a text scan, and number them from `after` + 1 by file name and place.
+
+    A task reads a split in order, so only the splits need ordering, and they are as few as the
+    tasks that Spark scheduled. Since a second scan may split anew, only the ids of the scan that
+    is parsed and stored are kept.
+    """
+    line_id, is_first_split = F.monotonically_increasing_id(), F.col("split_start") == 0
+    beginnings = located.where(is_first_split).withColumn("line_id", line_id)
+    headers = materialized(read_headers(beginnings, extract), "headers")
+    typed = _typed(located.select(line_id.alias("line_id"), "*"), headers, extract)
+    stored = materialized(typed.drop("header_id"), "lines")
+
+    split = ["file_name", "split_start"]
+    sizes = stored.groupBy(*split).agg(F.min("line_id").alias("first"), F.count("*").alias("size"))
+    earlier = F.sum("size").over(Window.orderBy(*split)) - F.col("size")
+    splits = materialized(sizes.withColumn("earlier", earlier), "splits")
+    numbered = (
+        lookup_join(stored, splits, split, "inner", ["line_id"])
+        .where(~is_first_split | (F.col("line_id") > F.col("first")))
+        .withColumn("line_id", F.expr(f"line_id - first + earlier + {after + 1}"))
+        .selectExpr(*stored.drop("split_start").columns)
+    )
+    data_lines = splits.groupBy("file_name").agg((F.sum("size") - 1).alias("data_lines"))
+    return Delivery(headers.drop("header_id", "data_lines").join(data_lines, "file_name"), numbered)
+
+
+def _typed(lines: DataFrame, headers: DataFrame, extract: Extract) -> DataFrame:
+    """Every line, headers too, with its typed columns; only an unusable one keeps its text."""
     positions = F.transform(
         _text_array(extract.columns), lambda name: (F.array_position("names", name) - 1).cast("int")
     )
@@ -84,31 +143,16 @@ def parse_lines(lines: DataFrame, headers: DataFrame, extract: Extract = VISITS)
         for number, (name, kind) in enumerate(extract.columns.items())
     )
     typed = (
-        lookup_join(on_all_cores(lines, "line_id"), layouts, ["file_name"], "inner", ["line_id"])
-        .where("line_id <> header_id")
+        lookup_join(lines, layouts, ["file_name"], "inner", ["line_id"])
         .withColumn("fields", fields)
         .withColumn("reason", _malformation())
-        .selectExpr("line_id", "file_name", "line", "reason", *values)
+        .selectExpr(*lines.columns, "header_id", "reason", *values)
     )
     unidentified = (F.when(F.isnull(name), f"no {name}") for name in extract.never_null)
     judged = typed.withColumn("reason", F.coalesce("reason", *unidentified))
     return judged.withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
 
 
-def usable_rows(parsed: DataFrame) -> DataFrame:
-    return parsed.where("reason IS NULL").drop("line", "reason")
-
-
-def unusable_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where("reason IS NOT NULL").select("file_name", "line_id", "line", "reason")
-
-
-def parse_deliveries(lines: DataFrame, extract: Extract = VISITS) -> tuple[DataFrame, DataFrame]:
-    """The headers and the parsed lines, each stored so that several outputs can share them."""
-    headers = materialized(read_headers(lines, extract), "headers")
-    return headers, materialized(parse_lines(lines, headers, extract), "parsed-lines")
-
-
 def _text_array(names) -> Column:
     return F.expr(f"CAST(array({', '.join(map(repr, names))}) AS ARRAY<STRING>)")
 

@@ -7,7 +7,7 @@ from wardline.operators import audit, cleaning, deliveries
 from wardline.operators.rules import Step, apply_steps
 from wardline.plans.inputs import delivered_lines, raw_visits
 from wardline.schema import MEASURES
-from wardline.sources.extracts import as_extract, read_deliveries
+from wardline.sources.extracts import accept, as_extract
 from wardline.sources.scratch import scratch_folder
 
 
@@ -21,8 +21,8 @@ def clean_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered CSV files cleaned together, as exported to CSV."""
     output = scratch_folder(spark, "output")
-    delivered = read_deliveries(delivered_lines(spark, data_dir), f"{output}/quarantine")
-    export_cleaned(as_extract(delivered), output)
+    delivery = deliveries.parse_lines(delivered_lines(spark, data_dir))
+    export_cleaned(as_extract(accept(delivery, f"{output}/quarantine")), output)
     return read_cleaned(spark, output)
 
 
@@ -45,7 +45,8 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_read_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable lines of the delivered files as typed raw records."""
-    return read_deliveries(delivered_lines(spark, data_dir), scratch_folder(spark, "quarantine"))
+    delivery = deliveries.parse_lines(delivered_lines(spark, data_dir))
+    return accept(delivery, scratch_folder(spark, "quarantine"))
 
 
 def dedupe_visits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.operators import deliveries
+from wardline.operators.deliveries import Delivery, parse_files
 from wardline.schema import VISITS, WAREHOUSE_TABLES, Extract, MissingColumnsError
 from wardline.session import side_by_side
 from wardline.sources import csv_files, files
@@ -36,41 +36,36 @@ def read_extract(
 
     CSV whose header starts with `row_id` is taken for an export of this library and read exactly.
     Other CSV is a delivery: rows are numbered in file order and bad lines go to `quarantine`.
+    If no file of it has a complete header, that is an error and nothing is written.
     """
     files.require_path(spark, path)
     if path.rstrip("/").endswith(".parquet") or files.last_match(spark, f"{path}/*.parquet"):
         return spark.read.parquet(path)
-    header = spark.read.options(**csv_files.LINE_OPTIONS).text(path).first()
-    if header and header.value.startswith("row_id,"):
+    lines = csv_files.read_lines(spark, path)
+    header = lines.first()
+    if header and header.line.startswith("row_id,"):
         declared = extract.numbered_columns
-        columns = {name: declared.get(name, "string") for name in header.value.split(",")}
+        columns = {name: declared.get(name, "string") for name in header.line.split(",")}
         return csv_files.read_csv(spark, path, columns)
+
     files.require_apart(spark, path, quarantine)
-    lines = csv_files.read_lines(spark, path)
-    return as_extract(read_deliveries(lines, quarantine, extract, require_a_file=True))
+    delivery = parse_files(lines, extract)
+    best = delivery.headers.orderBy("missing_columns").first()
+    if best is None or not best.accepted:
+        raise MissingColumnsError(best.missing_columns.split(",") if best else extract.required)
+    return as_extract(accept(delivery, quarantine))
 
 
-def read_deliveries(
-    lines: DataFrame, quarantine: str, extract: Extract = VISITS, require_a_file: bool = False
-) -> DataFrame:
-    """The typed rows of delivered lines. What is left out is written under `quarantine`.
+def accept(delivery: Delivery, quarantine: str) -> DataFrame:
+    """The usable rows of a delivery. What is left out is written under `quarantine`.
 
-    `lines` there has every refused line with its reason, and `files` every refused header. With
-    `require_a_file`, a delivery in which no header is complete is an error and nothing is written.
+    `lines` there has every refused line with its reason, and `files` every refused header.
     """
-    headers, parsed = deliveries.parse_deliveries(lines, extract)
-    if require_a_file:
-        best = headers.orderBy("missing_columns").first()
-        if best is None or not best.accepted:
-            raise MissingColumnsError(best.missing_columns.split(",") if best else extract.required)
-    refused = {
-        "lines": deliveries.unusable_lines(parsed),
-        "files": headers.where("NOT accepted").select("file_name", "missing_columns", "data_lines"),
-    }
-    spark = lines.sparkSession
+    refused = {"lines": delivery.unusable_lines(), "files": delivery.rejected_files()}
+    spark = delivery.lines.sparkSession
     side_by_side(spark, lambda name: write_parquet(refused[name], f"{quarantine}/{name}"), refused)
     log.info("refused lines and files are in %s", quarantine)
-    return deliveries.usable_rows(parsed)
+    return delivery.usable_rows()
 
 
 def as_extract(delivered_rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardline.operators import deliveries
 from wardline.session import side_by_side
-from wardline.sources import csv_files, files
+from wardline.sources import files
 from wardline.sources.store import TableStore
 from wardline.streaming.runner import UNTIL_CAUGHT_UP, Trigger, run_into_store
 
@@ -38,11 +38,10 @@ def read_load_log(spark: SparkSession, target: str) -> DataFrame:
 def _ingest(store: TableStore, located_lines: DataFrame) -> None:
     # Each earlier line became a typed row, a refused line or, as a header, a row of the log.
     lines_before = sum(map(store.row_count, (RAW_TABLE, QUARANTINE_TABLE, LOAD_LOG_TABLE)))
-    lines = csv_files.number_lines(located_lines, after=lines_before)
-    headers, parsed = deliveries.parse_deliveries(lines)
-    rows = deliveries.usable_rows(parsed)
+    delivery = deliveries.parse_files(located_lines, after=lines_before)
+    rows = delivery.usable_rows()
     loaded = rows.groupBy("file_name").agg(F.count("*").alias("loaded"))
-    load_log = headers.join(loaded, "file_name", "left").selectExpr(
+    load_log = delivery.headers.join(loaded, "file_name", "left").selectExpr(
         "file_name",
         "accepted",
         "coalesce(loaded, 0) AS loaded",
@@ -50,7 +49,7 @@ def _ingest(store: TableStore, located_lines: DataFrame) -> None:
     )
     additions = {
         RAW_TABLE: rows,
-        QUARANTINE_TABLE: deliveries.unusable_lines(parsed),
+        QUARANTINE_TABLE: delivery.unusable_lines(),
         LOAD_LOG_TABLE: load_log,
     }
     side_by_side(store.spark, lambda table: store.append(table, additions[table]), additions)
