@@ -19,6 +19,7 @@ from tests.support import (
 )
 from wardline.plans.inputs import cleaned_visits
 from wardline.schema import IDENTIFYING_COLUMNS, LEDGER_COLUMNS, VISITS
+from wardline.session import PARTITIONS_SETTING
 from wardline.sources import files, store
 from wardline.sources.store import TableStore
 from wardline.streaming import ingest, monitors, runner, visits
@@ -107,6 +108,14 @@ def test_daily_counts_survive_a_repeated_batch(spark, tmp_path):
     ]
 
 
+def test_small_state_is_not_spread_over_all_shuffle_partitions(spark, configure, tmp_path):
+    configure({PARTITIONS_SETTING: "2000"})
+    Feed(spark, tmp_path, monitors.keep_daily_quality).land(visit(1)).catch_up()
+    partitions = list(tmp_path.glob("store/_checkpoint/state/0/[0-9]*"))
+    assert len(partitions) == monitors.STATE_PARTITIONS
+    assert spark.conf.get(PARTITIONS_SETTING) == "2000"
+
+
 def test_an_issue_type_outside_the_ranking_keeps_its_count(spark, tmp_path):
     feed = Feed(spark, tmp_path, monitors.keep_top_issues, runner.ledger_stream)
 

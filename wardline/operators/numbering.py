@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from wardline.session import shuffle_partitions
 from wardline.sources.scratch import materialized
 
-SAMPLES_PER_PARTITION = 200
+SAMPLES_PER_TASK = 200
 MAX_SAMPLES = 1_000_000
+# Adaptive execution cannot merge ranges, so beyond one per core they get at least this many rows.
+MIN_RANGE_ROWS = 100_000
 TOP_K_MAX_ROWS = 10_000
 
 _RANGE = "_range"
@@ -20,18 +22,19 @@ _ROW_NUMBER_BITS = 33
 _HISTOGRAM_BITS = 12
 
 
-def with_ranges(rows: DataFrame, column: str, name: str, per_partition: int = 1) -> DataFrame:
+def with_ranges(rows: DataFrame, column: str, name: str, per_task: int = 1) -> DataFrame:
     """Add the number of the value range that a numeric, non-null `column` falls in.
 
-    There are `per_partition` ranges for each shuffle partition, of about equally many rows. As in
-    Spark's own sort, a bounded sample decides where they begin. Unlike there, the bounds are then
-    fixed, so every later scan or retry puts a row in the same range.
+    There are `per_task` ranges, of about equally many rows, for each task that the rows call for.
+    As in Spark's own sort, a bounded sample decides where they begin. Unlike there, the bounds are
+    then fixed, so every later scan or retry puts a row in the same range.
     """
-    values, partitions = rows.select(column), _partitions(rows)
-    ranges = per_partition * partitions
-    samples = min(SAMPLES_PER_PARTITION * partitions, MAX_SAMPLES)
-    share = samples / max(values.count(), samples)
-    sample = sorted(float(value) for (value,) in values.sample(share, seed=0).collect()) or [0.0]
+    values = rows.select(column)
+    total, cores = values.count(), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(shuffle_partitions(rows.sparkSession), max(cores, total // MIN_RANGE_ROWS))
+    ranges, samples = max(per_task * tasks, 2), min(SAMPLES_PER_TASK * tasks, MAX_SAMPLES)
+    drawn = values.sample(samples / max(total, samples), seed=0).collect()
+    sample = sorted(float(value) for (value,) in drawn) or [0.0]
     bounds = sorted({sample[len(sample) * number // ranges] for number in range(1, ranges)})
     bucketizer = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol=column, outputCol=name)
     return bucketizer.transform(rows).withColumn(name, F.col(name).cast("int"))
@@ -45,10 +48,11 @@ def with_dense_keys(rows: DataFrame, order: Sequence[str], name: str, after: int
     Each range goes to the partition of its own number, where hashing would give some tasks several.
     """
     ranged = with_ranges(rows, order[0], _RANGE)
+    offsets = _offsets(ranged, after)
     place = F.row_number().over(Window.partitionBy(_RANGE).orderBy(*order))
     return (
-        ranged.repartitionById(_partitions(rows), _RANGE)
-        .withColumn(name, _rows_before(ranged, after) + place)
+        ranged.repartitionById(len(offsets), _RANGE)
+        .withColumn(name, _of_range(offsets) + place)
         .drop(_RANGE)
     )
 
@@ -63,7 +67,7 @@ def with_ranks(rows: DataFrame, order: Sequence[Column | str], name: str) -> Dat
         _RANGE, F.shiftright(name, _ROW_NUMBER_BITS).cast("int")
     )
     place = F.col(name) % (1 << _ROW_NUMBER_BITS) + 1
-    return ranged.withColumn(name, _rows_before(ranged, 0) + place).drop(_RANGE)
+    return ranged.withColumn(name, _of_range(_offsets(ranged, 0)) + place).drop(_RANGE)
 
 
 def kth_smallest(rows: DataFrame, value: Column, k: int) -> int:
@@ -86,12 +90,11 @@ def kth_smallest(rows: DataFrame, value: Column, k: int) -> int:
     return values.orderBy("value").limit(k).agg(F.max("value")).first()[0]
 
 
-def _partitions(rows: DataFrame) -> int:
-    return max(shuffle_partitions(rows.sparkSession), 2)
+def _offsets(ranged: DataFrame, start: int) -> list[int]:
+    """For each range, `start` plus the rows in all earlier ones. Collects one count per range."""
+    sizes = dict(ranged.groupBy(_RANGE).count().collect())
+    return list(accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=start))
 
 
-def _rows_before(ranged: DataFrame, start: int) -> Column:
-    """`start` plus the rows in all earlier ranges. Collects one count per range."""
-    sizes = dict(ranged.groupBy(_RANGE).count().collect())
-    offsets = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=start)
+def _of_range(offsets: Sequence[int]) -> Column:
     return F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[{_RANGE}]")

@@ -1,9 +1,11 @@
 """The Spark session of the command line, and helpers for any session."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from functools import partial
+from threading import RLock
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,6 +13,7 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 # These can only be chosen when a session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -33,6 +36,8 @@ TUNING = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
 }
 
+_changing_partitions = RLock()
+
 
 def session_builder(app_name: str = "wardline") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS)
@@ -47,7 +52,19 @@ def tune(spark: SparkSession) -> SparkSession:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(PARTITIONS_SETTING))
+
+
+@contextmanager
+def fewer_shuffle_partitions(spark: SparkSession, most: int) -> Iterator[None]:
+    """Limit the shuffle partitions within a block. A stream started there keeps the limit."""
+    with _changing_partitions:
+        usual = shuffle_partitions(spark)
+        spark.conf.set(PARTITIONS_SETTING, min(usual, most))
+        try:
+            yield
+        finally:
+            spark.conf.set(PARTITIONS_SETTING, usual)
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

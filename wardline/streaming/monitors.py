@@ -11,12 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 from wardline.functions.dates import iso_date, utc_date
 from wardline.operators import ledger
 from wardline.operators.cleaning import PLAUSIBLE_RANGES
+from wardline.session import fewer_shuffle_partitions
 from wardline.sources.store import TableStore
 from wardline.streaming.runner import UNTIL_CAUGHT_UP, Trigger, run_into_store
 
 QUALITY_TABLE = "daily_quality"
 TOP_ISSUES_TABLE = "top_issues"
 LATE_AFTER_DAYS = 30
+# Every partition of the state writes a file per batch, however few rows it holds.
+STATE_PARTITIONS = 16
 
 
 def daily_quality(records: DataFrame) -> DataFrame:
@@ -51,7 +54,8 @@ def keep_daily_quality(
     def publish(store: TableStore, days: DataFrame) -> None:
         store.replace(QUALITY_TABLE, days)
 
-    return run_into_store(daily_quality(records), target, publish, trigger, "complete")
+    with fewer_shuffle_partitions(records.sparkSession, STATE_PARTITIONS):
+        return run_into_store(daily_quality(records), target, publish, trigger, "complete")
 
 
 def keep_top_issues(
@@ -63,7 +67,8 @@ def keep_top_issues(
         store.replace(TOP_ISSUES_TABLE, ledger.top_issues(counts))
 
     by_worker = entries.groupBy("issue_type", "worker_no").agg(F.count("*").alias("issues"))
-    return run_into_store(by_worker, target, publish, trigger, "complete")
+    with fewer_shuffle_partitions(entries.sparkSession, STATE_PARTITIONS):
+        return run_into_store(by_worker, target, publish, trigger, "complete")
 
 
 def read_daily_quality(spark: SparkSession, target: str) -> DataFrame:
