@@ -1,6 +1,6 @@
 """The Spark session of the command line, and helpers for any session."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
@@ -36,7 +36,7 @@ TUNING = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
 }
 
-_changing_partitions = RLock()
+_changing_settings = RLock()
 
 
 def session_builder(app_name: str = "wardline") -> SparkSession.Builder:
@@ -56,15 +56,25 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def fewer_shuffle_partitions(spark: SparkSession, most: int) -> Iterator[None]:
-    """Limit the shuffle partitions within a block. A stream started there keeps the limit."""
-    with _changing_partitions:
-        usual = shuffle_partitions(spark)
-        spark.conf.set(PARTITIONS_SETTING, min(usual, most))
+def settings(spark: SparkSession, changed: Mapping[str, str | int]) -> Iterator[None]:
+    """Change settings of the session within a block. A stream started there keeps them."""
+    with _changing_settings:
+        usual = {setting: spark.conf.get(setting) for setting in changed}
         try:
+            for setting, value in changed.items():
+                spark.conf.set(setting, value)
             yield
         finally:
-            spark.conf.set(PARTITIONS_SETTING, usual)
+            for setting, value in usual.items():
+                spark.conf.set(setting, value)
+
+
+@contextmanager
+def fewer_shuffle_partitions(spark: SparkSession, most: int) -> Iterator[None]:
+    """Limit the shuffle partitions within a block."""
+    with _changing_settings:
+        with settings(spark, {PARTITIONS_SETTING: min(shuffle_partitions(spark), most)}):
+            yield
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
