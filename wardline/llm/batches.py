@@ -18,7 +18,7 @@ SLICE_SIZE = 1 << 19
 SLICE_ROWS = 1 << 12
 
 
-def slices(column: pa.Array | pa.ChunkedArray, size: int = SLICE_SIZE) -> Iterator[pa.Array]:
+def slices(column: pa.Array | pa.ChunkedArray, size: int = SLICE_SIZE) -> list[slice]:
     """Consecutive parts of a column of texts or lists.
 
     A part has at most `SLICE_ROWS` rows, and beyond its first row at most `size` bytes or elements.
@@ -27,36 +27,36 @@ def slices(column: pa.Array | pa.ChunkedArray, size: int = SLICE_SIZE) -> Iterat
     measure = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
     weights = measure(column).fill_null(0).to_numpy() + size // SLICE_ROWS
     starts = np.flatnonzero(changes(np.cumsum(weights, dtype=np.int64) // size))
-    for start, end in pairwise([*starts.tolist(), len(column)]):
-        yield column[start:end]
+    return [slice(start, end) for start, end in pairwise([*starts.tolist(), len(column)])]
 
 
 def with_computed(
     rows: DataFrame,
-    source: str,
+    sources: Sequence[str],
     added: str,
-    compute: Callable[[pa.Array], Sequence],
+    compute: Callable[..., Sequence],
     slice_size: int = SLICE_SIZE,
 ) -> DataFrame:
     """Add the columns that the DDL `added` declares, in place of any of the same names.
 
-    `compute` turns a slice of the column `source` into one array for each of them. Only that column
-    is sent to Python.
+    `compute` takes a slice of each of the columns `sources`, cut by the size of the first, and
+    returns one array for each added column. No other column is sent to Python.
     """
     schema = StructType.fromDDL(added)
     fields = list(to_arrow_type(schema))
 
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in slices(batch, slice_size):
-                arrays = [pa.array(a, f.type) for a, f in zip(compute(part), fields, strict=True)]
+            for part in slices(batch.field(0), slice_size):
+                results = zip(compute(*batch[part].flatten()), fields, strict=True)
+                arrays = [pa.array(values, field.type) for values, field in results]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
 
     # Unless told that the result could vary, the optimizer repeats the call for each of its uses.
     once = F.arrow_udf(evaluate, schema).asNondeterministic()
     result = spare_name("computed")
     return (
-        rows.withColumn(result, once(source))
+        rows.withColumn(result, once(F.struct(*sources)))
         .withColumns({name: F.col(result)[name] for name in schema.names})
         .drop(result)
     )

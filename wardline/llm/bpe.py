@@ -35,7 +35,7 @@ def encode(
     def compute(texts: pa.Array) -> list[pa.Array]:
         return [encode_texts(texts, vocabulary).to_lists()]
 
-    return with_computed(docs, text, f"{output} array<int>", compute, SLICE_BYTES)
+    return with_computed(docs, [text], f"{output} array<int>", compute, SLICE_BYTES)
 
 
 def decode(
@@ -56,7 +56,7 @@ def decode(
         ids, sizes = lists.flatten().fill_null(-1), lists.value_lengths().fill_null(0)
         return [list(map(text_of, ragged.from_sizes(ids.to_numpy(), sizes.to_numpy()).rows()))]
 
-    return with_computed(rows, token_ids, f"{output} string", compute)
+    return with_computed(rows, [token_ids], f"{output} string", compute)
 
 
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> Ragged:
@@ -182,12 +182,12 @@ def _merge(
     live = np.arange(len(symbols))
     ranks = ranks_at(live).astype(np.int32)
     while len(live):
-        windows = Ragged(ranks[live], np.append(np.flatnonzero(opens[live]), len(live)))
+        windows = ragged.grouped(ranks[live], opens[live])
         lowest = np.repeat(windows.reduce(np.minimum), windows.sizes)
         goes_on = lowest < never
         hits = np.flatnonzero((windows.values == lowest) & goes_on)
-        run_starts = np.flatnonzero(ragged.changes(hits - np.arange(len(hits))))
-        hits = hits[ragged.ramps(np.diff(run_starts, append=len(hits))) & 1 == 0]
+        overlapping = ragged.grouped(hits, ragged.changes(hits - np.arange(len(hits))))
+        hits = hits[ragged.ramps(overlapping.sizes) & 1 == 0]
 
         lefts, rights = live[hits], live[hits + 1]
         tokens[lefts], following[lefts] = vocabulary.merged_ids[ranks[lefts]], following[rights]

@@ -45,7 +45,7 @@ def extract_main_text(pages: DataFrame, html: str = "html", output: str = "text"
     malformed and of any length or depth. Every row is kept, also a repeated one, as are all columns.
     """
     return with_computed(
-        pages, html, f"{output} string", lambda part: [list(map(main_text, part.to_pylist()))]
+        pages, [html], f"{output} string", lambda part: [list(map(main_text, part.to_pylist()))]
     )
 
 

@@ -52,7 +52,7 @@ def fit(
     labelled = docs.select("doc_id", F.col("lang").alias("label"), "text")
     counted = with_computed(
         balanced_sample(labelled, docs_per_language),
-        "text",
+        ["text"],
         "features array<int>, counts array<int>",
         lambda texts: [part.to_lists() for part in ngram_counts(texts)],
     )
@@ -101,7 +101,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
         return [names[nearest], cosine, names[np.where(cosine >= least_cosines[nearest], nearest, -1)]]
 
     added = "nearest_language string, cosine double, language string"
-    return with_computed(docs, text, added, compute)
+    return with_computed(docs, [text], added, compute)
 
 
 def ngram_counts(texts: pa.Array) -> tuple[Ragged, Ragged]:

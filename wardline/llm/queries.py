@@ -9,13 +9,29 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm import bpe, html_extraction, language, sharding
+from wardline.llm import (
+    bpe,
+    decontamination,
+    html_extraction,
+    jaccard,
+    language,
+    pii,
+    repeats,
+    sharding,
+    toxic_cues,
+    toxicity,
+    vector_search,
+)
+from wardline.llm.pii_examples import invented_examples
 from wardline.llm.vocabulary import Vocabulary, read_vocabulary
 from wardline.sources.extracts import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 SHARDS = 24
 ID_BYTES = 8
+COUNTED_PII_KINDS = ("email", "ip", "card", "phone")
+VECTOR_SCALE = 1024
+QUERY_ID_STEP = 100
 
 
 def held_out() -> Column:
@@ -31,6 +47,17 @@ def production_vocabulary(folder: str | None = None) -> Vocabulary:
     return read_vocabulary(os.path.join(folder, TOKENIZER_FILE))
 
 
+def production_tagger(spark: SparkSession, data_dir: str) -> toxicity.Tagger:
+    """The toxicity tagger, learnt from the labelled documents that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~held_out())
+    return toxicity.fit(toxic_cues.mark_spans(read_table(spark, data_dir, "documents"), labels))
+
+
+def production_pii_model(spark: SparkSession) -> pii.PiiModel:
+    """The PII model, learnt from invented sentences because no table marks personal data."""
+    return pii.fit(invented_examples(spark))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; report its token count and a digest of each result."""
     vocabulary = production_vocabulary()
@@ -44,6 +71,18 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, whether it is rejected, and the offsets of the offending words."""
+    docs = read_table(spark, data_dir, "documents")
+    return toxicity.score(docs, production_tagger(spark, data_dir)).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        "toxicity.score",
+        (F.col("toxicity.score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+        _listed(F.col("toxicity.spans"), "start", "end").alias("spans"),
+    )
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, and where it would go if one shard were added."""
     text = F.coalesce("text", F.lit(""))
@@ -61,12 +100,71 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, counts and a digest of the certain personal data, and all spans to redact."""
+    found = pii.find_pii(read_table(spark, data_dir, "documents"), production_pii_model(spark))
+    certain = F.filter("pii", lambda span: span["certain"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in COUNTED_PII_KINDS),
+        F.sha2(_listed(certain, "kind", "start", "end"), 256).alias("base_sha256"),
+        _listed(F.col("pii"), "kind", "start", "end").alias("spans"),
+    )
+
+
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page."""
     extracted = html_extraction.extract_main_text(read_table(spark, data_dir, "pages"))
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest quantised inner product."""
+
+    def quantised(component: Column) -> Column:
+        exact = component.cast("double")
+        return F.when(F.abs(exact) < float("inf"), F.floor(VECTOR_SCALE * exact))
+
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", F.transform("embedding", quantised).alias("vector"))
+    asked = vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0).toDF("query_id", "vector")
+    return vector_search.search(vector_search.build_index(vectors), asked, skip_own_id=True)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document an earlier one already holds, and a digest of what is left."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.octet_length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it holds benchmark items, how many, and the fullest containment."""
+    docs = read_table(spark, data_dir, "documents")
+    leaks = decontamination.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
+    found = leaks.groupBy("doc_id").agg(F.count("*").alias("items"), F.max("containment").alias("most"))
+    return docs.join(found, "doc_id", "left").select(
+        "doc_id",
+        found["items"].isNotNull().alias("contaminated"),
+        F.zeroifnull(found["items"]).alias("n_items"),
+        F.zeroifnull(found["most"]).alias("containment"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of shingles and the first document of its near-duplicate group."""
+    return jaccard.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's nearest language, and whether it is too far from it to be trusted."""
     docs = read_table(spark, data_dir, "documents")
@@ -77,3 +175,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("cosine").alias("score"),
         (F.col("language") == language.UNDETERMINED).alias("rejected"),
     )
+
+
+def _listed(spans: Column, *fields: str) -> Column:
+    """Spans as text: their fields joined by colons, and the spans by commas."""
+    written = F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields)))
+    return F.array_join(written, ",")

@@ -101,6 +101,17 @@ def stack(parts: Sequence[Ragged]) -> Ragged:
     return from_sizes(np.concatenate(values), np.concatenate(sizes))
 
 
+def to_struct_lists(bounds: np.ndarray, **fields: np.ndarray) -> pa.ListArray:
+    """Rows of records, from one flat array for each field."""
+    records = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), records)
+
+
+def grouped(values: np.ndarray, opens_row: np.ndarray) -> Ragged:
+    """`values` cut into rows before each place where `opens_row` holds."""
+    return Ragged(values, np.append(np.flatnonzero(opens_row), len(values)))
+
+
 def ramps(sizes: np.ndarray) -> np.ndarray:
     """0, 1, ... up to each size in turn: sizes 2 and 3 give 0, 1, 0, 1, 2."""
     return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)

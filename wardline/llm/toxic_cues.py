@@ -1,0 +1,106 @@
+"""Derive toxic spans from labels of whole documents, for the tagger to learn from.
+
+A cue is a word or word beginning that occurs in toxic documents and hardly in clean ones. In a
+toxic document the words with a cue are marked; in a clean one, none is.
+"""
+
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wardline.llm import ragged
+from wardline.llm.batches import with_computed
+from wardline.llm.ragged import Ragged
+from wardline.llm.sampling import balanced_sample
+from wardline.llm.toxicity import SPANS, tokenize
+from wardline.sources.scratch import materialized
+
+MAX_CANDIDATES = 20_000
+# A cue is this many times as common in toxic documents as in clean ones.
+LEAST_LIFT = 20
+# The log likelihood ratio that chance gives about one feature in ten million.
+STRONG_EVIDENCE = math.log(1e7)
+# A cue adds nothing to a stronger one that occurs in this share of its documents.
+VARIANT_OVERLAP = 0.8
+
+
+def mark_spans(docs: DataFrame, labels: DataFrame, docs_per_label: int = 4000) -> DataFrame:
+    """`text` and its derived `spans`, for at most `docs_per_label` toxic and clean documents each.
+
+    `labels` has `doc_id` and `toxic`, 0 or 1. Other values and unknown ids teach nothing, and a
+    document that is labelled both ways counts as toxic.
+    """
+    known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("label"))
+    chosen = F.broadcast(balanced_sample(known, docs_per_label))
+    texts = docs.select("doc_id", "text").join(chosen, "doc_id")
+    sample = texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+    sample = materialized(sample, "toxicity-sample")
+    cues = _find_cues(sample)
+
+    def marked(texts: pa.Array, labels: pa.Array) -> list[pa.Array]:
+        tokens = tokenize(texts)
+        has_cue = (tokens.feature_places(cues) >= 0).any(axis=1)[tokens.kinds.values]
+        chances = has_cue * np.repeat(labels.to_numpy().astype(float), tokens.kinds.sizes)
+        return [tokens.spans(chances, threshold=1)]
+
+    return with_computed(sample, ["text", "label"], f"spans {SPANS}", marked).select("text", "spans")
+
+
+def _find_cues(sample: DataFrame) -> np.ndarray:
+    toxic_docs, all_docs = sample.agg(F.sum("label"), F.count("*")).first()
+    if not toxic_docs or toxic_docs == all_docs:
+        return np.empty(0, np.int64)
+    share = toxic_docs / all_docs
+
+    def surprise(count: str, expected_share: float) -> Column:
+        expected = (F.col("toxic") + F.col("clean")) * expected_share
+        return F.col(count) * F.log(F.greatest(count, F.lit(1)) / expected)
+
+    listed = with_computed(
+        sample, ["text"], "found array<long>", lambda part: [tokenize(part).feature_sets().to_lists()]
+    )
+    candidates = (
+        listed.select("label", F.explode("found").alias("feature"))
+        .groupBy("feature")
+        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+        .where(f"toxic > 1 AND toxic * {1 - share}D >= {LEAST_LIFT} * clean * {share}D")
+        .withColumn("evidence", surprise("toxic", share) + surprise("clean", 1 - share))
+        .orderBy(F.desc("evidence"), "feature")
+        .limit(MAX_CANDIDATES)
+        .toArrow()
+    )
+    features, clean, evidence = (candidates[c].to_numpy() for c in ("feature", "clean", "evidence"))
+
+    def held(texts: pa.Array) -> list[pa.Array]:
+        found = tokenize(texts).feature_sets()
+        numbers = Ragged(ragged.places(found.values, features), found.bounds)
+        return [numbers.where(numbers.values >= 0).to_lists()]
+
+    holding = with_computed(sample.where("label = 1"), ["text"], "held array<long>", held)
+    return features[_choose(ragged.from_lists(holding.select("held").toArrow()[0]), clean, evidence)]
+
+
+def _choose(held: Ragged, clean: np.ndarray, evidence: np.ndarray) -> list[int]:
+    """Pick cues among candidates in falling `evidence`. `held` lists those of each toxic document.
+
+    Strong candidates are taken unless they only come along with a stronger one, as the rare words
+    of a much copied document do. Weak ones are taken as long as they explain further documents.
+    """
+    chosen = np.zeros(len(evidence), bool)
+    documents = held.owners
+
+    def having(candidates: np.ndarray) -> np.ndarray:
+        return Ragged(candidates, held.bounds).reduce(np.logical_or)
+
+    def tally(among: np.ndarray) -> np.ndarray:
+        return np.bincount(held.values[among[documents]], minlength=len(chosen))
+
+    for candidate in np.flatnonzero(evidence >= STRONG_EVIDENCE):
+        together = tally(having(held.values == candidate))
+        chosen[candidate] = together[chosen].max(initial=0) < VARIANT_OVERLAP * together[candidate]
+    while (gains := tally(~having(chosen[held.values])) - 2 * clean).max(initial=0) > 1:
+        chosen[gains.argmax()] = True
+    return np.flatnonzero(chosen).tolist()
