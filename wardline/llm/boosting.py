@@ -10,6 +10,8 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wardline.llm import logistic
+
 RIDGE = 1.0
 LEAST_GAIN = 0.5
 
@@ -54,7 +56,7 @@ def fit_trees(
 
     grown: list[Tree] = []
     for _ in range(trees):
-        chances = logistic(margins(grown, features))
+        chances = logistic.chance(margins(grown, features))
         slopes, curvatures = positives - totals * chances, totals * chances * (1 - chances)
         grown.append(grow(np.arange(len(features)), depth))
     return grown
@@ -82,22 +84,3 @@ def margin_column(trees: list[Tree], features: Column) -> Column:
         return F.when(is_low, leaves(tree.low)).otherwise(leaves(tree.high))
 
     return F.aggregate(F.array(*map(leaves, trees)), F.lit(0.0), lambda total, leaf: total + leaf)
-
-
-def calibrate(scores: np.ndarray, positives: np.ndarray, totals: np.ndarray) -> tuple[float, float]:
-    """The slope and offset that turn held-out `scores` into log odds (Platt scaling).
-
-    A ridge draws them towards 1 and 0, so they stay finite on separable or missing data.
-    """
-    design, unchanged = np.column_stack([scores, np.ones(len(scores))]), np.array([1.0, 0.0])
-    # No curvature of the loss exceeds this one, so steps by it never overshoot.
-    curvature = design.T @ (design * totals[:, None] / 4) + RIDGE * np.eye(2)
-    fitted = unchanged.copy()
-    for _ in range(1000):
-        errors = positives - totals * logistic(design @ fitted)
-        fitted += np.linalg.solve(curvature, design.T @ errors - RIDGE * (fitted - unchanged))
-    return float(fitted[0]), float(fitted[1])
-
-
-def logistic(log_odds: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(log_odds / 2)) / 2

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.llm import boosting
+from wardline.llm import boosting, logistic
 from wardline.llm.batches import spare_name
 from wardline.llm.expressions import let, replace_spans, running_folds
 from wardline.llm.pii_candidates import KINDS, candidates
@@ -60,9 +60,9 @@ def fit(examples: DataFrame, precision: float = 0.97, max_rows: int = 100_000) -
     held_out, *table = map(np.array, zip(*rows))
     trees = boosting.fit_trees(*(column[~held_out] for column in table))
     features, positives, totals = (column[held_out] for column in table)
-    margins = boosting.margins(trees, features)
-    slope, offset = boosting.calibrate(margins, positives, totals)
-    chances = boosting.logistic(slope * margins + offset)
+    design = np.column_stack([boosting.margins(trees, features), np.ones(len(features))])
+    slope, offset = logistic.fit(design, positives, totals, prior=np.array([1, 0])).tolist()
+    chances = logistic.chance(design @ [slope, offset])
     of_kind = (features[:, 0] == kind for kind in range(len(KINDS)))
     thresholds = [_threshold(chances[k], positives[k], totals[k], precision) for k in of_kind]
     return PiiModel(trees, slope, offset, thresholds)

@@ -11,7 +11,16 @@ from wardline.llm.pii_candidates import luhn_remainder
 
 # In a format, # is a digit, % a digit above 0, ? a letter, ^ a hex digit and ! a Luhn check digit.
 # In a setting, {} is where the value goes.
-PLAIN = ("{}", "and then {} was seen", "It is {}.", "see {}, or ask", "Notes\n{}\nend", "({})")
+PLAIN = (
+    "{}",
+    "and then {} was seen",
+    "It is {}.",
+    "see {}, or ask",
+    "Notes\n{}\nend",
+    "({})",
+    "row 17 {} done",
+    "{} 192.0.2.17",
+)
 CLERICAL = (
     "order {} has shipped",
     "Invoice no. {}",
@@ -41,9 +50,9 @@ TELLING_FORMATS = {
         "4##############!",
         "5### #### #### ###!",
         "37## ###### ####!",
-        "%###############",
-        "%###-####-####-####",
-        "%### #### #### ####",
+        "################",
+        "####-####-####-####",
+        "#### #### #### ####",
     ),
     "phone": (
         "+1 (%##) ###-####",
@@ -77,7 +86,7 @@ HARMLESS_FORMATS = (
 )
 
 
-def invented_examples(spark: SparkSession, per_template: int = 12) -> DataFrame:
+def invented_examples(spark: SparkSession, per_template: int = 16) -> DataFrame:
     """`text` and `spans` for each pairing of a format with a setting, filled in by hashing."""
     kinds, formats, settings = (F.lit(list(field)) for field in zip(*_templates()))
     number = (F.col("id") / per_template).cast("int")

@@ -18,8 +18,8 @@ from wardline.llm import (
     pii,
     repeats,
     sharding,
-    toxic_cues,
     toxicity,
+    toxicity_training,
     vector_search,
 )
 from wardline.llm.pii_examples import invented_examples
@@ -50,7 +50,7 @@ def production_vocabulary(folder: str | None = None) -> Vocabulary:
 def production_tagger(spark: SparkSession, data_dir: str) -> toxicity.Tagger:
     """The toxicity tagger, learnt from the labelled documents that are not held out."""
     labels = read_table(spark, data_dir, "labels").where(~held_out())
-    return toxicity.fit(toxic_cues.mark_spans(read_table(spark, data_dir, "documents"), labels))
+    return toxicity_training.train(read_table(spark, data_dir, "documents"), labels)
 
 
 def production_pii_model(spark: SparkSession) -> pii.PiiModel:

@@ -1,8 +1,8 @@
 """Toxic spans and document scores from a conditional random field over words.
 
 A word's features are the word itself and its beginnings, so that a stem learnt from some forms is
-recognised in others. `fit` learns from texts with marked spans; `toxic_cues` derives such spans
-where only whole documents are labelled. Scoring is one pass without a shuffle.
+recognised in others. `fit` learns from texts with marked spans; `toxicity_training` derives such
+spans where only whole documents are labelled. Scoring is one pass without a shuffle.
 """
 
 from dataclasses import dataclass
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.llm import crf, ragged, words
+from wardline.llm import crf, logistic, ragged, words
 from wardline.llm.batches import spare_name, with_computed
 from wardline.llm.ragged import Ragged
 
@@ -21,17 +21,10 @@ PREFIX_LENGTHS = (3, 4, 5, 6, 7)
 FEATURES_PER_WORD = len(PREFIX_LENGTHS) + 1
 NO_FEATURE = 0
 THRESHOLD = 0.3
+DILUTING_WORDS = 200
 SPANS = "array<struct<start:long,end:long,score:double>>"
 
 
-@dataclass(frozen=True)
-class Tagger:
-    """The hashed `features` that the weights of `chain` belong to."""
-
-    features: np.ndarray
-    chain: crf.Chain
-
-
 @dataclass(frozen=True)
 class Tokens:
     """The words of some texts. `kinds` numbers each by its row in `features`, one per spelling."""
@@ -43,11 +36,11 @@ class Tokens:
     def feature_places(self, among: np.ndarray) -> np.ndarray:
         return ragged.places(self.features.ravel(), among).reshape(self.features.shape)
 
-    def feature_sets(self, wanted: np.ndarray | bool = True) -> Ragged:
-        """Per text, the distinct features of its `wanted` words."""
+    def feature_lists(self, wanted: np.ndarray | bool = True) -> Ragged:
+        """Per text, the features of each spelling among its `wanted` words."""
         kinds = self.kinds.where(np.broadcast_to(wanted, len(self.kinds.values))).as_sets()
         found = Ragged(self.features[kinds.values].ravel(), kinds.bounds * FEATURES_PER_WORD)
-        return found.where(found.values != NO_FEATURE).as_sets()
+        return found.where(found.values != NO_FEATURE)
 
     def stretches(self, mask: np.ndarray) -> tuple[Ragged, np.ndarray]:
         """The runs of words, within one text, where `mask` holds, and the bounds of each text's."""
@@ -77,6 +70,50 @@ class Tokens:
         return begun > np.searchsorted(ends, self.words.starts, "right")
 
 
+@dataclass(frozen=True)
+class Reading:
+    """Some texts with each word's probability, over all taggings of its text, of being toxic."""
+
+    tokens: Tokens
+    chances: Ragged
+
+    def summaries(self) -> np.ndarray:
+        """Per text: 1, the expected toxic words, and the same diluted by the text's length.
+
+        Both are logarithms and 0 without such words, so length alone changes no score.
+        """
+        expected = self.chances.reduce(np.add)
+        diluted = expected / (1 + self.chances.sizes / DILUTING_WORDS)
+        return np.column_stack([np.ones(len(expected)), np.log1p(expected), np.log1p(diluted)])
+
+
+@dataclass(frozen=True)
+class Tagger:
+    """The hashed `features` that the weights of `chain` belong to.
+
+    `pooling` weighs a text's summaries into its log odds. Without it, its likeliest word counts.
+    """
+
+    features: np.ndarray
+    chain: crf.Chain
+    pooling: np.ndarray | None = None
+
+    @staticmethod
+    def untrained() -> "Tagger":
+        return Tagger(np.empty(0, np.int64), crf.Chain(np.empty(0), -np.inf, np.zeros((2, 2))))
+
+    def read(self, texts: pa.Array) -> Reading:
+        tokens = tokenize(texts)
+        scores = self.chain.scores(tokens.feature_places(self.features))[tokens.kinds.values]
+        chances = crf.marginals(Ragged(scores, tokens.kinds.bounds), self.chain.transitions)
+        return Reading(tokens, Ragged(chances, tokens.kinds.bounds))
+
+    def text_scores(self, reading: Reading) -> np.ndarray:
+        if self.pooling is None:
+            return reading.chances.reduce(np.maximum)
+        return logistic.chance(reading.summaries() @ self.pooling) * (reading.chances.sizes > 0)
+
+
 def tokenize(texts: pa.Array) -> Tokens:
     """Runs of letters and digits in lower case, with their features."""
     found = words.split(words.unicode_folded(texts))
@@ -104,12 +141,12 @@ def fit(tagged: DataFrame, max_features: int = 200_000, max_sequences: int = 200
 
     def toxic_features(texts: pa.Array, spans: pa.Array) -> list[pa.Array]:
         tokens = tokenize(texts)
-        return [tokens.feature_sets(tokens.within(spans)).to_lists()]
+        return [tokens.feature_lists(tokens.within(spans)).to_lists()]
 
     listed = with_computed(tagged, ["text", "spans"], "found array<long>", toxic_features)
     features = np.array([key for key, _ in _commonest(listed, max_features)], np.int64)
     if not len(features):
-        return Tagger(features, crf.Chain(np.empty(0), -np.inf, np.zeros((2, 2))))
+        return Tagger.untrained()
 
     def sequences(texts: pa.Array, spans: pa.Array) -> list:
         tokens = tokenize(texts)
@@ -136,18 +173,16 @@ def score(
 ) -> DataFrame:
     """Add the struct `output`, about each whole `text`, replacing a column of that name.
 
-    Its `score` is the highest probability, over all taggings, that one of the words is toxic, so
-    length alone does not raise it. Its `spans` are the runs of words that reach `threshold`, in
-    code points with exclusive ends. A null text or one without words scores 0 and has no spans.
+    Its `score`, from 0 to 1, pools the words' probabilities of being toxic. Its `spans` are the runs
+    of words whose probability reaches `threshold`, in code points with exclusive ends. A null text
+    or one without words scores 0 and has no spans.
     Every row is kept, also a repeated one, as are all other columns.
     """
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        tokens = tokenize(texts)
-        scores = tagger.chain.scores(tokens.feature_places(tagger.features))[tokens.kinds.values]
-        chances = crf.marginals(Ragged(scores, tokens.kinds.bounds), tagger.chain.transitions)
-        highest = Ragged(chances, tokens.kinds.bounds).reduce(np.maximum)
-        fields = [highest, tokens.spans(chances, threshold)]
+        reading = tagger.read(texts)
+        spans = reading.tokens.spans(reading.chances.values, threshold)
+        fields = [tagger.text_scores(reading), spans]
         return [pa.StructArray.from_arrays(fields, ["score", "spans"])]
 
     return with_computed(docs, ["text"], f"{output} struct<score:double,spans:{SPANS}>", compute)
