@@ -19,7 +19,7 @@ PLAIN = (
     "Notes\n{}\nend",
     "({})",
     "row 17 {} done",
-    "{} 192.0.2.17",
+    "{} 310.20.455.17",
 )
 CLERICAL = (
     "order {} has shipped",

@@ -22,6 +22,7 @@ FEATURES_PER_WORD = len(PREFIX_LENGTHS) + 1
 NO_FEATURE = 0
 THRESHOLD = 0.3
 DILUTING_WORDS = 200
+NEGLIGIBLE_CHANCE = 0.05
 SPANS = "array<struct<start:long,end:long,score:double>>"
 
 
@@ -80,9 +81,9 @@ class Reading:
     def summaries(self) -> np.ndarray:
         """Per text: 1, the expected toxic words, and the same diluted by the text's length.
 
-        Both are logarithms and 0 without such words, so length alone changes no score.
+        Both are logarithms. Negligible chances are left out, or they would add up in a long text.
         """
-        expected = self.chances.reduce(np.add)
+        expected = self.chances.where(self.chances.values > NEGLIGIBLE_CHANCE).reduce(np.add)
         diluted = expected / (1 + self.chances.sizes / DILUTING_WORDS)
         return np.column_stack([np.ones(len(expected)), np.log1p(expected), np.log1p(diluted)])
 
