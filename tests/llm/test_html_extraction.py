@@ -12,6 +12,7 @@ FIRST, SECOND, OTHER = text(1, 60), text(2, 80), text(3, 300)
 STORY = f"<p>{FIRST}</p><p>Short.</p><p>{SECOND}</p>"
 ARTICLE = f"Title\n{FIRST}\nShort.\n{SECOND}"
 LINKS = "<ul>" + "<li><a href='/'>Some other page</a>" * 8 + "</ul>"
+SOUP = "<p> </p> <div> </div> <a> </a> <li> <svg> <nav> <article> x < &".split()
 
 
 @pytest.mark.parametrize(
@@ -21,8 +22,8 @@ LINKS = "<ul>" + "<li><a href='/'>Some other page</a>" * 8 + "</ul>"
         f"<div class='cookie-notice'>{OTHER}</div><article><h1>Title</h1>{STORY}"
         f"<form>Sign up</form><div class='ad'>Buy</div></article><aside>{OTHER}</aside>"
         f"<section id='readerComments'><article><p>{OTHER}</article></section><footer>Us</footer>",
-        f"<div>{LINKS}</div><div><h1>Title</h1><div>{STORY}</div></div><div>{LINKS}Small print</div>",
-        f"<article><header><h1>Title</h1></header><div>{STORY}</div>{LINKS}</article><div>Buy</div>",
+        f"<div>{LINKS}</div><div><h1>Title</h1><div>{STORY}</div></div><div>{LINKS}Terms</div>",
+        f"<article><header><h1>Title</h1></header><div>{STORY}</div>{LINKS}</article><p>Buy",
         f"<form><div class='has-sidebar'><main><h1>Title</h1>{STORY}</main></div></form>",
         f"<table><tr><td>{LINKS}<td><h1>Title</h2>{STORY}</table>",
         f"<h1>Title</h1>{STORY}",
@@ -40,13 +41,14 @@ def test_an_article_in_two_places_is_kept_in_page_order():
 
 def test_blocks_are_decoded_joined_and_trimmed():
     page = (
-        "<article><p> A&amp;B \n&#233;&nbsp;un<b>bro</b>ken<br>line<script>x='</p>'</script> goes on"
-        "<!-- no --><p><b>Open<p hidden>no<p><a href='/'>All link</a></p>loose<![odd]></article>"
+        "<article><p> A&amp;B \n&#233;&nbsp;un<b>bro</b>ken<br>line<script>x='</p>'</script>"
+        " goes on<!-- no --><p><b>Open<p hidden>no"
+        "<p><a href='/'>All link</a></p>loose<![odd]></article>"
     )
     assert main_text(page) == "A&B é unbroken line goes on\nOpen\nAll link\nloose"
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a> </a> <li> <svg> <nav> <article> x < &".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_soup_of_tags_gives_trimmed_blocks(pieces):
     found = main_text("".join(pieces))
     assert not found or all(block and block == block.strip() for block in found.split("\n"))

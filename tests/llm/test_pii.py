@@ -23,7 +23,9 @@ def strict_spans(body):
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda value, digits: True),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value, _: max(map(int, value.split("."))) < 256),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda _, digits: 13 < len(digits) < 20 and passes_luhn(digits)),
+        "card": (
+            r"[0-9]([ -]?[0-9])+", lambda _, digits: 13 < len(digits) < 20 and passes_luhn(digits)
+        ),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda _, digits: 10 <= len(digits) <= 15),
     }
     found = [
@@ -41,7 +43,7 @@ def model(spark):
 
 
 def test_certain_spans_equal_the_plain_patterns_on_any_jumble(spark, model):
-    pieces = "a@b.c x @ . - + _ 7 0255 256 10.0.0.1 4111111111111111 +1(555)0100123 👩 é \n".split(" ")
+    pieces = [*"x@.-+_7👩é\n", "a@b.c", "0255", "256", "10.0.0.1", "4" + "1" * 15, "+1(555)0100123"]
     chance = random.Random(5)
     texts = ["".join(chance.choices([*pieces, " ", " "], k=14)) for _ in range(1_500)]
     for row in records_of(pii.find_pii(documents(spark, texts), model)):
@@ -56,11 +58,13 @@ def test_context_decides_about_doubtful_numbers(spark, model):
         "👩 wrote to jo [at] example [dot] org.": "👩 wrote to [EMAIL].",
         "mistyped 4111 1111 1111 1112 twice": "mistyped [CARD] twice",
         "has SSN 078051120, once 078-05-1120": "has SSN [NATIONAL_ID], once [NATIONAL_ID]",
-        "﻿from 2001:db8::8a2e:370:7334 and 192.0.2.1": "﻿from [IP] and [IP]",
+        "\ufefffrom 2001:db8::8a2e:370:7334 and 192.0.2.1": "\ufefffrom [IP] and [IP]",
         "+1 (202) 555-0143 4111111111111111 ok": "[PHONE] [CARD] ok",
         "to 4111111111111111@example.org!": "to [EMAIL]!",
     }
-    harmless = ["Your order 2025550143 is in", "tracking 4111111111111112", "on 2021-03-04 at 10:30:00"]
+    harmless = [
+        "Your order 2025550143 is in", "tracking 4111111111111112", "on 2021-03-04 at 10:30:00"
+    ]
     expected = [*redactions.values(), *harmless]
     found = sorted(rows_of(pii.redact(documents(spark, [*redactions, *harmless]), model)))
     assert [body for _, body in found] == expected
@@ -85,7 +89,9 @@ def test_odd_rows(spark, model, capsys):
     expected = [None, "", *runs, "é [EMAIL] " * 3_000, "[EMAIL]", "[EMAIL]"]
     assert [body for _, body in rows_of(redacted, "doc_id", "text")] == expected
     assert pii.redact(docs.limit(0), model).isEmpty()
-    assert not re.search("Python|Exchange", plan_of(pii.redact(invented_examples(spark), model), capsys))
+    assert not re.search(
+        "Python|Exchange", plan_of(pii.redact(invented_examples(spark), model), capsys)
+    )
 
 
 def test_without_examples_only_certain_spans_are_redacted(spark):

@@ -65,5 +65,7 @@ def test_odd_rows_are_scored_and_only_toxic_ones_dropped(spark, tagger):
 @pytest.mark.parametrize("labels", [[], [(0, 1)], [(0, 0)], [(0, 1), (1, 0)]])
 def test_without_evidence_nothing_is_toxic(spark, labels):
     docs = documents(spark, ["snork", "kale"])
-    untaught = toxicity_training.train(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+    untaught = toxicity_training.train(
+        docs, spark.createDataFrame(labels, "doc_id long, toxic int")
+    )
     assert toxicity.drop_toxic(docs, untaught).count() == 2

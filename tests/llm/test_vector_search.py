@@ -19,7 +19,9 @@ def brute_force(vectors, queries, k):
 
 def searched(spark, vectors, queries, k, **options):
     table = with_clutter(spark.createDataFrame(vectors, "vec_id long, vector array<long>"), "pivot")
-    asked = with_clutter(spark.createDataFrame(queries, "query_id long, vector array<long>"), "rank")
+    asked = with_clutter(
+        spark.createDataFrame(queries, "query_id long, vector array<long>"), "rank"
+    )
     index = vector_search.build_index(table, **options)
     return sorted(rows_of(vector_search.search(index, asked, k, skip_own_id=True)))
 
@@ -37,12 +39,16 @@ def test_clusters_ties_and_a_third_of_equal_vectors(spark, monkeypatch):
     matrix[::3], matrix[1::50] = matrix[0], matrix[1::50] // 9
     vectors = list(enumerate(matrix.tolist()))
     queries = [*vectors[::31], (-1, [0] * 8)]
-    assert searched(spark, vectors, queries, 7, vectors_per_pivot=100) == brute_force(vectors, queries, 7)
+    assert searched(
+        spark, vectors, queries, 7, vectors_per_pivot=100
+    ) == brute_force(vectors, queries, 7)
 
 
 def test_bounds_hold_and_rule_out_far_clusters(spark):
     matrix = clustered(1_200)
-    table = spark.createDataFrame(list(enumerate(matrix.tolist())), "vec_id long, vector array<long>")
+    table = spark.createDataFrame(
+        list(enumerate(matrix.tolist())), "vec_id long, vector array<long>"
+    )
     index = vector_search.build_index(table, vectors_per_pivot=100)
     pivots = [pivot for _, pivot in sorted(rows_of(index.entries, "vec_id", "pivot"))]
     extents = index.inner_radii, index.outer_radii, index.squared_lengths
@@ -52,7 +58,9 @@ def test_bounds_hold_and_rule_out_far_clusters(spark):
 
 
 def test_odd_rows(spark):
-    usable = [(1, [1, 2]), (2, [3]), (2, [3]), (3, []), (4, [-1, 0, 5]), (5, [2**30 + 1, 2**30 + 3])]
+    usable = [
+        (1, [1, 2]), (2, [3]), (2, [3]), (3, []), (4, [-1, 0, 5]), (5, [2**30 + 1, 2**30 + 3])
+    ]
     unusable = [(6, None), (7, [1, None]), (None, [9, 9]), (8, [2**62])]
     queries = [*dict(usable).items(), (9, [2**30 + 1, 2**30 + 5])]
     found = searched(spark, usable + unusable, queries + queries + unusable, 10)

@@ -4,7 +4,8 @@ A corpus has about one key, such as a shingle, per word, and most occur once. As
 would be shuffled at several times the size of the text, and again to join the counts back. Here a
 block counts its own keys first, so a key that a third of the documents hold costs one entry per
 block. It sends each hash bucket its share as one packed row, at four bytes a key, and only keys
-that repeat get an answer.
+that repeat get an answer. With more buckets the rows hold fewer keys; from about a terabyte on
+they hold one, and the cost per key is that of a plain aggregation.
 """
 
 import math
@@ -77,10 +78,10 @@ def map_with_census(
         lowest = np.full(len(distinct), _MOST, np.uint32)
         if tags is not None:
             np.minimum.at(lowest, ragged.places(keys >> dropped_bits, distinct), tags)
-        bounds = np.searchsorted(distinct >> 32, np.arange((1 << bucket_bits) + 1, dtype=np.uint64))
-        buckets = np.arange(1 << bucket_bits)
+        shares = ragged.grouped(distinct >> 32, ragged.changes(distinct >> 32))
+        buckets = shares.reduce(np.maximum).astype(np.int64)
         number = np.full(len(buckets), block["block"][0].as_py())
-        return _packed(number, buckets, bounds, distinct, counts, lowest)
+        return _packed(number, buckets, shares.bounds, distinct, counts, lowest)
 
     def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
         keys, counts, tags = _unpacked(answers)

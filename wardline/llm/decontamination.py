@@ -62,16 +62,19 @@ def find_leaks(
     smallest = F.floor(F.pow(F.lit(PARTITION_RATIO), partition))
     largest = F.ceil(F.pow(F.lit(PARTITION_RATIO), partition + 1))
     votes = F.least(needed(smallest), F.lit(VOTES))
+    sketch_length = (largest - needed(largest) + votes).cast("int")
     sketched = shingled.where(size > 0).select(
         "item_id",
         "item",
         "item_shingles",
-        F.slice("item_shingles", 1, (largest - needed(largest) + votes).cast("int")).alias("sketch"),
+        F.slice("item_shingles", 1, sketch_length).alias("sketch"),
         votes.alias("votes_needed"),
         needed(smallest).alias("size_needed"),
     )
     sketched = materialized(sketched, "benchmark")
-    index = sketched.select(F.explode("sketch").alias("hash"), "item", "votes_needed", "size_needed")
+    index = sketched.select(
+        F.explode("sketch").alias("hash"), "item", "votes_needed", "size_needed"
+    )
 
     suspects = _suspects(docs, _bloom_filter(index), width)
     probes = suspects.select("doc_id", "size", F.explode("hits").alias("hash"))

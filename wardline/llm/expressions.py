@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 CONTEXT_CHARS = 32
 
 _BLOCK = 128
-_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

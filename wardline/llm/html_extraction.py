@@ -42,7 +42,7 @@ def extract_main_text(pages: DataFrame, html: str = "html", output: str = "text"
     Character references are decoded, white space and `<br>` within a block become one space, and
     blocks are joined in page order by line feeds. A null or empty page, or one without an article,
     gives the empty text. Of subtrees that tie, the outermost and then the first wins. Pages may be
-    malformed and of any length or depth. Every row is kept, also a repeated one, as are all columns.
+    malformed and of any length or depth. All rows, also repeated ones, and all columns are kept.
     """
     return with_computed(
         pages, [html], f"{output} string", lambda part: [list(map(main_text, part.to_pylist()))]
@@ -92,7 +92,8 @@ def measure(nodes: list[Node]) -> dict[Node, Measures]:
         if node.parent:
             parent = of[node.parent]
             parent.density_sum += own.density
-            if parent.best is node.parent or of[own.best].density_sum >= of[parent.best].density_sum:
+            is_first = parent.best is node.parent
+            if is_first or of[own.best].density_sum >= of[parent.best].density_sum:
                 parent.best = own.best
     return of
 
@@ -152,8 +153,8 @@ def _is_furniture(node: Node, in_article: bool) -> bool:
 
 
 def _is_menu(node: Node, own: Measures) -> bool:
-    is_prose = node.tag in (None, "p")
-    return not is_prose and own.links >= MENU_LINKS and own.link_chars >= MENU_LINK_SHARE * own.chars
+    mostly_links = own.links >= MENU_LINKS and own.link_chars >= MENU_LINK_SHARE * own.chars
+    return mostly_links and node.tag not in (None, "p")
 
 
 def _lineage(node: Node | None) -> Iterator[Node]:

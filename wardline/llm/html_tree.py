@@ -44,10 +44,10 @@ class Node:
 
 
 def parse(html: str) -> list[Node]:
-    """The nodes in page order, starting with the body. What a browser would not show is left out."""
+    """The nodes in page order, starting with the body. What browsers do not show is left out."""
     builder = _TreeBuilder()
     # Browsers take an unknown marked section for a comment, where the parser may raise an error.
-    builder.feed(html.removeprefix("﻿").replace("<![", "<!-["))
+    builder.feed(html.removeprefix("\ufeff").replace("<![", "<!-["))
     builder.close()
     builder.end_block()
     return builder.nodes

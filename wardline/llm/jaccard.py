@@ -10,13 +10,14 @@ them. Equal sets are therefore merged first. Then each document is tried against
 shingle, and last against all others there that it is not yet connected with. No component is split.
 """
 
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm import ragged, words
@@ -31,6 +32,10 @@ from wardline.sources.scratch import materialized
 SUFFIX_PARTS = 128
 FREQUENCY_BITS = 8
 
+_SET_COLUMNS = (
+    "doc_id long, size long, digest binary, prefix array<long>, parts array<int>, shared binary"
+)
+_CAN_LINK = "digest IS NOT NULL AND doc_id IS NOT NULL"
 # A posting's `reach` is the largest set that it could still link with if no earlier shingle is
 # shared. Testing it both ways is the positional filter, and implies the length filter.
 _WITHIN_REACH = "size <= other_reach AND other_size <= reach"
@@ -49,35 +54,33 @@ def near_duplicate_groups(
     A null or blank text links with nothing, nor does a row without an id, whose component is null.
     Rows that share an id share a component. Other columns are ignored; an empty table stays empty.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("the threshold must be above 0 and at most 1")
-    least = Fraction(threshold).limit_denominator(10_000)
-    sets = map_with_census(
-        docs.select(F.col("doc_id").cast("long"), "text"),
-        "text",
-        "doc_id",
-        lambda block: (_shingle_sets(block, width).values, None),
-        partial(_ordered_sets, least=least, width=width),
-        "doc_id long, size long, digest binary, prefix array<long>, parts array<int>, shared binary",
-    )
-    linkable = sets.where("digest IS NOT NULL AND doc_id IS NOT NULL")
-    members = linkable.select("doc_id", "digest")
-    firsts = members.groupBy("digest").agg(F.min("doc_id").alias("node"))
-    members = materialized(salted_join(members, firsts, ["digest"], spread_by=["doc_id"]), "members")
-    postings = _postings(linkable.join(members.where("doc_id = node"), "doc_id", "left_semi"), least)
-
-    hub_pairs = materialized(_pairs_with_hubs(postings), "hub-pairs")
-    joined = connected_components(_verified(hub_pairs, linkable, least))
-    other_pairs = _pairs_across(postings, joined).join(hub_pairs, ["a", "b"], "left_anti")
-    links = _verified(other_pairs, linkable, least).union(members.select("doc_id", "node"))
-    roots = connected_components(links.union(joined)).toDF("doc_id", "root")
-    return sets.join(roots, "doc_id", "left").select(
+    index = _build_index(docs, threshold, width)
+    hub_pairs = materialized(_pairs_with_hubs(index.postings), "hub-pairs")
+    joined = connected_components(_verified(hub_pairs, index).select("a", "b"))
+    other_pairs = _pairs_across(index.postings, joined).join(hub_pairs, ["a", "b"], "left_anti")
+    links = _verified(other_pairs, index).select("a", "b").union(index.members).union(joined)
+    roots = connected_components(links).toDF("doc_id", "root")
+    return index.sets.join(roots, "doc_id", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("root", "doc_id").alias("component_id"),
     )
 
 
+def similar_pairs(
+    docs: DataFrame, threshold: float = 0.75, width: int = words.SHINGLE_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """Every link of `near_duplicate_groups` between different sets, and the copies of each set.
+
+    A set is represented by the smallest `doc_id` that has it. The links have `a`, a larger `b` and
+    their `jaccard`; the copies have `doc_id` and `representative`. Links may be very many.
+    """
+    index = _build_index(docs, threshold, width)
+    others = index.postings.toDF("shingle", "other", "other_size", "other_reach")
+    links = _verified(_pairs(index.postings, others, "doc_id < other"), index)
+    return links, index.members.where("doc_id <> representative").distinct()
+
+
 def drop_near_duplicates(
     docs: DataFrame, threshold: float = 0.75, width: int = words.SHINGLE_WORDS
 ) -> DataFrame:
@@ -86,6 +89,37 @@ def drop_near_duplicates(
     return without_documents(docs, groups.where("component_id < doc_id"))
 
 
+@dataclass(frozen=True)
+class _Index:
+    """Stored: every row's set, the representative of each that can link, and their prefixes."""
+
+    least: Fraction
+    sets: DataFrame
+    members: DataFrame
+    postings: DataFrame
+
+
+def _build_index(docs: DataFrame, threshold: float, width: int) -> _Index:
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
+    least = Fraction(threshold).limit_denominator(10_000)
+    sets = map_with_census(
+        docs.select(F.col("doc_id").cast("long"), "text"),
+        "text",
+        "doc_id",
+        lambda block: (_shingle_sets(block, width).values, None),
+        partial(_ordered_sets, least=least, width=width),
+        _SET_COLUMNS,
+    )
+    digests = sets.where(_CAN_LINK).select("doc_id", "digest")
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("representative"))
+    members = salted_join(digests, firsts, ["digest"], spread_by=["doc_id"]).drop("digest")
+    members = materialized(members, "members")
+    representatives = members.where("doc_id = representative")
+    postings = _postings(sets.where(_CAN_LINK).join(representatives, "doc_id", "left_semi"), least)
+    return _Index(least, sets, members, postings)
+
+
 def _shingle_sets(block: pa.Table, width: int) -> Ragged:
     folded = (words.ascii_folded(block["text"][part]) for part in slices(block["text"]))
     return ragged.stack([words.shingle_sets(texts, width) for texts in folded])
@@ -106,7 +140,8 @@ def _ordered_sets(block: pa.Table, census: Census, least: Fraction, width: int)
     ranked = rarity << (64 - FREQUENCY_BITS) | kept.values >> FREQUENCY_BITS
     shared = Ragged(ranked.view(np.int64), kept.bounds).as_sets()
 
-    prefix = ragged.gather(shared.values, shared.bounds[:-1], (shared.sizes - needed + 1) * linkable)
+    prefix_sizes = (shared.sizes - needed + 1) * linkable
+    prefix = ragged.gather(shared.values, shared.bounds[:-1], prefix_sizes)
     cells = shared.owners * SUFFIX_PARTS + shared.values % SUFFIX_PARTS
     parts = np.bincount(cells, minlength=len(block) * SUFFIX_PARTS).reshape(len(block), -1)
     parts = ragged.from_sizes(parts[linkable].ravel().astype(np.int32), SUFFIX_PARTS * linkable)
@@ -137,11 +172,15 @@ def _postings(sets: DataFrame, least: Fraction) -> DataFrame:
     return materialized(postings, "postings")
 
 
+def _hub(*columns: str) -> Column:
+    """Of a shingle's postings, that of the document with the smallest share of rarer shingles."""
+    return F.max(F.struct(F.col("reach") / F.col("size"), "doc_id", *columns))
+
+
 def _pairs_with_hubs(postings: DataFrame) -> DataFrame:
-    """Pair each posting with its shingle's hub, the document with the fewest rarer shingles."""
     hubs = (
         postings.groupBy("shingle")
-        .agg(F.max(F.struct(F.col("reach") / F.col("size"), "doc_id", "size", "reach")).alias("hub"))
+        .agg(_hub("size", "reach").alias("hub"))
         .select("shingle", "hub.doc_id", "hub.size", "hub.reach")
         .toDF("shingle", "other", "other_size", "other_reach")
     )
@@ -159,7 +198,7 @@ def _pairs_across(postings: DataFrame, joined: DataFrame) -> DataFrame:
     mixed = (
         placed.groupBy("shingle")
         .agg(
-            F.max(F.struct(F.col("reach") / F.col("size"), "doc_id", "root"))["root"].alias("hub"),
+            _hub("root")["root"].alias("hub"),
             F.min("size").alias("smallest"),
             (F.min("root") < F.max("root")).alias("is_mixed"),
         )
@@ -185,12 +224,13 @@ def _pairs(postings: DataFrame, others: DataFrame, wanted: str) -> DataFrame:
     )
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
-    """The pairs that link.
+def _verified(pairs: DataFrame, index: _Index) -> DataFrame:
+    """The pairs that link, with their `jaccard`. Adaptive execution splits the joins on a hub.
 
     The suffix filter cuts what follows a set's unique shingles into parts. Two sets share at most
     the smaller count of each part, and with the same cuts in all sets the counts alone can tell.
     """
+    sets = index.sets.where(_CAN_LINK)
 
     def with_both(rows: DataFrame, *columns: str) -> DataFrame:
         for end in "ab":
@@ -198,14 +238,15 @@ def _verified(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
             rows = rows.join(side, end)
         return rows
 
-    above, below = least.as_integer_ratio()
+    above, below = index.least.as_integer_ratio()
     suffices = f"* {above + below} >= {above} * (size_a + size_b)"
     at_most = "aggregate(zip_with(parts_a, parts_b, (x, y) -> least(x, y)), 0L, (n, x) -> n + x)"
     likely = with_both(pairs, "size", "parts").where(f"{at_most} {suffices}").select("a", "b")
     compared = with_computed(
         with_both(likely, "size", "shared"), ["shared_a", "shared_b"], "overlap long", _overlaps
     )
-    return compared.where(f"overlap {suffices}").select("a", "b")
+    jaccard = "overlap / (size_a + size_b - overlap) AS jaccard"
+    return compared.where(f"overlap {suffices}").selectExpr("a", "b", jaccard)
 
 
 def _overlaps(*sides: pa.Array) -> list[list[int]]:

@@ -68,10 +68,12 @@ def fit(
         features = ragged.from_lists(rows["features"])
         weights = unit_weights(features, ragged.from_lists(rows["counts"]), idf)
         centroids, least_cosines = _spherical_kmeans(features, weights, centroids_per_language)
-        label = [rows["label"][0].as_py()] * len(centroids)
-        return pa.table({"label": label, "least": least_cosines, "unit": list(map(bytes, centroids))})
+        label, units = rows["label"][: len(centroids)], list(map(bytes, centroids))
+        return pa.table({"label": label, "least": least_cosines, "unit": units})
 
-    clustered = sample.groupBy("label").applyInArrow(cluster, "label string, least float, unit binary")
+    clustered = sample.groupBy("label").applyInArrow(
+        cluster, "label string, least float, unit binary"
+    )
     found = sorted(clustered.collect())
     return LanguageModel(
         idf,
@@ -98,7 +100,8 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
         likeness = np.column_stack([likeness, np.zeros(len(texts))])
         nearest = np.where(features.sizes > 0, likeness.argmax(axis=1), -1)
         cosine = likeness.max(axis=1).clip(0, 1)
-        return [names[nearest], cosine, names[np.where(cosine >= least_cosines[nearest], nearest, -1)]]
+        accepted = np.where(cosine >= least_cosines[nearest], nearest, -1)
+        return [names[nearest], cosine, names[accepted]]
 
     added = "nearest_language string, cosine double, language string"
     return with_computed(docs, [text], added, compute)

@@ -6,7 +6,9 @@ RIDGE = 0.1
 STEPS = 3000
 
 
-def fit(design: np.ndarray, positives: np.ndarray, totals: np.ndarray, prior: np.ndarray) -> np.ndarray:
+def fit(
+    design: np.ndarray, positives: np.ndarray, totals: np.ndarray, prior: np.ndarray
+) -> np.ndarray:
     """The weights that turn each row of `design`, standing for `totals` examples, into log odds.
 
     A ridge draws them towards `prior`, so they stay finite on separable or missing data.

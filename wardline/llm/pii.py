@@ -68,7 +68,9 @@ def fit(examples: DataFrame, precision: float = 0.97, max_rows: int = 100_000) -
     return PiiModel(trees, slope, offset, thresholds)
 
 
-def find_pii(docs: DataFrame, model: PiiModel, text: str = "text", output: str = "pii") -> DataFrame:
+def find_pii(
+    docs: DataFrame, model: PiiModel, text: str = "text", output: str = "pii"
+) -> DataFrame:
     """Add `output`, the personal data in each whole text, replacing a column of that name.
 
     It lists `kind`, `start` and `end` (code points, end exclusive), `certain` and `score`, by start

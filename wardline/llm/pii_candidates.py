@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardline.llm.expressions import let, matches
+from wardline.llm.expressions import matches
 
 # Each kind, in the order that settles ties, with words that announce it in English, French, German
 # and Spanish.
@@ -46,7 +46,7 @@ def luhn_remainder(value: Column) -> Column:
 class Generator:
     """Proposes the matches of `pattern`, all of which contain a match of `trigger`.
 
-    With `is_certain`, the matches that pass it are personal data for sure, and the rest are dropped.
+    With `is_certain`, the matches that pass it are personal data for sure; the rest are dropped.
     Patterns start only where a run of their characters does and give nothing back, so that a long
     run costs linear time and no stack.
     """
@@ -92,7 +92,9 @@ GENERATORS = (
         rf"{_MAILBOX}(?: ?(?:@|\[at]|\(at\)) ?| at (?=[\w-]++ dot ))"
         r"[\w-]++(?:(?:\.| ?\[dot] ?| ?\(dot\) ?| dot )[\w-]++)++",
     ),
-    Generator("ip", _DIGIT, r"(?<![\w:])(?=[A-Fa-f:]{0,39}\d)(?:\p{XDigit}{0,4}:){2,7}\p{XDigit}++"),
+    Generator(
+        "ip", _DIGIT, r"(?<![\w:])(?=[A-Fa-f:]{0,39}\d)(?:\p{XDigit}{0,4}:){2,7}\p{XDigit}++"
+    ),
     Generator("card", _DIGIT, r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ .-]\d{4,6}){2,3})(?!\d)"),
     Generator(
         "phone",

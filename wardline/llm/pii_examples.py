@@ -44,7 +44,9 @@ SETTINGS = {
 }
 # The formats that are personal data by themselves, and those that are only when announced.
 TELLING_FORMATS = {
-    "email": ("?????@????.org", "???.?? [at] ???? [dot] com", "???? at ???? dot net", "???(at)???.de"),
+    "email": (
+        "?????@????.org", "???.?? [at] ???? [dot] com", "???? at ???? dot net", "???(at)???.de"
+    ),
     "ip": ("2001:db8:^^^^:^^^::^^", "fe80::^^^^:^^^:^^^^:^^^^", "2^^a:^^:^^^:^:^^^^:^^:^^^:^^^^"),
     "card": (
         "4##############!",

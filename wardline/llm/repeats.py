@@ -40,7 +40,7 @@ _SPANS = "array<struct<start:long,end:long>>"
 
 @dataclass(frozen=True)
 class Routing:
-    """From how many occurrences an anchor counts as common or very common. No result depends on it."""
+    """From how many occurrences an anchor is common or very common. No result depends on it."""
 
     common: int = 1 << 10
     very_common: int = 1 << 15
@@ -109,7 +109,8 @@ def _anchor_runs(block: pa.Table, length: int) -> list[np.ndarray]:
         whole = inside[runs.bounds[:-1]]
         starts = runs.bounds[:-1][whole]
         row = np.searchsorted(data.bounds, starts, "right") - 1
-        found.append((part.start + row, starts - data.bounds[row], runs.sizes[whole], lowest[starts]))
+        offsets = starts - data.bounds[row]
+        found.append((part.start + row, offsets, runs.sizes[whole], lowest[starts]))
     row, start, windows, anchor = map(np.concatenate, zip(*found))
 
     cuts = -(-windows // RUN_WINDOWS)
@@ -149,8 +150,8 @@ def _cut_pieces(block: pa.Table, census: Census, length: int, routing: Routing)
     apart = ragged.changes(row) | (start != np.roll(start + windows, 1))
     pieces = ragged.grouped(windows, apart | ragged.changes(route) | (count >= routing.common))
     row, start, route, count = (field[pieces.bounds[:-1]] for field in (row, start, route, count))
-    data = ragged.from_binary(block["content"])
-    content = ragged.gather(data.values, data.bounds[row] + start, pieces.reduce(np.add) + length - 1)
+    data, sizes = ragged.from_binary(block["content"]), pieces.reduce(np.add) + length - 1
+    content = ragged.gather(data.values, data.bounds[row] + start, sizes)
     return pa.table(
         {
             "doc_id": block["doc_id"].take(row),
@@ -182,7 +183,9 @@ def _repeated_spans(pieces: DataFrame, length: int) -> DataFrame:
         verdicts = verdicts.unionByName(_window_by_window(distinct.where("route IS NULL"), length))
 
     size = F.octet_length("content").cast("long")
-    places = pieces.select("doc_id", "source", "start", size.alias("size"), _digest().alias("digest"))
+    places = pieces.select(
+        "doc_id", "source", "start", size.alias("size"), _digest().alias("digest")
+    )
     repeated = "IF(doc_id > first_doc, array(named_struct('start', 0L, 'end', size)), spans)"
     in_source = "named_struct('start', start + span.start, 'end', start + span.end)"
     return (
@@ -214,8 +217,8 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Rows sorted by route, cut at the first change of route after each `SHARD_BYTES`."""
     held, held_bytes, last_route = [], 0, None
     for batch in batches:
-        routes = batch["route"].to_numpy()
-        sizes = ragged.grouped(pc.binary_length(batch["content"]).to_numpy(), ragged.changes(routes))
+        routes, lengths = batch["route"].to_numpy(), pc.binary_length(batch["content"]).to_numpy()
+        sizes = ragged.grouped(lengths, ragged.changes(routes))
         taken = 0
         for start, size in zip(sizes.bounds.tolist(), sizes.reduce(np.add).tolist()):
             if held_bytes >= SHARD_BYTES and routes[start] != last_route:
@@ -255,9 +258,10 @@ def _without_spans(texts: pa.Array, spans: pa.ListArray) -> list[pa.Array]:
     data, counts = ragged.from_binary(texts), spans.value_lengths().fill_null(0).to_numpy()
     row = np.repeat(np.arange(len(texts)), counts)
     # Starts and ends may be sorted apart: that changes which span is which, but not their union.
-    starts, ends = (np.sort(edge.to_numpy() + data.bounds[row]) for edge in spans.flatten().flatten())
+    starts, ends = (np.sort(at.to_numpy() + data.bounds[row]) for at in spans.flatten().flatten())
     merged = ragged.grouped(ends, ragged.changes(row) | (starts > np.roll(ends, 1)))
-    row, starts, ends = row[merged.bounds[:-1]], starts[merged.bounds[:-1]], merged.reduce(np.maximum)
+    leading = merged.bounds[:-1]
+    row, starts, ends = row[leading], starts[leading], merged.reduce(np.maximum)
 
     edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(data.values)]])
     keep = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))

@@ -98,4 +98,5 @@ def _next_random(high: Column, low: Column) -> tuple[Column, Column]:
     lower = MULTIPLIER - (upper << 32)
     product = low * lower + 1
     crossed = (high * lower).bitwiseAND(_LOW_HALF) + (low * upper).bitwiseAND(_LOW_HALF)
-    return (crossed + F.shiftright(product, 32)).bitwiseAND(_LOW_HALF), product.bitwiseAND(_LOW_HALF)
+    carry = F.shiftright(product, 32)
+    return (crossed + carry).bitwiseAND(_LOW_HALF), product.bitwiseAND(_LOW_HALF)

@@ -46,7 +46,8 @@ class Tokens:
     def stretches(self, mask: np.ndarray) -> tuple[Ragged, np.ndarray]:
         """The runs of words, within one text, where `mask` holds, and the bounds of each text's."""
         at = np.flatnonzero(mask)
-        found = ragged.grouped(at, ragged.changes(at - np.arange(len(at))) | self.kinds.firsts()[at])
+        after_gap = ragged.changes(at - np.arange(len(at)))
+        found = ragged.grouped(at, after_gap | self.kinds.firsts()[at])
         return found, np.searchsorted(at[found.bounds[:-1]], self.kinds.bounds)
 
     def spans(self, chances: np.ndarray, threshold: float) -> pa.ListArray:
@@ -63,7 +64,7 @@ class Tokens:
     def within(self, spans: pa.ListArray) -> np.ndarray:
         """Whether each word overlaps one of its text's spans."""
         counts, units = spans.value_lengths().fill_null(0).to_numpy(), self.words.units
-        origins, sizes = np.repeat(units.bounds[:-1] + 1, counts), np.repeat(units.sizes - 2, counts)
+        origins, sizes = np.repeat([units.bounds[:-1] + 1, units.sizes - 2], counts, axis=1)
         edges = (spans.flatten().field(name).fill_null(0).to_numpy() for name in ("start", "end"))
         starts, ends = (edge.clip(0, sizes) + origins for edge in edges)
         starts, ends = np.sort(starts[starts < ends]), np.sort(ends[starts < ends])
@@ -126,8 +127,8 @@ def tokenize(texts: pa.Array) -> Tokens:
     features = np.full((len(spellings), FEATURES_PER_WORD), NO_FEATURE, np.uint64)
     features[:, -1] = ragged.mix(spellings)
     for column, length in enumerate(PREFIX_LENGTHS):
-        at = starts[lengths >= length]
-        features[lengths >= length, column] = ragged.span_hashes(found.units.values, at, at + length)
+        at = starts[long_enough := lengths >= length]
+        features[long_enough, column] = ragged.span_hashes(found.units.values, at, at + length)
     return Tokens(found, Ragged(kinds, found.hashes.bounds), features.view(np.int64))
 
 
@@ -174,9 +175,9 @@ def score(
 ) -> DataFrame:
     """Add the struct `output`, about each whole `text`, replacing a column of that name.
 
-    Its `score`, from 0 to 1, pools the words' probabilities of being toxic. Its `spans` are the runs
-    of words whose probability reaches `threshold`, in code points with exclusive ends. A null text
-    or one without words scores 0 and has no spans.
+    Its `score`, from 0 to 1, pools the words' probabilities of being toxic. Its `spans` are the
+    runs of words whose probability reaches `threshold`, in code points with exclusive ends. A null
+    text or one without words scores 0 and has no spans.
     Every row is kept, also a repeated one, as are all other columns.
     """
 

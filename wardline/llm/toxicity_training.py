@@ -46,9 +46,11 @@ def train(docs: DataFrame, labels: DataFrame, docs_per_label: int = 4000) -> tox
         return toxicity.Tagger.untrained()
 
     tagger = toxicity.fit(mark_cues(sample, cues))
-    summarised = with_computed(
-        sample, ["text"], "summary array<double>", lambda part: [list(tagger.read(part).summaries())]
-    )
+
+    def summarise(texts: pa.Array) -> list[list[np.ndarray]]:
+        return [list(tagger.read(texts).summaries())]
+
+    summarised = with_computed(sample, ["text"], "summary array<double>", summarise)
     label, summaries = map(np.array, zip(*sorted(summarised.select("label", "summary").collect())))
     pooling = logistic.fit(summaries, label, np.ones(len(label)), np.zeros(summaries.shape[1]))
     pooling[0] += logistic.log_odds(usual_share) - logistic.log_odds(share)
@@ -115,7 +117,8 @@ def _chosen(held: Ragged, evidence: np.ndarray) -> np.ndarray:
         new = np.count_nonzero(~explained[documents])
         if evidence[candidate] >= STRONG_EVIDENCE and len(documents) > 1:
             together = np.bincount(held.take(documents).values, minlength=len(evidence))[chosen]
-            chosen[candidate] = new > 1 or together.max(initial=0) < VARIANT_OVERLAP * len(documents)
+            is_variant = together.max(initial=0) >= VARIANT_OVERLAP * len(documents)
+            chosen[candidate] = new > 1 or not is_variant
         else:
             chosen[candidate] = new > max(1, len(documents) / 2)
         explained[documents] |= chosen[candidate]

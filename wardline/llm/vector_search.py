@@ -150,7 +150,9 @@ def _with_nearest_pivot(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
         distances = _distances(vectors, pivots)
         return [distances.argmin(axis=1), distances.min(axis=1), _squared_lengths(vectors)]
 
-    return with_computed(rows, ["vector"], "pivot int, distance double, squared_length double", compute)
+    return with_computed(
+        rows, ["vector"], "pivot int, distance double, squared_length double", compute
+    )
 
 
 def _pivots_in_reach(
