@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm import bpe, decontamination, jaccard, pii, queries, toxicity
+from wardline.llm.vocabulary import read_vocabulary
 from wardline.sources.extracts import read_table
 from wardline.sources.scratch import materialized
 
@@ -35,9 +36,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add `token_ids`, `n_tokens` and `decoded_text`. A null or empty text has no tokens."""
-    vocabulary = queries.production_vocabulary()
-    encoded = bpe.encode(docs, vocabulary).withColumn("n_tokens", F.size("token_ids").cast("long"))
-    return bpe.decode(encoded, vocabulary, output="decoded_text")
+    encoded = bpe.round_trip(docs, read_vocabulary(queries.tokenizer_path()))
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 STAGES = [
@@ -50,7 +50,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is stored, so no lost executor undoes a stage."""
+    """Apply the stages to `documents`. Each result is stored, and so outlives any executor."""
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
         docs = materialized(stage(spark, docs, data_dir), name)

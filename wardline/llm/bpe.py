@@ -18,8 +18,8 @@ from wardline.llm.batches import with_computed
 from wardline.llm.ragged import Ragged
 from wardline.llm.vocabulary import Vocabulary, pair_keys
 
-SLICE_BYTES = 1 << 22
-SEGMENTS_IN_STEP = 1 << 20
+SLICE_BYTES = 1 << 21
+SEGMENTS_IN_STEP = 1 << 19
 TOKENS_PER_FEED = 1 << 16
 
 
@@ -46,17 +46,31 @@ def decode(
     A null or empty list gives the empty text. Null and unknown ids are skipped, and bytes that are
     no valid UTF-8 become U+FFFD. Every row is kept, also a repeated one, as are all columns.
     """
+    added = f"{output} string"
+    return with_computed(rows, [token_ids], added, lambda lists: [decode_lists(lists, vocabulary)])
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """Add `token_ids` and `decoded_text` as `encode` and `decode` do, in one Python worker."""
+
+    def compute(texts: pa.Array) -> list:
+        ids = encode_texts(texts, vocabulary).to_lists()
+        return [ids, decode_lists(ids, vocabulary)]
+
+    added = "token_ids array<int>, decoded_text string"
+    return with_computed(docs, [text], added, compute, SLICE_BYTES)
+
+
+def decode_lists(lists: pa.ListArray, vocabulary: Vocabulary) -> list[str]:
+    """The text of each list of token ids."""
 
     def text_of(ids: np.ndarray) -> str:
         decoder = Decoder(vocabulary)
         parts = (ids[at : at + TOKENS_PER_FEED] for at in range(0, len(ids), TOKENS_PER_FEED))
         return "".join(decoder.feed(part.tolist()) for part in parts) + decoder.finish()
 
-    def compute(lists: pa.Array) -> list[list[str]]:
-        ids, sizes = lists.flatten().fill_null(-1), lists.value_lengths().fill_null(0)
-        return [list(map(text_of, ragged.from_sizes(ids.to_numpy(), sizes.to_numpy()).rows()))]
-
-    return with_computed(rows, [token_ids], f"{output} string", compute)
+    ids, sizes = lists.flatten().fill_null(-1), lists.value_lengths().fill_null(0)
+    return list(map(text_of, ragged.from_sizes(ids.to_numpy(), sizes.to_numpy()).rows()))
 
 
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> Ragged:

@@ -23,7 +23,7 @@ from wardline.llm import (
     vector_search,
 )
 from wardline.llm.pii_examples import invented_examples
-from wardline.llm.vocabulary import Vocabulary, read_vocabulary
+from wardline.llm.vocabulary import read_vocabulary
 from wardline.sources.extracts import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -33,18 +33,35 @@ COUNTED_PII_KINDS = ("email", "ip", "card", "phone")
 VECTOR_SCALE = 1024
 QUERY_ID_STEP = 100
 
+# For DuckDB: what `page_main_text` gives where a page's one <article> element holds only blocks.
+ARTICLE_ELEMENT_TEXT_SQL = r"""
+SELECT page_id, url, text, length(text) AS n_chars
+FROM (
+    SELECT
+        page_id,
+        url,
+        regexp_extract(coalesce(html, ''), '(?s)<article>(.*)</article>', 1)
+            .regexp_replace('\s+', ' ', 'g')
+            .regexp_replace('( ?<[^>]*> ?)+', chr(10), 'g')
+            .trim(chr(10))
+            .replace('&quot;', '"')
+            .replace('&amp;', '&') AS text
+    FROM pages
+)
+"""
+
 
 def held_out() -> Column:
     """The quarter of the documents whose labels no model sees, so that it can be judged on them."""
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
 
-def production_vocabulary(folder: str | None = None) -> Vocabulary:
-    """The vocabulary `TOKENIZER_FILE` of `folder`, by default the one that TOKENIZER_DIR names."""
+def tokenizer_path(folder: str | None = None) -> str:
+    """`TOKENIZER_FILE` in `folder`, by default the one that TOKENIZER_DIR names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
     if not folder:
         raise ValueError(f"set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
-    return read_vocabulary(os.path.join(folder, TOKENIZER_FILE))
+    return os.path.join(folder, TOKENIZER_FILE)
 
 
 def production_tagger(spark: SparkSession, data_dir: str) -> toxicity.Tagger:
@@ -60,14 +77,13 @@ def production_pii_model(spark: SparkSession) -> pii.PiiModel:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; report its token count and a digest of each result."""
-    vocabulary = production_vocabulary()
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
+    docs = read_table(spark, data_dir, "documents")
     ids_as_text = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return bpe.decode(encoded.select("doc_id", "token_ids"), vocabulary).select(
+    return bpe.round_trip(docs, read_vocabulary(tokenizer_path())).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(ids_as_text, 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"),
     )
 
 
@@ -119,7 +135,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page."""
     extracted = html_extraction.extract_main_text(read_table(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +169,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, whether it holds benchmark items, how many, and the fullest containment."""
     docs = read_table(spark, data_dir, "documents")
     leaks = decontamination.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
-    found = leaks.groupBy("doc_id").agg(F.count("*").alias("items"), F.max("containment").alias("most"))
+    found = leaks.groupBy("doc_id").agg(
+        F.count("*").alias("items"), F.max("containment").alias("most")
+    )
     return docs.join(found, "doc_id", "left").select(
         "doc_id",
         found["items"].isNotNull().alias("contaminated"),
