@@ -56,6 +56,8 @@ def as_if_large(configure):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data in its three sizes."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 1)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

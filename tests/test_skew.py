@@ -95,3 +95,17 @@ def test_the_kth_smallest_is_exact_when_k_is_too_large_for_one_task(spark, monke
     table = spark.range(2_000)
     in_order = sorted(number for (number,) in rows_of(table.selectExpr(value)))
     assert numbering.kth_smallest(table, F.expr(value), 1_234) == in_order[1_233]
+
+
+def test_a_side_of_too_many_rows_is_not_measured_in_bytes(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_MAX_ROWS", 2)
+    assert not skew.fits_broadcast(spark.range(3).selectExpr("raise_error('read') AS value"))
+
+
+def test_a_key_is_hot_when_its_counts_multiply_to_many_rows(spark):
+    def repeated(times):
+        return spark.range(times).selectExpr("7 AS key")
+
+    tables = {"a": repeated(50), "b": repeated(50), "c": repeated(2)}
+    assert skew.tables_with_hot_keys(tables) == {"a", "b"}
+    assert skew.tables_with_hot_keys(tables | {"b": repeated(1)}) == set()

@@ -103,6 +103,6 @@ def test_an_output_may_not_overlap_its_input(spark, tmp_path, output):
 
 def test_tuning_leaves_the_callers_choices_alone(spark):
     session = spark.newSession()
-    session.conf.set("spark.sql.codegen.maxFields", "100")
+    session.conf.set("spark.sql.codegen.hugeMethodLimit", "100")
     tuned = {setting: tune(session).conf.get(setting) for setting in TUNING}
-    assert tuned == TUNING | {"spark.sql.codegen.maxFields": "100"}
+    assert tuned == TUNING | {"spark.sql.codegen.hugeMethodLimit": "100"}

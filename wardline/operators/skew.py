@@ -52,9 +52,14 @@ def first_per_key(
 
 
 def fits_broadcast(side: DataFrame) -> bool:
-    """Count the rows and bytes of `side`; the size of its compressed files proves nothing."""
-    rows, size = side.selectExpr("count(*)", "sum(octet_length(to_json(struct(*))))").first()
-    return rows <= BROADCAST_MAX_ROWS and (size or 0) <= BROADCAST_MAX_BYTES
+    """Count the rows of `side` and, only if they are few, their bytes.
+
+    The size of its compressed files proves nothing.
+    """
+    if side.count() > BROADCAST_MAX_ROWS:
+        return False
+    [size] = side.selectExpr("sum(octet_length(to_json(struct(*))))").first()
+    return (size or 0) <= BROADCAST_MAX_BYTES
 
 
 def lookup_join(
@@ -63,11 +68,12 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "left",
     spread_by: Sequence[str] = ("row_id",),
+    counted_in: DataFrame | None = None,
 ) -> DataFrame:
     """Join a table that is usually small: broadcast if it measures so, salted if not."""
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how, spread_by)
+    return salted_join(rows, lookup, keys, how, spread_by, counted_in)
 
 
 def salted_join(
@@ -111,12 +117,20 @@ def many_to_many_join(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
 
 
 def tables_with_hot_keys(keys: Mapping[str, DataFrame]) -> set[str]:
-    """The names of those one-column tables in which a non-null value is hot."""
+    """The names of those one-column tables that help to make a non-null value hot.
+
+    Joined on a value, tables multiply its rows. So it is hot if the product of its counts is large,
+    and a table helps if it has more than its even share of that product.
+    """
     tagged = stacked(
         values.dropna().select(F.lit(name).alias("name"), F.xxhash64(*values.columns).alias("key"))
         for name, values in keys.items()
     )
-    hot = tagged.groupBy("name", "key").count().where(F.col("count") > ROWS_PER_SALT)
+    repeated = tagged.groupBy("name", "key").count().where("count > 1")
+    joined_rows = F.product("count").over(Window.partitionBy("key"))
+    hot = repeated.withColumn("joined_rows", joined_rows).where(
+        (F.col("joined_rows") > ROWS_PER_SALT) & (F.pow("count", len(keys)) > ROWS_PER_SALT)
+    )
     return {name for (name,) in hot.select("name").distinct().collect()}
 
 

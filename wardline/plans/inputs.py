@@ -1,14 +1,13 @@
-"""The tables of a data folder, by what they hold. Opening one also tunes the session."""
+"""The tables of a data folder, by what they hold."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.operators.cleaning import clean
-from wardline.session import tune
 from wardline.sources.extracts import read_table, read_warehouse
 
 
 def raw_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(tune(spark), data_dir, "visits_raw")
+    return read_table(spark, data_dir, "visits_raw")
 
 
 def cleaned_visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,25 +15,29 @@ def cleaned_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trimmed_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(tune(spark), data_dir, "visits_trimmed")
+    return read_table(spark, data_dir, "visits_trimmed")
+
+
+def visit_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "visit_panels")
 
 
 def delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(tune(spark), data_dir, "visit_csv_lines")
+    return read_table(spark, data_dir, "visit_csv_lines")
 
 
 def issue_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(tune(spark), data_dir, "issue_ledger")
+    return read_table(spark, data_dir, "issue_ledger")
 
 
 def dx_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(tune(spark), data_dir, "dx_catalog")
+    return read_table(spark, data_dir, "dx_catalog")
 
 
 def procedure_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(tune(spark), data_dir, "procedure_catalog")
+    return read_table(spark, data_dir, "procedure_catalog")
 
 
 def warehouse_tables(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, DataFrame]:
     """The named relational tables, or all six."""
-    return read_warehouse(tune(spark), data_dir, *tables)
+    return read_warehouse(spark, data_dir, *tables)

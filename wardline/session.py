@@ -25,9 +25,7 @@ STARTUP_SETTINGS = {
 }
 # These change how fast a job runs, never what it returns.
 TUNING = {
-    # Fused over the 50 columns of a visit, a stage is one method that the JVM needs some twenty
-    # seconds to optimize, and never does past 8,000 bytes. Unfused, it is many small methods.
-    "spark.sql.codegen.maxFields": "24",
+    # Fused over the 50 columns of a visit, a stage can be too long for the JVM to optimize.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting when every partition of one side measures below this.
