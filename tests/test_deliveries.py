@@ -7,10 +7,21 @@ from itertools import product
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_matches_sql, csv_line, csv_text, rows_of, visit
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    csv_line,
+    csv_text,
+    frame,
+    plan_of,
+    rows_of,
+    stored_records,
+    visit,
+)
 from wardline.operators import deliveries, skew
+from wardline.operators.cleaning import clean
 from wardline.plans import specification
-from wardline.plans.cleaning import clean_csv_files, csv_read_visits
+from wardline.plans.cleaning import clean_csv_files, csv_header_check, csv_read_visits
 from wardline.schema import VISITS, Extract, MissingColumnsError
 from wardline.sources import csv_files
 from wardline.sources.extracts import as_extract, read_extract
@@ -19,8 +30,8 @@ from wardline.sources.extracts import as_extract, read_extract
 @pytest.fixture
 def read_delivery(spark, tmp_path):
     def read(texts):
-        (tmp_path / "delivery").mkdir()
         for name, text in texts.items():
+            (tmp_path / "delivery" / name).parent.mkdir(parents=True, exist_ok=True)
             (tmp_path / "delivery" / name).write_bytes(text.encode())
         return read_extract(spark, str(tmp_path / "delivery"), str(tmp_path / "quarantine"))
 
@@ -39,6 +50,30 @@ def test_columns_match_by_name_whatever_their_order_and_line_ends(read_delivery)
     assert rows_of(extract, *VISITS.columns) == [tuple(map(record.get, VISITS.columns))] * 3
 
 
+def test_a_leading_row_id_column_changes_nothing(read_delivery):
+    records = [visit(7, state="N/A", age="65.0"), visit(8, patient_id="NULL")]
+    extract = read_delivery({"a.csv": csv_text(records, ["row_id", *VISITS.columns])})
+    assert rows_of(extract, "row_id", "patient_id", "state", "age") == [(2, "PT7", None, 65)]
+
+
+def test_files_that_spark_would_pass_over_are_refused_with_a_reason(spark, read_delivery, tmp_path):
+    names = ["a.csv", "_b.csv", "late/.c.csv", "_old/d.csv"]
+    extract = read_delivery(dict.fromkeys(names, csv_text([visit(1)])) | {"_SUCCESS": ""})
+    assert extract.count() == 1
+    refused = rows_of(spark.read.parquet(str(tmp_path / "quarantine/files")), "file_name", "reason")
+    assert [path.split("delivery/")[1] for path, _ in refused] == ["_b.csv", "_old", "late/.c.csv"]
+    assert all("starts with _" in reason for _, reason in refused)
+    with pytest.raises(ValueError, match="_b.csv"):
+        read_extract(spark, str(tmp_path / "delivery"), str(tmp_path / "unused"), "export")
+
+
+def test_partitioned_parquet_is_read_whatever_its_name(spark, tmp_path):
+    records = frame(spark, [visit(1), visit(2, state="QB")])
+    records.write.partitionBy("state").parquet(str(tmp_path / "extract"))
+    extract = read_extract(spark, str(tmp_path / "extract"), str(tmp_path / "unused"), "parquet")
+    assert rows_of(extract, "row_id", "state") == [(1, "QA"), (2, "QB")]
+
+
 def test_values_that_do_not_fit_their_type_become_null(read_delivery):
     records = [
         visit(1, age="65.0", bmi="2.5e1", has_pcp="TRUE", state="Unknown"),
@@ -134,3 +169,21 @@ def test_cleaning_files_equals_cleaning_their_rows(request, spark, tmp_path, dat
     cleaned = clean_csv_files(spark, data_dir)
     statement = specification.statements()["clean_visits"]
     assert_matches_sql(cleaned.columns, rows_of(cleaned), statement, tmp_path)
+
+
+def test_a_table_of_lines_is_cleaned_as_the_same_lines_in_real_files(
+    spark, small_dir, read_delivery
+):
+    lines = sorted(stored_records(small_dir, "visit_csv_lines"), key=lambda line: line["line_id"])
+    texts = {}
+    for line in lines:
+        texts[line["file_name"]] = texts.get(line["file_name"], "") + line["line"] + "\n"
+    from_files = clean(
+        read_delivery({f"{n:04d}.csv": text for n, text in enumerate(texts.values())})
+    )
+    from_table = clean_csv_files(spark, small_dir)
+    assert_same_rows(rows_of(from_files.drop("row_id")), rows_of(from_table.drop("row_id")))
+
+
+def test_finding_the_headers_sorts_no_lines(spark, small_dir, capsys):
+    assert "Sort" not in plan_of(csv_header_check(spark, small_dir), capsys)

@@ -65,30 +65,22 @@ class Delivery:
 
     def rejected_files(self) -> DataFrame:
         refused = self.headers.where("NOT accepted")
-        return refused.select("file_name", "missing_columns", "data_lines")
+        reason = _incomplete_header().alias("reason")
+        return refused.select("file_name", "missing_columns", "data_lines", reason)
 
 
 def read_headers(lines: DataFrame, extract: Extract = VISITS) -> DataFrame:
-    """One row per file: its column `names`, what is wrong with them, and if it is `accepted`."""
-    names = F.transform(
-        F.split(F.min_by("line", "line_id"), ","),
-        lambda name: F.regexp_replace(name, r'(?s)\A"(.*)"\z', "$1"),
+    """One row per file: its column `names`, what is wrong with them, and if it is `accepted`.
+
+    The ids alone show which lines are headers, so the text of no other line is sorted or kept.
+    """
+    sizes = lines.groupBy("file_name").agg(
+        F.min("line_id").alias("line_id"), (F.count("*") - 1).alias("data_lines")
     )
-    named = lines.groupBy("file_name").agg(
-        (F.count("*") - 1).alias("data_lines"),
-        F.min("line_id").alias("header_id"),
-        names.alias("names"),
-    )
-    missing = F.array_except(_text_array(extract.required), "names")
-    unknown = F.array_except("names", _text_array(extract.columns))
-    return named.withColumns(
-        {
-            "missing_columns": F.array_join(F.sort_array(missing), ","),
-            "unknown_columns": F.array_join(F.sort_array(unknown), ","),
-            "optional_columns": F.size(F.array_intersect("names", _text_array(extract.optional))),
-            "accepted": F.size(missing) == 0,
-        }
+    first_lines = lookup_join(
+        lines, materialized(sizes, "files"), ["file_name", "line_id"], "inner", ["line_id"]
     )
+    return _judged_headers(first_lines.withColumnRenamed("line_id", "header_id"), extract)
 
 
 def parse_lines(lines: DataFrame, extract: Extract = VISITS) -> Delivery:
@@ -106,8 +98,16 @@ def parse_files(located: DataFrame, extract: Extract = VISITS, after: int = 0) -
     is parsed and stored are kept.
     """
     line_id, is_first_split = F.monotonically_increasing_id(), F.col("split_start") == 0
-    beginnings = located.where(is_first_split).withColumn("line_id", line_id)
-    headers = materialized(read_headers(beginnings, extract), "headers")
+    # One task reads a file's first split, in order. The hash of its first line can be aggregated
+    # without sorting any text, and finds that line again in a scan that splits differently.
+    hashed = located.where(is_first_split).withColumn("header_id", F.xxhash64("line"))
+    by_file = hashed.withColumn("line_id", line_id).groupBy("file_name")
+    firsts = by_file.agg(F.min_by("header_id", "line_id").alias("header_id"))
+    first_lines = lookup_join(
+        hashed, materialized(firsts, "files"), ["file_name", "header_id"], "left_semi", ["line"]
+    )
+    judged = _judged_headers(first_lines.drop("split_start").distinct(), extract)
+    headers = materialized(judged, "headers")
     typed = _typed(located.select(line_id.alias("line_id"), "*"), headers, extract)
     stored = materialized(typed.drop("header_id"), "lines")
 
@@ -122,7 +122,24 @@ def parse_files(located: DataFrame, extract: Extract = VISITS, after: int = 0) -
         .selectExpr(*stored.drop("split_start").columns)
     )
     data_lines = splits.groupBy("file_name").agg((F.sum("size") - 1).alias("data_lines"))
-    return Delivery(headers.drop("header_id", "data_lines").join(data_lines, "file_name"), numbered)
+    return Delivery(headers.drop("header_id").join(data_lines, "file_name"), numbered)
+
+
+def _judged_headers(first_lines: DataFrame, extract: Extract) -> DataFrame:
+    names = F.transform(
+        F.split("line", ","), lambda name: F.regexp_replace(name, r'(?s)\A"(.*)"\z', "$1")
+    )
+    named = first_lines.withColumn("names", names).drop("line")
+    missing = F.array_except(_text_array(extract.required), "names")
+    unknown = F.array_except("names", _text_array(extract.columns))
+    return named.withColumns(
+        {
+            "missing_columns": F.array_join(F.sort_array(missing), ","),
+            "unknown_columns": F.array_join(F.sort_array(unknown), ","),
+            "optional_columns": F.size(F.array_intersect("names", _text_array(extract.optional))),
+            "accepted": F.size(missing) == 0,
+        }
+    )
 
 
 def _typed(lines: DataFrame, headers: DataFrame, extract: Extract) -> DataFrame:
@@ -157,9 +174,13 @@ def _text_array(names) -> Column:
     return F.expr(f"CAST(array({', '.join(map(repr, names))}) AS ARRAY<STRING>)")
 
 
+def _incomplete_header() -> Column:
+    return F.concat(F.lit("header lacks "), "missing_columns")
+
+
 def _malformation() -> Column:
     return (
-        F.when(F.col("missing_columns") != "", F.concat(F.lit("header lacks "), "missing_columns"))
+        F.when(F.col("missing_columns") != "", _incomplete_header())
         .when(F.col("line") == "", "empty line")
         .when(~F.col("line").rlike(_WELL_QUOTED_LINE), "broken quoting")
         .when(F.size("fields") != F.col("width"), "wrong number of fields")

@@ -1,8 +1,10 @@
 """Open the input tables, whether they are Parquet, an earlier CSV export or delivered CSV."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardline.operators.deliveries import Delivery, parse_files
 from wardline.schema import VISITS, WAREHOUSE_TABLES, Extract, MissingColumnsError
@@ -13,6 +15,9 @@ from wardline.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
+INPUT_FORMATS = ("delivery", "export", "parquet")
+HIDDEN_NAME = "a name that starts with _ or . hides a file from Spark"
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The Parquet file or folder `<table>.parquet` of a data folder."""
@@ -30,44 +35,64 @@ def read_warehouse(spark: SparkSession, folder: str, *tables: str) -> dict[str,
 
 
 def read_extract(
-    spark: SparkSession, path: str, quarantine: str, extract: Extract = VISITS
+    spark: SparkSession,
+    path: str,
+    quarantine: str,
+    input_format: str = "delivery",
+    extract: Extract = VISITS,
 ) -> DataFrame:
-    """The extract in a file or folder, with a `row_id`.
+    """The extract in a file or folder, with a `row_id`. Its format is stated, never guessed.
 
-    CSV whose header starts with `row_id` is taken for an export of this library and read exactly.
-    Other CSV is a delivery: rows are numbered in file order and bad lines go to `quarantine`.
-    If no file of it has a complete header, that is an error and nothing is written.
+    A `delivery` is CSV from outside: rows are numbered in file order, and bad lines and files go to
+    `quarantine`. If no file of it has a complete header, that is an error and nothing is written.
+    An `export` is CSV that this library wrote, and is read back exactly. It and `parquet` bring
+    their own `row_id`, and are refused if a file has a name that Spark would pass over.
     """
+    if input_format not in INPUT_FORMATS:
+        raise ValueError(f"the input format must be one of {', '.join(INPUT_FORMATS)}")
     files.require_path(spark, path)
-    if path.rstrip("/").endswith(".parquet") or files.last_match(spark, f"{path}/*.parquet"):
+    hidden = files.hidden_from_spark(spark, path)
+    if hidden and (input_format != "delivery" or hidden == [path]):
+        raise ValueError(f"cannot read {', '.join(hidden)}: {HIDDEN_NAME}")
+    if input_format == "parquet":
         return spark.read.parquet(path)
-    lines = csv_files.read_lines(spark, path)
-    header = lines.first()
-    if header and header.line.startswith("row_id,"):
-        declared = extract.numbered_columns
-        columns = {name: declared.get(name, "string") for name in header.line.split(",")}
-        return csv_files.read_csv(spark, path, columns)
+    if input_format == "export":
+        declared, names = extract.numbered_columns, csv_files.read_header(spark, path)
+        return csv_files.read_csv(
+            spark, path, {name: declared.get(name, "string") for name in names}
+        )
 
     files.require_apart(spark, path, quarantine)
-    delivery = parse_files(lines, extract)
+    delivery = parse_files(csv_files.read_lines(spark, path), extract)
     best = delivery.headers.orderBy("missing_columns").first()
     if best is None or not best.accepted:
         raise MissingColumnsError(best.missing_columns.split(",") if best else extract.required)
-    return as_extract(accept(delivery, quarantine))
+    return as_extract(accept(delivery, quarantine, hidden))
 
 
-def accept(delivery: Delivery, quarantine: str) -> DataFrame:
+def accept(delivery: Delivery, quarantine: str, hidden: Sequence[str] = ()) -> DataFrame:
     """The usable rows of a delivery. What is left out is written under `quarantine`.
 
-    `lines` there has every refused line with its reason, and `files` every refused header.
+    `lines` there has every refused line, and `files` every refused or `hidden` file, with reasons.
     """
-    refused = {"lines": delivery.unusable_lines(), "files": delivery.rejected_files()}
     spark = delivery.lines.sparkSession
+    unread = delivery.rejected_files().unionByName(hidden_files(spark, hidden), True)
+    refused = {"lines": delivery.unusable_lines(), "files": unread}
     side_by_side(spark, lambda name: write_parquet(refused[name], f"{quarantine}/{name}"), refused)
     log.info("refused lines and files are in %s", quarantine)
     return delivery.usable_rows()
 
 
+def hidden_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Warn about files that Spark cannot be made to read, and return `file_name` and `reason`."""
+    for path in paths:
+        log.warning("%s is not read: %s", path, HIDDEN_NAME)
+    names = F.explode(F.lit(list(paths)).cast("array<string>"))
+    return spark.range(1, numPartitions=1).select(
+        names.alias("file_name"), F.lit(HIDDEN_NAME).alias("reason")
+    )
+
+
 def as_extract(delivered_rows: DataFrame) -> DataFrame:
     """Delivered rows as an extract, whose row order is the order of the lines."""
     return delivered_rows.withColumnRenamed("line_id", "row_id").drop("file_name")

@@ -1,5 +1,6 @@
 """The few file operations that jobs need, on whatever file system Spark is configured for."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -8,6 +9,11 @@ from pyspark.sql import SparkSession
 
 # Data files, partition folders, and what a finished or a stopped write leaves beside them.
 _SPARK_OUTPUT_NAMES = "{part-*,*=*,_SUCCESS,_temporary,.spark-staging-*,.*.crc}"
+# What writers and operating systems leave in a folder besides the data.
+_MARKERS = re.compile(
+    r"_(SUCCESS|temporary|(spark_|common_)?metadata|(started|committed)_.*)"
+    r"|\.(.*\.crc|spark-staging-.*|DS_Store)"
+)
 
 
 def _locate(spark: SparkSession, path: str):
@@ -22,6 +28,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def literal(path: str) -> str:
+    """The glob pattern that matches only `path`."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def matches(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, by name."""
     system, location = _locate(spark, pattern)
@@ -35,6 +46,21 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return in_order[-1].getPath().toString() if in_order else None
 
 
+def hidden_from_spark(spark: SparkSession, path: str) -> list[str]:
+    """The files and folders under `path` that Spark's readers pass over without a word.
+
+    Those are the ones whose names start with `_` or `.`. Markers such as `_SUCCESS` are not listed.
+    """
+    system, location = _locate(spark, path)
+    if system.isFile(location):
+        return [path] if location.getName()[0] in "_." else []
+    level, hidden = literal(path.rstrip("/")), []
+    while last_match(spark, level):
+        hidden += matches(spark, f"{level}/[_.]*")
+        level += "/[^_.]*"
+    return [found for found in hidden if not _MARKERS.fullmatch(found.rpartition("/")[2])]
+
+
 def require_path(spark: SparkSession, path: str) -> None:
     system, location = _locate(spark, path)
     if not system.exists(location):
