@@ -66,6 +66,43 @@ def test_any_batching_of_odd_records_gives_the_cleaned_visits(
     assert all(set(table.columns).isdisjoint(IDENTIFYING_COLUMNS) for table in tables.values())
 
 
+@pytest.mark.parametrize("lacking", ["patient_id", "row_id", "has_pcp"])
+def test_a_file_without_a_required_column_is_quarantined(spark, tmp_path, lacking):
+    feed = Feed(spark, tmp_path, visits.keep_cleaned_visits)
+    columns = {
+        name: kind for name, kind in runner.ARRIVING_VISIT_COLUMNS.items() if name != lacking
+    }
+    feed.land(visit(5), visit(6, patient_id=None)).land(visit(1, patient_id="PT5"), columns=columns)
+    feed.catch_up()
+    assert rows_of(visits.read_cleaned_visits(spark, feed.target), "row_id") == [(5,)]
+    refused = TableStore(spark, feed.target).read(visits.QUARANTINE_TABLE)
+    assert rows_of(refused, "reason") == [(f"file lacks {lacking}",), ("no patient_id",)]
+
+
+def test_a_small_batch_opens_no_file_of_unrelated_months(spark, tmp_path):
+    feed = Feed(spark, tmp_path, visits.keep_readmission_alerts)
+    feed.land(stay(1, 0, 2), stay(2, 9, 10), stay(3, 400, 470), stay(5, 520, 521)).catch_up()
+    unrelated = {path: path.read_bytes() for path in tmp_path.rglob(f"*={2020 * 12 + 1}/*.parquet")}
+    assert len(unrelated) == 2
+    for path in unrelated:
+        path.write_text("damaged on purpose, so that reading it would fail")
+    feed.land(stay(4, 500, 510)).catch_up()
+    for path, content in unrelated.items():
+        path.write_bytes(content)
+    alerts = rows_of(visits.read_alerts(spark, feed.target), "index_row_id", "row_id")
+    assert alerts == [(1, 2), (3, 4), (4, 5)]
+
+
+def test_merging_parts_settles_their_withdrawals(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MAX_PARTS", 2)
+    feed = Feed(spark, tmp_path, visits.keep_rolling_rates)
+    for row_id in (3, 2, 1):
+        feed.land(stay(row_id, 0, 1)).catch_up()
+    tables = TableStore(spark, feed.target)
+    assert rows_of(tables.read("visits"), "row_id") == [(1,), (2,)]
+    assert rows_of(tables.read("withdrawn_visits"), "row_id") == [(2,)]
+
+
 def test_late_visits_correct_and_withdraw_alerts(spark, tmp_path):
     feed = Feed(spark, tmp_path, visits.keep_readmission_alerts)
 

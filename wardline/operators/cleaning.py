@@ -5,6 +5,8 @@ be recovered and nulled where it cannot. Removing repeats takes one shuffle; eve
 projection, which Catalyst prunes to the columns that a query goes on to use.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -114,8 +116,8 @@ def first_cleaned(raw: DataFrame, visits: int, id_salt: str = "") -> DataFrame:
     return clean(raw.where(F.col("row_id") <= F.lit(last)), id_salt)
 
 
-def conform(raw: DataFrame, extract: Extract = VISITS) -> DataFrame:
-    """`row_id` and the declared columns in their types; absent optional ones are null."""
+def conform(raw: DataFrame, extract: Extract = VISITS, keep: Sequence[str] = ()) -> DataFrame:
+    """`row_id`, the declared columns in their types, and `keep`; absent optional ones are null."""
     require_columns(raw, ["row_id", *extract.required])
     found = dict(raw.dtypes)
 
@@ -124,7 +126,9 @@ def conform(raw: DataFrame, extract: Extract = VISITS) -> DataFrame:
             return name
         return f"try_cast({name if name in found else 'NULL'} AS {kind}) AS {name}"
 
-    return raw.selectExpr(*(declared(*column) for column in extract.numbered_columns.items()))
+    return raw.selectExpr(
+        *(declared(*column) for column in extract.numbered_columns.items()), *keep
+    )
 
 
 def missing_to_null(raw: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ A store has one writer at a time, and deletes nothing.
 """
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
 
@@ -21,15 +21,20 @@ from wardline.session import side_by_side
 from wardline.sources import files
 
 MAX_PARTS = 32
+FILE_NAME = "_metadata.file_name"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's column types, and its written folders with the number of rows in each."""
+    """A table's column types, and its written folders with the number of rows in each.
+
+    `superseded` names the files in them that have been rewritten since, likewise with their rows.
+    """
 
     columns: Mapping[str, str]
     partition_by: Sequence[str]
     parts: Mapping[str, int]
+    superseded: Mapping[str, int] = field(default_factory=dict)
 
 
 class TableStore:
@@ -48,13 +53,15 @@ class TableStore:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, partitions: Callable[[int], bool] | None = None) -> DataFrame:
+        """A table or, if it is partitioned by one whole number, the `partitions` asked for."""
         if name not in self:
             raise FileNotFoundError(f"no table {name} has been loaded into {self.root}")
-        return self._scan(name, self.tables[name])
+        return self._scan(name, self.tables[name], partitions)
 
     def row_count(self, name: str) -> int:
-        return sum(self.tables[name].parts.values()) if name in self else 0
+        table = self.tables.get(name)
+        return sum(table.parts.values()) - sum(table.superseded.values()) if table else 0
 
     def quarantine_folder(self) -> str:
         """Where the next load sets refused input aside, apart from that of earlier loads."""
@@ -89,14 +96,32 @@ class TableStore:
         self.tables[name] = replace(earlier, parts={**earlier.parts, **written.parts})
         return self._scan(name, written)
 
+    def take(self, name: str) -> DataFrame:
+        """Remove a table from the store, and return its rows to be written anew."""
+        return self._scan(name, self.tables.pop(name))
+
+    def take_small_parts(self, name: str) -> DataFrame | None:
+        """The same for the smaller half of a table of over `MAX_PARTS` parts; else None."""
+        table = self.tables[name]
+        if len(table.parts) <= MAX_PARTS or table.superseded:
+            return None
+        by_size = sorted(table.parts.items(), key=lambda part: part[1])
+        self.tables[name] = replace(table, parts=dict(by_size[MAX_PARTS // 2 :]))
+        return self._scan(name, replace(table, parts=dict(by_size[: MAX_PARTS // 2])))
+
+    def take_files(self, name: str, holding: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The same for those files of an unpartitioned table in which `holding` finds a row."""
+        table, located = self.tables[name], self.read(name).withColumn("_file", F.col(FILE_NAME))
+        touched = [file for (file,) in holding(located).select("_file").distinct().collect()]
+        rows = located.where(F.col("_file").isin(touched))
+        sizes = dict(rows.groupBy("_file").count().collect())
+        self.tables[name] = replace(table, superseded={**table.superseded, **sizes})
+        return rows.drop("_file")
+
     def merge_small_parts(self) -> None:
         """Rewrite the smaller half of each table of over `MAX_PARTS` parts as one part."""
         for name, table in self.tables.items():
-            if len(table.parts) > MAX_PARTS:
-                by_size = sorted(table.parts.items(), key=lambda part: part[1])
-                small, large = dict(by_size[: MAX_PARTS // 2]), dict(by_size[MAX_PARTS // 2 :])
-                rows = self._scan(name, replace(table, parts=small))
-                self.tables[name] = replace(table, parts=large)
+            if (rows := self.take_small_parts(name)) is not None:
                 self.append(name, rows.hint("rebalance", *table.partition_by))
 
     def unused_folders(self) -> list[str]:
@@ -118,7 +143,16 @@ class TableStore:
         counted.write.partitionBy(*partition_by).parquet(f"{self.root}/{name}/{part}")
         return Table(dict(rows.dtypes), partition_by, {part: written.get["total"]})
 
-    def _scan(self, name: str, table: Table) -> DataFrame:
+    def _scan(
+        self, name: str, table: Table, partitions: Callable[[int], bool] | None = None
+    ) -> DataFrame:
         folder = f"{self.root}/{name}"
-        reader = self.spark.read.schema(ddl(table.columns)).option("basePath", folder)
-        return reader.parquet(*(f"{folder}/{part}" for part in table.parts)).drop("part")
+        paths = [f"{folder}/{part}" for part in table.parts]
+        if partitions:
+            parts = f"{files.literal(folder)}/{{{','.join(table.parts)}}}"
+            found = files.matches(self.spark, f"{parts}/*=*")
+            paths = [files.literal(path) for path in found if partitions(int(path.split("=")[-1]))]
+        rows = self.spark.read.schema(ddl(table.columns)).option("basePath", folder).parquet(*paths)
+        if table.superseded:
+            rows = rows.where(~F.col(FILE_NAME).isin(*table.superseded))
+        return rows.drop("part")

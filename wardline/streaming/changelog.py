@@ -1,10 +1,11 @@
 """Tables that a stream updates by appending, so a batch never rewrites stored rows.
 
 Rows that turn out to be wrong are listed in a second table of withdrawals. A row is known by its
-`row_id` and the store version it was added in.
+`row_id` and the store version it was added in. Both tables lie in folders by `PERIOD`, so a batch
+reads only the periods that it can affect.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,34 +13,55 @@ from pyspark.sql import functions as F
 from wardline.sources.store import TableStore
 
 ADDED_IN = "added_in"
-IDENTITY = ("row_id", ADDED_IN)
+PERIOD = "period"
+IDENTITY = ("row_id", ADDED_IN, PERIOD)
 
 
-def add(
-    store: TableStore, table: str, rows: DataFrame, partition_by: Sequence[str] = ()
-) -> DataFrame:
-    """Add rows to `table`, and return them as written."""
+def add(store: TableStore, table: str, rows: DataFrame) -> DataFrame:
+    """Add rows, which have a whole number as `PERIOD`, to `table`, and return them as written."""
     version = F.lit(store.version + 1).cast("bigint")
-    return store.append(table, rows.withColumn(ADDED_IN, version), partition_by)
+    return _append(store, table, rows.withColumn(ADDED_IN, version))
 
 
 def withdraw(store: TableStore, table: str, rows: DataFrame) -> DataFrame:
     """Withdraw added rows, which need only their `IDENTITY`, and return them as written."""
-    return store.append(_withdrawals(table), rows)
+    return _append(store, _withdrawals(table), rows)
 
 
-def standing(store: TableStore, table: str, matching: DataFrame | None = None) -> DataFrame:
-    """The added rows that have not been withdrawn, or those of them with the keys in `matching`.
+def standing(
+    store: TableStore,
+    table: str,
+    matching: DataFrame | None = None,
+    periods: Callable[[int], bool] | None = None,
+) -> DataFrame:
+    """The rows not withdrawn, or those of them in `periods` that have the keys in `matching`.
 
-    Keys are matched first, so a small batch makes the stored table be scanned but not shuffled.
+    Keys are matched first, so a small batch makes its periods be scanned but not shuffled.
     """
-    rows = store.read(table)
+    rows = store.read(table, periods)
     if matching is not None:
         rows = rows.join(matching, matching.columns, "left_semi")
     if _withdrawals(table) in store:
-        rows = rows.join(store.read(_withdrawals(table)), list(IDENTITY), "left_anti")
+        rows = _without(rows, store.read(_withdrawals(table), periods))
     return rows
 
 
+def compact(store: TableStore, table: str) -> None:
+    """If `table` has too many parts, merge the small ones and settle their withdrawals."""
+    if _withdrawals(table) not in store or (small := store.take_small_parts(table)) is None:
+        return
+    withdrawn = store.take(_withdrawals(table))
+    _append(store, table, _without(small, withdrawn))
+    withdraw(store, table, _without(withdrawn, small))
+
+
+def _append(store: TableStore, table: str, rows: DataFrame) -> DataFrame:
+    return store.append(table, rows.hint("rebalance", PERIOD), [PERIOD])
+
+
+def _without(rows: DataFrame, others: DataFrame) -> DataFrame:
+    return rows.join(others, list(IDENTITY), "left_anti")
+
+
 def _withdrawals(table: str) -> str:
     return f"withdrawn_{table}"

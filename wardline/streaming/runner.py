@@ -1,15 +1,23 @@
 """Open landing folders as streams, and run a stream into a table store."""
 
-from collections.abc import Callable, Mapping
+import logging
+from collections.abc import Callable, Iterable, Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from wardline.schema import LEDGER_COLUMNS, VISITS, ddl
+from wardline.session import side_by_side
 from wardline.sources import csv_files, files
+from wardline.sources.extracts import HIDDEN_NAME
 from wardline.sources.scratch import scratch_scope
 from wardline.sources.store import TableStore
 
+log = logging.getLogger(__name__)
+
+SOURCE_FILE = "source_file"
 ARRIVING_VISIT_COLUMNS = {**VISITS.numbered_columns, "received_at": "timestamp"}
 # Process what has landed and stop. For a standing job pass, say, {"processingTime": "5 minutes"}.
 UNTIL_CAUGHT_UP = {"availableNow": True}
@@ -18,8 +26,25 @@ Trigger = Mapping[str, bool | str]
 
 
 def visit_stream(spark: SparkSession, landing: str, batch_files: int | None = None) -> DataFrame:
-    """Raw visit records from the Parquet files that land in a folder."""
-    return _reader(spark, landing, batch_files).schema(ddl(ARRIVING_VISIT_COLUMNS)).parquet(landing)
+    """Raw visit records, with their `SOURCE_FILE`, from the Parquet files that land in a folder."""
+    reader = _reader(spark, landing, batch_files).schema(ddl(ARRIVING_VISIT_COLUMNS))
+    return reader.parquet(landing).withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
+
+
+def missing_columns(spark: SparkSession, source_files: Iterable[str]) -> dict[str, list[str]]:
+    """The required columns that each landed file lacks. A stream would fill them with nulls."""
+
+    def lacking(source_file: str) -> list[str]:
+        found = spark.read.parquet(files.literal(unquote(source_file))).columns
+        return sorted({"row_id", *VISITS.required}.difference(found))
+
+    return side_by_side(spark, lacking, source_files)
+
+
+def warn_about_hidden_files(spark: SparkSession, landing: str) -> None:
+    """Log the landed files that no stream will read. They may be uploads still under way."""
+    for path in files.hidden_from_spark(spark, landing):
+        log.warning("%s is not read: %s", path, HIDDEN_NAME)
 
 
 def ledger_stream(spark: SparkSession, landing: str, batch_files: int | None = None) -> DataFrame:
@@ -69,5 +94,6 @@ def run_into_store(
 def _reader(spark: SparkSession, landing: str, batch_files: int | None) -> DataStreamReader:
     """By default Spark ignores a file that is moved in with a modification time a week old."""
     files.require_path(spark, landing)
+    warn_about_hidden_files(spark, landing)
     limit = {"maxFilesPerTrigger": batch_files} if batch_files else {}
     return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d", **limit)

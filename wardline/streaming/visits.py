@@ -6,7 +6,8 @@ records there and, where a visit now has two, withdraws the later one. Alerts an
 from those changes. A record that is offered twice changes no result.
 """
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,40 +21,55 @@ from wardline.session import together
 from wardline.sources.scratch import materialized
 from wardline.sources.store import TableStore
 from wardline.streaming import changelog
-from wardline.streaming.runner import UNTIL_CAUGHT_UP, Trigger, run_into_store
+from wardline.streaming.changelog import PERIOD
+from wardline.streaming.runner import (
+    SOURCE_FILE,
+    UNTIL_CAUGHT_UP,
+    Trigger,
+    missing_columns,
+    run_into_store,
+)
+
+log = logging.getLogger(__name__)
 
 VISITS_TABLE = "visits"
 ALERTS_TABLE = "alerts"
 RATES_TABLE = "rolling_rates"
+QUARANTINE_TABLE = "quarantine"
 WINDOW_WEEKS = 4
+UNDATED_PERIODS = 16
 
-# A visit's records share their admission text, so they all fall in one folder. 0 is undated.
-_FOLDER = "admit_year"
 _COUNTED = ("admit_date", "department", "readmitted_30day")
+_MONTH = "year(admit_date) * 12 + month(admit_date)"
+_SHORTEST_MONTH_DAYS = 28
 
 
 def keep_cleaned_visits(
     records: DataFrame, target: str, id_salt: str = "", trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Maintain the table that `read_cleaned_visits` returns."""
+
+    def update(store: TableStore, batch: DataFrame) -> None:
+        _upsert_visits(store, _admitted(store, batch))
+
     repaired = _repaired(records, list(CLEANED_COLUMNS), id_salt)
-    return run_into_store(repaired, target, _upsert_visits, trigger)
+    return run_into_store(repaired, target, update, trigger)
 
 
 def keep_readmission_alerts(
     records: DataFrame, target: str, id_salt: str = "", trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Maintain the table that `read_alerts` returns. Only changed timelines are looked at again."""
-    dated = _repaired(records, timeline.STAY_COLUMNS, id_salt).where("admit_date IS NOT NULL")
-    return run_into_store(dated, target, _update_alerts, trigger)
+    stays = _repaired(records, timeline.STAY_COLUMNS, id_salt)
+    return run_into_store(stays, target, _update_alerts, trigger)
 
 
 def keep_rolling_rates(
     records: DataFrame, target: str, id_salt: str = "", trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Maintain each department's readmission rate over the four weeks from every Monday."""
-    dated = _repaired(records, ["row_id", *_COUNTED], id_salt).where("admit_date IS NOT NULL")
-    return run_into_store(dated, target, _update_rates, trigger)
+    counted = _repaired(records, ["row_id", *_COUNTED], id_salt)
+    return run_into_store(counted, target, _update_rates, trigger)
 
 
 def read_cleaned_visits(spark: SparkSession, target: str) -> DataFrame:
@@ -61,7 +77,8 @@ def read_cleaned_visits(spark: SparkSession, target: str) -> DataFrame:
 
 
 def read_alerts(spark: SparkSession, target: str) -> DataFrame:
-    return changelog.standing(TableStore(spark, target), ALERTS_TABLE).drop(changelog.ADDED_IN)
+    alerts = changelog.standing(TableStore(spark, target), ALERTS_TABLE)
+    return alerts.drop(changelog.ADDED_IN, PERIOD)
 
 
 def read_rolling_rates(spark: SparkSession, target: str) -> DataFrame:
@@ -69,54 +86,103 @@ def read_rolling_rates(spark: SparkSession, target: str) -> DataFrame:
 
 
 def _repaired(records: DataFrame, columns: Sequence[str], id_salt: str) -> DataFrame:
-    """Repaired records with a `visit_key` that tells repeats apart without naming the patient."""
+    """Repaired records with a `visit_key` that tells repeats apart without naming the patient.
+
+    A visit's records share their admission text, and so their period: its month or, for undated
+    visits, one of some negative numbers.
+    """
+    source = F.col(SOURCE_FILE) if SOURCE_FILE in records.columns else F.lit(None).cast("string")
     identity = F.to_json(F.expr("array(patient_id, coalesce(admit_date, ''))"))
-    keyed = cleaning.conform(records).withColumn(
-        "visit_key", F.unhex(F.sha2(F.concat(F.lit(id_salt), identity), 256))
+    unidentified = (F.when(F.isnull(name), f"no {name}") for name in ("row_id", "patient_id"))
+    conformed = cleaning.conform(records.withColumn(SOURCE_FILE, source), keep=[SOURCE_FILE])
+    keyed = conformed.withColumns(
+        {
+            "visit_key": F.unhex(F.sha2(F.concat(F.lit(id_salt), identity), 256)),
+            "reason": F.coalesce(*unidentified),
+        }
     )
+    period = f"coalesce({_MONTH}, -1 - pmod(hash(visit_key), {UNDATED_PERIODS})) AS {PERIOD}"
     return cleaning.repair(keyed, id_salt).selectExpr(
-        *columns, "visit_key", f"coalesce(year(admit_date), 0) AS {_FOLDER}"
+        *columns, "visit_key", period, SOURCE_FILE, "reason"
     )
 
 
+def _admitted(store: TableStore, batch: DataFrame) -> DataFrame:
+    """The batch without the records that lack an id or come from a file that lacks a column.
+
+    Those are listed in `QUARANTINE_TABLE`, with their file and the reason.
+    """
+    refusals = dict(batch.groupBy(SOURCE_FILE).agg(F.count("reason")).collect())
+    lacking = missing_columns(store.spark, filter(None, refusals))
+    reasons = {file: f"file lacks {','.join(names)}" for file, names in lacking.items() if names}
+    if reasons:
+        of_file = F.map_from_arrays(F.lit(list(reasons)), F.lit(list(reasons.values())))
+        batch = batch.withColumn("reason", F.coalesce(of_file[F.col(SOURCE_FILE)], "reason"))
+    if reasons or any(refusals.values()):
+        refused = batch.where("reason IS NOT NULL").select(SOURCE_FILE, "row_id", "reason")
+        log.warning("%d records are quarantined", store.append(QUARANTINE_TABLE, refused).count())
+    return batch.where("reason IS NULL").drop(SOURCE_FILE, "reason")
+
+
 def _upsert_visits(
     store: TableStore, batch: DataFrame, carry: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
     """Store the batch's visits; return the added rows, and the withdrawn ones with `carry`.
 
-    Whole records are shuffled and written once. The contest between two records of a visit reads
-    only key columns, and only from the batch's admission years.
+    Whole records are written once. The contest between two records of a visit reads only key
+    columns, and only from the batch's periods.
     """
     columns = [*changelog.IDENTITY, *carry]
     is_first_batch = VISITS_TABLE not in store
-    added = changelog.add(store, VISITS_TABLE, first_per_key(batch, ["visit_key"]), [_FOLDER])
+    added = changelog.add(store, VISITS_TABLE, first_per_key(batch, ["visit_key"]))
     if is_first_batch:
         return added, added.select(*columns).limit(0)
 
-    years = [year for (year,) in added.select(_FOLDER).distinct().collect()]
-    holders = changelog.standing(store, VISITS_TABLE, added.select("visit_key")).where(
-        F.col(_FOLDER).isin(years) & (F.col(changelog.ADDED_IN) <= store.version)
-    )
+    holders = changelog.standing(
+        store, VISITS_TABLE, added.select("visit_key"), _periods(added).__contains__
+    ).where(F.col(changelog.ADDED_IN) <= store.version)
     contests = holders.select("visit_key", F.struct(*columns).alias("holder")).join(
         added.select("visit_key", F.struct(*columns).alias("challenger")), "visit_key"
     )
     losers = contests.select(F.greatest("holder", "challenger").alias("loser")).select("loser.*")
-    return added, changelog.withdraw(store, VISITS_TABLE, losers)
+    withdrawn = changelog.withdraw(store, VISITS_TABLE, losers)
+    changelog.compact(store, VISITS_TABLE)
+    return added, withdrawn
+
+
+def _periods(rows: DataFrame) -> set[int]:
+    return {period for (period,) in rows.select(PERIOD).distinct().collect()}
 
 
 def _update_alerts(store: TableStore, batch: DataFrame) -> None:
-    """Derive the alerts of the batch's patients anew, and store how they differ from the raised."""
-    added, _ = _upsert_visits(store, batch)
+    """Derive the alerts of the batch's patients anew, and store how they differ from the raised.
+
+    A return is admitted at most the longest stay and the readmission window after its index visit.
+    So a visit can change only alerts that far after it, and those need only visits that far before.
+    """
+
+    def alerts_of(stays: DataFrame) -> DataFrame:
+        return timeline.readmission_alerts(stays).withColumn(PERIOD, F.expr(_MONTH))
+
+    added, _ = _upsert_visits(store, _admitted(store, batch).where("admit_date IS NOT NULL"))
+    [longest] = added.agg(F.max(F.datediff("discharge_date", "admit_date"))).first()
+    longest = max(longest or 0, store.progress.get("longest_stay", 0))
+    store.progress["longest_stay"] = longest
     if ALERTS_TABLE not in store:
-        changelog.add(store, ALERTS_TABLE, timeline.readmission_alerts(added))
+        changelog.add(store, ALERTS_TABLE, alerts_of(added))
         return
 
-    def of_these_patients(table: str) -> DataFrame:
-        return changelog.standing(store, table, added.select("research_id"))
+    months, patients = _periods(added), added.select("research_id")
+    reach = (longest + cleaning.READMISSION_WINDOW_DAYS) // _SHORTEST_MONTH_DAYS + 1
+
+    def within(before: int, after: int) -> Callable[[int], bool]:
+        return lambda period: any(-before <= period - month <= after for month in months)
 
-    due = timeline.readmission_alerts(of_these_patients(VISITS_TABLE))
+    due = alerts_of(changelog.standing(store, VISITS_TABLE, patients, within(reach, reach)))
+    listed = F.lit(sorted(months)).cast("array<int>")
+    due = due.where(F.exists(listed, lambda month: (F.col(PERIOD) - month).between(0, reach)))
     compared = due.withColumn("is_due", F.lit(True)).join(
-        of_these_patients(ALERTS_TABLE), due.columns, "full"
+        changelog.standing(store, ALERTS_TABLE, patients, within(0, reach)), due.columns, "full"
     )
     is_new, is_untrue = F.isnull(changelog.ADDED_IN), F.isnull("is_due")
     changes = materialized(compared.where(is_new | is_untrue), "alerts")
@@ -125,11 +191,13 @@ def _update_alerts(store: TableStore, batch: DataFrame) -> None:
         lambda: changelog.add(store, ALERTS_TABLE, changes.where(is_new).select(*due.columns)),
         lambda: changelog.withdraw(store, ALERTS_TABLE, changes.where(is_untrue).drop("is_due")),
     )
+    changelog.compact(store, ALERTS_TABLE)
 
 
 def _update_rates(store: TableStore, batch: DataFrame) -> None:
     """Count the added visits in and the withdrawn ones out: a row per week and department."""
-    added, withdrawn = _upsert_visits(store, batch, carry=_COUNTED)
+    dated = _admitted(store, batch).where("admit_date IS NOT NULL")
+    added, withdrawn = _upsert_visits(store, dated, carry=_COUNTED)
     changes = added.selectExpr(*_COUNTED, "1 AS sign").union(withdrawn.selectExpr(*_COUNTED, "-1"))
     weekly = (
         rates.labelled(changes)
