@@ -5,9 +5,10 @@ import re
 import pytest
 
 from tests.support import plan_of
+from wardline.jobs.star import build_tables
 from wardline.operators.cleaning import clean
 from wardline.plans import named_queries
-from wardline.plans.inputs import raw_visits
+from wardline.plans.inputs import raw_visits, trimmed_visits
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -44,6 +45,24 @@ def test_only_the_needed_columns_are_read(plan, name, columns):
     assert set(re.findall(r"(\w+):", schema)) == columns
 
 
+@pytest.mark.parametrize("name", ["star_fact_encounters", "expected_charge"])
+def test_rows_are_shuffled_once(plan, name):
+    assert len(shuffle_widths(plan(name))) == 1
+
+
+def test_a_star_load_shuffles_its_encounters_only_to_number_them(spark, small_dir, capsys):
+    for table in build_tables(trimmed_visits(spark, small_dir)).values():
+        assert not shuffle_widths(plan_of(table, capsys))
+
+
+def test_opening_a_table_leaves_the_session_alone_and_scans_in_batches(spark, small_dir, capsys):
+    session = spark.newSession()
+    before = session.conf.getAll
+    raw_visits(session, small_dir)
+    assert session.conf.getAll == before
+    assert "Batched: true" in plan_of(raw_visits(spark, small_dir), capsys)
+
+
 @pytest.mark.parametrize("name", ["dedupe_visits", "dataset_summary"])
 def test_records_are_compared_without_being_shuffled_whole(plan, name):
     assert max(shuffle_widths(plan(name))) < 12

@@ -3,6 +3,7 @@
 Risks are added up in whole percentage points, so equal scores are exactly equal.
 """
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
@@ -64,6 +65,7 @@ BASE_CHARGES = {
 DEFAULT_BASE_CHARGE = 5000
 BASE_SHARE_PER_DAY = 0.295
 URGENCY_FACTORS = {"Emergency": 1.25, "Trauma": 1.40}
+MAX_LISTED_PRICES = 1_000
 BILLING_COLUMNS = (
     "row_id",
     "admit_date",
@@ -137,11 +139,18 @@ def observed_to_expected(scored: DataFrame, column: str) -> DataFrame:
 
 
 def with_procedure_cost(visits: DataFrame, procedure_catalog: DataFrame) -> DataFrame:
-    """The billing columns of each visit and the catalog price of its procedures together."""
-    performed = visits.select(
-        *BILLING_COLUMNS, F.explode_outer(entries("procedure_codes")).alias("procedure_code")
-    )
+    """The billing columns of each visit and the catalog price of its procedures together.
+
+    A catalog of up to `MAX_LISTED_PRICES` codes becomes a map, and is summed within each row. Maps
+    are searched from the start, so a larger one is joined to the single procedures instead.
+    """
+    codes = entries("procedure_codes")
     costs = procedure_catalog.select("procedure_code", "cost_usd")
+    if len(listed := costs.dropna().take(MAX_LISTED_PRICES + 1)) <= MAX_LISTED_PRICES:
+        prices = F.from_json(F.lit(json.dumps(dict(listed))), "map<string, double>")
+        total = F.aggregate(codes, F.lit(0.0), lambda so_far, c: so_far + F.zeroifnull(prices[c]))
+        return visits.select(*BILLING_COLUMNS, total.alias("procedure_cost"))
+    performed = visits.select(*BILLING_COLUMNS, F.explode_outer(codes).alias("procedure_code"))
     return (
         lookup_join(performed, costs, ["procedure_code"])
         .groupBy(*BILLING_COLUMNS)

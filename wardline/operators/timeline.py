@@ -81,9 +81,7 @@ def link_visits(visits: DataFrame) -> DataFrame:
     dated = stays.where("admit_date IS NOT NULL").withColumn("segment", F.lit(-1))
 
     within = Window.partitionBy("research_id", "segment").orderBy("admit_date", "row_id")
-    placed = dated.unionByName(undated).withColumns(
-        {"place": F.row_number().over(within), "before": F.lag("discharge_date").over(within)}
-    )
+    placed = {"place": F.row_number().over(within), "before": F.lag("discharge_date").over(within)}
 
     split_timelines = dated.join(undated.select("research_id").distinct(), "research_id", "semi")
     across = Window.partitionBy("research_id").orderBy("segment")
@@ -102,9 +100,12 @@ def link_visits(visits: DataFrame) -> DataFrame:
         )
     )
 
+    # Dated visits come first and inherit nothing, so they stay out of the join.
+    continued = undated.withColumns(placed).join(carried, ["research_id", "segment"], "left")
     gap = F.datediff("admit_date", "prev_discharge")
     return (
-        placed.join(carried, ["research_id", "segment"], "left")
+        dated.withColumns(placed)
+        .unionByName(continued, allowMissingColumns=True)
         .selectExpr(
             "row_id",
             "research_id",
