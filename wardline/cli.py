@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardline import plans
 from wardline.jobs import cleaning, publishing, reports, star, study, training, warehouse
-from wardline.jobs.database import append_missing, load_tables
+from wardline.jobs.database import append_missing, load_extract, load_tables
 from wardline.operators import injection, models
 from wardline.operators.cleaning import clean
 from wardline.schema import TRIMMED_VISITS
 from wardline.session import session_builder, tune
 from wardline.sources import files
 from wardline.sources.database import Database
-from wardline.sources.extracts import read_extract, read_warehouse
+from wardline.sources.extracts import INPUT_FORMATS, read_extract, read_warehouse
 from wardline.sources.parquet_files import write_parquet
 from wardline.sources.store import TableStore
 from wardline.streaming import ingest, monitors, runner, visits
@@ -30,9 +30,10 @@ log = logging.getLogger("wardline")
 # A secret, so it is not taken as an argument, which other users of the machine could see.
 ID_SALT_VARIABLE = "WARDLINE_ID_SALT"
 SHOWN_ROWS = 50
+HIDDEN_FILES_CHECK_SECONDS = 600
 
 _PATHS = {
-    "input": "the extract: Parquet or CSV, a file or a folder",
+    "input": "the extract, a file or a folder",
     "output": "where to write; earlier output there is replaced",
     "target": "the folder of the table store",
     "store": "the folder of the table store to read",
@@ -63,21 +64,26 @@ def _clean(spark: SparkSession, options: Namespace) -> None:
     if options.load == "" or (options.database and options.load is None):
         raise ValueError("loading needs the folder of the table store: --load TARGET")
     database = Database.from_environment() if options.database else None
-    files.require_apart(spark, options.input, f"{options.output}/{cleaning.CLEANED_FOLDER}")
-    raw = read_extract(spark, options.input, f"{options.output}/quarantine")
+    if database:
+        database.check_connection(spark)
+    for folder in (cleaning.CLEANED_FOLDER, cleaning.CATEGORIES_FOLDER):
+        files.require_apart(spark, options.input, f"{options.output}/{folder}")
+    raw = read_extract(spark, options.input, f"{options.output}/quarantine", options.input_format)
     if options.preview:
         cleaning.export_preview(raw, options.output, _id_salt())
+    elif database:
+        _show(load_extract(raw, options.output, options.load, database, _id_salt()))
     elif options.load:
-        warehouse.load_extract(raw, options.output, options.load, _id_salt())
+        store = warehouse.load_extract(raw, options.output, options.load, _id_salt())
+        cleaning.write_categories(store.read("encounters"), options.output)
     else:
         cleaning.export_cleaned(raw, options.output, _id_salt())
-    if database:
-        _show(load_tables(read_warehouse(spark, options.load), database))
+        cleaning.write_categories(clean(raw), options.output)
 
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
     """Validate a raw extract and write it as CSV or Parquet."""
-    raw = _read_for(spark, options.input, publishing.target_path(options.output, options.format))
+    raw = _read_for(spark, options, publishing.target_path(options.output, options.format))
     publishing.publish_extract(raw, options.output, options.format)
 
 
@@ -85,7 +91,7 @@ def _inject(spark: SparkSession, options: Namespace) -> None:
     """Write a test extract with planted defects, their ledger and a report on them."""
     settings = injection.Settings(options.seed, dict(options.rate))
     target = publishing.target_path(options.output, options.format)
-    raw = _read_for(spark, options.input, target, options.ledger, options.report)
+    raw = _read_for(spark, options, target, options.ledger, options.report)
     _show(
         publishing.publish_test_extract(
             raw, target, options.ledger, options.report, options.format, settings
@@ -101,21 +107,21 @@ def _quality_report(spark: SparkSession, options: Namespace) -> None:
 
 def _profile(spark: SparkSession, options: Namespace) -> None:
     """Check a raw extract's columns, and report its size, gaps, categories and odd values."""
-    raw = _read_for(spark, options.input, options.output)
+    raw = _read_for(spark, options, options.output)
     for report in reports.profile_extract(raw, options.output).values():
         _show(report)
 
 
 def _study(spark: SparkSession, options: Namespace) -> None:
     """Derive 30-day readmissions, validate them and report rates by risk factor."""
-    raw = _read_for(spark, options.input, options.output)
+    raw = _read_for(spark, options, options.output)
     _show(study.run_study(raw, options.output, _id_salt())["validation"])
 
 
 def _readmission_reports(spark: SparkSession, options: Namespace) -> None:
     """Report readmission rates by diagnosis, payer, social factors, age, department and time."""
     catalog = _read_parquet_for(spark, options.catalog, options.output)
-    raw = _read_for(spark, options.input, options.output)
+    raw = _read_for(spark, options, options.output)
     written = reports.report_readmissions(raw, catalog, options.output)
     log.info("wrote %s under %s", ", ".join(written), options.output)
 
@@ -124,10 +130,12 @@ def _star_load(spark: SparkSession, options: Namespace) -> None:
     """Append a trimmed extract to the star schema."""
     if options.by_batch:
         store = TableStore(spark, options.target)
-        extract = read_extract(spark, options.input, store.quarantine_folder(), TRIMMED_VISITS)
+        extract = read_extract(
+            spark, options.input, store.quarantine_folder(), options.input_format, TRIMMED_VISITS
+        )
         log.info("newly loaded batches: %s", star.append_batches(store, extract))
     else:
-        _show(star.load_files(spark, options.input, options.target))
+        _show(star.load_files(spark, options.input, options.target, options.input_format))
 
 
 def _star_to_database(spark: SparkSession, options: Namespace) -> None:
@@ -167,8 +175,8 @@ def _adopt(spark: SparkSession, options: Namespace) -> None:
 def _merge(spark: SparkSession, options: Namespace) -> None:
     """Merge a new extract into the stored tables, keeping their encounter ids."""
     store = TableStore(spark, options.target)
-    cleaned = clean(read_extract(spark, options.input, store.quarantine_folder()), _id_salt())
-    for table, merged in warehouse.merge_extract(store, cleaned).items():
+    raw = read_extract(spark, options.input, store.quarantine_folder(), options.input_format)
+    for table, merged in warehouse.merge_extract(store, clean(raw, _id_salt())).items():
         log.info("%s: %s", table, dict(merged.groupBy("action").count().collect()))
 
 
@@ -185,7 +193,7 @@ def _describe_store(spark: SparkSession, options: Namespace) -> None:
 def _train(spark: SparkSession, options: Namespace) -> None:
     """Fit and save a model of an outcome, and log its accuracy on later visits."""
     catalog = _read_parquet_for(spark, options.catalog, options.model)
-    cleaned = clean(_read_for(spark, options.input, options.model))
+    cleaned = clean(_read_for(spark, options, options.model))
     training.train_and_score(cleaned, catalog, options.outcome, options.model, options.test_from)
 
 
@@ -194,7 +202,7 @@ def _score(spark: SparkSession, options: Namespace) -> None:
     files.require_path(spark, options.model)
     files.require_apart(spark, options.model, options.output)
     catalog = _read_parquet_for(spark, options.catalog, options.output)
-    cleaned = clean(_read_for(spark, options.input, options.output), _id_salt())
+    cleaned = clean(_read_for(spark, options, options.output), _id_salt())
     write_parquet(training.score(cleaned, catalog, options.model), options.output)
 
 
@@ -204,12 +212,19 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     trigger = {"processingTime": options.every} if options.every else runner.UNTIL_CAUGHT_UP
     stream = source(spark, options.landing, options.batch_files)
     files.require_apart(spark, options.landing, options.target)
-    job(stream, options.target, trigger=trigger).awaitTermination()
+    query = job(stream, options.target, trigger=trigger)
+    while not query.awaitTermination(HIDDEN_FILES_CHECK_SECONDS):
+        runner.warn_about_hidden_files(spark, options.landing)
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a named query, and show its first rows or write all of them."""
     result = plans.named_queries()[options.name](spark, options.data)
+    if _id_salt() and "research_id" in result.columns:
+        raise ValueError(
+            f"named queries do not salt research ids, but {ID_SALT_VARIABLE} is set:"
+            " use the job's own command, or unset it"
+        )
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -226,6 +241,13 @@ def _parser() -> argparse.ArgumentParser:
         subcommand.set_defaults(command=command)
         for path in paths:
             subcommand.add_argument(f"--{path}", required=True, help=_PATHS[path])
+        if "input" in paths:
+            subcommand.add_argument(
+                "--input-format",
+                choices=INPUT_FORMATS,
+                default="delivery",
+                help="delivered CSV (the default), CSV that a job here wrote, or Parquet",
+            )
         return subcommand
 
     cleaner = add("clean", _clean, "input", "output")
@@ -290,14 +312,15 @@ def _streaming_jobs() -> dict[str, tuple[Callable, Callable]]:
     }
 
 
-def _read_for(spark: SparkSession, source: str, *outputs: str) -> DataFrame:
+def _read_for(spark: SparkSession, options: Namespace, *outputs: str) -> DataFrame:
     """The extract, once it is sure that no output would replace it.
 
     Refused lines are set aside next to the first output.
     """
     for output in outputs:
-        files.require_apart(spark, source, output)
-    return read_extract(spark, source, f"{outputs[0].rstrip('/')}_quarantine")
+        files.require_apart(spark, options.input, output)
+    quarantine = f"{outputs[0].rstrip('/')}_quarantine"
+    return read_extract(spark, options.input, quarantine, options.input_format)
 
 
 def _read_parquet_for(spark: SparkSession, source: str, output: str) -> DataFrame:

@@ -13,6 +13,7 @@ AREAS = (
     "cleaning",
     "warehouse",
     "star",
+    "database",
     "readmissions",
     "clinical",
     "quality",

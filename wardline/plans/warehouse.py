@@ -1,19 +1,16 @@
 """The six relational tables: loading, checking, repairing, joining and updating them."""
 
-import os
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.jobs import warehouse
-from wardline.jobs.database import load_tables
 from wardline.operators import constraints, relational
 from wardline.operators.summaries import stacked
 from wardline.plans.inputs import cleaned_visits, raw_visits, warehouse_tables
 from wardline.schema import WAREHOUSE_TABLES
 from wardline.sources import layout
-from wardline.sources.database import URL_VARIABLE, Database
 from wardline.sources.scratch import scratch_folder
 
 
@@ -24,16 +21,6 @@ def normalized_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return relational.denormalize({table: store.read(table) for table in WAREHOUSE_TABLES})
 
 
-def database_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The totals of the six tables after replacing them in a SQL database.
-
-    That is the database configured in the environment, or else one embedded in this process.
-    """
-    configured = URL_VARIABLE in os.environ
-    database = Database.from_environment() if configured else Database.embedded(spark)
-    return load_tables(warehouse_tables(spark, data_dir), database)
-
-
 def warehouse_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of violations of each key, required value and length limit."""
     report_file = f"{scratch_folder(spark, 'output')}/violations.csv"
