@@ -13,8 +13,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardline.operators import cleaning
 from wardline.operators.codes import restore_primary_codes
 from wardline.operators.rates import age_band
+from wardline.operators.rules import apply_steps
 from wardline.operators.skew import lookup_join
 from wardline.schema import MEASURES
 from wardline.sources.scratch import materialized
@@ -84,6 +86,23 @@ def implausible_visits(
     )
 
 
+def implausible_panels(
+    panels: DataFrame, dx_catalog: DataFrame, false_alarm_rate: float = 0.001
+) -> DataFrame:
+    """The same for raw panels, which have only `row_id`, `age`, `primary_dx_code` and measures.
+
+    Impossible values are nulled first, as cleaning does, so that only what it would miss is found.
+    """
+    in_range = apply_steps(cleaning.missing_to_null(panels), cleaning.measures()).withColumns(
+        {
+            "age": F.when(F.col("age").between(0, cleaning.MAX_AGE), F.col("age")),
+            "research_id": F.lit(None).cast("string"),
+            "primary_dx_description": F.lit(None).cast("string"),
+        }
+    )
+    return implausible_visits(in_range, dx_catalog, false_alarm_rate).drop("research_id")
+
+
 def _deviations() -> dict[str, Column]:
     """Each measure's distance from the mean of the visit's `norms`, in spreads."""
     return {

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardline.jobs.cleaning import export_cleaned, export_preview, read_cleaned
 from wardline.operators import audit, cleaning, deliveries
+from wardline.operators.imputation import fill_with_medians
 from wardline.operators.rules import Step, apply_steps
-from wardline.plans.inputs import delivered_lines, raw_visits
+from wardline.plans.inputs import cleaned_visits, delivered_lines, dx_catalog, raw_visits
 from wardline.schema import MEASURES
 from wardline.sources.extracts import accept, as_extract
 from wardline.sources.scratch import scratch_folder
@@ -94,6 +95,11 @@ def cleaning_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.counters(raw_visits(spark, data_dir))
 
 
+def impute_missing_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cleaned visit's vitals, routine labs and satisfaction, with gaps filled by medians."""
+    return fill_with_medians(cleaned_visits(spark, data_dir), dx_catalog(spark, data_dir))
+
+
 def _after(spark: SparkSession, data_dir: str, step: Step, *columns: str) -> DataFrame:
     """Those of `columns` that all records, repeats included, have after one cleaning step."""
     records = apply_steps(cleaning.missing_to_null(raw_visits(spark, data_dir)), step)

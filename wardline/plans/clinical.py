@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.operators import anomalies, codes, itemsets
-from wardline.plans.inputs import cleaned_visits, dx_catalog, procedure_catalog
+from wardline.plans.inputs import cleaned_visits, dx_catalog, procedure_catalog, visit_panels
 
 
 def medication_cohort(spark: SparkSession, data_dir: str, drug: str = "Quenzaformil") -> DataFrame:
@@ -68,3 +68,8 @@ def clinical_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits whose measures are each in range but together unlikely for diagnosis and age."""
     visits = cleaned_visits(spark, data_dir)
     return anomalies.implausible_visits(visits, dx_catalog(spark, data_dir))
+
+
+def panel_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panels of vitals and labs with an extreme value, or values that do not fit together."""
+    return anomalies.implausible_panels(visit_panels(spark, data_dir), dx_catalog(spark, data_dir))

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.jobs.star import append_batches
-from wardline.operators import star
+from wardline.jobs.star import append_batches, append_extract
+from wardline.operators import case_mix, star
 from wardline.operators.resolution import resolve_patients
-from wardline.plans.inputs import trimmed_visits
+from wardline.plans.inputs import dx_catalog, trimmed_visits
 from wardline.session import together
 from wardline.sources.scratch import scratch_folder
 from wardline.sources.store import TableStore
@@ -56,15 +56,22 @@ def star_append_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_code_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each encounter's diagnosis and procedure rows packed back into ordered lists."""
-    encounters = star.number_encounters(trimmed_visits(spark, data_dir))
-    return star.codes_per_encounter(
-        encounters.select("encounter_id"),
-        star.dim_diagnoses(encounters),
-        star.dim_procedures(encounters),
-    )
+    """Each stored encounter's diagnosis and procedure rows packed back into ordered lists."""
+    tables = _loaded_star(spark, data_dir)
+    encounters = tables["fact_encounters"].select("encounter_id")
+    return star.codes_per_encounter(encounters, tables["dim_diagnoses"], tables["dim_procedures"])
+
+
+def star_case_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, stay, charges and outcomes by diagnosis, worst comorbidity and procedure use."""
+    return case_mix.report(_loaded_star(spark, data_dir), dx_catalog(spark, data_dir))
 
 
 def star_patient_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person that each row of the trimmed extract most likely belongs to."""
     return resolve_patients(trimmed_visits(spark, data_dir))
+
+
+def _loaded_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    store = TableStore(spark, scratch_folder(spark, "star"))
+    return append_extract(store, trimmed_visits(spark, data_dir))
