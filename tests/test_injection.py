@@ -17,7 +17,7 @@ from wardline.jobs.publishing import publish_test_extract
 from wardline.operators import cleaning, injection
 from wardline.plans import injection as queries
 from wardline.plans.inputs import raw_visits
-from wardline.schema import VISITS
+from wardline.schema import LABS, VISITS, VITALS
 
 OFTEN = injection.Settings(rates=dict.fromkeys(injection.DEFAULT_RATES, 0.3))
 ORDINARY_ROWS = 20_000
@@ -57,6 +57,28 @@ def sample(medium_dir):
     return {record["row_id"]: record for record in stored_records(medium_dir, "visits_raw")}
 
 
+# How often each kind of defect strikes, and how often each column goes missing.
+PERCENTS = {
+    "typo": 2,
+    "gender_format_inconsistency": 2,
+    "invalid_dob": 3,
+    "invalid_zip": 3,
+    "discharge_before_admit": 0.5,
+    "charge_data_entry_error": 2,
+    "negative_charge": 1.5,
+    "invalid_satisfaction_score": 2,
+    "los_outlier": 1.5,
+    "impossible_vital_value": 0.2,
+    **dict.fromkeys(["age", "length_of_stay_days", "primary_dx_description"], 3),
+    **dict.fromkeys(["total_charges_usd", "discharge_disposition"], 4),
+    **dict.fromkeys(["race_ethnicity", "attending_provider_id"], 5),
+    **dict.fromkeys(VITALS, 6),
+    **dict.fromkeys(["bmi", "days_to_readmission"], 8),
+    **dict.fromkeys(LABS, 10),
+    "patient_satisfaction_score": 20,
+}
+
+
 @pytest.mark.parametrize(
     ("inject", "kinds"),
     [(injection.missing_values, 24), (injection.text_defects, 6), (injection.numeric_defects, 7)],
@@ -64,8 +86,8 @@ def sample(medium_dir):
 def test_each_kind_of_defect_strikes_at_its_rate(ordinary, inject, kinds):
     counts = Counter(rows_of(injection.hits(inject(ordinary)), "issue_type", "column_name"))
     assert len(counts) == kinds
-    for (issue_type, _), count in counts.items():
-        assert_near(count, injection.DEFAULT_RATES[issue_type] * ORDINARY_ROWS)
+    for (issue_type, column), count in counts.items():
+        assert_near(count, (PERCENTS.get(issue_type) or PERCENTS[column]) / 100 * ORDINARY_ROWS)
 
 
 @pytest.mark.parametrize(

@@ -15,9 +15,21 @@ from wardline.jobs import training
 from wardline.operators import anomalies, models, odds
 from wardline.operators.cleaning import clean
 from wardline.plans import clinical, risk
-from wardline.plans.inputs import cleaned_visits, dx_catalog, procedure_catalog
+from wardline.plans.inputs import cleaned_visits, dx_catalog, procedure_catalog, visit_panels
 
 IS_HELD_OUT = f"admit_date >= DATE '{models.TEST_PERIOD_START}'"
+ODDS_TERMS = {
+    "intercept": "1",
+    "age_over_65": "age > 65",
+    "uninsured": "insurance_type = 'Uninsured'",
+    "medicaid": "insurance_type = 'Medicaid'",
+    "short_stay": "length_of_stay_days < 2",
+    "long_stay": "length_of_stay_days > 14",
+    "no_pcp": "NOT has_pcp",
+    "lives_alone": "lives_alone",
+    "no_transportation": "NOT has_transportation",
+    "ed_visits": "ed_visits_past_6mo",
+}
 
 
 def area_under_roc(scored):
@@ -80,17 +92,17 @@ def test_odd_visits_are_priced_whatever_the_held_out_charges(spark, awkward_dir)
 
 
 def test_odds_ratios_equal_a_regression_on_the_single_visits(spark, medium_dir):
-    terms = (f"CAST({sql} AS DOUBLE) AS {term}" for term, sql in odds.TERMS.items())
+    terms = (f"CAST({sql} AS DOUBLE) AS {term}" for term, sql in ODDS_TERMS.items())
     visits = cleaned_visits(spark, medium_dir).selectExpr("readmitted_30day AS label", *terms)
     complete = spark.createDataFrame(visits.where("label IN (0, 1)").dropna().toArrow())
-    factors = [term for term in odds.TERMS if term != "intercept"]
+    factors = [term for term in ODDS_TERMS if term != "intercept"]
     examples = VectorAssembler(inputCols=factors, outputCol="features").transform(complete)
     fitted = GeneralizedLinearRegression(family="binomial", tol=1e-10).fit(examples)
     coefficients = [fitted.intercept, *fitted.coefficients]
     *factor_errors, intercept_error = fitted.summary.coefficientStandardErrors
 
     estimates = pd.DataFrame(records_of(risk.readmission_odds_ratios(spark, medium_dir)))
-    assert list(estimates.term) == list(odds.TERMS) and set(estimates.visits) == {complete.count()}
+    assert list(estimates.term) == list(ODDS_TERMS) and set(estimates.visits) == {complete.count()}
     assert list(estimates.odds_ratio) == pytest.approx(list(np.exp(coefficients)))
     assert list(estimates.std_error) == pytest.approx([intercept_error, *factor_errors])
 
@@ -130,6 +142,30 @@ def test_measures_that_are_each_usual_but_do_not_fit_together_are_found(spark, a
     assert found.keys() >= {-1, -2, *range(3_000, 3_020)} and -3 not in found
 
 
+def test_hundreds_of_mild_combinations_are_found_among_real_panels(spark, large_dir):
+    panels, catalog = visit_panels(spark, large_dir), dx_catalog(spark, large_dir)
+    already_odd = by_key(anomalies.implausible_panels(panels, catalog))
+    assert len(already_odd) < 0.03 * panels.count()
+
+    # Made up for the test: a high systolic with a low diastolic pressure, each within the usual.
+    pressures = panels.groupBy("primary_dx_code").agg(
+        F.percentile(F.nanvl("bp_systolic", F.lit(None)), 0.97).alias("bp_systolic"),
+        F.percentile(F.nanvl("bp_diastolic", F.lit(None)), 0.03).alias("bp_diastolic"),
+        F.count("*").alias("peers"),
+    )
+    planted = (
+        panels.where("pmod(xxhash64(row_id), 100) = 0")
+        .where(~F.col("row_id").isin(*already_odd))
+        .drop("bp_systolic", "bp_diastolic")
+        .join(pressures.where("peers >= 200").drop("peers"), "primary_dx_code")
+        .withColumn("row_id", -1 - F.col("row_id"))
+    )
+    found = by_key(anomalies.implausible_panels(panels.unionByName(planted), catalog))
+    patterns = [anomaly["pattern"] for row_id, anomaly in found.items() if row_id < 0]
+    assert planted.count() > 200 and patterns.count("combination") > 0.8 * planted.count()
+    assert len(found.keys() - already_odd.keys()) - len(patterns) < 0.001 * panels.count()
+
+
 @pytest.mark.parametrize("data", ["awkward_dir", "medium_dir"])
 def test_few_visits_are_anomalies(request, spark, data):
     data_dir = request.getfixturevalue(data)
