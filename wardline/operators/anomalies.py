@@ -2,7 +2,8 @@
 
 Each measure is compared with visits of the same diagnosis and age band. The deviations are then
 combined into a Mahalanobis distance, which also notices two measures that usually move together
-but here do not, and which is exact for whichever measures a visit has.
+but here do not, and which is exact for whichever measures a visit has. One such pair is easily lost
+in a distance over many measures, so each measure is also held against what the others predict.
 """
 
 from collections.abc import Iterator
@@ -35,8 +36,9 @@ def implausible_visits(
 ) -> DataFrame:
     """The visits further from their peers than all but `false_alarm_rate` of normal ones.
 
-    `score` puts the distance on the standard normal scale (Wilson and Hilferty, 1931), so visits
-    with different numbers of measures compare. `leading_measure` deviates most, by `leading_z`.
+    `score` is the higher of the distance (after Wilson and Hilferty, 1931) and the worst `misfit`
+    of one measure, on the standard normal scale, so visits with more or fewer measures compare.
+    `leading_measure` deviates most from the peers, by `leading_z`.
     The `pattern` is `single_measure` if that alone would raise the alarm, else `combination`.
     """
     dx_code = F.expr("IF(dx_evidence = 'none', NULL, primary_dx_code) AS dx_code")
@@ -60,24 +62,27 @@ def implausible_visits(
     alone = NormalDist().inv_cdf(1 - false_alarm_rate / (2 * len(MEASURES)))
     present = " + ".join(f"CAST({name} IS NOT NULL AS INT)" for name in MEASURES)
     ranked = ", ".join(f"struct(abs({m}) AS size, '{m}' AS name, {m} AS z)" for m in MEASURES)
-    score = "(cbrt(squared / measures) - 1 + 2 / (9 * measures)) / sqrt(2 / (9 * measures))"
+    overall = "(cbrt(fit.squared / measures) - 1 + 2 / (9 * measures)) / sqrt(2 / (9 * measures))"
+    worst_of_several = "sqrt(greatest(pow(fit.misfit, 2) - 2 * ln(2 * measures), 0))"
+    score = f"greatest({overall}, {worst_of_several})"
     return (
         deviations.withColumns(
             {
                 "measures": F.expr(present),
-                "squared": _squared_distance(_correlations(deviations)),
+                "fit": _joint_fit(_correlations(deviations)),
                 "furthest": F.expr(f"greatest({ranked})"),
             }
         )
         .withColumn("score", F.when(F.col("measures") >= MIN_MEASURES, F.expr(score)))
-        .where(F.col("score") > NormalDist().inv_cdf(1 - false_alarm_rate))
+        .where(F.col("score") > NormalDist().inv_cdf(1 - false_alarm_rate / 2))
         .selectExpr(
             "row_id",
             "research_id",
             "peers.dx_code",
             "age",
             "measures",
-            "sqrt(squared) AS distance",
+            "sqrt(fit.squared) AS distance",
+            "fit.misfit",
             "score",
             "furthest.name AS leading_measure",
             "furthest.z AS leading_z",
@@ -180,22 +185,25 @@ def _correlations(deviations: DataFrame) -> np.ndarray:
     return (axes * np.maximum(strengths, MIN_EIGENVALUE)) @ axes.T
 
 
-def _squared_distance(correlations: np.ndarray) -> Column:
-    """z' R^-1 z over the measures present: absent ones get a zero and a row of the identity.
+def _joint_fit(correlations: np.ndarray) -> Column:
+    """z' R^-1 z as `squared`, and as `misfit` the largest deviation of a measure given the others.
 
+    Absent measures get a zero and a row of the identity.
     Few sets of measures are common, so a batch inverts R once per set, not once per visit.
     """
     size = len(correlations)
 
-    @F.pandas_udf("double")
-    def squared_distance(batch: pd.DataFrame) -> pd.Series:
+    @F.pandas_udf("squared double, misfit double")
+    def joint_fit(batch: pd.DataFrame) -> pd.DataFrame:
         known, present = batch.fillna(0).to_numpy(float), batch.notna().to_numpy()
         _, examples, set_of_visit = np.unique(
             present @ (1 << np.arange(size)), return_index=True, return_inverse=True
         )
         both = present[examples, :, None] & present[examples, None, :]
         inverses = np.linalg.inv(np.where(both, correlations, np.eye(size)))
-        return pd.Series(np.einsum("vi,vij,vj->v", known, inverses[set_of_visit], known))
+        weighted = np.einsum("vij,vj->vi", inverses[set_of_visit], known)
+        misfits = np.abs(weighted) / np.sqrt(inverses.diagonal(axis1=1, axis2=2))[set_of_visit]
+        return pd.DataFrame({"squared": (known * weighted).sum(1), "misfit": misfits.max(1)})
 
     # Otherwise Spark would run the function once for the filter and again for the result.
-    return squared_distance.asNondeterministic()(F.struct(*MEASURES))
+    return joint_fit.asNondeterministic()(F.struct(*MEASURES))
