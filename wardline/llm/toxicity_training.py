@@ -20,11 +20,11 @@ from wardline.llm.sampling import balanced_sample
 from wardline.sources.scratch import materialized
 
 MAX_CANDIDATES = 20_000
-# A cue is at least this many times as common in toxic documents as in clean ones.
-LEAST_LIFT = 4
+# How many times as common in toxic documents as in clean ones any cue is, and a telling one.
+LEAST_LIFT, TELLING_LIFT = 4, 50
 # Log likelihood ratios that chance gives about one feature in a thousand, and in ten million.
 LEAST_EVIDENCE, STRONG_EVIDENCE = math.log(1e3), math.log(1e7)
-# A cue adds nothing to a stronger one that occurs in this share of its documents.
+# A cue adds nothing to an earlier one that occurs in this share of its documents.
 VARIANT_OVERLAP = 0.8
 
 
@@ -89,7 +89,10 @@ def find_cues(sample: DataFrame, share: float) -> np.ndarray:
         .where(F.col("evidence") >= LEAST_EVIDENCE)
         .orderBy(F.desc("evidence"), "feature")
         .limit(MAX_CANDIDATES)
+        .withColumn("strong", F.col("evidence") >= STRONG_EVIDENCE)
+        .withColumn("lift", F.col("toxic") / (F.col("clean") + 1) * (1 - share) / share)
         .toArrow()
+        .sort_by([("strong", "descending"), ("lift", "descending"), ("feature", "ascending")])
     )
     features = candidates["feature"].to_numpy()
 
@@ -100,26 +103,25 @@ def find_cues(sample: DataFrame, share: float) -> np.ndarray:
 
     holding = with_computed(sample.where("label = 1"), ["text"], "held array<long>", held)
     lists = ragged.from_lists(holding.select("held").toArrow()["held"])
-    return features[_chosen(lists, candidates["evidence"].to_numpy())]
+    return features[_chosen(lists, candidates["strong"].to_numpy(), candidates["lift"].to_numpy())]
 
 
-def _chosen(held: Ragged, evidence: np.ndarray) -> np.ndarray:
-    """Which candidates, in falling `evidence`, are cues. `held` has those of each toxic document.
+def _chosen(held: Ragged, strong: np.ndarray, lifts: np.ndarray) -> np.ndarray:
+    """Which candidates, best first, are cues. `held` has those of each toxic document.
 
-    A strong candidate is one unless it only comes along with a stronger cue, as the rare words of a
-    much copied document do. Any other must be what accounts for at least two more documents, and a
-    weak one for most of those that have it.
+    A strong and telling candidate is one unless it only comes along with an earlier cue, as the
+    rare words of a much copied document do. Any other must account for at least two more documents,
+    and a weak one for most that have it. So a beginning that insults share with harmless words is
+    passed over for longer ones.
     """
-    chosen, explained = np.zeros(len(evidence), bool), np.zeros(len(held.sizes), bool)
+    chosen, explained = np.zeros(len(lifts), bool), np.zeros(len(held.sizes), bool)
     by_candidate = held.owners[np.argsort(held.values)]
-    holders = ragged.from_sizes(by_candidate, np.bincount(held.values, minlength=len(evidence)))
+    holders = ragged.from_sizes(by_candidate, np.bincount(held.values, minlength=len(lifts)))
     for candidate, documents in enumerate(holders.rows()):
         new = np.count_nonzero(~explained[documents])
-        if evidence[candidate] >= STRONG_EVIDENCE and len(documents) > 1:
-            together = np.bincount(held.take(documents).values, minlength=len(evidence))[chosen]
-            is_variant = together.max(initial=0) >= VARIANT_OVERLAP * len(documents)
-            chosen[candidate] = new > 1 or not is_variant
-        else:
-            chosen[candidate] = new > max(1, len(documents) / 2)
+        chosen[candidate] = new > (1 if strong[candidate] else max(1, len(documents) / 2))
+        if strong[candidate] and lifts[candidate] >= TELLING_LIFT and len(documents) > 1:
+            together = np.bincount(held.take(documents).values, minlength=len(lifts))[chosen]
+            chosen[candidate] |= together.max(initial=0) < VARIANT_OVERLAP * len(documents)
         explained[documents] |= chosen[candidate]
     return chosen
