@@ -48,12 +48,13 @@ def test_odd_rows_all_get_gapless_slots(spark):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_one_shard_is_numbered_by_many_tasks_alike_on_any_cluster(spark, configure, capsys):
-    assigned = sharding.assign_shards(spark.range(8_000), 1, "id")
+def test_a_hot_key_is_numbered_by_many_tasks_alike_on_any_cluster(spark, configure, capsys):
+    rows = spark.range(8_000).selectExpr("id", "IF(id < 7000, 0, id) AS source")
+    assigned = sharding.assign_shards(rows, 2, "source", "id")
     assert largest_partition_share(assigned) < 0.25 and "Python" not in plan_of(assigned, capsys)
     before = rows_of(assigned)
     configure({PARTITIONS_SETTING: "3"})
-    assert rows_of(sharding.assign_shards(spark.range(8_000), 1, "id")) == before
+    assert rows_of(sharding.assign_shards(rows, 2, "source", "id")) == before
 
 
 def test_written_shards_hold_their_slots_in_order(spark, tmp_path):

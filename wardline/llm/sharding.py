@@ -46,20 +46,24 @@ def shard_of(key: Column | str, shards: int) -> Column:
     return jump_hash(F.xxhash64(_as_text(key)), shards)
 
 
-def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
+def assign_shards(
+    rows: DataFrame, shards: int, key: str = "doc_id", row_id: str | None = None
+) -> DataFrame:
     """Add `shard` and `slot`, a row's gapless place in its shard from 0, replacing such columns.
 
-    Slots follow a second hash of the key, so a shard is shuffled, and alike on any cluster. Every
-    row is kept, whatever its other columns hold. Rows with the same key, or with none, share a
-    shard and take consecutive slots. An empty table stays empty.
+    Slots follow a second hash, of `row_id` or else the key, so a shard is shuffled, and alike on
+    any cluster. Name a `row_id` where many rows share a key, such as a source. Every row is kept.
+    Rows with the same key, or with none, share a shard, and those that tie take consecutive slots.
+    An empty table stays empty.
 
-    No task numbers a whole shard. Shards are cut into ranges of the second hash, a scan of the key
+    No task numbers a whole shard. Shards are cut into ranges of the second hash, a scan of the keys
     alone counts each range, and rows are numbered within their range on top of those before it.
     There are at most twice `MAX_SHARDS` ranges, which bounds the broadcast.
     """
     wanted = min(RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SHARDS)
     part, before = spare_name("range"), spare_name("before")
-    order = F.xxhash64(_as_text(key), F.lit("slot"))
+    row_id = row_id or key
+    order = F.xxhash64(_as_text(row_id), F.lit("slot"))
     sharded = rows.drop("slot").withColumn("shard", shard_of(key, shards))
     range_bits = max((wanted // shards).bit_length(), 1)
     ranged = sharded.withColumn(part, F.shiftright(order, 64 - range_bits))
@@ -69,7 +73,7 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
         .count()
         .select("shard", part, (so_far - F.col("count")).alias(before))
     )
-    place = F.row_number().over(Window.partitionBy("shard", part).orderBy(order, key))
+    place = F.row_number().over(Window.partitionBy("shard", part).orderBy(order, row_id))
     return (
         ranged.join(F.broadcast(offsets), ["shard", part], "left")
         .withColumn("slot", F.col(before) + place - 1)
