@@ -17,11 +17,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
 from wardline.llm import ragged
 from wardline.llm.batches import with_computed
+from wardline.operators.skew import lookup_join
 from wardline.sources.scratch import materialized
 
 CELL_VECTORS = 1 << 14
@@ -56,9 +57,10 @@ def build_index(
     The pivots are the k-means centres of at most `sample_size` rows. A row is unusable if its id,
     its vector or a component is null, or if it is so long that scores would overflow a bigint.
     """
-    usable = _usable(vectors, "vec_id")
-    sample = usable.orderBy(F.xxhash64("vec_id")).limit(sample_size).toArrow()
-    wanted = min(math.ceil(vectors.count() / vectors_per_pivot), MAX_PIVOTS)
+    usable, count = _usable(vectors, "vec_id"), max(vectors.count(), 1)
+    draw = F.pmod(F.xxhash64("vec_id"), F.lit(count))
+    sample = usable.where(draw < sample_size).orderBy(draw).limit(sample_size).toArrow()
+    wanted = min(math.ceil(count / vectors_per_pivot), MAX_PIVOTS)
     pivots = _kmeans(_matrix(sample["vector"]).astype(float), wanted)
     entries = materialized(_with_nearest_pivot(usable, pivots), "vector-index")
 
@@ -84,18 +86,12 @@ def search(index: Index, queries: DataFrame, k: int = 10, skip_own_id: bool = Fa
     cells = F.lit(index.cells)[F.col("pivot")]
     asked = _with_nearest_pivot(asked, index.pivots).withColumn("cell", _share("query_id", cells))
     asked = materialized(asked.select("query_id", "vector", "pivot", "cell"), "vector-queries")
-    lanes = max(math.ceil(asked.count() / LANE_QUERIES), 1)
-    entries = index.entries.withColumn("cell", _share("vec_id", cells))
-    search_cell = partial(_search_cell, pivots=index.pivots, k=k, skip_own_id=skip_own_id)
+    entries, pivots = index.entries.withColumn("cell", _share("vec_id", cells)), index.pivots
 
     def visit(probes: DataFrame) -> DataFrame:
-        keys = ["pivot", "cell", "lane"]
-        visitors = probes.withColumn("lane", F.pmod(F.hash("query_id"), F.lit(lanes)))
-        visited = entries.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-        found = (
-            visitors.groupBy(keys)
-            .cogroup(visited.groupBy(keys))
-            .applyInArrow(lambda a, b: search_cell(a, b), "query_id long, vec_id long, score long")
+        found = _in_lanes(probes, entries).applyInArrow(
+            lambda lane, cell: _search_cell(lane, cell, pivots, k, skip_own_id),
+            "query_id long, vec_id long, score long",
         )
         best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
@@ -106,7 +102,7 @@ def search(index: Index, queries: DataFrame, k: int = 10, skip_own_id: bool = Fa
         asked.join(materialized(floors, "vector-floors"), "query_id", "left"),
         ["vector", "floor"],
         "pivots array<int>",
-        partial(_pivots_in_reach, index.pivots, _extents(index)),
+        partial(_pivots_in_reach, pivots, _extents(index)),
     )
     probes = reaching.select("query_id", "vector", "floor", F.explode("pivots").alias("pivot"))
     found = visit(probes.withColumn("cell", F.explode(F.sequence(F.lit(0), cells - 1))))
@@ -140,6 +136,19 @@ def _share(id_column: str, shares: Column) -> Column:
     return F.pmod(F.xxhash64(id_column), shares).cast("int")
 
 
+def _in_lanes(probes: DataFrame, entries: DataFrame) -> PandasCogroupedOps:
+    """Each cell beside each lane of the queries that visit it. An unvisited cell is not moved."""
+    cell = ["pivot", "cell"]
+    demand = probes.groupBy(cell).agg(F.ceil(F.count("*") / LANE_QUERIES).alias("lanes"))
+    demand = materialized(demand, "vector-lanes")
+    visitors = lookup_join(probes, demand, cell, "inner", ["query_id"])
+    visited = lookup_join(entries, demand, cell, "inner", ["vec_id"])
+    visitors = visitors.withColumn("lane", F.pmod(F.hash("query_id"), F.col("lanes")))
+    visited = visited.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    visitors, visited = (side.drop("lanes").groupBy(*cell, "lane") for side in (visitors, visited))
+    return visitors.cogroup(visited)
+
+
 def _extents(index: Index) -> list[np.ndarray]:
     return [index.inner_radii, index.outer_radii, index.squared_lengths]
 
