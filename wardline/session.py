@@ -22,6 +22,8 @@ STARTUP_SETTINGS = {
     # One load generates more than the 100 classes that Spark keeps by default, so every batch
     # would compile them again and run them unoptimized.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, each stream compiles them anew.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 # These change how fast a job runs, never what it returns.
 TUNING = {
