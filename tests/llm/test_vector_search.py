@@ -39,9 +39,8 @@ def test_clusters_ties_and_a_third_of_equal_vectors(spark, monkeypatch):
     matrix[::3], matrix[1::50] = matrix[0], matrix[1::50] // 9
     vectors = list(enumerate(matrix.tolist()))
     queries = [*vectors[::31], (-1, [0] * 8)]
-    assert searched(
-        spark, vectors, queries, 7, vectors_per_pivot=100
-    ) == brute_force(vectors, queries, 7)
+    found = searched(spark, vectors, queries, 7, vectors_per_pivot=100)
+    assert found == brute_force(vectors, queries, 7)
 
 
 def test_bounds_hold_and_rule_out_far_clusters(spark):
