@@ -188,8 +188,8 @@ def _correlations(deviations: DataFrame) -> np.ndarray:
 def _joint_fit(correlations: np.ndarray) -> Column:
     """z' R^-1 z as `squared`, and as `misfit` the largest deviation of a measure given the others.
 
-    Absent measures get a zero and a row of the identity.
-    Few sets of measures are common, so a batch inverts R once per set, not once per visit.
+    Absent measures get a zero and a row of the identity. Few sets of measures are common, so a
+    batch inverts R once per set, not once per visit.
     """
     size = len(correlations)
 

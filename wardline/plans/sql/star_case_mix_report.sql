@@ -4,7 +4,8 @@ SELECT
     coalesce((
         SELECT arg_max(severity, list_position(['low', 'medium', 'high', 'critical'], severity))
         FROM dx_catalog
-        WHERE list_contains(secondary_dx_codes, dx_code) AND dx_code IS DISTINCT FROM primary_dx_code
+        WHERE list_contains(secondary_dx_codes, dx_code)
+            AND dx_code IS DISTINCT FROM primary_dx_code
     ), 'none') AS comorbidity,
     len(procedure_codes) > 0 AS has_procedure,
     count(*) AS encounters,
