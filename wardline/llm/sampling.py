@@ -1,6 +1,9 @@
 """Bounded training samples that depend on the rows alone, not on how they are stored."""
 
-from pyspark.sql import DataFrame, Window
+from collections import Counter
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_CLASSES = 256
@@ -11,8 +14,9 @@ _DRAWS = 1 << 40
 def balanced_sample(rows: DataFrame, per_class: int) -> DataFrame:
     """At most `per_class` rows of each non-null `label`: those whose `doc_id` hashes lowest.
 
-    A large class is first thinned to a quarter more than is wanted, so ranking never sees more than
-    that. More than `MAX_CLASSES` labels are refused, which bounds the sample and any model of it.
+    The sample is a filter, so no row is shuffled. To find where to cut, only the hashes of about a
+    quarter more rows than are wanted are collected. More than `MAX_CLASSES` labels are refused,
+    which bounds the sample and any model of it.
     """
     labelled = rows.where("label IS NOT NULL")
     sizes = labelled.groupBy("label").count().take(MAX_CLASSES + 1)
@@ -20,15 +24,17 @@ def balanced_sample(rows: DataFrame, per_class: int) -> DataFrame:
         raise ValueError(f"cannot learn more than {MAX_CLASSES} different labels")
     if not sizes:
         return labelled
-    shares = F.map_from_arrays(
-        F.lit([label for label, _ in sizes]),
-        F.lit([(1.25 * per_class + 16) / size for _, size in sizes]),
-    )
+
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(_DRAWS))
-    order = [draw, *rows.columns]
-    return (
-        labelled.where(draw < shares[F.col("label")] * _DRAWS)
-        .withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy(*order)))
-        .where(F.col("place") <= per_class)
-        .drop("place")
-    )
+    cuts = {label: int(_DRAWS * (1.25 * per_class + 16) / size) for label, size in sizes}
+    lowest = labelled.where(draw < _of_label(cuts)).groupBy(draw, "label").count().collect()
+    taken = Counter()
+    for value, label, copies in sorted(lowest):
+        taken[label] += copies
+        if taken[label] > per_class:
+            cuts[label] = min(cuts[label], value)
+    return labelled.where(draw < _of_label(cuts))
+
+
+def _of_label(values: Mapping) -> Column:
+    return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[F.col("label")]
