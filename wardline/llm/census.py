@@ -15,19 +15,19 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wardline.llm import ragged
 from wardline.llm.ragged import Ragged
-from wardline.session import settings
+from wardline.session import settings, shuffle_partitions
 from wardline.sources.scratch import materialized
 
 BLOCK_BYTES = 1 << 22
 BLOCKS_PER_BUCKET = 2
 ROW_OVERHEAD_BYTES = 64
 
-_PACKED = "block long, bucket long, keys binary, counts binary, tags binary"
+_PACKED = "block int, bucket int, keys binary, counts binary, tags binary"
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _MOST = np.iinfo(np.uint32).max
 
@@ -54,13 +54,13 @@ class Census:
 def map_with_census(
     rows: DataFrame,
     content: str,
-    spread_by: str,
     observe: Callable[[pa.Table], tuple[np.ndarray, np.ndarray | None]],
     conclude: Callable[[pa.Table, Census], pa.Table],
     schema: str,
 ) -> DataFrame:
     """Make two passes over `rows`, in blocks of about `BLOCK_BYTES` of `content`.
 
+    Rows are dealt to blocks by a hash of all their columns, so copies of a text spread by their id.
     `observe` returns a block's well-mixed 64-bit keys and, optionally, a 32-bit tag for each.
     `conclude` then gets the block with the census of those keys, and returns rows of `schema`.
     These are stored, and the shuffle files behind them are freed at once.
@@ -79,9 +79,9 @@ def map_with_census(
         if tags is not None:
             np.minimum.at(lowest, ragged.places(keys >> dropped_bits, distinct), tags)
         shares = ragged.grouped(distinct >> 32, ragged.changes(distinct >> 32))
-        buckets = shares.reduce(np.maximum).astype(np.int64)
-        number = np.full(len(buckets), block["block"][0].as_py())
-        return _packed(number, buckets, shares.bounds, distinct, counts, lowest)
+        buckets = shares.reduce(np.maximum).astype(np.int32)
+        sender = np.full(len(buckets), block["block"][0].as_py(), np.int32)
+        return _packed(sender, buckets, shares.bounds, distinct, counts, lowest)
 
     def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
         keys, counts, tags = _unpacked(answers)
@@ -91,14 +91,19 @@ def map_with_census(
         counts, tags = np.append(counts.values, 1), np.append(tags.values, 0)
         return conclude(block, Census(dropped_bits, repeated, counts, tags))
 
-    numbered = rows.withColumn("block", F.pmod(F.xxhash64(spread_by), F.lit(block_count)))
-    blocks = numbered.repartition("block").groupBy("block")
-    answers = blocks.applyInArrow(report, _PACKED).groupBy("bucket").applyInArrow(_answer, _PACKED)
+    number = F.pmod(F.xxhash64(*rows.columns), F.lit(block_count)).cast("int")
+    blocks = _dealt(rows.withColumn("block", number), "block")
+    answers = _dealt(blocks.applyInArrow(report, _PACKED), "bucket").applyInArrow(_answer, _PACKED)
     with settings(spark, _FREE_SHUFFLES):
-        concluded = blocks.cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
+        concluded = blocks.cogroup(_dealt(answers, "block")).applyInArrow(finish, schema)
         return materialized(concluded, "census")
 
 
+def _dealt(rows: DataFrame, number: str) -> GroupedData:
+    """Groups dealt to the tasks in turn. Hashing so few would give some tasks several too many."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), number).groupBy(number)
+
+
 def _answer(reports: pa.Table) -> pa.Table:
     """Add up one bucket, and return to each block those of its keys that repeat."""
     keys, counts, tags = _unpacked(reports)

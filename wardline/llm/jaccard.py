@@ -106,7 +106,6 @@ def _build_index(docs: DataFrame, threshold: float, width: int) -> _Index:
     sets = map_with_census(
         docs.select(F.col("doc_id").cast("long"), "text"),
         "text",
-        "doc_id",
         lambda block: (_shingle_sets(block, width).values, None),
         partial(_ordered_sets, least=least, width=width),
         _SET_COLUMNS,

@@ -62,7 +62,6 @@ def remove_repeats(docs: DataFrame, length: int = 50, routing: Routing = Routing
     pieces = map_with_census(
         _overlapping_parts(docs, length),
         "content",
-        "part_hash",
         partial(_anchors_and_homes, length=length),
         partial(_cut_pieces, length=length, routing=routing),
         "doc_id long, source long, start long, route long, content binary",
