@@ -51,6 +51,7 @@ def with_computed(
                 results = zip(compute(*batch[part].flatten()), fields, strict=True)
                 arrays = [pa.array(values, field.type) for values, field in results]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+                pa.default_memory_pool().release_unused()
 
     # Unless told that the result could vary, the optimizer repeats the call for each of its uses.
     once = F.arrow_udf(evaluate, schema).asNondeterministic()

@@ -45,7 +45,8 @@ def train(docs: DataFrame, labels: DataFrame, docs_per_label: int = 4000) -> tox
     if not len(cues):
         return toxicity.Tagger.untrained()
 
-    tagger = toxicity.fit(mark_cues(sample, cues))
+    # Unstored, marking and fitting would share tasks, each of which then holds two Python workers.
+    tagger = toxicity.fit(materialized(mark_cues(sample, cues), "toxicity-spans"))
 
     def summarise(texts: pa.Array) -> list[list[np.ndarray]]:
         return [list(tagger.read(texts).summaries())]
