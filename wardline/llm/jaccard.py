@@ -13,7 +13,6 @@ shingle, and last against all others there that it is not yet connected with. No
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +32,10 @@ SUFFIX_PARTS = 128
 FREQUENCY_BITS = 8
 
 _SET_COLUMNS = (
-    "doc_id long, size long, digest binary, prefix array<long>, parts array<int>, shared binary"
+    "doc_id long, size long, linkable boolean, digest binary,"
+    " prefix array<long>, parts array<int>, shared binary"
 )
-_CAN_LINK = "digest IS NOT NULL AND doc_id IS NOT NULL"
+_CAN_LINK = "linkable AND doc_id IS NOT NULL"
 # A posting's `reach` is the largest set that it could still link with if no earlier shingle is
 # shared. Testing it both ways is the positional filter, and implies the length filter.
 _WITHIN_REACH = "size <= other_reach AND other_size <= reach"
@@ -144,15 +144,12 @@ def _ordered_sets(block: pa.Table, census: Census, least: Fraction, width: int)
     cells = shared.owners * SUFFIX_PARTS + shared.values % SUFFIX_PARTS
     parts = np.bincount(cells, minlength=len(block) * SUFFIX_PARTS).reshape(len(block), -1)
     parts = ragged.from_sizes(parts[linkable].ravel().astype(np.int32), SUFFIX_PARTS * linkable)
-    digests = [
-        blake2b(shingles, digest_size=16).digest() if wanted else None
-        for shingles, wanted in zip(sets.rows(), linkable)
-    ]
     return pa.table(
         {
             "doc_id": block["doc_id"],
             "size": sets.sizes,
-            "digest": pa.array(digests, pa.binary()),
+            "linkable": linkable,
+            "digest": sets.where(np.repeat(linkable, sets.sizes)).digests(),
             "prefix": prefix.to_lists(),
             "parts": parts.to_lists(),
             "shared": shared.to_binary(),

@@ -1,6 +1,7 @@
 """Rows of unequal length in one flat NumPy array, and the hashing of their parts."""
 
 from collections.abc import Sequence
+from hashlib import blake2b
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -58,6 +59,10 @@ class Ragged(NamedTuple):
         folded[filled] = operation.reduceat(self.values, self.bounds[:-1][filled])
         return folded
 
+    def digests(self) -> pa.BinaryArray:
+        """128 bits for each row, which can stand for it in comparisons."""
+        return pa.array([blake2b(row, digest_size=16).digest() for row in self.rows()], pa.binary())
+
     def to_lists(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(self.bounds.astype(np.int32), self.values)
 

@@ -20,7 +20,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm import ragged
@@ -36,6 +36,9 @@ RUN_WINDOWS = 64
 SHARD_BYTES = 1 << 21
 
 _SPANS = "array<struct<start:long,end:long>>"
+_PIECES = (
+    "doc_id long, source long, start long, size long, route long, digest binary, content binary"
+)
 
 
 @dataclass(frozen=True)
@@ -64,7 +67,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, routing: Routing = Routing
         "content",
         partial(_anchors_and_homes, length=length),
         partial(_cut_pieces, length=length, routing=routing),
-        "doc_id long, source long, start long, route long, content binary",
+        _PIECES,
     )
     owner, source, found = spare_name("doc"), spare_name("source"), spare_name("spans")
     spans = _repeated_spans(pieces, length).toDF(owner, source, found)
@@ -156,7 +159,9 @@ def _cut_pieces(block: pa.Table, census: Census, length: int, routing: Routing)
             "doc_id": block["doc_id"].take(row),
             "source": block["source"].take(row),
             "start": block["start"].to_numpy()[row] + start,
+            "size": sizes,
             "route": pa.array(route, mask=count >= routing.very_common),
+            "digest": content.digests(),
             "content": content.to_binary(),
         }
     )
@@ -164,11 +169,7 @@ def _cut_pieces(block: pa.Table, census: Census, length: int, routing: Routing)
 
 def _repeated_spans(pieces: DataFrame, length: int) -> DataFrame:
     """Per `doc_id` and `source` of the pieces, the `spans` that an earlier document holds."""
-    distinct = (
-        pieces.groupBy("route", "content")
-        .agg(F.min("doc_id").alias("first_doc"))
-        .withColumn("digest", _digest())
-    )
+    distinct = pieces.groupBy("route", "digest", "content").agg(F.min("doc_id").alias("first_doc"))
     verdicts = (
         distinct.where("route IS NOT NULL")
         .repartition("route")
@@ -181,10 +182,7 @@ def _repeated_spans(pieces: DataFrame, length: int) -> DataFrame:
     if not pieces.where("route IS NULL").isEmpty():
         verdicts = verdicts.unionByName(_window_by_window(distinct.where("route IS NULL"), length))
 
-    size = F.octet_length("content").cast("long")
-    places = pieces.select(
-        "doc_id", "source", "start", size.alias("size"), _digest().alias("digest")
-    )
+    places = pieces.select("doc_id", "source", "start", "size", "digest")
     repeated = "IF(doc_id > first_doc, array(named_struct('start', 0L, 'end', size)), spans)"
     in_source = "named_struct('start', start + span.start, 'end', start + span.end)"
     return (
@@ -201,17 +199,15 @@ def _window_by_window(distinct: DataFrame, length: int) -> DataFrame:
     windows = (
         distinct.withColumn("start", F.explode(starts))
         .withColumn("content", F.substring("content", F.col("start") + 1, length))
-        .withColumn("route", F.xxhash64("content"))
         .withColumnsRenamed({"first_doc": "doc_id", "digest": "source"})
+        .withColumn("size", F.lit(length).cast("long"))
+        .withColumn("route", F.xxhash64("content"))
+        .withColumn("digest", F.col("content"))
     )
     found = _repeated_spans(windows, length).select(F.col("source").alias("digest"), "spans")
     return distinct.select("digest", "first_doc").join(found, "digest", "left")
 
 
-def _digest() -> Column:
-    return F.unhex(F.substring(F.sha2("content", 256), 1, 32))
-
-
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Rows sorted by route, cut at the first change of route after each `SHARD_BYTES`."""
     held, held_bytes, last_route = [], 0, None
