@@ -34,6 +34,57 @@ def test_only_the_article_is_left(page):
     assert main_text(page) == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<form>{LINKS}<div><h1>Title</h1>{STORY}</div></form>",
+        f"<div class='sidebar-left'><div><h1>Title</h1>{STORY}</div><nav>{LINKS}</nav></div>",
+        f"<div class='layout has-sidebar'><div><h2>Title</h2>{STORY}</div>"
+        f"<div class='sidebar'><p>{OTHER}</div></div>",
+        f"<div id='nav-push'><article><header><h1>Title</h1></header>{STORY}</article></div>",
+        f"<form><div role='main'><h2>Title</h2>{STORY}</div></form>",
+    ],
+    ids=["form", "layout", "qualifier", "article", "role"],
+)
+def test_a_wrapper_named_like_furniture_does_not_take_the_article_along(page):
+    assert main_text(page) == ARTICLE
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div><div class='entry-header'><h1>Title</h1></div><div>{STORY}</div></div>",
+        f"<main><header><h1>Title</h1></header><div>{STORY}</div></main>",
+    ],
+    ids=["named", "main"],
+)
+def test_the_header_of_the_article_stays_and_that_of_the_page_goes(page):
+    assert main_text(f"<header><h1>Site</h1></header>{LINKS}{page}") == ARTICLE
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<article><h1>Title</h1>{STORY}<div><article><p>{OTHER}</article></div></article>",
+        f"{LINKS * 3}<article><h1>Title</h1>{STORY}</article><div><p>{OTHER}<p>{OTHER}</div>",
+        f"<aside><article><h1>Teaser</h1><p>{OTHER}</aside><article><h1>Title</h1>{STORY}",
+    ],
+    ids=["within", "after", "teaser"],
+)
+def test_unnamed_comments_and_teasers_longer_than_the_article_go(page):
+    assert main_text(page) == ARTICLE
+
+
+def test_lists_and_quotations_beside_the_densest_part_stay():
+    insets = "<ul><li>One<li>Two</ul><blockquote>Said</blockquote><ul><li><a href='/'>Next</a></ul>"
+    page = f"{LINKS}<div><h1>Title</h1><div>{STORY}</div>{insets}</div><div>Terms</div>"
+    assert main_text(page) == f"{ARTICLE}\nOne\nTwo\nSaid"
+
+
+def test_a_page_of_furniture_alone_has_no_text():
+    assert main_text("<div class='masthead'><h1>Site</h1><p>News</div><form>Sign up</form>") == ""
+
+
 def test_an_article_in_two_places_is_kept_in_page_order():
     page = f"<div><p>{FIRST}<p>{FIRST}</div><div>{LINKS}</div><div><p>{SECOND}<p>{SECOND}</div>"
     assert main_text(page).split("\n") == [FIRST, FIRST, SECOND, SECOND]

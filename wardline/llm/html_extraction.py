@@ -7,6 +7,7 @@ Content Extraction via Text Density", 2011).
 
 Density cannot tell a long comment or advert from a short article. So elements whose tag, role or
 name says that they are page furniture are cut out first, and an `<article>` is kept or left whole.
+If density selects the `<article>` that has the headline, what it selects elsewhere is left out.
 """
 
 import math
@@ -20,7 +21,8 @@ from wardline.llm.batches import with_computed
 from wardline.llm.html_tree import HEADINGS, Node, parse
 
 # The tags, ARIA roles, and words of a class or id that pages give to what surrounds an article.
-FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
+MARGIN_TAGS = frozenset("aside dialog footer menu nav".split())
+FURNITURE_TAGS = MARGIN_TAGS | {"form"}
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
     "search".split()
@@ -30,10 +32,19 @@ FURNITURE_WORDS = frozenset(
     "cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination "
     "popup promo related replies share sidebar social sponsor sponsored subscribe".split()
 )
+# The tags and words of a class or id that name an article, whose header is not that of the page.
+ARTICLE_TAGS = frozenset("article main".split())
+ARTICLE_WORDS = frozenset("article entry post story".split())
+# What stands among an article's paragraphs, often with few characters per tag.
+INSET_TAGS = frozenset("blockquote dl figure ol pre table ul".split())
+# A wrapper holds the headline and most of the page's unlinked text, and no less than this.
+WRAPPER_CHARS = 200
 # An unnamed element is a menu if it has so many links, and they hold this share of its text.
 MENU_LINKS, MENU_LINK_SHARE = 3, 0.7
 
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Names such as `has-sidebar` or `tag-social` do not say what the element itself is.
+_QUALIFIER = re.compile(r"(?<![a-z])(?:category|has|no|tag|with|without)[-_]\S+")
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", output: str = "text") -> DataFrame:
@@ -51,13 +62,14 @@ def extract_main_text(pages: DataFrame, html: str = "html", output: str = "text"
 
 def main_text(html: str | None) -> str:
     """The article of one page."""
-    nodes = _without_furniture(parse(html or ""))
+    page = parse(html or "")
+    headline, article = _headline(page)
+    nodes = _without_furniture(page, _wrappers(page, headline, article), article)
     measures = measure(nodes)
-    content = _content_roots(nodes, measures)
-    kept: set[Node] = set()
-    for node in nodes:
-        if node in content or (node.parent in kept and not _is_menu(node, measures[node])):
-            kept.add(node)
+    kept = _subtrees(_content_roots(nodes, measures), nodes, measures)
+    titled = _subtrees({article}, nodes, measures)
+    if not kept.isdisjoint(titled) and any(n.text and n.parent.tag not in HEADINGS for n in titled):
+        kept = titled
     return "\n".join(node.text for node in nodes if node.text and node in kept)
 
 
@@ -121,35 +133,84 @@ def _content_roots(nodes: list[Node], of: dict[Node, Measures]) -> set[Node]:
         if node.parent in dense and of[node].density >= threshold and not _is_menu(node, of[node]):
             dense.add(node)
     roots = {of[node].best for node in dense} | set(articles)
-    # Headings and paragraphs beside the article belong to it, however short they are.
     around = dense.intersection(path[:-1] if path[0].tag != "p" else path)
-    return roots | {n for n in nodes if n.parent in around and (n.tag in HEADINGS or n.tag == "p")}
+    around |= {node for node in nodes if node.parent in around and _is_header(node)}
+    return roots | {node for node in nodes if node.parent in around and _is_prose(node, of[node])}
 
 
-def _without_furniture(nodes: list[Node]) -> list[Node]:
-    """What encloses the page's declared main part stays, whatever it is called."""
-    declared = next((node for node in nodes if _declares_main(node)), nodes[0])
-    enclosing = set(_lineage(declared))
-    in_article: dict[Node | None, bool] = {None: False}
+def _subtrees(roots: set[Node | None], nodes: list[Node], of: dict[Node, Measures]) -> set[Node]:
+    """The roots and all that lies within them, but for menus."""
+    found: set[Node] = set()
     for node in nodes:
-        if node.parent not in in_article:
-            continue
-        if node in enclosing or not _is_furniture(node, in_article[node.parent]):
-            in_article[node] = in_article[node.parent] or node.tag == "article"
-    return [node for node in nodes if node in in_article]
+        if node in roots or (node.parent in found and not _is_menu(node, of[node])):
+            found.add(node)
+    return found
 
 
-def _declares_main(node: Node) -> bool:
-    return node.tag == "main" or (node.tag == "h1" and node.parent.tag == "article")
+def _headline(nodes: list[Node]) -> tuple[Node | None, Node | None]:
+    """The first `<h1>` of an `<article>` and that article, or else the first `<h1>` alone.
+
+    Those in the page's header and margins are the site's name and teasers, and do not count.
+    """
+    article_of: dict[Node | None, Node | None] = {None: None}
+    for node in nodes:
+        if node.parent not in article_of or node.tag in MARGIN_TAGS:
+            continue
+        if node.tag != "header" or article_of[node.parent]:
+            article_of[node] = node if node.tag == "article" else article_of[node.parent]
+    headlines = (node for node in nodes if node.tag == "h1" and node in article_of)
+    first = min(headlines, key=lambda node: article_of[node] is None, default=None)
+    return first, article_of[first]
+
+
+def _wrappers(nodes: list[Node], headline: Node | None, article: Node | None) -> set[Node]:
+    """The elements around the page's main part, which stay whatever they are called."""
+    declared = (n for n in nodes if "main" in (n.tag, n.attributes.get("role")))
+    if main_part := headline if article else next(declared, None):
+        return set(_lineage(main_part))
+    of = measure(nodes)
+    unlinked = {node: of[node].chars - of[node].link_chars for node in _lineage(headline)}
+    least = max(WRAPPER_CHARS, unlinked.get(nodes[0], 0) / 2)
+    return {node for node, chars in unlinked.items() if chars >= least}
+
+
+def _without_furniture(nodes: list[Node], wrappers: set[Node], article: Node | None) -> list[Node]:
+    """An `<article>` within the one that has the headline is a comment on it, and goes too."""
+    story_of: dict[Node | None, Node | None] = {None: None}
+    for node in nodes:
+        if node.parent not in story_of:
+            continue
+        story, words = story_of[node.parent], _name_words(node)
+        in_article = article is not None and story is article
+        is_comment = in_article and node.tag == "article"
+        opens_story = node.tag in ARTICLE_TAGS or not words.isdisjoint(ARTICLE_WORDS)
+        story = node if opens_story and not in_article else story
+        if node in wrappers or not (is_comment or _is_furniture(node, words, story is not None)):
+            story_of[node] = story
+    return [node for node in nodes if node in story_of]
+
+
+def _name_words(node: Node) -> set[str]:
+    if not node.attributes:
+        return set()
+    names = f"{node.attributes.get('class') or ''} {node.attributes.get('id') or ''}"
+    return {word.lower() for word in _NAME_WORDS.findall(_QUALIFIER.sub("", names))}
 
 
-def _is_furniture(node: Node, in_article: bool) -> bool:
+def _is_furniture(node: Node, words: set[str], in_story: bool) -> bool:
     if node.tag in FURNITURE_TAGS or node.attributes.get("role") in FURNITURE_ROLES:
         return True
-    names = f"{node.attributes.get('class') or ''} {node.attributes.get('id') or ''}"
-    words = {word.lower() for word in _NAME_WORDS.findall(names)}
-    is_page_header = not in_article and (node.tag == "header" or "header" in words)
-    return is_page_header or not words.isdisjoint(FURNITURE_WORDS)
+    return not words.isdisjoint(FURNITURE_WORDS) or (not in_story and _is_header(node))
+
+
+def _is_header(node: Node) -> bool:
+    return node.tag == "header" or "header" in _name_words(node)
+
+
+def _is_prose(node: Node, own: Measures) -> bool:
+    """Whether an element beside the article belongs to it, however short it is."""
+    is_inset = node.tag in INSET_TAGS and own.link_chars < MENU_LINK_SHARE * own.chars
+    return is_inset or node.tag in HEADINGS or node.tag == "p"
 
 
 def _is_menu(node: Node, own: Measures) -> bool:
