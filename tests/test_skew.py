@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import largest_partition_share, plan_of, rows_of
-from wardline.operators import numbering, skew
+from wardline.operators import components, numbering, skew
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -48,6 +48,18 @@ def test_a_key_may_be_hot_on_both_sides_of_a_join(spark, monkeypatch, rows_per_s
     assert largest_partition_share(joined) < 0.4 < largest_partition_share(plain)
 
 
+def test_a_component_of_a_third_of_the_nodes_is_joined_in_balanced_tasks(spark):
+    links = spark.range(2, 90_000, 2).selectExpr("id AS node", "IF(id % 3 = 0, 0, id - 1) AS root")
+    moved = components.moved_to_parents(links)
+    assert rows_of(moved, "a", "b") == rows_of(links)
+    assert largest_partition_share(moved) < 0.3 < largest_partition_share(links.repartition("root"))
+
+
+def test_a_hub_with_the_highest_id_joins_all_its_neighbours(spark):
+    roots = components.connected_components(spark.range(5_000).selectExpr("id", "5000L AS hub"))
+    assert rows_of(roots) == rows_of(spark.range(1, 5_001).selectExpr("id", "0L AS root"))
+
+
 def test_keys_beyond_the_salted_ones_still_join(rows, lookup, monkeypatch):
     monkeypatch.setattr(skew, "MAX_SALTED_KEYS", 1)
     plain = rows.join(lookup, "key")

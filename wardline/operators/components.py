@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline.operators.skew import salted_join
 from wardline.sources.scratch import materialized
 
 
@@ -16,20 +17,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = materialized(_oriented(edges.toDF("a", "b").withColumn("moved", F.lit(True))), "links")
     while not links.where("moved").isEmpty():
-        parents = links.groupBy("node").agg(F.min("root").alias("parent"))
-        relinked = (
-            links.join(parents, "node")
-            .join(parents.toDF("root", "root_parent"), "root", "left")
-            .selectExpr(
-                "IF(root = parent, node, parent) AS a",
-                "coalesce(root_parent, root) AS b",
-                "root <> parent OR root_parent IS NOT NULL AS moved",
-            )
-        )
-        links = materialized(_oriented(relinked), "links")
+        links = materialized(_oriented(moved_to_parents(links)), "links")
     return links.drop("moved")
 
 
+def moved_to_parents(links: DataFrame) -> DataFrame:
+    """One pass over stored edges from `node` to a lower `root`: their new ends `a` and `b`.
+
+    All edges of a component come to meet at its root, and a hub may be the higher end of as many,
+    so the join on either end is salted by the other.
+    """
+    parents = links.groupBy("node").agg(F.min("root").alias("parent"))
+    of_node = salted_join(links, parents, ["node"], "inner", spread_by=["root"])
+    of_both = salted_join(
+        of_node, parents.toDF("root", "root_parent"), ["root"], spread_by=["node"], counted_in=links
+    )
+    return of_both.selectExpr(
+        "IF(root = parent, node, parent) AS a",
+        "coalesce(root_parent, root) AS b",
+        "root <> parent OR root_parent IS NOT NULL AS moved",
+    )
+
+
 def _oriented(edges: DataFrame) -> DataFrame:
     """Each edge once, pointing from its higher to its lower end."""
     return (
