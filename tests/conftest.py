@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
         session_builder("wardline-tests")
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        # Tests of balance expect eight tasks, however many cores the machine has.
+        .config("spark.default.parallelism", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
