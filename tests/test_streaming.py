@@ -6,6 +6,7 @@ from datetime import UTC, date, datetime
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import (
     arrow_table,
@@ -17,6 +18,7 @@ from tests.support import (
     stored_records,
     visit,
 )
+from wardline.operators import cleaning
 from wardline.plans.inputs import cleaned_visits
 from wardline.schema import IDENTIFYING_COLUMNS, LEDGER_COLUMNS, VISITS
 from wardline.session import PARTITIONS_SETTING
@@ -66,6 +68,22 @@ def test_any_batching_of_odd_records_gives_the_cleaned_visits(
     assert all(set(table.columns).isdisjoint(IDENTIFYING_COLUMNS) for table in tables.values())
 
 
+def test_a_stream_repairs_each_record_once_and_leaves_the_session_alone(
+    spark, tmp_path, monkeypatch
+):
+    session, repairs = spark.newSession(), spark.sparkContext.accumulator(0)
+
+    def counted(patient_id):
+        repairs.add(1)
+        return patient_id
+
+    monkeypatch.setattr(cleaning, "research_id", lambda _: F.udf(counted)("patient_id"))
+    before = session.conf.getAll
+    Feed(session, tmp_path, visits.keep_cleaned_visits).land(visit(1), visit(2)).catch_up()
+    assert repairs.value == 2
+    assert session.conf.getAll == before
+
+
 @pytest.mark.parametrize("lacking", ["patient_id", "row_id", "has_pcp"])
 def test_a_file_without_a_required_column_is_quarantined(spark, tmp_path, lacking):
     feed = Feed(spark, tmp_path, visits.keep_cleaned_visits)

@@ -17,7 +17,7 @@ from wardline.functions.dates import monday_of
 from wardline.operators import cleaning, rates, timeline
 from wardline.operators.skew import first_per_key
 from wardline.schema import CLEANED_COLUMNS
-from wardline.session import together
+from wardline.session import together, tune
 from wardline.sources.scratch import materialized
 from wardline.sources.store import TableStore
 from wardline.streaming import changelog
@@ -40,6 +40,7 @@ WINDOW_WEEKS = 4
 UNDATED_PERIODS = 16
 
 _COUNTED = ("admit_date", "department", "readmitted_30day")
+_SCREENING = (SOURCE_FILE, "reason")
 _MONTH = "year(admit_date) * 12 + month(admit_date)"
 _SHORTEST_MONTH_DAYS = 28
 
@@ -47,20 +48,24 @@ _SHORTEST_MONTH_DAYS = 28
 def keep_cleaned_visits(
     records: DataFrame, target: str, id_salt: str = "", trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Maintain the table that `read_cleaned_visits` returns."""
+    """Maintain the table that `read_cleaned_visits` returns.
+
+    Every action on a batch computes all columns of the stream again. So the stream stays raw, and
+    its records are repaired once, on their way into the table. Only its own session is tuned.
+    """
 
     def update(store: TableStore, batch: DataFrame) -> None:
-        _upsert_visits(store, _admitted(store, batch))
+        tune(batch.sparkSession)
+        _upsert_visits(store, _repaired(_admitted(store, batch), list(CLEANED_COLUMNS), id_salt))
 
-    repaired = _repaired(records, list(CLEANED_COLUMNS), id_salt)
-    return run_into_store(repaired, target, update, trigger)
+    return run_into_store(_screened(records), target, update, trigger)
 
 
 def keep_readmission_alerts(
     records: DataFrame, target: str, id_salt: str = "", trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Maintain the table that `read_alerts` returns. Only changed timelines are looked at again."""
-    stays = _repaired(records, timeline.STAY_COLUMNS, id_salt)
+    stays = _repaired(_screened(records), [*timeline.STAY_COLUMNS, *_SCREENING], id_salt)
     return run_into_store(stays, target, _update_alerts, trigger)
 
 
@@ -68,7 +73,7 @@ def keep_rolling_rates(
     records: DataFrame, target: str, id_salt: str = "", trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Maintain each department's readmission rate over the four weeks from every Monday."""
-    counted = _repaired(records, ["row_id", *_COUNTED], id_salt)
+    counted = _repaired(_screened(records), ["row_id", *_COUNTED, *_SCREENING], id_salt)
     return run_into_store(counted, target, _update_rates, trigger)
 
 
@@ -85,26 +90,25 @@ def read_rolling_rates(spark: SparkSession, target: str) -> DataFrame:
     return TableStore(spark, target).read(RATES_TABLE)
 
 
+def _screened(records: DataFrame) -> DataFrame:
+    """The records in their declared types, with their file and any `reason` to refuse them."""
+    source = F.col(SOURCE_FILE) if SOURCE_FILE in records.columns else F.lit(None).cast("string")
+    unidentified = (F.when(F.isnull(name), f"no {name}") for name in ("row_id", "patient_id"))
+    conformed = cleaning.conform(records.withColumn(SOURCE_FILE, source), keep=[SOURCE_FILE])
+    return conformed.withColumn("reason", F.coalesce(*unidentified))
+
+
 def _repaired(records: DataFrame, columns: Sequence[str], id_salt: str) -> DataFrame:
     """Repaired records with a `visit_key` that tells repeats apart without naming the patient.
 
     A visit's records share their admission text, and so their period: its month or, for undated
     visits, one of some negative numbers.
     """
-    source = F.col(SOURCE_FILE) if SOURCE_FILE in records.columns else F.lit(None).cast("string")
     identity = F.to_json(F.expr("array(patient_id, coalesce(admit_date, ''))"))
-    unidentified = (F.when(F.isnull(name), f"no {name}") for name in ("row_id", "patient_id"))
-    conformed = cleaning.conform(records.withColumn(SOURCE_FILE, source), keep=[SOURCE_FILE])
-    keyed = conformed.withColumns(
-        {
-            "visit_key": F.unhex(F.sha2(F.concat(F.lit(id_salt), identity), 256)),
-            "reason": F.coalesce(*unidentified),
-        }
-    )
+    visit_key = F.unhex(F.sha2(F.concat(F.lit(id_salt), identity), 256))
     period = f"coalesce({_MONTH}, -1 - pmod(hash(visit_key), {UNDATED_PERIODS})) AS {PERIOD}"
-    return cleaning.repair(keyed, id_salt).selectExpr(
-        *columns, "visit_key", period, SOURCE_FILE, "reason"
-    )
+    repaired = cleaning.repair(records.withColumn("visit_key", visit_key), id_salt)
+    return repaired.selectExpr(*columns, "visit_key", period)
 
 
 def _admitted(store: TableStore, batch: DataFrame) -> DataFrame:
