@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.support import plan_of
+from tests.support import frame, plan_of, visit
 from wardline.jobs.star import build_tables
+from wardline.jobs.warehouse import load_extract
 from wardline.operators.cleaning import clean
 from wardline.plans import named_queries
 from wardline.plans.inputs import raw_visits, trimmed_visits
@@ -55,6 +57,18 @@ def test_a_star_load_shuffles_its_encounters_only_to_number_them(spark, small_di
         assert not shuffle_widths(plan_of(table, capsys))
 
 
+def test_a_relational_load_shuffles_no_whole_visits(spark, tmp_path, monkeypatch, capsys):
+    written, write = [], DataFrameWriter.parquet
+
+    def noted(writer, *arguments):
+        written.append(writer._df)
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    load_extract(frame(spark, [visit(1), visit(2)]), f"{tmp_path}/output", f"{tmp_path}/store")
+    assert max(width for rows in written for width in shuffle_widths(plan_of(rows, capsys))) <= 6
+
+
 def test_opening_a_table_leaves_the_session_alone_and_scans_in_batches(spark, small_dir, capsys):
     session = spark.newSession()
     before = session.conf.getAll
