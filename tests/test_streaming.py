@@ -12,6 +12,7 @@ from tests.support import (
     arrow_table,
     assert_same_rows,
     csv_text,
+    largest_partition_share,
     rows_of,
     stay,
     stop_at,
@@ -24,7 +25,7 @@ from wardline.schema import IDENTIFYING_COLUMNS, LEDGER_COLUMNS, VISITS
 from wardline.session import PARTITIONS_SETTING
 from wardline.sources import files, store
 from wardline.sources.store import TableStore
-from wardline.streaming import ingest, monitors, runner, visits
+from wardline.streaming import changelog, ingest, monitors, runner, visits
 
 
 class Feed:
@@ -183,6 +184,32 @@ def test_an_issue_type_outside_the_ranking_keeps_its_count(spark, tmp_path):
     assert ranking_after(2, "p")[-2:] == [("n", 15, 1, 1), ("p", 1, 2, 2)]
 
 
+def test_a_growing_store_is_joined_in_more_tasks(
+    spark, tmp_path, monkeypatch, configure, as_if_large
+):
+    configure({PARTITIONS_SETTING: "1"})
+    monkeypatch.setattr(visits, "VISITS_PER_TASK", 50, raising=False)
+    shares, withdraw = [], changelog.withdraw
+
+    def measured(tables, name, rows):
+        shares.append(largest_partition_share(rows))
+        return withdraw(tables, name, rows)
+
+    def admissions(first_id, count, flag):
+        outcome = {"readmitted_30day": flag, "days_to_readmission": 5 if flag else None}
+        return [stay(first_id + n, 0, 1, f"PT{n}", **outcome) for n in range(count)]
+
+    monkeypatch.setattr(changelog, "withdraw", measured)
+    feed = Feed(spark, tmp_path, visits.keep_rolling_rates)
+    feed.land(*admissions(1000, 400, 0)).catch_up()
+    feed.land(*admissions(1, 50, 1)).catch_up()
+
+    assert len(shares) == 1 and shares[0] < 0.3
+    rates = visits.read_rolling_rates(spark, feed.target)
+    assert rows_of(rates, "visits", "readmitted", "rate") == [(400, 50, 0.125)] * 4
+    assert spark.conf.get(PARTITIONS_SETTING) == "1"
+
+
 def test_each_landed_file_is_ingested_once_however_old(spark, tmp_path):
     feed = Feed(spark, tmp_path, ingest.keep_raw_visits, runner.line_stream)
     feed.catch_up()

@@ -43,9 +43,9 @@ def session_builder(app_name: str = "wardline") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS)
 
 
-def tune(spark: SparkSession) -> SparkSession:
-    """Apply those `TUNING` settings that neither the cluster nor the caller has chosen."""
-    for setting, value in TUNING.items():
+def tune(spark: SparkSession, tuning: Mapping[str, str] = TUNING) -> SparkSession:
+    """Apply those `tuning` settings that neither the cluster nor the caller has chosen."""
+    for setting, value in tuning.items():
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)
     return spark

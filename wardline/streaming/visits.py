@@ -7,6 +7,7 @@ from those changes. A record that is offered twice changes no result.
 """
 
 import logging
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from wardline.functions.dates import monday_of
 from wardline.operators import cleaning, rates, timeline
 from wardline.operators.skew import first_per_key
 from wardline.schema import CLEANED_COLUMNS
-from wardline.session import together, tune
+from wardline.session import PARTITIONS_SETTING, shuffle_partitions, together, tune
 from wardline.sources.scratch import materialized
 from wardline.sources.store import TableStore
 from wardline.streaming import changelog
@@ -38,6 +39,9 @@ RATES_TABLE = "rolling_rates"
 QUARANTINE_TABLE = "quarantine"
 WINDOW_WEEKS = 4
 UNDATED_PERIODS = 16
+VISITS_PER_TASK = 250_000
+# A visit of a few columns shuffles as some 60 bytes, so Spark would merge a million into one task.
+NARROW_TUNING = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
 
 _COUNTED = ("admit_date", "department", "readmitted_30day")
 _SCREENING = (SOURCE_FILE, "reason")
@@ -114,9 +118,12 @@ def _repaired(records: DataFrame, columns: Sequence[str], id_salt: str) -> DataF
 def _admitted(store: TableStore, batch: DataFrame) -> DataFrame:
     """The batch without the records that lack an id or come from a file that lacks a column.
 
-    Those are listed in `QUARANTINE_TABLE`, with their file and the reason.
+    Those are listed in `QUARANTINE_TABLE`, with their file and the reason. The scan that finds
+    them also counts the batch, which sizes its shuffles.
     """
-    refusals = dict(batch.groupBy(SOURCE_FILE).agg(F.count("reason")).collect())
+    counts = batch.groupBy(SOURCE_FILE).agg(F.count("reason"), F.count("*")).collect()
+    _size_shuffles(store, sum(records for _, _, records in counts))
+    refusals = {file: refused for file, refused, _ in counts}
     lacking = missing_columns(store.spark, filter(None, refusals))
     reasons = {file: f"file lacks {','.join(names)}" for file, names in lacking.items() if names}
     if reasons:
@@ -128,6 +135,16 @@ def _admitted(store: TableStore, batch: DataFrame) -> DataFrame:
     return batch.where("reason IS NULL").drop(SOURCE_FILE, "reason")
 
 
+def _size_shuffles(store: TableStore, arriving: int) -> None:
+    """Give the stream's own session enough shuffle partitions for the stored and arriving visits.
+
+    A checkpoint restores the number that the stream first started with, so each task of a join
+    with the stored visits would otherwise grow with them for good.
+    """
+    needed = math.ceil((store.row_count(VISITS_TABLE) + arriving) / VISITS_PER_TASK)
+    store.spark.conf.set(PARTITIONS_SETTING, max(needed, shuffle_partitions(store.spark)))
+
+
 def _upsert_visits(
     store: TableStore, batch: DataFrame, carry: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
@@ -200,6 +217,7 @@ def _update_alerts(store: TableStore, batch: DataFrame) -> None:
 
 def _update_rates(store: TableStore, batch: DataFrame) -> None:
     """Count the added visits in and the withdrawn ones out: a row per week and department."""
+    tune(store.spark, NARROW_TUNING)
     dated = _admitted(store, batch).where("admit_date IS NOT NULL")
     added, withdrawn = _upsert_visits(store, dated, carry=_COUNTED)
     changes = added.selectExpr(*_COUNTED, "1 AS sign").union(withdrawn.selectExpr(*_COUNTED, "-1"))
