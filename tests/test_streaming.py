@@ -27,6 +27,8 @@ from wardline.sources import files, store
 from wardline.sources.store import TableStore
 from wardline.streaming import changelog, ingest, monitors, runner, visits
 
+TASK_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
 
 class Feed:
     """A landing folder and a job that is started anew to catch up with it."""
@@ -210,6 +212,34 @@ def test_a_growing_store_is_joined_in_more_tasks(
     assert spark.conf.get(PARTITIONS_SETTING) == "1"
 
 
+@pytest.mark.parametrize(("chosen", "task_size"), [(None, "16m"), ("48m", "48m")])
+def test_alerts_are_derived_in_bounded_tasks(spark, tmp_path, monkeypatch, chosen, task_size):
+    session = spark.newSession()
+    session.conf.set(PARTITIONS_SETTING, "1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    if chosen:
+        session.conf.set(TASK_SIZE_SETTING, chosen)
+    monkeypatch.setattr(visits, "VISITS_PER_TASK", 50, raising=False)
+    shares, task_sizes, add = {}, set(), changelog.add
+
+    def measured(tables, name, rows):
+        shares[name] = largest_partition_share(rows)
+        task_sizes.add(rows.sparkSession.conf.get(TASK_SIZE_SETTING))
+        return add(tables, name, rows)
+
+    monkeypatch.setattr(changelog, "add", measured)
+    feed = Feed(session, tmp_path, visits.keep_readmission_alerts)
+    first_stays = [stay(1 + n, 0, 1, f"PT{n}") for n in range(200)]
+    returns = [stay(1001 + n, 11, 12, f"PT{n}") for n in range(200)]
+    feed.land(*first_stays, *returns).catch_up()
+
+    assert shares[visits.VISITS_TABLE] < 0.3 and shares[visits.ALERTS_TABLE] < 0.3
+    assert task_sizes == {task_size}
+    alerts = rows_of(visits.read_alerts(session, feed.target), "row_id", "index_row_id", "gap_days")
+    assert_same_rows(alerts, [(1001 + n, 1 + n, 10) for n in range(200)])
+    assert session.conf.get(TASK_SIZE_SETTING, None) == chosen
+
+
 def test_each_landed_file_is_ingested_once_however_old(spark, tmp_path):
     feed = Feed(spark, tmp_path, ingest.keep_raw_visits, runner.line_stream)
     feed.catch_up()
